@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import as_column
 
-# A term is a run of two or more Unicode letters, numbers or underscores.
-TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# A term is a run of two or more Unicode letters, numbers or underscores. Naming a-z first spares
+# most characters the Unicode lookup.
+TERM_CHARACTERS = r"a-z\p{L}\p{N}_"
+MIN_TERM_LENGTH = 2
 
 # The Unicode space separators (category Zs). Tabs and line breaks are not among them.
 SPACE_SEPARATORS = (
@@ -36,5 +38,14 @@ def has_visible_text(text: Column | str) -> Column:
 
 def terms(text: Column | str, stop_words: Collection[str] = ()) -> Column:
     """The lower-case terms of the text in order, with repeats and without stop words."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+    pattern = f"[{TERM_CHARACTERS}]{{{MIN_TERM_LENGTH},}}"
+    found = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
     return F.filter(found, lambda term: ~term.isin(list(stop_words))) if stop_words else found
+
+
+def spaced_words(text: Column | str) -> Column:
+    """The lower-cased text with spaces in place of all that cannot be part of a term.
+
+    This holds the same terms as ``terms`` but is one value, which is far cheaper to hand to Arrow.
+    """
+    return F.regexp_replace(F.lower(text), f"[^{TERM_CHARACTERS} ]+", " ")

@@ -35,6 +35,21 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Equally long arrays as the fields of a struct column."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def to_dense_vectors(matrix: np.ndarray) -> pa.StructArray:
+    """The rows of a matrix as a column of Spark's dense ML vectors."""
+    return to_struct(
+        type=np.ones(len(matrix), np.int8),
+        size=pa.nulls(len(matrix), pa.int32()),
+        indices=pa.nulls(len(matrix), pa.list_(pa.int32())),
+        values=to_lists(matrix),
+    )
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A batch of sparse vectors; row ``i`` owns the entries from ``offsets[i]`` to the next one."""
@@ -52,13 +67,12 @@ class SparseRows:
 
     def to_vectors(self, width: int) -> pa.StructArray:
         """The rows as a column of Spark's sparse ML vectors."""
-        fields = {
-            "type": np.zeros(len(self), np.int8),
-            "size": np.full(len(self), width, np.int32),
-            "indices": self.per_row(self.indices.astype(np.int32)),
-            "values": self.per_row(self.values),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return to_struct(
+            type=np.zeros(len(self), np.int8),
+            size=np.full(len(self), width, np.int32),
+            indices=self.per_row(self.indices.astype(np.int32)),
+            values=self.per_row(self.values),
+        )
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -76,6 +90,17 @@ class SparseRows:
         sums = np.bincount(self.row_of_entries(), self.values * weights[self.indices], len(self))
         return sums.astype(np.float64, copy=False)
 
+    def column_sums(self, width: int, row_weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of the rows, as a dense vector."""
+        sums = np.bincount(self.indices, self.values * row_weights[self.row_of_entries()], width)
+        return sums.astype(np.float64, copy=False)
+
+    def first_columns(self, count: int) -> np.ndarray:
+        """The first ``count`` columns as a dense matrix in single precision."""
+        dense, inside = np.zeros((len(self), count), np.float32), self.indices < count
+        dense[self.row_of_entries()[inside], self.indices[inside]] = self.values[inside]
+        return dense
+
     def transposed(self, width: int) -> SparseRows:
         """The ``width`` columns as rows."""
         order = np.argsort(self.indices, kind="stable")

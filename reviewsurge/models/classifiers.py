@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsurge.models.batches import SparseRows
+from reviewsurge.models.batches import SparseRows, to_struct
 from reviewsurge.models.latent import LatentSpace
 from reviewsurge.sources.scratch import cached
 
@@ -46,8 +47,8 @@ def linear_scores(vector: Column | str, models: Mapping[str, LinearModel]) -> Co
     @F.arrow_udf(", ".join(["n_terms int", *(f"{name} double" for name in parameters)]))
     def scores(vectors: pa.Array) -> pa.Array:
         rows = SparseRows.from_vectors(vectors)
-        sums = [rows.dot(weights) + intercept for weights, intercept in parameters.values()]
-        return pa.StructArray.from_arrays([np.diff(rows.offsets), *sums], ["n_terms", *parameters])
+        sums = {name: rows.dot(weights) + offset for name, (weights, offset) in parameters.items()}
+        return to_struct(n_terms=np.diff(rows.offsets), **sums)
 
     return scores(vector)
 
@@ -81,11 +82,10 @@ def _conditioning_row(spark: SparkSession, width: int, penalty: float) -> DataFr
     diagonal preconditioner.
     """
     value = (penalty / _TYPICAL_CURVATURE / _NEGLIGIBLE_WEIGHT) ** 0.5
-    return spark.range(1, numPartitions=1).select(
+    # The width comes from a column, so that the long array is not folded into the plan.
+    return spark.range(width, width + 1, numPartitions=1).select(
         F.lit(0).alias("label"),
-        array_to_vector(F.array_repeat(F.lit(value), F.lit(width) + F.col("id").cast("int"))).alias(
-            "features"
-        ),
+        array_to_vector(F.array_repeat(F.lit(value), F.col("id").cast("int"))).alias("features"),
         F.lit(_NEGLIGIBLE_WEIGHT).alias("weight"),
     )
 
@@ -99,11 +99,12 @@ def fit_logistic(
     """Class-balanced logistic regression on ``width`` features. ``examples`` should be cached.
 
     It minimizes the summed log loss, both classes weighing the same and all rows N together, plus
-    ``penalty`` times half the squared coefficients. The intercept is free.
+    ``penalty`` times half the squared coefficients. The intercept is free, so examples of a single
+    label give a model that is certain of that label.
     """
     sizes = class_sizes(examples)
     if not all(sizes):
-        raise ValueError("Logistic regression needs examples of both labels")
+        return LinearModel(np.zeros(width), math.inf if sizes[1] else -math.inf)
     if width == 0:
         return LinearModel(np.zeros(0))
 
@@ -127,7 +128,7 @@ def fit_latent_logistic(examples: DataFrame, space: LatentSpace) -> LinearModel:
 
     Projection and score are both linear, so scoring needs no projection.
     """
-    latent = examples.select("label", array_to_vector(space.project("features")).alias("features"))
+    latent = examples.select("label", space.project_to_features("features").alias("features"))
     with cached(latent):
         model = fit_logistic(latent, space.n_components)
     return LinearModel(space.directions @ model.coefficients, model.intercept)

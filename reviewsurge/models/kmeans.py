@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import as_column
-from reviewsurge.models.batches import Sums, shared, sum_batches, to_lists, to_matrix
+from reviewsurge.models.batches import Sums, shared, sum_batches, to_lists, to_matrix, to_struct
 from reviewsurge.operators.sampling import SEED, sample_exact
 
 STARTS = 10
@@ -61,7 +61,7 @@ class Clustering:
             matrix = to_matrix(vectors)
             clusters = nearest(matrix, centres).astype(np.int32)
             distances = ((matrix - means[clusters]) ** 2).sum(axis=1)
-            return pa.StructArray.from_arrays([clusters, distances], ["cluster", "squared_distance"])
+            return to_struct(cluster=clusters, squared_distance=distances)
 
         return nearest_cluster(vector)
 

@@ -6,10 +6,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewsurge.models.batches import SparseRows, Sums, shared, sum_batches, to_lists, to_matrix
+from reviewsurge.models.batches import (
+    SparseRows,
+    Sums,
+    shared,
+    sum_batches,
+    to_dense_vectors,
+    to_lists,
+    to_matrix,
+    to_struct,
+)
 from reviewsurge.operators.sampling import SEED, sample_exact
 from reviewsurge.sources.scratch import checkpoint
 
@@ -17,8 +27,11 @@ CLASSIFIER_COMPONENTS = 100
 CLUSTER_COMPONENTS = 50
 MAP_SAMPLE_SIZE = 30_000
 
-# Directions tracked beyond those wanted; they make the last wanted ones converge.
-OVERSAMPLING = 30
+# The fit starts from the exact directions of this many of the most frequent features.
+HEAD_FEATURES = 512
+
+# Directions tracked beyond those wanted, once within the head and once among the other features.
+OVERSAMPLING = 10
 MAX_PASSES = 15
 
 # The fit ends once a pass raises no singular value by more than this fraction.
@@ -69,6 +82,16 @@ class LatentSpace:
 
         return latent_coordinates(vector)
 
+    def project_to_features(self, vector: Column | str) -> Column:
+        """The same coordinates as a dense ML vector, for fitting on."""
+        directions = self.directions
+
+        @F.arrow_udf(VectorUDT())
+        def latent_features(vectors: pa.Array) -> pa.Array:
+            return to_dense_vectors(SparseRows.from_vectors(vectors).times(directions))
+
+        return latent_features(vector)
+
 
 def _leading_axes(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` non-zero eigenvalues of a Gram matrix, largest first, and their vectors."""
@@ -85,47 +108,72 @@ def _oriented(axes: np.ndarray, count: int) -> np.ndarray:
     return filled
 
 
-def _gram_pass(vectors: DataFrame, basis: np.ndarray) -> Sums | None:
-    """One pass over X for X'X times the basis, the column sums, the sum of squares and N."""
+def _first_pass(vectors: DataFrame, width: int, head: int) -> Sums | None:
+    """The head's Gram matrix, the row sums of the rest's, the column sums, all squares and N."""
+
+    def summarize(batch: pa.RecordBatch) -> Sums:
+        rows = SparseRows.from_vectors(batch["features"])
+        frequent = rows.first_columns(head)
+        return [
+            (frequent.T @ frequent).astype(np.float64),
+            rows.column_sums(width, rows.dot(np.arange(width) >= head))[head:],
+            rows.column_sums(width, np.ones(len(rows))),
+            rows.values @ rows.values,
+            len(rows),
+        ]
+
+    return sum_batches(vectors, summarize)
+
+
+def _starting_basis(head_gram: np.ndarray, tail_masses: np.ndarray, count: int) -> np.ndarray:
+    """The head's own leading directions, and random ones that probe the rarer features.
+
+    Rare features make a strong direction only by occurring together, as in a pasted slogan. That
+    shows in their masses, so the probes lean on the features with the most.
+    """
+    head_axes = _leading_axes(head_gram, count + OVERSAMPLING)[1]
+    head, n_axes = head_axes.shape
+    n_probes = count + 2 * OVERSAMPLING - n_axes
+    noise = np.random.default_rng(SEED).standard_normal((len(tail_masses), n_probes))
+    probes = np.linalg.qr(noise * tail_masses[:, None] ** 2).Q
+    basis = np.zeros((head + len(probes), n_axes + probes.shape[1]))
+    basis[:head, :n_axes], basis[head:, n_axes:] = head_axes, probes
+    return basis
+
+
+def _gram_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """One pass over X for X'X times the basis."""
     with shared(vectors.sparkSession, basis) as broadcast:
 
         def summarize(batch: pa.RecordBatch) -> Sums:
-            rows, width = SparseRows.from_vectors(batch["features"]), len(broadcast.value)
-            return [
-                rows.transposed(width).times(rows.times(broadcast.value)),
-                np.bincount(rows.indices, rows.values, width).astype(np.float64),
-                rows.values @ rows.values,
-                len(rows),
-            ]
+            rows = SparseRows.from_vectors(batch["features"])
+            return [rows.transposed(len(broadcast.value)).times(rows.times(broadcast.value))]
 
-        return sum_batches(vectors, summarize)
+        return sum_batches(vectors, summarize)[0]
 
 
-def fit_latent_space(
-    examples: DataFrame, width: int, n_components: int, seed: int = SEED
-) -> LatentSpace:
-    """Truncated SVD of the sparse ``features`` column, which should be cached.
+def fit_latent_space(examples: DataFrame, width: int, n_components: int) -> LatentSpace:
+    """Truncated SVD of the cached, sparse ``features`` column, most frequent features first.
 
-    This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). A pass improves all
-    directions at once, so a handful suffice where a Lanczos solver reads the rows hundreds of times.
+    This is subspace iteration (Halko, Martinsson and Tropp, 2011) from an informed start. A pass
+    improves all directions at once, so about three suffice where a Lanczos solver reads the rows
+    hundreds of times.
     """
     vectors = examples.select("features")
-    tracked = min(n_components + OVERSAMPLING, width)
-    # Features come most frequent first, and that is where the leading directions mostly lie.
-    start = np.random.default_rng(seed).standard_normal((width, tracked))
-    image = start / np.arange(1, width + 1)[:, None]
-    previous = np.zeros(0)
-    for _ in range(MAX_PASSES):
-        basis = np.ascontiguousarray(np.linalg.qr(image).Q)
-        sums = _gram_pass(vectors, basis)
-        if sums is None:
-            return LatentSpace(np.zeros((width, n_components)), np.zeros(0), np.zeros(0))
-        image, column_sums, sum_of_squares, n_rows = sums
+    sums = _first_pass(vectors, width, min(HEAD_FEATURES, width))
+    if sums is None:
+        return LatentSpace(np.zeros((width, n_components)), np.zeros(0), np.zeros(0))
+    head_gram, tail_masses, column_sums, sum_of_squares, n_rows = sums
+
+    basis, previous = _starting_basis(head_gram, tail_masses, n_components), np.zeros(0)
+    for passes_left in reversed(range(MAX_PASSES)):
+        image = _gram_times(vectors, basis)
         squares, rotation = _leading_axes(basis.T @ image, n_components)
         values = np.sqrt(squares)
-        if len(values) == len(previous) and np.allclose(values, previous, SETTLED_CHANGE, 0):
+        settled = len(values) == len(previous) and np.allclose(values, previous, SETTLED_CHANGE, 0)
+        if settled or not passes_left:
             break
-        previous = values
+        basis, previous = np.ascontiguousarray(np.linalg.qr(image).Q), values
 
     axes = basis @ rotation
     mean = column_sums / n_rows
@@ -155,7 +203,7 @@ def project_sample_to_plane(
 
     @F.arrow_udf("x double, y double")
     def on_plane(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        return pa.StructArray.from_arrays([(matrix * axis).sum(axis=1) for axis in axes.T], ["x", "y"])
+        x, y = ((to_matrix(vectors) * axis).sum(axis=1) for axis in axes.T)
+        return to_struct(x=x, y=y)
 
     return sample.withColumn("plane", on_plane("vector")).select(*points.columns, "plane.*")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import rows_from
 from reviewsurge.functions.numeric import comparable
-from reviewsurge.functions.text import terms
 from reviewsurge.models.text_model import TextModel
 from reviewsurge.models.vocabulary import Vocabulary
 from reviewsurge.operators.ranking import top_per_group
@@ -97,9 +96,7 @@ def coverage(
     reviews: DataFrame, vocabulary: Vocabulary, stop_words: Collection[str], by: str = "language"
 ) -> DataFrame:
     """Per group: how many term occurrences the vocabulary knows, and the reviews with none."""
-    counted = reviews.select(by, terms("review", stop_words).alias("terms")).select(
-        by, F.size("terms").alias("occurrences"), vocabulary.count_known("terms").alias("known")
-    )
+    counted = reviews.withColumn("terms", vocabulary.count_terms(stop_words)).select(by, "terms.*")
     return counted.groupBy(by).agg(
         F.count("*").alias("n_reviews"),
         F.sum("occurrences").alias("n_occurrences"),

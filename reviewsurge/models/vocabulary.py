@@ -1,7 +1,7 @@
 """TF-IDF: learning a vocabulary, and turning texts into unit-length weight vectors.
 
-Spark tokenizes and counts. Looking terms up and scaling a review's weights happens on Arrow
-batches in the same task, because a join would shuffle one row per word of the corpus.
+Spark normalizes texts and counts terms. Looking terms up and scaling a review's weights happens on
+Arrow batches in the same task, because a join would shuffle one row per word of the corpus.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsurge.functions.text import terms
-from reviewsurge.models.batches import SparseRows
+from reviewsurge.functions.text import MIN_TERM_LENGTH, spaced_words, terms
+from reviewsurge.models.batches import SparseRows, to_struct
 from reviewsurge.operators.cleaning import with_text
 from reviewsurge.operators.ranking import top_rows
 from reviewsurge.schema import REVIEW_ID
@@ -55,15 +55,23 @@ def rank_terms(
     return ranked.select("term", "position", "n_occurrences", "df", idf.alias("idf"))
 
 
-def _weigh(term_lists: pa.Array, known: pa.Array, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """Unit-length TF-IDF rows for lists of terms, and the term count behind each entry."""
-    indices = pc.index_in(term_lists.flatten(), value_set=known).fill_null(-1).to_numpy()
-    rows = pc.list_parent_indices(term_lists).to_numpy()
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms in a batch of ``spaced_words``, and the row that each one comes from."""
+    word_lists = pc.ascii_split_whitespace(texts)
+    words = word_lists.flatten()
+    is_term = pc.greater_equal(pc.utf8_length(words), MIN_TERM_LENGTH)
+    return words.filter(is_term), pc.list_parent_indices(word_lists).filter(is_term).to_numpy()
+
+
+def _weigh(texts: pa.Array, known: pa.Array, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """Unit-length TF-IDF rows for a batch of ``spaced_words``, and the count behind each entry."""
+    found, rows = _split(texts)
+    indices = pc.index_in(found, value_set=known).fill_null(-1).to_numpy()
     cells, counts = np.unique((rows << 32 | indices)[indices >= 0], return_counts=True)
     rows, indices = cells >> 32, cells & 0xFFFFFFFF
     weights = counts * idf[indices]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    offsets = np.searchsorted(rows, np.arange(len(term_lists) + 1))
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     return SparseRows(offsets, indices, weights), counts
 
 
@@ -102,10 +110,10 @@ class Vocabulary:
         known, idf = self.terms, self.idf
 
         @F.arrow_udf(VectorUDT())
-        def tfidf_vector(term_lists: pa.Array) -> pa.Array:
-            return _weigh(term_lists, known, idf)[0].to_vectors(len(known))
+        def tfidf_vector(texts: pa.Array) -> pa.Array:
+            return _weigh(texts, known, idf)[0].to_vectors(len(known))
 
-        return tfidf_vector(terms(text))
+        return tfidf_vector(spaced_words(text))
 
     def entries(self, text: Column | str = "review", factors: np.ndarray | None = None) -> Column:
         """The text's known terms as an array of (``term``, ``term_count``, ``weight``).
@@ -115,13 +123,13 @@ class Vocabulary:
         known, idf = self.terms, self.idf
 
         @F.arrow_udf("array<struct<term: string, term_count: int, weight: double>>")
-        def tfidf_entries(term_lists: pa.Array) -> pa.Array:
-            rows, counts = _weigh(term_lists, known, idf)
+        def tfidf_entries(texts: pa.Array) -> pa.Array:
+            rows, counts = _weigh(texts, known, idf)
             weights = rows.values if factors is None else rows.values * factors[rows.indices]
-            fields = [known.take(rows.indices), counts.astype(np.int32), weights]
-            return rows.per_row(pa.StructArray.from_arrays(fields, ["term", "term_count", "weight"]))
+            term, term_count = known.take(rows.indices), counts.astype(np.int32)
+            return rows.per_row(to_struct(term=term, term_count=term_count, weight=weights))
 
-        return tfidf_entries(terms(text))
+        return tfidf_entries(spaced_words(text))
 
     def term_at(self, index: Column | str) -> Column:
         """The term with that index."""
@@ -133,17 +141,21 @@ class Vocabulary:
 
         return vocabulary_term(index)
 
-    def count_known(self, term_list: Column | str) -> Column:
-        """How many elements of an array of terms are in the vocabulary."""
-        known = self.terms
-
-        @F.arrow_udf("bigint")
-        def known_terms(term_lists: pa.Array) -> pa.Array:
-            is_known = pc.is_in(term_lists.flatten(), value_set=known)
-            rows = pc.list_parent_indices(term_lists).filter(is_known).to_numpy()
-            return pa.array(np.bincount(rows, minlength=len(term_lists)))
-
-        return known_terms(term_list)
+    def count_terms(self, stop_words: Collection[str], text: Column | str = "review") -> Column:
+        """A struct of the text's term ``occurrences`` without stop words, and the ``known`` ones."""
+        known, ignored = self.terms, pa.array(stop_words, pa.string())
+
+        @F.arrow_udf("occurrences bigint, known bigint")
+        def term_counts(texts: pa.Array) -> pa.Array:
+            found, rows = _split(texts)
+            counts = ~np.asarray(pc.is_in(found, value_set=ignored))
+            is_known = np.asarray(pc.is_in(found, value_set=known))
+            return to_struct(
+                occurrences=np.bincount(rows[counts], minlength=len(texts)),
+                known=np.bincount(rows[counts & is_known], minlength=len(texts)),
+            )
+
+        return term_counts(spaced_words(text))
 
 
 @contextmanager
