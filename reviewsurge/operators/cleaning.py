@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import rows_from
 from reviewsurge.functions.numeric import varies
 from reviewsurge.functions.text import is_blank
 from reviewsurge.functions.times import instant
+from reviewsurge.operators.joins import keep_matching
 from reviewsurge.operators.ranking import top_per_group
 from reviewsurge.schema import FLAG_COLUMNS, RAW_REVIEWS, REVIEW_ID
+from reviewsurge.sources.scratch import checkpoint
 
 _TIMES = ("timestamp_created", "timestamp_updated")
 
@@ -113,24 +115,48 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     return standardize(distinct_reviews(raw, kept))
 
 
-def find_defects(raw: DataFrame) -> DataFrame:
-    """One row: all rows, repeated ids (every null id counts), blank texts and null texts."""
-    return raw.agg(
+def _defect_counts() -> list[Column]:
+    return [
         F.count("*").alias("rows_before"),
-        (F.count("*") - F.count_distinct(REVIEW_ID)).alias("n_duplicates"),
         F.count_if(is_blank("review")).alias("n_blank"),
         F.count_if(F.col("review").isNull()).alias("n_null_text"),
-    )
+    ]
+
+
+def find_defects(raw: DataFrame) -> DataFrame:
+    """One row: all rows, blank texts, null texts and repeated ids (every null id counts)."""
+    n_duplicates = (F.count("*") - F.count_distinct(REVIEW_ID)).alias("n_duplicates")
+    return raw.agg(*_defect_counts(), n_duplicates)
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """``find_defects`` together with the rows that cleaning would keep and remove."""
-    rows_after = distinct_reviews(raw, [REVIEW_ID]).agg(F.count("*")).scalar()
-    return (
-        find_defects(raw)
-        .withColumn("rows_after", rows_after)
-        .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+    """``find_defects`` together with the rows that cleaning would keep and remove.
+
+    Which copy comes first matters only for ids with both blank and other copies, so only their
+    rows are ranked. All other ids are merely counted, and no text of theirs is shuffled.
+    """
+    copies = raw.groupBy(REVIEW_ID).agg(*_defect_counts())
+    is_mixed = F.col("n_blank").between(1, F.col("rows_before") - 1)
+    tallies = checkpoint(
+        copies.groupBy(is_mixed.alias("mixed"), F.when(is_mixed, F.col(REVIEW_ID)).alias("id")).agg(
+            *(F.sum(name).alias(name) for name in ("rows_before", "n_blank", "n_null_text")),
+            F.count(REVIEW_ID).alias("n_ids"),
+            F.count_if(F.col("n_blank") == 0).alias("n_never_blank"),
+        )
     )
+    mixed = keep_matching(raw, tallies.where("mixed").select(F.col("id").alias(REVIEW_ID)))
+    mixed_survivors = distinct_reviews(mixed, [REVIEW_ID]).agg(F.count("*")).scalar()
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name))
+
+    return tallies.agg(
+        total("rows_before").alias("rows_before"),
+        (total("rows_before") - total("n_ids")).alias("n_duplicates"),
+        total("n_blank").alias("n_blank"),
+        total("n_null_text").alias("n_null_text"),
+        (total("n_never_blank") + mixed_survivors).alias("rows_after"),
+    ).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 def flag_encoding(reviews: DataFrame, flags: Sequence[str] = FLAG_COLUMNS) -> DataFrame:

@@ -30,6 +30,8 @@ ACTIVITY_COLUMNS = ("game", "timestamp_created", "voted_up")
 # A timeline shows scores only for games with at least this many active days.
 MIN_TIMELINE_DAYS = 6
 
+AFTERMATH_DAYS = 14
+
 Z_LIMITS = (2, 3, 4, 5)
 GAP_POINTS = (10, 20, 30, 45)
 
@@ -192,28 +194,50 @@ def attach_day_columns(reviews: DataFrame, days: DataFrame, columns: Sequence[st
     return _join_on_day(reviews, days.select(*GAME_DAY, *columns), days, "inner")
 
 
-def bombing_episodes(days: DataFrame) -> DataFrame:
-    """One row per run of consecutive bombing days of a game, with its size and busiest day."""
+def _per_episode(days: DataFrame, *aggregates: Column) -> DataFrame:
     # Date and running number rise in step within a run, so their difference identifies it.
     run = F.unix_date("day") - F.row_number().over(Window.partitionBy("game").orderBy("day"))
-    peak = F.min(F.struct(-F.col("n_reviews"), "day", "volume_z"))
     return (
         bombing_days(days)
         .withColumn("run", run)
         .groupBy("game", "run")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("*").cast("int").alias("n_days"),
-            F.sum("n_reviews").alias("n_reviews"),
-            F.sum("n_negative").alias("n_negative"),
-            peak["day"].alias("peak_day"),
-            peak["volume_z"].alias("peak_z"),
-        )
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), *aggregates)
         .drop("run")
     )
 
 
+def bombing_episodes(days: DataFrame) -> DataFrame:
+    """One row per run of consecutive bombing days of a game, with its size and busiest day."""
+    peak = F.min(F.struct(-F.col("n_reviews"), "day", "volume_z"))
+    return _per_episode(
+        days,
+        F.count("*").cast("int").alias("n_days"),
+        F.sum("n_reviews").alias("n_reviews"),
+        F.sum("n_negative").alias("n_negative"),
+        peak["day"].alias("peak_day"),
+        peak["volume_z"].alias("peak_z"),
+    )
+
+
+def bombing_aftermath(days: DataFrame, span: int = AFTERMATH_DAYS) -> DataFrame:
+    """Per episode, the pooled negative rate during it and in the ``span`` days before and after.
+
+    A rate that falls back marks a passing protest. It is null for a period without reviews.
+    """
+    calendar = Window.partitionBy("game").orderBy(F.unix_date("day"))
+
+    def rate_between(first: int, last: int) -> Column:
+        period = calendar.rangeBetween(first, last)
+        return F.sum("n_negative").over(period) / F.sum("n_reviews").over(period)
+
+    return _per_episode(
+        days.withColumns({"before": rate_between(-span, -1), "after": rate_between(1, span)}),
+        F.min_by("before", "day").alias("neg_rate_before"),
+        (F.sum("n_negative") / F.sum("n_reviews")).alias("neg_rate_during"),
+        F.max_by("after", "day").alias("neg_rate_after"),
+    )
+
+
 def bombing_impact(days: DataFrame) -> DataFrame:
     """Per bombed game, its pooled negative rate with and without the bombing days."""
     bombed = F.col("label") == 1

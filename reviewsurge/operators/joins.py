@@ -12,6 +12,13 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 250_000
 
 
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str, max_broadcast_rows: int) -> DataFrame:
+    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    wanted = F.broadcast(wanted) if keys.count() <= max_broadcast_rows else wanted.distinct()
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(wanted, same, how)
+
+
 def keep_matching(
     rows: DataFrame, keys: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -19,10 +26,14 @@ def keep_matching(
 
     Few keys are broadcast, so that ``rows`` is only scanned. ``keys`` is evaluated twice.
     """
-    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
-    wanted = F.broadcast(wanted) if keys.count() <= max_broadcast_rows else wanted.distinct()
-    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
-    return rows.join(wanted, same, "left_semi")
+    return _filter_by(rows, keys, "left_semi", max_broadcast_rows)
+
+
+def drop_matching(
+    rows: DataFrame, keys: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows that ``keep_matching`` leaves out."""
+    return _filter_by(rows, keys, "left_anti", max_broadcast_rows)
 
 
 def join_skewed(

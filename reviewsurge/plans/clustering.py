@@ -54,8 +54,8 @@ class ReviewClusters:
     def profiles(self) -> DataFrame:
         """Per cluster: its size, its share of label 1 beside the overall one, and its top terms."""
         composition = group_composition(checkpoint(self.assignments().drop(REVIEW_ID)), "cluster")
-        cluster = self._cluster_of(self.space.project("features"))
-        terms = typical_terms(self.examples.withColumn("cluster", cluster), self.vocabulary, "cluster")
+        cluster = self._cluster_of(self.space.project("features")).alias("cluster")
+        terms = typical_terms(self.examples.select(cluster, "features"), self.vocabulary, "cluster")
         return composition.join(terms.select("cluster", "top_terms"), "cluster")
 
     def plane(self) -> DataFrame:
@@ -73,7 +73,7 @@ def learn_clusters(labeled: DataFrame, stop_words: Collection[str]) -> Iterator[
     """
     with featurized(labeled, stop_words) as (vocabulary, examples):
         space = latent.fit_latent_space(examples, len(vocabulary), latent.CLUSTER_COMPONENTS)
-        log.info("The latent components keep %.1f%% of the variance", 100 * space.explained_variance)
+        log.info("Latent components keep %.1f%% of the variance", 100 * space.explained_variance)
         projected = examples.select(REVIEW_ID, "label", space.project("features").alias("vector"))
         with cached(projected) as points:
             candidates = compare_cluster_counts(points, REVIEW_ID)

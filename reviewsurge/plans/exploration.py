@@ -21,13 +21,14 @@ EXPLORED_COLUMNS = (
 )
 
 
-def explore(clean: DataFrame, watchlist: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
+def explore(clean: DataFrame, focus_games: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
     """Profile all clean reviews, follow the focus games over time, and store each report.
 
     Texts are read once, for their length; all reports then work on a narrow copy.
     """
-    measured = stage(profiling.measure_text(clean.select("created_at", *EXPLORED_COLUMNS)), "measured")
-    focus = selection.keep_games(measured, selection.focus_games(watchlist))
+    explored = clean.select("created_at", *EXPLORED_COLUMNS)
+    measured = stage(profiling.measure_text(explored), "measured")
+    focus = selection.keep_games(measured, focus_games)
     daily = checkpoint(detection.daily_activity(focus))
     return workspace.store_reports(
         "exploration",

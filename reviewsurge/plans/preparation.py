@@ -1,11 +1,13 @@
 """Running the preparation stages in order, and going on from the finished ones after a stop.
 
-A finished stage leaves a receipt: what it was built from, and the size of what it wrote. Its output
-is reused only while both still hold, so neither a half-written nor an outdated one is ever read.
+A finished stage leaves a receipt: the inputs and settings that it was built from, and the size of
+what it wrote. Its output is reused only while all of that still holds, so neither a half-written
+nor an outdated one is ever read.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -13,7 +15,9 @@ from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reviewsurge.functions.numeric import WIDE_INTEGER
 from reviewsurge.operators.detection import DEFAULT_RULE, BombingRule
 from reviewsurge.operators.sampling import NORMAL_PER_BOMBING
 from reviewsurge.operators.selection import POPULAR_GAMES
@@ -42,6 +46,16 @@ class _Stage:
     build: Callable[[], stages.StageOutput]
 
 
+def _files_fingerprint(table: DataFrame) -> str:
+    """Changes when a table is read from other files, without reading any of them."""
+    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+
+
+def _names_fingerprint(games: DataFrame) -> str:
+    """Changes when a name is added, removed or respelt."""
+    return str(games.agg(F.sum(F.xxhash64("game").cast(WIDE_INTEGER))).first()[0])
+
+
 @dataclass(frozen=True)
 class Preparation:
     """The way from a download's CSV records to the training set, within one workspace."""
@@ -58,13 +72,13 @@ class Preparation:
     def run(self, start_at: str | None = None, stop_after: str = "label") -> dict[str, StageRun]:
         """Build every stage that is not finished, and all stages after it.
 
-        ``start_at`` builds anew from that stage on, as a fresh download requires, and fails if an
-        earlier stage is not finished.
+        ``start_at`` builds anew from that stage on, and fails if an earlier stage is not finished.
+        It is needed only when the records changed within files of the same names.
         """
         forced = STAGE_NAMES[STAGE_NAMES.index(start_at) :] if start_at else ()
-        runs, upstream = {}, None
+        definitions, runs, upstream = self._stages(), {}, None
         for name in STAGE_NAMES[: STAGE_NAMES.index(stop_after) + 1]:
-            stage = self._stages()[name]
+            stage = definitions[name]
             basis = {"upstream": upstream, **stage.settings}
             receipt = None if name in forced else self._valid_receipt(name, stage, basis)
             if receipt:
@@ -87,12 +101,16 @@ class Preparation:
         return {
             "count": _Stage(
                 [stages.GAME_COUNTS],
-                {"language": self.language},
+                {
+                    "records": _files_fingerprint(self.records),
+                    "keywords": sorted(self.keywords),
+                    "language": self.language,
+                },
                 lambda: stages.store_game_counts(self.records, space, self.keywords, self.language),
             ),
             "extract": _Stage(
-                [stages.EXTRACT],
-                {"top_n": self.top_n},
+                [stages.TARGET_GAMES, stages.EXTRACT],
+                {"watchlist": _names_fingerprint(self.watchlist), "top_n": self.top_n},
                 lambda: stages.store_extract(
                     self.records, self.watchlist, space, self.top_n, self.language
                 ),

@@ -1,4 +1,4 @@
-"""The five stages that lead from a CSV download to a balanced training set."""
+"""The stages that lead from a CSV download to a balanced training set."""
 
 from __future__ import annotations
 
@@ -14,15 +14,19 @@ from reviewsurge.operators import cleaning, detection, profiling, sampling, sele
 from reviewsurge.operators.detection import DAY_SCORES, DEFAULT_RULE, BombingRule
 from reviewsurge.schema import ENGLISH, REVIEW_ID
 from reviewsurge.sources import parquet
+from reviewsurge.sources.csv_download import read_records
 from reviewsurge.sources.csv_files import read_csv, write_csv
-from reviewsurge.sources.csv_records import parse_records, try_parse_records
+from reviewsurge.sources.csv_records import diagnose_rejects, parse_records, try_parse_records
 from reviewsurge.sources.scratch import checkpoint
 from reviewsurge.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 # Names of the outputs within a workspace.
+RECORDS = "records"
+QUARANTINE = "quarantine"
 GAME_COUNTS = "game_counts"
+TARGET_GAMES = "target_games"
 EXTRACT = "extract"
 REVIEWS = "reviews"
 REVIEWS_BY_GAME = "reviews_by_game"
@@ -53,6 +57,19 @@ class TrainingSet(StageOutput):
     candidates: DataFrame
 
 
+def store_records(source: str, workspace: Workspace) -> StageOutput:
+    """Store the CSV files at ``source`` as one row per record, and quarantine the malformed."""
+    records = workspace.store(RECORDS, read_records(workspace.spark, source))
+    figures = {"records": records.count(), "rejected": store_rejects(records, workspace).count()}
+    log.info("Imported %(records)d records, of which %(rejected)d are headers or malformed", figures)
+    return StageOutput(records, figures)
+
+
+def store_rejects(records: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store the records that parsing skips, each with the reason."""
+    return workspace.store(QUARANTINE, diagnose_rejects(records))
+
+
 def check_download(audit: DataFrame) -> Row:
     """Log a download's audit, with a warning if it looks truncated, and return its one row."""
     figures = audit.first()
@@ -98,7 +115,7 @@ def store_extract(
     if absent:
         log.warning("Watched games without reviews: %s", [row.game for row in absent])
 
-    targets = checkpoint(selection.target_names(counts, watchlist, top_n))
+    targets = workspace.store(TARGET_GAMES, selection.target_names(counts, watchlist, top_n))
     # A record that does not even contain the language's name need not be parsed.
     reviews = parse_records(records.where(F.col("csv_text").contains(language)))
     extract = workspace.store(EXTRACT, selection.extract_targets(reviews, targets, language))

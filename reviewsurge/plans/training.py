@@ -49,16 +49,21 @@ def _log_rows(title: str, few_rows: DataFrame) -> None:
         log.info("%s: %s", title, row.asDict())
 
 
-def _fit_and_predict(split: DataFrame, stop_words: Collection[str], workspace: Workspace) -> DataFrame:
+def _fit_and_predict(
+    split: DataFrame, stop_words: Collection[str], workspace: Workspace
+) -> DataFrame:
     is_train = F.col("split") == "train"
     vocabulary = Vocabulary.fit(split.where(is_train), stop_words)
     described = [REVIEW_ID, "label", "split"]
     with cached(split.select(*described, vocabulary.vector().alias("features"))) as examples:
         train = examples.where(is_train)
         model = TextModel.fit(vocabulary, train)
-        save_model(model, workspace)
+        if classifiers.has_both_labels(train):
+            save_model(model, workspace)
+        else:
+            log.warning("The model was not saved, because the training rows lack one of the labels")
         space = fit_latent_space(train, len(vocabulary), CLASSIFIER_COMPONENTS)
-        log.info("The latent components keep %.1f%% of the variance", 100 * space.explained_variance)
+        log.info("Latent components keep %.1f%% of the variance", 100 * space.explained_variance)
         latent = classifiers.fit_latent_logistic(train, space)
 
         fitted = {"logistic": model.logistic, "bayes": model.bayes, "lsa": latent}
@@ -100,7 +105,9 @@ def train_classifiers(
     return predictions.withColumn("best_model", F.lit(best.model))
 
 
-def train_and_score(clean: DataFrame, stop_words: Collection[str], workspace: Workspace) -> DataFrame:
+def train_and_score(
+    clean: DataFrame, stop_words: Collection[str], workspace: Workspace
+) -> DataFrame:
     """Label stored clean reviews by the rule, train on a balanced set, and score all of them.
 
     Each review gets its ``role`` ('train', 'test' or 'unused') and the ``probability`` that the

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from reviewsurge.functions.text import is_blank
 from reviewsurge.operators import cleaning, detection
 from reviewsurge.operators.detection import GAME_DAY
 from reviewsurge.schema import RAW_REVIEWS, REVIEW_ID
@@ -26,8 +27,8 @@ _DAY_LABELS_DDL = f"{DAILY_COUNTS_DDL}, volume_z double, neg_rate_gap double, la
 class CleanReviewTable:
     """The first copy of every review by ``order``, kept current by merges.
 
-    A blank first copy is stored as the mark of a deleted review: it is never returned, and it
-    keeps later copies out.
+    A blank first copy is stored as ``deleted``: it is never returned, and it keeps later copies
+    out. ``schema`` names the columns to keep, which need not include the text.
     """
 
     def __init__(
@@ -37,17 +38,23 @@ class CleanReviewTable:
         schema: StructType = RAW_REVIEWS,
         order: Sequence[str] = cleaning.COPY_ORDER,
     ) -> None:
-        self.copies = KeyedTable(workspace.spark, workspace.path(name), schema, [REVIEW_ID])
+        stored = StructType([*schema, StructField("deleted", BooleanType())])
+        self.copies = KeyedTable(workspace.spark, workspace.path(name), stored, [REVIEW_ID])
+        self._columns = schema.names
         self._order = order
 
     def merge(self, deliveries: DataFrame) -> None:
         """Write the delivered rows that bring a new id or beat the stored copy; ties lose.
 
-        The stored table is scanned for the delivered ids, but neither shuffled nor rewritten.
+        The stored table's ranking columns are scanned, but it is neither shuffled nor rewritten.
         """
-        delivered = deliveries.select(*self.copies.schema.names, F.lit(True).alias("delivered"))
-        stored = self.copies.lookup(deliveries.select(REVIEW_ID))
-        rivals = stored.withColumn("delivered", F.lit(False)).unionByName(delivered)
+        delivered = deliveries.select(
+            *self._columns, is_blank("review").alias("deleted"), F.lit(True).alias("delivered")
+        )
+        stored = self.copies.lookup(deliveries.select(REVIEW_ID)).select(
+            REVIEW_ID, *self._order, F.lit(False).alias("delivered")
+        )
+        rivals = delivered.unionByName(stored, allowMissingColumns=True)
         winners = cleaning.first_copies(rivals, order=[*self._order, "delivered"])
         self.copies.upsert(winners.where("delivered"))
 
@@ -72,7 +79,7 @@ class CleanReviewTable:
 
 
 def _visible(copies: DataFrame) -> DataFrame:
-    return cleaning.with_instants(cleaning.drop_blank_text(copies))
+    return cleaning.with_instants(copies.where(~F.col("deleted")).drop("deleted"))
 
 
 class DayLabelTable:
@@ -125,3 +132,11 @@ class DayLabelTable:
             .where(F.zeroifnull("old_label") != F.zeroifnull("new_label"))
             .select(*GAME_DAY, "old_label", "new_label")
         )
+
+
+def merge_and_relabel(deliveries: DataFrame, workspace: Workspace) -> DataFrame:
+    """Merge raw reviews into the workspace's maintained tables, and give the changed verdicts."""
+    reviews = CleanReviewTable(workspace)
+    labels = DayLabelTable(workspace, reviews)
+    reviews.merge(deliveries)
+    return labels.changed_verdicts(labels.catch_up())

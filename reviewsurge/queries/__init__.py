@@ -3,3 +3,26 @@
 Queries that store something do so in a scratch workspace. Where SQL can state a result, the same
 module holds it as a constant in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by its name."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

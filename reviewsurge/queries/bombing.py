@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewsurge.operators import cleaning, detection, profiling
 from reviewsurge.operators.detection import ACTIVITY_COLUMNS, DAY_SCORES
-from reviewsurge.plans import exploration, stages
-from reviewsurge.plans.upkeep import CleanReviewTable, DayLabelTable
+from reviewsurge.plans import exploration, stages, upkeep
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.queries.inputs import clean_activity, staged_clean_texts, timed_reviews
 from reviewsurge.schema import REVIEW_ID
@@ -86,16 +85,19 @@ def bombing_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return detection.bombing_episodes(_labeled_days(clean_activity(spark, sf_dir)))
 
 
-BOMBING_EPISODES_SQL = f"""
-    WITH {sql.CLEAN_DAYS},
+_RUNS = f"""
+    {sql.CLEAN_DAYS},
     marked AS (
         SELECT *, day - 1 IS DISTINCT FROM lag(day) OVER (PARTITION BY game ORDER BY day) AS opens
         FROM days WHERE label = 1
     ),
     runs AS (
-        SELECT *, max(CASE WHEN opens THEN day END) OVER (PARTITION BY game ORDER BY day) AS first_day
+        SELECT *, max(day) FILTER (opens) OVER (PARTITION BY game ORDER BY day) AS first_day
         FROM marked
-    )
+    )"""
+
+BOMBING_EPISODES_SQL = f"""
+    WITH {_RUNS}
     SELECT game, first_day, max(day) AS last_day, count(*)::INTEGER AS n_days,
            sum(n_reviews)::BIGINT AS n_reviews, sum(n_negative)::BIGINT AS n_negative,
            first(day ORDER BY n_reviews DESC, day) AS peak_day, max(volume_z) AS peak_z
@@ -103,6 +105,25 @@ BOMBING_EPISODES_SQL = f"""
 """
 
 
+def bombing_aftermath(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether opinion recovers: the negative rate two weeks before, during and after an episode."""
+    return detection.bombing_aftermath(_labeled_days(clean_activity(spark, sf_dir)))
+
+
+def _pooled_rate_sql(condition: str) -> str:
+    return f"sum(n_negative) FILTER ({condition}) / sum(n_reviews) FILTER ({condition})"
+
+
+BOMBING_AFTERMATH_SQL = f"""
+    WITH {_RUNS}, episodes AS (SELECT game, first_day, max(day) AS last_day FROM runs GROUP BY ALL)
+    SELECT game, first_day, last_day,
+           {_pooled_rate_sql("day BETWEEN first_day - 14 AND first_day - 1")} AS neg_rate_before,
+           {_pooled_rate_sql("day BETWEEN first_day AND last_day")} AS neg_rate_during,
+           {_pooled_rate_sql("day BETWEEN last_day + 1 AND last_day + 14")} AS neg_rate_after
+    FROM episodes JOIN days USING (game) GROUP BY ALL
+"""
+
+
 def threshold_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the rule would flag under sixteen pairs of volume and negativity thresholds."""
     return detection.threshold_sensitivity(detection.daily_activity(clean_activity(spark, sf_dir)))
@@ -180,12 +201,8 @@ def build_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_day_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history's day labels, update them with the feed, and list the changed verdicts."""
     workspace = Workspace.scratch(spark, "day-labels")
-    reviews = CleanReviewTable(workspace)
-    labels = DayLabelTable(workspace, reviews)
-    reviews.merge(read_table(spark, sf_dir, "raw_reviews"))
-    labels.catch_up()
-    reviews.merge(read_table(spark, sf_dir, "review_feed"))
-    return labels.changed_verdicts(labels.catch_up())
+    upkeep.merge_and_relabel(read_table(spark, sf_dir, "raw_reviews"), workspace)
+    return upkeep.merge_and_relabel(read_table(spark, sf_dir, "review_feed"), workspace)
 
 
 REFRESH_DAY_LABELS_SQL = f"""

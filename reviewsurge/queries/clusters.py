@@ -36,6 +36,13 @@ def cluster_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(clusters.profiles(), "cluster-profiles")
 
 
+def review_cluster_silhouettes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the reviews fall into 2 to 6 clusters, and which of these counts is chosen."""
+    reviews = labeled_texts(spark, sf_dir)
+    with clustering.learn_clusters(reviews, stop_words(spark, sf_dir)) as clusters:
+        return clusters.silhouettes()
+
+
 def review_map_2d(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to 30,000 sampled reviews on a plane, with learned cluster and true label."""
     reviews = labeled_texts(spark, sf_dir)

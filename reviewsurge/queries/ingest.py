@@ -52,8 +52,8 @@ PREVIEW_DUMP_SQL = f"{PARSE_REVIEW_DUMP_SQL} ORDER BY record_no LIMIT 5"
 
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the records that parsing skips, each with the reason."""
-    rejects = csv_records.diagnose_rejects(read_table(spark, sf_dir, "review_dump"))
-    return Workspace.scratch(spark, "rejects").store("quarantine", rejects)
+    records = read_table(spark, sf_dir, "review_dump")
+    return stages.store_rejects(records, Workspace.scratch(spark, "rejects"))
 
 
 REJECTED_RECORDS_SQL = f"""

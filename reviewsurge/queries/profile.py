@@ -106,10 +106,11 @@ MONTHLY_ACTIVITY_SQL = f"""
 
 def explore_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the exploration's reports, and give the focus games' spikes ranked by negativity."""
-    raw, watchlist = read_table(spark, sf_dir, "raw_reviews"), read_table(spark, sf_dir, "watchlist")
+    raw = read_table(spark, sf_dir, "raw_reviews")
     clean = cleaning.distinct_reviews(raw, ["timestamp_created", *exploration.EXPLORED_COLUMNS])
+    focus = selection.focus_games(read_table(spark, sf_dir, "watchlist"))
     workspace = Workspace.scratch(spark, "exploration")
-    return exploration.explore(clean, watchlist, workspace)["focus_spikes"]
+    return exploration.explore(clean, focus, workspace)["focus_spikes"]
 
 
 EXPLORE_REVIEWS_SQL = f"""

@@ -126,6 +126,14 @@ def train_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.train_classifiers(labeled, stop_words(spark, sf_dir), workspace)
 
 
+def classifier_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the three classifiers, and compare them by their scores on held-out bombing reviews."""
+    labeled = read_table(spark, sf_dir, "labeled_reviews", spread=True)
+    workspace = Workspace.scratch(spark, "classifiers")
+    training.train_classifiers(labeled, stop_words(spark, sf_dir), workspace)
+    return workspace.load("training/comparison")
+
+
 def train_and_score_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole study: clean, label by rule, balance, train, and score every labeled review."""
     clean, workspace = staged_clean_texts(spark, sf_dir), Workspace.scratch(spark, "study")

@@ -11,7 +11,15 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from reviewsurge.functions.columns import rows_from
 from reviewsurge.schema import RAW_REVIEWS
@@ -59,31 +67,18 @@ def _field_pattern(data_type: DataType) -> str:
     return f'(?:{_SHORT_NUMERALS[data_type]}|{number}|"{number}?")'
 
 
-def leading_fields_pattern(schema: StructType, count: int) -> str:
-    """A pattern for the first ``count`` fields of a well-formed record, each with its comma."""
-    return "".join(f"(?>{_field_pattern(field.dataType)},)" for field in schema.fields[:count])
-
-
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def fits_type(value: Column, data_type: DataType) -> Column:
+def _fits_type(value: Column, data_type: DataType) -> Column:
     """Whether an unquoted value is a plain numeral within the range of a numeric type."""
     return _matches(value, _NUMBER_PATTERNS[data_type])
 
 
-def as_text(schema: StructType) -> StructType:
-    """The same columns, all typed as text."""
-    text_schema = StructType()
-    for name in schema.names:
-        text_schema.add(name, StringType())
-    return text_schema
-
-
 def is_well_formed(schema: StructType = RAW_REVIEWS) -> Column:
     """Whether ``csv_text`` is valid CSV with the schema's fields, every number fitting its type."""
-    leading = leading_fields_pattern(schema, len(schema) - 1)
+    leading = "".join(f"(?>{_field_pattern(field.dataType)},)" for field in schema.fields[:-1])
     return _matches(F.col("csv_text"), leading + _field_pattern(schema[-1].dataType))
 
 
@@ -153,11 +148,11 @@ def infer_column_types(
 
     Only the schema's names are used. Headers and records of the wrong shape are left out.
     """
-    text_schema = as_text(schema)
+    text_schema = StructType([StructField(name, StringType()) for name in schema.names])
     value = F.col("value")
     kind = (
-        F.when(fits_type(value, LongType()), "bigint")
-        .when(fits_type(value, DoubleType()), "double")
+        F.when(_fits_type(value, LongType()), "bigint")
+        .when(_fits_type(value, DoubleType()), "double")
         .otherwise("string")
     )
     kinds = (

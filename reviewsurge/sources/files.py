@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> str:
+    """The path of an input, after checking that something is there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"An input is missing: there is nothing at {path}")
+    return path
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reviewsurge.operators.joins import keep_matching
+from reviewsurge.operators.joins import drop_matching, keep_matching
 from reviewsurge.operators.ranking import top_per_group
 from reviewsurge.sources import files
 from reviewsurge.sources.parquet import write_parquet
@@ -63,8 +63,7 @@ class KeyedTable:
         if not later:
             return base.drop(_VERSION)
         changed = self._scan(_COMMITS, later)
-        same_key = [base[name].eqNullSafe(changed[name]) for name in self.keys]
-        unchanged = base.join(changed, same_key, "left_anti").drop(_VERSION)
+        unchanged = drop_matching(base.drop(_VERSION), changed.select(*self.keys))
         return unchanged.unionByName(self._latest(changed))
 
     def changes(self, versions: Sequence[int]) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewsurge.schema import TABLES
 from reviewsurge.sources import files
@@ -18,6 +19,12 @@ MIN_BYTES_PER_TEXT_TASK = 1 << 20
 ROW_GROUP_BYTES = 128 << 20
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read Parquet that must be there. A ``schema`` spares Spark a job to find it out."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(files.require(spark, path))
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
@@ -26,9 +33,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     tables are left as they are.
     """
     path = f"{folder}/{name}.parquet"
-    if not files.exists(spark, path):
-        raise files.MissingInputError(f"The input table {name} is missing: nothing at {path}")
-    table = spark.read.schema(TABLES[name]).parquet(path)
+    table = read_parquet(spark, path, TABLES[name])
     return _spread(table, path) if spread else table
 
 
@@ -45,6 +50,11 @@ def key_table(spark: SparkSession, values: Iterable[str], column: str = "game")
     return spark.createDataFrame(pa.table({column: pa.array(sorted(set(values)), pa.string())}))
 
 
+def read_list(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The distinct non-empty lines of a hand-kept text file, exactly as they are spelt."""
+    return spark.read.text(files.require(spark, path)).where("value != ''").distinct().toDF(column)
+
+
 def short_list(table: DataFrame, column: str, limit: int = MAX_LIST_VALUES) -> list[str]:
     """The distinct non-null values of a hand-kept list such as stop words or keywords, sorted."""
     rows = table.select(column).take(limit + 1)

@@ -15,6 +15,7 @@ from reviewsurge.operators.ranking import top_per_group, with_running_totals
 from reviewsurge.plans.upkeep import DAILY_COUNTS_DDL
 from reviewsurge.sources import files
 from reviewsurge.sources.keyed_table import KeyedTable
+from reviewsurge.sources.scratch import checkpoint
 from reviewsurge.sources.workspace import Workspace
 from reviewsurge.streaming.base import StreamJob
 
@@ -26,23 +27,21 @@ _ALERTS_DDL = (
 )
 
 
-def first_breaches(
-    deliveries: DataFrame, carried: DataFrame, baselines: DataFrame, rule: BombingRule
-) -> DataFrame:
-    """Per game and day, the first delivery at which the running counts break the rule.
+def first_breaches(deliveries: DataFrame, days: DataFrame, rule: BombingRule) -> DataFrame:
+    """For each of the ``days``, the first delivery at which the running counts break the rule.
 
-    ``carried`` holds the counts from before these deliveries. Those rows have no arrival time, so
-    they sort first. A day is summed in slices, because a bombing can make up most of a batch.
+    ``days`` hold their game's baseline and their counts after these deliveries. A day is summed in
+    slices, because a bombing can make up most of a batch.
     """
-    steps = deliveries.unionByName(carried, allowMissingColumns=True)
-    running = (
-        with_running_totals(steps, DAY_COUNTS, GAME_DAY, ARRIVAL_ORDER)
-        .dropna(subset="feed_id")
-        .select(*GAME_DAY, *ARRIVAL_ORDER, *(F.col(f"running_{n}").alias(n) for n in DAY_COUNTS))
-    )
-    sizes = deliveries.groupBy("game").agg(F.count("*").alias("size"))
-    compared = join_skewed(running, baselines, ["game"], key_sizes=sizes, salt_by="feed_id")
-    breaches = detection.compare_with_baseline(compared).where(rule.is_bombing())
+    finals = days.withColumnsRenamed({name: f"final_{name}" for name in DAY_COUNTS})
+    sizes = days.select(*GAME_DAY, F.col("n_reviews").alias("size"))
+    steps = join_skewed(deliveries, finals, GAME_DAY, key_sizes=sizes, salt_by="feed_id")
+    so_far = {
+        name: F.col(f"final_{name}") - F.col(f"total_{name}") + F.col(f"running_{name}")
+        for name in DAY_COUNTS
+    }
+    running = with_running_totals(steps, DAY_COUNTS, GAME_DAY, ARRIVAL_ORDER).withColumns(so_far)
+    breaches = detection.compare_with_baseline(running).where(rule.is_bombing())
     return top_per_group(breaches, 1, GAME_DAY, ARRIVAL_ORDER)
 
 
@@ -81,10 +80,19 @@ class EarlyWarning(StreamJob):
             F.col("voted_up").eqNullSafe(0).cast("bigint").alias("n_negative"),
         )
         carried = self._counts.lookup(deliveries.select(*GAME_DAY).distinct(), before=batch_id)
-        breaches = first_breaches(deliveries, carried, self._baselines, self._rule)
-        alerted = self._alerts.read(before=batch_id)
-        self._alerts.upsert(breaches.join(alerted, list(GAME_DAY), "left_anti"), batch_id)
         self._counts.upsert(detection.add_counts(carried, deliveries), batch_id)
+        suspects = checkpoint(self._suspect_days(batch_id))
+        if not suspects.isEmpty():
+            self._alerts.upsert(first_breaches(deliveries, suspects, self._rule), batch_id)
+
+    def _suspect_days(self, batch_id: int) -> DataFrame:
+        """The batch's days that have no alert yet and by its end are busy enough for one.
+
+        Volume only grows, so no delivery of any other day needs to be put in order.
+        """
+        days = self._counts.changes([batch_id]).join(self._baselines, "game")
+        busy = detection.compare_with_baseline(days).where(self._rule.is_spike())
+        return busy.join(self._alerts.read(before=batch_id), list(GAME_DAY), "left_anti")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream.select(*ARRIVAL_ORDER, *detection.ACTIVITY_COLUMNS)

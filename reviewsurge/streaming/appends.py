@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewsurge.models.text_model import TextModel
 from reviewsurge.operators.selection import extract_targets
-from reviewsurge.schema import REVIEW_ID
+from reviewsurge.schema import CSV_RECORDS, REVIEW_ID
 from reviewsurge.sources.csv_records import parse_records
 from reviewsurge.sources.parquet import COMPRESSION
 from reviewsurge.sources.workspace import Workspace
@@ -35,6 +35,7 @@ class ExtractReviews(AppendJob):
     """Parses arriving CSV records and appends the English reviews of the given games."""
 
     name = "streamed_extract"
+    input_schema = CSV_RECORDS
 
     def __init__(self, workspace: Workspace, games: DataFrame) -> None:
         super().__init__(workspace)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from reviewsurge.schema import REVIEW_FEED
 from reviewsurge.sources.workspace import Workspace
 
 
@@ -29,6 +30,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    input_schema: StructType = REVIEW_FEED
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from reviewsurge.operators import detection, selection
 from reviewsurge.operators.cleaning import with_instants
 from reviewsurge.plans.upkeep import DAILY_COUNTS_DDL
-from reviewsurge.schema import ENGLISH
+from reviewsurge.schema import ENGLISH, RAW_REVIEWS
 from reviewsurge.sources.keyed_table import KeyedTable
 from reviewsurge.sources.workspace import Workspace
 from reviewsurge.streaming.base import StreamJob
@@ -45,6 +45,7 @@ class GameCounts(CountJob):
     """English reviews per named game. All other rows count under a null name, for the total."""
 
     name = "streamed_game_counts"
+    input_schema = RAW_REVIEWS
     keys = ("game",)
     columns = "game string, review_count bigint"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -15,19 +17,12 @@ from reviewsurge.streaming.base import StreamJob
 # Delivery ids are unique, so they settle every tie between copies.
 FEED_COPY_ORDER = ("timestamp_created", "timestamp_updated", "feed_id")
 
-_KEPT_COLUMNS = (
-    REVIEW_ID,
-    "feed_id",
-    "game",
-    "review",
-    "voted_up",
-    "timestamp_created",
-    "timestamp_updated",
-)
+# What verdicts depend on. The text matters only in whether it is blank, so they do not store it.
+_COUNTED_COLUMNS = (REVIEW_ID, "game", "voted_up", *FEED_COPY_ORDER)
 
 
-def _review_table(workspace: Workspace, name: str) -> CleanReviewTable:
-    schema = StructType([REVIEW_FEED[column] for column in _KEPT_COLUMNS])
+def _review_table(workspace: Workspace, name: str, columns: Sequence[str]) -> CleanReviewTable:
+    schema = StructType([REVIEW_FEED[column] for column in columns])
     return CleanReviewTable(workspace, name, schema, FEED_COPY_ORDER)
 
 
@@ -38,14 +33,16 @@ class CleanReviews(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self._reviews = _review_table(workspace, self.name)
+        self._reviews = _review_table(workspace, self.name, [*_COUNTED_COLUMNS, "review"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        deliveries = stream.select(*_KEPT_COLUMNS)
+        deliveries = stream.select(*_COUNTED_COLUMNS, "review")
         return deliveries.writeStream.foreachBatch(lambda batch, _: self._reviews.merge(batch))
 
     def result(self) -> DataFrame:
-        return self._reviews.read()
+        return self._reviews.read().select(
+            REVIEW_ID, "feed_id", "game", "review", "voted_up", "created_at", "updated_at"
+        )
 
 
 class BombingDays(StreamJob):
@@ -57,7 +54,7 @@ class BombingDays(StreamJob):
         self, workspace: Workspace, rule: detection.BombingRule = detection.DEFAULT_RULE
     ) -> None:
         super().__init__(workspace)
-        self._reviews = _review_table(workspace, f"{self.name}/reviews")
+        self._reviews = _review_table(workspace, f"{self.name}/reviews", _COUNTED_COLUMNS)
         self._days = DayLabelTable(workspace, self._reviews, f"{self.name}/days", rule)
 
     def _apply(self, batch: DataFrame, _: int) -> None:
@@ -65,7 +62,7 @@ class BombingDays(StreamJob):
         self._days.catch_up()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*_KEPT_COLUMNS).writeStream.foreachBatch(self._apply)
+        return stream.select(*_COUNTED_COLUMNS, "review").writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         bombed = detection.bombing_days(self._days.read())

@@ -1,8 +1,11 @@
-"""Comparing a Spark result with the result of SQL that DuckDB runs on the same files."""
+"""Looking at Spark results, and comparing them with SQL that DuckDB runs on the same files."""
 
 from __future__ import annotations
 
+import io
 import math
+import threading
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from reviewsurge.schema import TABLES
 
+_STDOUT_LOCK = threading.Lock()
+
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL with the folder's tables as views."""
@@ -23,6 +28,21 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints, with the details of every operator."""
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows as tuples, or as plain values for a single column, sorted with nulls first."""
+    columns = columns or tuple(rows.columns)
+    found = [tuple(row.values()) for row in rows.select(*columns).toArrow().to_pylist()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
 def _plain_type(data_type: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(data_type):
         return pa.timestamp("us")

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reviewsurge import queries
-from tests.comparison import assert_same_rows, run_sql
+from reviewsurge.queries import Query, all_queries
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-def defined_queries() -> list:
-    modules = [
-        importlib.import_module(f"{queries.__name__}.{found.name}")
-        for found in pkgutil.iter_modules(queries.__path__)
-    ]
-    return [
-        pytest.param(getattr(module, name), getattr(module, f"{name.upper()}_SQL"), id=name)
-        for module in modules
-        for name in vars(module)
-        if hasattr(module, f"{name.upper()}_SQL")
-    ]
 
+def sql_of(query: Query) -> str | None:
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
-@pytest.mark.parametrize(("query", "sql"), defined_queries())
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-def test_query_agrees_with_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder), run_sql(folder, sql))
+
+@pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))
+def test_query_agrees_with_its_sql(spark, sample_tables, awkward_tables, empty_tables, query):
+    def check(folder: str) -> None:
+        try:
+            result = query(spark, folder)
+            plan = physical_plan(result)
+            assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
+            assert_same_rows(result, run_sql(folder, sql_of(query)))
+        except Exception as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_tables, awkward_tables, empty_tables]))
