@@ -70,21 +70,17 @@ def frequent_terms(
     error = min_share / 10
     counters = F.lit(math.ceil(3 / error))
     most_listed = F.lit(math.ceil(1 / (min_share - 2 * error)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    listed = F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)
     return (
         reviews.select(F.explode(terms("review")).alias("term"))
         .where(~F.col("term").isin(list(stop_words)))
         .groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("term"), counters).alias("sketch"),
-            F.count("*").alias("n"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Without a key, every empty partition would merge no sketches, which Spark cannot do.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n").alias("total_occurrences"))
-        .select(
-            F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)).alias(
-                "term", "n_occurrences"
-            ),
-            "total_occurrences",
-        )
+        .select(F.inline(listed).alias("term", "n_occurrences"), "total_occurrences")
         .where(F.col("n_occurrences") >= (min_share - error / 2) * F.col("total_occurrences"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 
 from reviewsurge.sources.workspace import Workspace
 from tests import made_up
+from tests.corpus import Corpus
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, which no result may depend on."""
-    settings = {
+    options = {
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -25,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -49,6 +50,13 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session", params=["usual", "awkward"])
+def corpus(request: pytest.FixtureRequest, awkward_tables: str) -> Corpus:
+    """Tables small enough for brute force."""
+    usual = str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Corpus(usual if request.param == "usual" else awkward_tables)
+
+
 @pytest.fixture
 def workspace(spark: SparkSession) -> Workspace:
     """A new, empty workspace."""
@@ -56,14 +64,22 @@ def workspace(spark: SparkSession) -> Workspace:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large tables: shuffles keep all their partitions, and no join side is small."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """A function that changes session settings until the test ends."""
+    changed = []
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        changed.extend(values)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(settings: Callable[[dict], None]) -> None:
+    """Plan as for large tables: shuffles keep all their partitions, and no join side is small."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -100,6 +100,14 @@ def deliveries(reviews: Iterable[dict[str, object]], first_id: int = 0) -> list[
     ]
 
 
+def labeled(texts: Sequence[str | None], labels: Sequence[int] | None = None) -> list[dict]:
+    """Labeled reviews of one game and day, numbered from 0. The label is 0 unless given."""
+    return [
+        dict(recommendationid=number, review=text, label=label, game="Alpha", day=FIRST_DAY)
+        for number, (text, label) in enumerate(zip(texts, labels or [0] * len(texts)))
+    ]
+
+
 def csv_text(row: Mapping[str, object], **raw_fields: str) -> str:
     """A review as a CSV record. ``raw_fields`` are put in as they stand, without quoting."""
 
@@ -186,7 +194,8 @@ def _copies(dice: random.Random, rows: list[dict[str, object]]) -> list[dict[str
     return [changed(row) for row in dice.choices(rows, k=len(rows) // 3)]
 
 
-def _corrupted_records() -> list[str]:
+def corrupted_records() -> list[str]:
+    """CSV records with every kind of flaw, and some that only look flawed."""
     row = review()
     numbers = ["+1", " 1", "1.0", "1e3", "-", "٣", "2023-01-01", '"0,5"', str(2**63), '"12"', "-007"]
     scores = ["NaN", "Infinity", ".5", "5.", "1e", "1d", "-1.5E-3", "2e5", '""']
@@ -215,7 +224,7 @@ def awkward_rows() -> dict[str, list[dict[str, object]]]:
     feed = _awkward_reviews(dice) + _copies(dice, raw)
     dice.shuffle(raw)
     dice.shuffle(feed)
-    labeled = [
+    examples = [
         {
             "recommendationid": number - 5,
             "review": _text(dice, number % 6 == 0),
@@ -225,7 +234,7 @@ def awkward_rows() -> dict[str, list[dict[str, object]]]:
         }
         for number in range(300)
     ]
-    labeled.append(labeled[0] | {"recommendationid": 999, "game": "Wordless", "review": "?"})
+    examples.append(examples[0] | {"recommendationid": 999, "game": "Wordless", "review": "?"})
     vectors = [[dice.gauss(n % 3, 0.3) for _ in range(64)] for n in range(60)]
     vectors += [vectors[0]] * 20 + [None, [], [1.0] * 63]
     vectors += [[flaw] + [0.0] * 63 for flaw in (None, float("nan"), float("inf"))]
@@ -233,8 +242,8 @@ def awkward_rows() -> dict[str, list[dict[str, object]]]:
     return {
         "raw_reviews": raw,
         "review_feed": deliveries(feed),
-        "review_dump": records(_corrupted_records() + list(map(csv_text, _awkward_reviews(dice)))),
-        "labeled_reviews": labeled,
+        "review_dump": records(corrupted_records() + list(map(csv_text, _awkward_reviews(dice)))),
+        "labeled_reviews": examples,
         "watchlist": [
             {"game": name, "focus": name in ("0712", "", "Élan")} for name in [*ODD_NAMES, "Absent"]
         ],
