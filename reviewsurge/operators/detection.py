@@ -70,9 +70,9 @@ def activity(reviews: DataFrame, by: Sequence[Column | str], *extra: Column) ->
     )
 
 
-def daily_activity(reviews: DataFrame, *extra: Column) -> DataFrame:
+def daily_activity(reviews: DataFrame) -> DataFrame:
     """Activity per game and UTC day. Empty days, null games and null times get no row."""
-    return activity(with_day(reviews), GAME_DAY, *extra)
+    return activity(with_day(reviews), GAME_DAY)
 
 
 def monthly_activity(reviews: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
-"""The scoring job: apply the saved text model to reviews, and say why each got its score."""
+"""Applying a text model: scores with their reasons, and a check of the model against the rule."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewsurge.models.classifiers import DECISION_THRESHOLD
 from reviewsurge.models.term_reports import explain_scores
+from reviewsurge.models.text_model import TextModel
+from reviewsurge.operators import detection
+from reviewsurge.operators.detection import DEFAULT_RULE, GAME_DAY, BombingRule
 from reviewsurge.plans.training import load_model
 from reviewsurge.schema import REVIEW_ID
+from reviewsurge.sources.scratch import checkpoint
 from reviewsurge.sources.workspace import Workspace
 
 
@@ -24,3 +29,25 @@ def score_and_explain(
         "scores": scored.select(key, "n_terms", "probability", "prediction"),
         "explanations": explain_scores(reviews, model, key),
     }
+
+
+def score_spikes(
+    reviews: DataFrame, model: TextModel, rule: BombingRule = DEFAULT_RULE
+) -> DataFrame:
+    """Per volume spike: the rule's ``label`` beside what the model makes of that day's texts.
+
+    The spikes are found from counts first, so no other day's text is tokenized.
+    """
+    days = detection.label_days(detection.daily_activity(reviews), rule)
+    spikes = checkpoint(days.where(rule.is_spike()))
+    of_spikes = detection.attach_day_columns(detection.with_day(reviews), spikes, ["label"])
+    return (
+        model.predict(of_spikes)
+        .groupBy(*GAME_DAY)
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.max("label").alias("label"),
+            F.avg("probability").alias("mean_probability"),
+            F.sum("prediction").alias("n_flagged"),
+        )
+    )

@@ -52,8 +52,7 @@ PREVIEW_DUMP_SQL = f"{PARSE_REVIEW_DUMP_SQL} ORDER BY record_no LIMIT 5"
 
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the records that parsing skips, each with the reason."""
-    records = read_table(spark, sf_dir, "review_dump")
-    return stages.store_rejects(records, Workspace.scratch(spark, "rejects"))
+    return stages.store_rejects(_records(spark, sf_dir), Workspace.scratch(spark, "rejects"))
 
 
 REJECTED_RECORDS_SQL = f"""

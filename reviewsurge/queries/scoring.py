@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewsurge.models import term_reports
 from reviewsurge.operators import detection, evaluation, selection
 from reviewsurge.operators.cleaning import with_instants, with_text
+from reviewsurge.plans.scoring import score_spikes
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.queries.inputs import labeled_texts, stop_words, stored_model
 from reviewsurge.schema import REVIEW_ID
@@ -114,13 +115,7 @@ VOCABULARY_COVERAGE_SQL = f"""
 def text_versus_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each volume spike of the English reviews with the rule's verdict and the text model's."""
     english = with_instants(selection.in_language(_raw_texts(spark, sf_dir)))
-    daily = detection.daily_activity(
-        stored_model(spark, sf_dir).predict(english),
-        F.avg("probability").alias("mean_probability"),
-        F.sum("prediction").alias("n_flagged"),
-    )
-    spikes = detection.label_days(daily).where(detection.DEFAULT_RULE.is_spike())
-    return spikes.select("game", "day", "n_reviews", "label", "mean_probability", "n_flagged")
+    return score_spikes(english, stored_model(spark, sf_dir))
 
 
 TEXT_VERSUS_RULE_SQL = f"""

@@ -28,7 +28,7 @@ def _feed_slices(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
 
 def stream_extract_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the download as its files land, keeping the watched games' English reviews."""
-    records = read_table(spark, sf_dir, "review_dump")
+    records = read_table(spark, sf_dir, "review_dump", spread=True)
     job = ExtractReviews(Workspace.scratch(spark, "stream"), read_table(spark, sf_dir, "watchlist"))
     return backfill(job, slices_by_key(records, "file_name"))
 
@@ -114,7 +114,7 @@ STREAM_EARLY_WARNING_SQL = f"""
 def stream_score_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each delivery with the stored text model as it arrives."""
     job = ScoreReviews(Workspace.scratch(spark, "stream"), stored_model(spark, sf_dir))
-    return backfill(job, _feed_slices(spark, sf_dir))
+    return backfill(job, slices_by_arrival(read_table(spark, sf_dir, "review_feed", spread=True)))
 
 
 STREAM_SCORE_REVIEWS_SQL = f"""

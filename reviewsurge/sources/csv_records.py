@@ -30,6 +30,8 @@ DIALECT = {"escape": '"', "lineSep": "\n"}
 # Free text and a mostly empty column, whose values can look like numbers by accident.
 PINNED_TO_TEXT = ("review", "steam_china_location")
 
+_PREVIEW_MARGIN = 1_000
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
@@ -86,8 +88,17 @@ def _is_header(schema: StructType) -> Column:
     return F.col("csv_text").startswith(f"{schema[0].name},")
 
 
-def _values(schema: StructType) -> Column:
-    return F.from_csv("csv_text", schema.toDDL(), DIALECT)
+def _only_if(condition: Column, value: Column) -> Column:
+    """An array of the value or of nothing, for a generator to turn into one row or none.
+
+    A generator runs once and stays where it is. Spark would copy a projection into later filters,
+    and would move a filter ahead of the repartition that is meant to share its cost.
+    """
+    return F.when(condition, F.array(value))
+
+
+def _values_if_well_formed(schema: StructType) -> Column:
+    return _only_if(is_well_formed(schema), F.from_csv("csv_text", schema.toDDL(), DIALECT))
 
 
 def parse_records(
@@ -97,26 +108,32 @@ def parse_records(
     keep: Collection[str] = (),
 ) -> DataFrame:
     """The typed values of the well-formed records, after the record columns named in ``keep``."""
-    # As a generator the parse runs once; as a projection it would be copied into later filters.
-    return records.select(*keep, F.inline(F.when(is_well_formed(schema), F.array(_values(schema)))))
+    return records.select(*keep, F.inline(_values_if_well_formed(schema)))
 
 
 def try_parse_records(records: DataFrame, schema: StructType = RAW_REVIEWS) -> DataFrame:
     """One row per record: ``well_formed`` and the typed values, all null where it is false."""
-    parsed = F.explode_outer(F.when(is_well_formed(schema), F.array(_values(schema))))
+    parsed = F.explode_outer(_values_if_well_formed(schema))
     return records.select(parsed.alias("parsed")).select(
         F.col("parsed").isNotNull().alias("well_formed"), "parsed.*"
     )
 
 
 def preview(records: DataFrame, n: int = 5, schema: StructType = RAW_REVIEWS) -> DataFrame:
-    """The first ``n`` well-formed records by ``record_no``, typed."""
-    first = records.where(is_well_formed(schema)).orderBy("record_no").limit(n)
+    """The first ``n`` well-formed records by ``record_no``, typed.
+
+    They are nearly always among the opening records, so other texts are read only if they are not.
+    """
+    opening = records.select("record_no").orderBy("record_no").limit(n + _PREVIEW_MARGIN)
+    last_opening = opening.agg(F.max("record_no")).first()[0]
+    good = records.where(is_well_formed(schema))
+    early = good.where(F.col("record_no") <= last_opening)
+    first = (early if early.count() >= n else good).orderBy("record_no").limit(n)
     return parse_records(first, schema, keep=["record_no"])
 
 
 def diagnose_rejects(records: DataFrame, schema: StructType = RAW_REVIEWS) -> DataFrame:
-    """The records that ``parse_records`` skips, with ``reason`` and, for numbers, ``bad_column``."""
+    """The records that parsing skips, with a ``reason`` and, for numbers, the ``bad_column``."""
     text = F.col("csv_text")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     reason = (
@@ -131,8 +148,7 @@ def diagnose_rejects(records: DataFrame, schema: StructType = RAW_REVIEWS) -> Da
         for index, field in enumerate(schema)
     )
     return (
-        records.where(~is_well_formed(schema))
-        .withColumn("fields", fields)
+        records.withColumn("fields", F.explode(_only_if(~is_well_formed(schema), fields)))
         .withColumn("reason", reason)
         .withColumn("bad_column", F.when(F.col("reason") == "bad_number", F.coalesce(*misfits)))
         .drop("fields")

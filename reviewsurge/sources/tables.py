@@ -42,7 +42,10 @@ def _spread(table: DataFrame, path: str) -> DataFrame:
     sizes = list(islice(files.data_file_sizes(table.sparkSession, path), cores))
     row_groups = sum(size // ROW_GROUP_BYTES + 1 for size in sizes)
     tasks = min(cores, sum(sizes) // MIN_BYTES_PER_TEXT_TASK)
-    return table.repartition(tasks) if tasks >= 2 * row_groups > 0 else table
+    if tasks < 2 * row_groups or not sizes:
+        return table
+    # Dealing rows out by their place in the file spares the sort that a plain repartition needs.
+    return table.repartition(tasks, "_metadata.row_index")
 
 
 def key_table(spark: SparkSession, values: Iterable[str], column: str = "game") -> DataFrame:

@@ -75,6 +75,12 @@ def test_the_same_records_survive_whichever_columns_are_read(spark):
     assert parsed.count() == len(parsed.select("game").collect()) == len(parsed.collect()) == 7
 
 
+def test_the_preview_looks_past_a_long_run_of_broken_records(spark):
+    good = csv_text(review())
+    records = records_frame(spark, [good, *["junk"] * 2_000, good, good])
+    assert values(csv_records.preview(records, 2), "record_no") == [0, 2_001]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("split_bytes", [400, 1 << 20])
 def test_a_file_is_cut_into_its_records_wherever_it_is_split(
