@@ -1,3 +1,10 @@
-"""Find waves of negative product reviews with PySpark, and learn to spot them from text alone."""
+"""Find waves of negative game reviews with PySpark, and learn to spot them from text alone."""
+
+import sys
+
+from pyspark import cloudpickle
 
 __version__ = "0.1.0"
+
+# Task code travels with each job, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,10 +3,3 @@
 Rows stay in Spark throughout. Only parameters of a fixed size (a vocabulary, a set of directions,
 cluster centres, a capped sample) are collected and sent back out.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])

@@ -39,7 +39,10 @@ class TextModel:
 
     @classmethod
     def from_frame(
-        cls, model_terms: DataFrame, intercept: float | None = None, max_terms: int = MAX_MODEL_TERMS
+        cls,
+        model_terms: DataFrame,
+        intercept: float | None = None,
+        max_terms: int = MAX_MODEL_TERMS,
     ) -> TextModel:
         """Load a stored model. Pass ``intercept`` for a table that has no intercept row."""
         table = model_terms.select(*MODEL_TERMS.names).limit(max_terms + 1).toArrow()
@@ -73,9 +76,10 @@ class TextModel:
         Each review is scored where it is read, so this needs no shuffle and works on streams.
         """
         models = {"logistic": self.logistic, "bayes": self.bayes}
+        scores = classifiers.linear_scores(self.vocabulary.vector(), models)
         logistic_score = F.col("_scores.logistic")
         return (
-            reviews.withColumn("_scores", classifiers.linear_scores(self.vocabulary.vector(), models))
+            reviews.withColumn("_scores", scores)
             .withColumns(
                 {
                     "n_terms": F.col("_scores.n_terms"),

@@ -142,7 +142,7 @@ class Vocabulary:
         return vocabulary_term(index)
 
     def count_terms(self, stop_words: Collection[str], text: Column | str = "review") -> Column:
-        """A struct of the text's term ``occurrences`` without stop words, and the ``known`` ones."""
+        """A struct of all term ``occurrences`` but stop words, and of the ``known`` ones."""
         known, ignored = self.terms, pa.array(stop_words, pa.string())
 
         @F.arrow_udf("occurrences bigint, known bigint")

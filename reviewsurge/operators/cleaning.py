@@ -11,7 +11,7 @@ from reviewsurge.functions.columns import rows_from
 from reviewsurge.functions.numeric import varies
 from reviewsurge.functions.text import is_blank
 from reviewsurge.functions.times import instant
-from reviewsurge.operators.joins import keep_matching
+from reviewsurge.operators.joins import drop_matching, keep_matching
 from reviewsurge.operators.ranking import top_per_group
 from reviewsurge.schema import FLAG_COLUMNS, RAW_REVIEWS, REVIEW_ID
 from reviewsurge.sources.scratch import checkpoint
@@ -65,6 +65,12 @@ def first_copies(
     return first.select(*columns)
 
 
+def _first_of_few_copies(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    repeated = checkpoint(stored.groupBy(REVIEW_ID).count().where("count > 1").drop("count"))
+    unique = drop_matching(stored, repeated).select(*columns)
+    return unique.union(first_copies(keep_matching(stored, repeated), columns))
+
+
 def with_instants(reviews: DataFrame) -> DataFrame:
     """Replace the Unix-second columns that are present by timestamps, in place."""
     return reviews.select(
@@ -75,13 +81,19 @@ def with_instants(reviews: DataFrame) -> DataFrame:
     )
 
 
-def distinct_reviews(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_reviews(
+    raw: DataFrame, columns: Sequence[str] | None = None, *, few_copies: bool = False
+) -> DataFrame:
     """First copies that are not blank, with timestamps, optionally limited to some raw columns.
 
     Copies go first, so a review whose first copy is blank vanishes even if a later one has text.
+
+    ``few_copies`` gives the same rows by another plan: ``raw`` is scanned three times, but only
+    rows with a repeated id are shuffled. That suits a large table whose repeats fit a broadcast.
     """
     columns = list(columns or raw.columns)
-    first = first_copies(raw, list(dict.fromkeys([*columns, "review"])))
+    with_review = list(dict.fromkeys([*columns, "review"]))
+    first = (_first_of_few_copies if few_copies else first_copies)(raw, with_review)
     return with_instants(drop_blank_text(first).select(*columns))
 
 
@@ -109,10 +121,10 @@ def standardize(rows: DataFrame, columns: Mapping[str, str] = STANDARDIZED_COLUM
     )
 
 
-def clean_reviews(raw: DataFrame) -> DataFrame:
+def clean_reviews(raw: DataFrame, *, few_copies: bool = False) -> DataFrame:
     """The clean table: distinct non-blank reviews with timestamps and five z-scores."""
     kept = [name for name in RAW_REVIEWS.names if name != "steam_china_location"]
-    return standardize(distinct_reviews(raw, kept))
+    return standardize(distinct_reviews(raw, kept, few_copies=few_copies))
 
 
 def _defect_counts() -> list[Column]:

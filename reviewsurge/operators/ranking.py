@@ -12,7 +12,7 @@ from reviewsurge.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
-# monotonically_increasing_id() holds the partition above this many bits and the row within it below.
+# monotonically_increasing_id() keeps the row in this many low bits, and the partition above them.
 _ROW_BITS = 33
 
 

@@ -27,6 +27,9 @@ MAX_CLASSES = 100
 _TICKET_BITS = 64
 _BITS_PER_PASS = 12
 
+# When no more tickets than this are in doubt, the next pass lists them singly.
+_FEW_TICKETS = 50_000
+
 Sizes = Mapping[Hashable, int]
 
 
@@ -48,6 +51,15 @@ def _histograms(rows: DataFrame, shift: int) -> dict[Hashable, list[tuple[int, i
     return histograms
 
 
+def _cell_of_rank(cells: list[tuple[int, int]], rank: int) -> tuple[int, int, int]:
+    """Prefix and count of the cell that holds the ticket of a rank, and its rank in that cell."""
+    for prefix, count in cells:
+        if rank <= count:
+            return prefix, count, rank
+        rank -= count
+    raise RuntimeError("The rows changed while they were being sampled")
+
+
 def _per_class(class_of: Column, values: Sizes) -> Column:
     cases = (F.when(class_of.eqNullSafe(name), value) for name, value in values.items())
     return F.coalesce(*cases, F.lit(None).cast("bigint"))
@@ -60,7 +72,7 @@ def is_drawn(
 
     ``quotas`` turns the sizes of the classes into the number of rows to draw from each; a class
     that is too small is drawn whole. Each pass narrows the last winning ticket down by 12 bits, so
-    a trillion rows take four passes.
+    200 million rows take two passes and 800 billion take three.
     """
     entrants = rows.select(class_of.alias("class"), tickets.alias("ticket"))
     shift = _TICKET_BITS - _BITS_PER_PASS
@@ -70,22 +82,18 @@ def is_drawn(
 
     last_winners = {}
     while wanted:
-        undecided = {}
+        undecided, n_in_doubt = {}, 0
         for name in list(wanted):
-            for prefix, count in histograms[name]:
-                if count >= wanted[name]:
-                    break
-                wanted[name] -= count
-            if count == wanted[name]:
+            prefix, count, needed = _cell_of_rank(histograms[name], wanted.pop(name))
+            if needed == count:
                 last_winners[name] = ((prefix + 1) << shift) - 1
-                del wanted[name]
             elif shift == 0:
                 raise ValueError("Exact sampling needs a key without repeated values")
             else:
-                undecided[name] = prefix
+                undecided[name], wanted[name], n_in_doubt = prefix, needed, n_in_doubt + count
         if undecided:
             in_doubt = F.shiftright("ticket", shift) == _per_class(F.col("class"), undecided)
-            shift = max(shift - _BITS_PER_PASS, 0)
+            shift = 0 if n_in_doubt <= _FEW_TICKETS else max(shift - _BITS_PER_PASS, 0)
             histograms = _histograms(entrants.where(in_doubt), shift)
     return F.coalesce(tickets <= _per_class(class_of, last_winners), F.lit(False))
 

@@ -59,7 +59,7 @@ class ReviewClusters:
         return composition.join(terms.select("cluster", "top_terms"), "cluster")
 
     def plane(self) -> DataFrame:
-        """A sample of the reviews with ``label``, ``cluster`` and the coordinates ``x`` and ``y``."""
+        """A sample of the reviews with ``label``, ``cluster``, ``x`` and ``y``."""
         mapped = latent.project_sample_to_plane(self.points, REVIEW_ID)
         cluster = self._cluster_of("vector").alias("cluster")
         return mapped.select(REVIEW_ID, "label", cluster, "x", "y")

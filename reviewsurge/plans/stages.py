@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from reviewsurge.operators import cleaning, detection, profiling, sampling, selection
 from reviewsurge.operators.detection import DAY_SCORES, DEFAULT_RULE, BombingRule
+from reviewsurge.operators.joins import MAX_BROADCAST_ROWS
 from reviewsurge.schema import ENGLISH, REVIEW_ID
 from reviewsurge.sources import parquet
 from reviewsurge.sources.csv_download import read_records
@@ -41,6 +42,9 @@ LABELED_COLUMNS = (REVIEW_ID, "review", "label", "game", "day", *DAY_SCORES)
 
 MAX_NAMES_IN_WARNING = 100
 
+# From about this size on, shuffling a table's texts costs more than scanning them again.
+LARGE_TABLE_ROWS = 5_000_000
+
 
 @dataclass(frozen=True)
 class StageOutput:
@@ -61,7 +65,7 @@ def store_records(source: str, workspace: Workspace) -> StageOutput:
     """Store the CSV files at ``source`` as one row per record, and quarantine the malformed."""
     records = workspace.store(RECORDS, read_records(workspace.spark, source))
     figures = {"records": records.count(), "rejected": store_rejects(records, workspace).count()}
-    log.info("Imported %(records)d records, of which %(rejected)d are headers or malformed", figures)
+    log.info("Imported %(records)d records; %(rejected)d are headers or malformed", figures)
     return StageOutput(records, figures)
 
 
@@ -113,7 +117,7 @@ def store_extract(
     counts = stored_game_counts(workspace)
     absent = selection.missing_games(watchlist, counts).orderBy("game").take(MAX_NAMES_IN_WARNING)
     if absent:
-        log.warning("Watched games without reviews: %s", [row.game for row in absent])
+        log.warning("Watched games without reviews include %s", [row.game for row in absent])
 
     targets = workspace.store(TARGET_GAMES, selection.target_names(counts, watchlist, top_n))
     # A record that does not even contain the language's name need not be parsed.
@@ -143,7 +147,10 @@ def store_clean_reviews(reviews: DataFrame, workspace: Workspace) -> StageOutput
     """Clean raw reviews into a catalog table, whose Snappy Parquet files are also the export."""
     figures = cleaning.find_defects(reviews).first().asDict()
     log.info("%(rows_before)d rows, %(n_duplicates)d repeated ids, %(n_blank)d blank", figures)
-    clean = workspace.store_table(REVIEWS_CLEAN, cleaning.clean_reviews(reviews))
+    is_large = figures["rows_before"] >= LARGE_TABLE_ROWS
+    few_copies = is_large and figures["n_duplicates"] <= MAX_BROADCAST_ROWS
+    cleaned = cleaning.clean_reviews(reviews, few_copies=few_copies)
+    clean = workspace.store_table(REVIEWS_CLEAN, cleaned)
     figures["clean"] = clean.count()
     figures["removed"] = figures["rows_before"] - figures["clean"]
     log.info("Kept %(clean)d rows and removed %(removed)d", figures)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewsurge.operators import cleaning, detection, profiling
-from reviewsurge.operators.detection import ACTIVITY_COLUMNS, DAY_SCORES
+from reviewsurge.operators import detection, profiling
+from reviewsurge.operators.detection import DAY_SCORES
 from reviewsurge.plans import exploration, stages, upkeep
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.queries.inputs import clean_activity, staged_clean_texts, timed_reviews
@@ -206,7 +206,9 @@ def refresh_day_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 REFRESH_DAY_LABELS_SQL = f"""
-    WITH everything AS (SELECT * FROM raw_reviews UNION ALL SELECT {sql.RAW_COLUMNS} FROM review_feed),
+    WITH everything AS (
+        SELECT * FROM raw_reviews UNION ALL SELECT {sql.RAW_COLUMNS} FROM review_feed
+    ),
     earlier AS (WITH {sql.CLEAN_DAYS} SELECT game, day, label AS old_label FROM days),
     later AS (
         WITH {sql.clean("everything")}, {sql.days("clean")}

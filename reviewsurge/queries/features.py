@@ -23,7 +23,8 @@ def tokenize_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 TOKENIZE_REVIEWS_SQL = f"""
     WITH {sql.TEXTS}
-    SELECT recommendationid, [term FOR term IN {sql.TERMS} IF NOT list_contains(stops, term)] AS terms,
+    SELECT recommendationid,
+           [term FOR term IN {sql.TERMS} IF NOT list_contains(stops, term)] AS terms,
            len(terms)::INTEGER AS n_terms
     FROM (SELECT *, (SELECT coalesce(list(word), []) FROM stop_words) AS stops FROM texts)
 """
@@ -62,7 +63,8 @@ GROUP_TOP_TERMS_SQL = f"""
     sizes AS (SELECT game, count(*) AS size FROM texts GROUP BY game),
     ranked AS (
         SELECT game, term, sum(weight) / size AS mean_weight,
-               row_number() OVER (PARTITION BY game ORDER BY round(mean_weight, 9) DESC, term) AS place
+               row_number() OVER (PARTITION BY game ORDER BY round(mean_weight, 9) DESC, term)
+                   AS place
         FROM weights JOIN texts USING (recommendationid) JOIN sizes USING (game)
         GROUP BY game, term, size QUALIFY place <= 12
     )

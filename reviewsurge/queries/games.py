@@ -72,7 +72,8 @@ def missing_watchlist_games(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 MISSING_WATCHLIST_GAMES_SQL = f"""
-    WITH {sql.extract("raw_reviews")} SELECT game, focus FROM watchlist ANTI JOIN counts USING (game)
+    WITH {sql.extract("raw_reviews")}
+    SELECT game, focus FROM watchlist ANTI JOIN counts USING (game)
 """
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from reviewsurge.operators.cleaning import COPY_ORDER
 from reviewsurge.schema import RAW_REVIEWS
 
 RAW_COLUMNS = ", ".join(RAW_REVIEWS.names)
@@ -29,12 +28,15 @@ def rounded(numerator: str, denominator: str, decimals: int) -> str:
     return f"(sign({top}) * ((2 * {scale} * abs({top}) + {bottom}) // (2 * {bottom})) / {scale})"
 
 
-def clean(source: str = "raw_reviews", order: str = ", ".join(COPY_ORDER)) -> str:
+def clean(source: str = "raw_reviews", tie_breaks: str = RAW_COLUMNS) -> str:
     """``clean``: the first copy of each review id, unless it is blank."""
     return f"""
     first_copies AS (
         SELECT * FROM {source}
-        QUALIFY row_number() OVER (PARTITION BY recommendationid ORDER BY {order}) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY recommendationid
+            ORDER BY timestamp_created, timestamp_updated, {tie_breaks}
+        ) = 1
     ),
     clean AS (SELECT * FROM first_copies WHERE {HAS_TEXT})"""
 
@@ -69,13 +71,14 @@ CLEAN_DAYS = f"{clean()}, {days('clean')}"
 
 
 def extract(source: str, top_n: int = 500) -> str:
-    """``counts`` of English reviews, the ``popular`` games, the ``targets`` and their ``extract``."""
+    """English ``counts``, the ``popular`` games, the ``targets`` and their ``extract``."""
     return f"""
     counts AS (
         SELECT game, count(*) AS review_count FROM {source} WHERE language = 'english' GROUP BY game
     ),
     popular AS (
-        SELECT game FROM counts WHERE game IS NOT NULL ORDER BY review_count DESC, game LIMIT {top_n}
+        SELECT game FROM counts WHERE game IS NOT NULL
+        ORDER BY review_count DESC, game LIMIT {top_n}
     ),
     targets AS (SELECT game FROM popular UNION SELECT game FROM watchlist),
     "extract" AS (
@@ -86,11 +89,14 @@ def extract(source: str, top_n: int = 500) -> str:
 
 def _misfit(position: int, name: str, sql_type: str) -> str:
     value, pattern = f"fields[{position}]", NUMBER if sql_type == "double" else INTEGER
-    fits = f"regexp_full_match({value}, '{pattern}') AND try_cast({value} AS {sql_type}) IS NOT NULL"
+    is_in_range = f"try_cast({value} AS {sql_type}) IS NOT NULL"
+    fits = f"regexp_full_match({value}, '{pattern}') AND {is_in_range}"
     return f"WHEN {value} IS NOT NULL AND NOT ({fits}) THEN '{name}'"
 
 
 _FIELDS = [(i, field.name, field.dataType.simpleString()) for i, field in enumerate(RAW_REVIEWS, 1)]
+_MISFITS = " ".join(_misfit(i, name, kind) for i, name, kind in _FIELDS if kind != "string")
+_TYPED = ", ".join(f"try_cast(fields[{i}] AS {kind}) AS {name}" for i, name, kind in _FIELDS)
 
 # ``split`` holds the unquoted fields of valid CSV, ``checked`` the reason for rejecting a record,
 # and ``parsed`` the typed values of the others.
@@ -104,7 +110,7 @@ PARSED = f"""
     ),
     checked AS (
         SELECT *,
-            CASE {" ".join(_misfit(*field) for field in _FIELDS if field[2] != "string")} END AS misfit,
+            CASE {_MISFITS} END AS misfit,
             CASE WHEN starts_with(csv_text, 'recommendationid,') THEN 'header'
                  WHEN fields IS NULL THEN 'quoting'
                  WHEN len(fields) < 24 THEN 'too_few_fields'
@@ -113,9 +119,7 @@ PARSED = f"""
         FROM split
     ),
     parsed AS (
-        SELECT record_no,
-               {", ".join(f"try_cast(fields[{i}] AS {kind}) AS {name}" for i, name, kind in _FIELDS)}
-        FROM checked WHERE reason IS NULL
+        SELECT record_no, {_TYPED} FROM checked WHERE reason IS NULL
     )"""
 
 

@@ -44,10 +44,11 @@ def build_review_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     view = spark.table(workspace.table_name(stages.REVIEWS_BY_GAME))
 
     figures = [_text_chars(), F.min("timestamp_created").alias("first_created"), _last_created()]
-    layouts = {"table": table, "by_game": view}
-    return _stack(
-        "layout", {name: detection.activity(rows, ["game"], *figures) for name, rows in layouts.items()}
-    )
+    summaries = {
+        "table": detection.activity(table, ["game"], *figures),
+        "by_game": detection.activity(view, ["game"], *figures),
+    }
+    return _stack("layout", summaries)
 
 
 BUILD_REVIEW_STORE_SQL = f"""
@@ -61,7 +62,8 @@ BUILD_REVIEW_STORE_SQL = f"""
 
 def refresh_game_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the watched games by game, then export only the focus games again with the feed."""
-    raw, watchlist = read_table(spark, sf_dir, "raw_reviews"), read_table(spark, sf_dir, "watchlist")
+    raw = read_table(spark, sf_dir, "raw_reviews")
+    watchlist = read_table(spark, sf_dir, "watchlist")
     target = Workspace.scratch(spark, "game-folders").path(stages.REVIEWS_BY_GAME)
     parquet.write_by_game(selection.keep_games(raw, watchlist), target)
 
@@ -96,7 +98,8 @@ def clustered_selective_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
         "time": stored.where(F.col("timestamp_created").between(start, end - 1)),
         "vote": stored.where(F.col("voted_up") == 0),
     }
-    figures = [F.count("*").alias("n_rows"), F.count_distinct(REVIEW_ID).alias("n_ids"), _text_chars()]
+    n_ids = F.count_distinct(REVIEW_ID).alias("n_ids")
+    figures = [F.count("*").alias("n_rows"), n_ids, _text_chars()]
     return _stack("lookup", {name: rows.agg(*figures) for name, rows in lookups.items()})
 
 

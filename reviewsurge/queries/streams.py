@@ -19,7 +19,7 @@ from reviewsurge.streaming.merges import BombingDays, CleanReviews
 
 log = logging.getLogger(__name__)
 
-_CLEAN_FEED = sql.clean("review_feed", "timestamp_created, timestamp_updated, feed_id")
+_CLEAN_FEED = sql.clean("review_feed", tie_breaks="feed_id")
 
 
 def _feed_slices(spark: SparkSession, sf_dir: str) -> list[DataFrame]:

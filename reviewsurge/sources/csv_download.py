@@ -36,7 +36,9 @@ _PIECES_DDL = (
 )
 
 
-def read_records(spark: SparkSession, path: str, max_chunk_bytes: int = MAX_CHUNK_BYTES) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, max_chunk_bytes: int = MAX_CHUNK_BYTES
+) -> DataFrame:
     """The CSV files at a path as rows of ``record_no``, ``file_name`` and ``csv_text``.
 
     Headers and malformed records are among the rows, for ``csv_records`` to judge.
@@ -90,7 +92,7 @@ def _stitch(edges: DataFrame, max_chunk_bytes: int) -> DataFrame:
     numbered = with_running_totals(edges, ["opens"], ["file_name"], order)
     chunk = ["file_name", "running_opens"]
     size = F.sum(F.octet_length("text")).over(Window.partitionBy(*chunk))
-    complaint = F.format_string("Found no start of a review record in a long part of %s", "file_name")
+    complaint = F.format_string("A long part of %s has no start of a review record", "file_name")
     in_order = F.sort_array(F.collect_list(F.struct(*order, "text")))
     return (
         numbered.withColumn("size", size)

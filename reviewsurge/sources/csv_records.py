@@ -25,7 +25,8 @@ from reviewsurge.functions.columns import rows_from
 from reviewsurge.schema import RAW_REVIEWS
 
 # Inner quotes are doubled, a backslash means nothing, and line breaks in a field stay as they are.
-DIALECT = {"escape": '"', "lineSep": "\n"}
+# The second option defaults to NUL, which the parser would then drop next to a quote.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 # Free text and a mostly empty column, whose values can look like numbers by accident.
 PINNED_TO_TEXT = ("review", "steam_china_location")

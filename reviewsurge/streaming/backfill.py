@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def slices_by_arrival(feed: DataFrame, n: int = SLICES) -> list[DataFrame]:
         return [feed]
     bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // n)) for i in range(n + 1)]
     received = F.col("received_at")
-    return [feed.where((received >= low) & (received < high)) for low, high in zip(bounds, bounds[1:])]
+    return [feed.where((received >= low) & (received < high)) for low, high in pairwise(bounds)]
 
 
 def slices_by_key(table: DataFrame, key: str, n: int = SLICES) -> list[DataFrame]:

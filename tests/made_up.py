@@ -44,19 +44,19 @@ ODD_TEXTS = [
     None,
     "",
     "  ",
-    " 　",
+    "\u00a0\u3000",
     "\n",
-    "\t  ",
+    "\t \u00a0",
     "\r",
     "null",
     "x ! ?",
-    " padded ",
+    " padded\u2003",
     'She said "no", twice\\',
     '\\"escaped\\"',
     '""',
     "first line\r\nsecond line\nthird\r",
-    "#comment ﻿",
-    "Don't CAFÉ café a_b x 42 ²½ 日本語 🎮🎮 𐐀𐐁",
+    "#comment \ufeff",
+    "Don't CAFÉ cafe\u0301 a_b x 42 ²½ 日本語 🎮🎮 𐐀𐐁",
     "refund " * 400 + "w" * 3_000,
 ]
 
@@ -197,7 +197,8 @@ def _copies(dice: random.Random, rows: list[dict[str, object]]) -> list[dict[str
 def corrupted_records() -> list[str]:
     """CSV records with every kind of flaw, and some that only look flawed."""
     row = review()
-    numbers = ["+1", " 1", "1.0", "1e3", "-", "٣", "2023-01-01", '"0,5"', str(2**63), '"12"', "-007"]
+    numbers = ["+1", " 1", "1.0", "1e3", "-", "٣", "2023-01-01", '"0,5"', str(2**63)]
+    numbers += ['"12"', "-007"]
     scores = ["NaN", "Infinity", ".5", "5.", "1e", "1d", "-1.5E-3", "2e5", '""']
     return [
         ",".join(RAW_REVIEWS.names),

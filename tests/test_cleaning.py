@@ -14,7 +14,7 @@ from reviewsurge.functions.text import SPACE_SEPARATORS, has_visible_text, is_bl
 from reviewsurge.functions.times import instant, utc_day, utc_month
 from reviewsurge.operators import cleaning
 from reviewsurge.sources.tables import read_table
-from tests.comparison import physical_plan, values
+from tests.comparison import assert_same_rows, physical_plan, values
 from tests.made_up import DAY, frame, review
 
 
@@ -37,7 +37,7 @@ def test_a_blank_first_copy_removes_the_review(spark):
     raw = frame(
         spark,
         [
-            review(recommendationid=1, timestamp_created=1, review="　"),
+            review(recommendationid=1, timestamp_created=1, review="\u3000"),
             review(recommendationid=1, timestamp_created=2),
             review(recommendationid=2, review="\n"),
             review(recommendationid=None, review=None),
@@ -69,6 +69,11 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, sample_tables):
     assert "row_number(), 1, Partial" in physical_plan(first)
 
 
+def test_the_plan_for_few_copies_gives_the_same_table(spark, awkward_tables):
+    raw = read_table(spark, awkward_tables, "raw_reviews")
+    assert_same_rows(cleaning.clean_reviews(raw, few_copies=True), cleaning.clean_reviews(raw))
+
+
 def test_space_separators_are_the_whole_unicode_category():
     characters = map(chr, range(sys.maxunicode + 1))
     assert SPACE_SEPARATORS == "".join(c for c in characters if unicodedata.category(c) == "Zs")
@@ -80,14 +85,14 @@ def evaluate(spark, *columns):
 
 @pytest.mark.parametrize(
     ("text", "blank", "visible"),
-    [("", True, False), ("  ", True, False), ("\t\n", False, False), (" ?", False, True)],
+    [("", True, False), (" \u00a0", True, False), ("\t\n", False, False), (" ?", False, True)],
 )
 def test_line_breaks_are_not_blank_but_say_nothing(spark, text, blank, visible):
     assert evaluate(spark, is_blank(F.lit(text)), has_visible_text(F.lit(text))) == (blank, visible)
 
 
 def test_terms_keep_accents_order_and_repeats(spark):
-    found = terms(F.lit("Don't BUY the Café x🎮a_1, buy ée"), ["the"])
+    found = terms(F.lit("Don't BUY the Café x🎮a_1, buy e\u0301e"), ["the"])
     assert evaluate(spark, found) == (["don", "buy", "café", "a_1", "buy"],)
 
 

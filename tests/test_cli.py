@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from reviewsurge.cli import main
+from reviewsurge.queries import all_queries
 from reviewsurge.schema import RAW_REVIEWS, REVIEW_FEED
 from tests.comparison import values
 from tests.made_up import csv_text, deliveries, frame, history
@@ -59,3 +62,8 @@ def test_a_ready_made_query_writes_its_result(spark, sample_tables, tmp_path):
     output = str(tmp_path / "top")
     assert main(["query", "top_games", sample_tables, "--output", output]) == 0
     assert values(spark.read.parquet(output), "position") == list(range(1, 21))
+
+
+def test_every_ready_made_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

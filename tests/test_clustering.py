@@ -80,7 +80,8 @@ def test_review_clusters_and_their_reports(spark, corpus, workspace):
     assert set(own) == set(range(chosen.k))
     assert chosen.silhouette == tried.silhouette.max()
     assert chosen.silhouette == pytest.approx(brute_force.silhouette(points, own), abs=0.01)
-    assert brute_force.kmeans_cost(points, own) <= 1.03 * brute_force.best_kmeans_cost(points, chosen.k)
+    best_cost = brute_force.best_kmeans_cost(points, chosen.k)
+    assert brute_force.kmeans_cost(points, own) <= 1.03 * best_cost
     assert assignments.groupby(corpus.labeled.review).cluster.nunique().max() == 1
     assert ordered(reports["map"].drop("x", "y"), "recommendationid").equals(assignments)
     for profile in reports["profiles"].collect():

@@ -23,6 +23,7 @@ from tests.made_up import csv_text, review
 
 HEADER = ",".join(RAW_REVIEWS.names)
 AUTHOR = 10**16 + 1
+HOSTILE_CHARACTERS = '""",,\n\n\r\\\\ \taé#\0\x1a\x85\u2028\ufeff\uffff'
 
 
 def records_frame(spark, texts):
@@ -33,7 +34,7 @@ def hostile_reviews(count):
     dice = random.Random(5)
 
     def text():
-        return "".join(dice.choices(['"', ",", "\n", "\r", "\\", " ", "a", "é"], k=dice.randint(1, 40)))
+        return "".join(dice.choices(HOSTILE_CHARACTERS, k=dice.randint(1, 40)))
 
     return [
         review(game=text(), review=text(), author_steamid=dice.choice([AUTHOR, AUTHOR, None]))

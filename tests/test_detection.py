@@ -33,7 +33,8 @@ def test_a_protest_is_a_bombing_and_a_launch_only_a_spike(spark):
     assert values(bombed, "game", "day", *detection.DAY_SCORES) == [
         ("Protest", day(30), pytest.approx(volume_z), pytest.approx(0.9 - 0.9 / 31))
     ]
-    assert values(detection.rank_spikes(days), "position", "game") == [(1, "Protest"), (2, "Launch")]
+    ranked = detection.rank_spikes(days)
+    assert values(ranked, "position", "game") == [(1, "Protest"), (2, "Launch")]
 
 
 def test_reaching_a_threshold_is_not_exceeding_it(spark):
@@ -61,10 +62,12 @@ def test_baselines_skip_empty_days_and_weigh_active_ones_alike(spark):
 
 
 def test_favourable_reviews_of_a_bombing_day_get_its_label(spark):
-    rows = [*history("Alpha", [*QUIET, (40, 36)]), review(game=None), review(timestamp_created=None)]
+    unplaced = [review(game=None), review(timestamp_created=None)]
+    rows = history("Alpha", [*QUIET, (40, 36)]) + unplaced
     reviews = detection.with_day(with_instants(frame(spark, rows)))
     labeled = detection.attach_labels(reviews, detection.label_days(daily(spark, rows)))
-    assert values(labeled.groupBy("label", "voted_up").count()) == [(0, 1, 60), (1, 0, 36), (1, 1, 4)]
+    counts = labeled.groupBy("label", "voted_up").count()
+    assert values(counts) == [(0, 1, 60), (1, 0, 36), (1, 1, 4)]
 
 
 def test_an_empty_day_ends_an_episode(spark):
@@ -82,6 +85,6 @@ def test_an_empty_day_ends_an_episode(spark):
 
 
 def test_a_constant_column_has_no_correlation(spark):
-    rows = [review(review="x" * votes, votes_up=votes, weighted_vote_score=0.1) for votes in (1, 2, 7)]
+    rows = [review(review="x" * n, votes_up=n, weighted_vote_score=0.1) for n in (1, 2, 7)]
     found = profiling.correlations(profiling.measure_text(frame(spark, rows)))
     assert values(found, "correlation") == [None, None, None, 1.0]

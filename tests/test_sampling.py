@@ -28,6 +28,14 @@ def test_a_sample_is_the_lowest_tickets(spark, n):
     assert values(sampling.sample_exact(rows, n)) == values(by_ticket.limit(n))
 
 
+def test_the_further_passes_of_a_huge_table_find_the_same_sample(spark, monkeypatch):
+    rows = numbered(spark, 5_000)
+    expected = values(sampling.stratified_split(rows))
+    monkeypatch.setattr(sampling, "_BITS_PER_PASS", 3)
+    monkeypatch.setattr(sampling, "_FEW_TICKETS", 10)
+    assert values(sampling.stratified_split(rows)) == expected
+
+
 def test_a_sample_is_uniform_and_depends_only_on_the_seed(spark):
     def draw(rows, seed):
         return values(sampling.sample_exact(rows, 5_000, seed=seed), "recommendationid")

@@ -20,7 +20,8 @@ def lopsided(spark):
     """Half of the rows have one game, and some have none."""
     number = F.col("id")
     game = F.when(number % 2 == 0, "hot").when(number % 7 > 0, (number % 50).cast("string"))
-    return spark.range(0, N_ROWS, 1, 5).select("id", game.alias("game"), (number * 37 % 101).alias("n"))
+    amount = number * 37 % 101
+    return spark.range(0, N_ROWS, 1, 5).select("id", game.alias("game"), amount.alias("n"))
 
 
 def largest_partition(rows):

@@ -173,7 +173,8 @@ def test_a_single_label_gives_no_logistic_model(spark, tmp_path, query):
 
 def test_a_single_label_is_predicted_but_replaces_no_saved_model(spark, workspace):
     save_model(train_text_model(labeled_frame(spark, ["calm", "angry"], [0, 1]), []), workspace)
-    result = train_classifiers(labeled_frame(spark, ["fun", "more fun"] * 3, [1] * 6), [], workspace)
+    all_bombing = labeled_frame(spark, ["fun", "more fun"] * 3, [1] * 6)
+    result = train_classifiers(all_bombing, [], workspace)
 
     assert values(result, "logistic_prediction", "lsa_prediction") == [(1, 1)] * 6
     assert load_model(workspace).vocabulary.terms.to_pylist() == ["angry", "calm"]
