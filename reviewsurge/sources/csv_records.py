@@ -99,7 +99,10 @@ def _only_if(condition: Column, value: Column) -> Column:
 
 
 def _values_if_well_formed(schema: StructType) -> Column:
-    return _only_if(is_well_formed(schema), F.from_csv("csv_text", schema.toDDL(), DIALECT))
+    # The parser loses its place at U+FFFF in a bare field, so such a record is fully quoted first.
+    quoted = F.regexp_replace("csv_text", r'"((?:[^"]++|"")*+)"|([^",]++)', '"$1$2"')
+    text = F.when(F.col("csv_text").contains("\uffff"), quoted).otherwise(F.col("csv_text"))
+    return _only_if(is_well_formed(schema), F.from_csv(text, schema.toDDL(), DIALECT))
 
 
 def parse_records(
