@@ -28,7 +28,7 @@ def trim_spaces(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null, empty or made of space separators. Never null itself."""
-    return F.coalesce(F.ltrim(text, F.lit(SPACE_SEPARATORS)) == "", F.lit(True))
+    return F.coalesce(~as_column(text).rlike(r"\P{Zs}"), F.lit(True))
 
 
 def has_visible_text(text: Column | str) -> Column:

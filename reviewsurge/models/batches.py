@@ -110,14 +110,14 @@ class SparseRows:
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. Rows of equal length are multiplied as one stack."""
         product = np.zeros((len(self), dense.shape[1]), dense.dtype)
-        lengths = np.diff(self.offsets)
+        lengths, values = np.diff(self.offsets), self.values.astype(dense.dtype, copy=False)
         for length in np.unique(lengths[lengths > 0]):
             alike = np.flatnonzero(lengths == length)
             step = max(GATHER_ROWS // length, 1)
             for start in range(0, len(alike), step):
                 rows = alike[start : start + step]
                 entries = self.offsets[rows, None] + np.arange(length)
-                product[rows] = (self.values[entries][:, None] @ dense[self.indices[entries]])[:, 0]
+                product[rows] = (values[entries][:, None] @ dense[self.indices[entries]])[:, 0]
         return product
 
 
@@ -148,14 +148,17 @@ def _sum_per_task(
     return rows.mapInArrow(task, "sums binary")
 
 
-def sum_batches(rows: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> Sums | None:
+def sum_batches(
+    rows: DataFrame, summarize: Callable[[pa.RecordBatch], Sums], max_collected: int = MERGE_FAN_IN
+) -> Sums | None:
     """Add up the fixed-size arrays that ``summarize`` gives for each batch; None without rows.
 
-    Every task adds up its own batches, and the tasks' sums are merged in a tree.
+    Every task adds up its own batches. The tasks' sums are merged in a tree until no more than
+    ``max_collected`` are left.
     """
     partials = _sum_per_task(rows, lambda batches: map(summarize, batches))
     n_partials = rows.rdd.getNumPartitions()
-    while n_partials > MERGE_FAN_IN:
+    while n_partials > max_collected:
         n_partials = math.ceil(n_partials / MERGE_FAN_IN)
         partials = _sum_per_task(partials.repartition(n_partials), _unpack)
     return _add_up(_unpack(partials.toArrow().to_batches()))

@@ -141,15 +141,20 @@ def _starting_basis(head_gram: np.ndarray, tail_masses: np.ndarray, count: int)
     return basis
 
 
-def _gram_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """One pass over X for X'X times the basis."""
+def _refining_pass(vectors: DataFrame, basis: np.ndarray) -> Sums:
+    """With Y the rows X projected on the basis: Y'Y, and X'Y, which spans a better basis.
+
+    The second is large and only steers the search, so it travels in single precision.
+    """
     with shared(vectors.sparkSession, basis) as broadcast:
 
         def summarize(batch: pa.RecordBatch) -> Sums:
             rows = SparseRows.from_vectors(batch["features"])
-            return [rows.transposed(len(broadcast.value)).times(rows.times(broadcast.value))]
+            projected = rows.times(broadcast.value)
+            image = rows.transposed(len(broadcast.value)).times(projected.astype(np.float32))
+            return [projected.T @ projected, image]
 
-        return sum_batches(vectors, summarize)[0]
+        return sum_batches(vectors, summarize, max_collected=1)
 
 
 def fit_latent_space(examples: DataFrame, width: int, n_components: int) -> LatentSpace:
@@ -167,13 +172,13 @@ def fit_latent_space(examples: DataFrame, width: int, n_components: int) -> Late
 
     basis, previous = _starting_basis(head_gram, tail_masses, n_components), np.zeros(0)
     for passes_left in reversed(range(MAX_PASSES)):
-        image = _gram_times(vectors, basis)
-        squares, rotation = _leading_axes(basis.T @ image, n_components)
+        gram, image = _refining_pass(vectors, basis)
+        squares, rotation = _leading_axes(gram, n_components)
         values = np.sqrt(squares)
         settled = len(values) == len(previous) and np.allclose(values, previous, SETTLED_CHANGE, 0)
         if settled or not passes_left:
             break
-        basis, previous = np.ascontiguousarray(np.linalg.qr(image).Q), values
+        basis, previous = np.ascontiguousarray(np.linalg.qr(image.astype(np.float64)).Q), values
 
     axes = basis @ rotation
     mean = column_sums / n_rows

@@ -61,7 +61,10 @@ def _cell_of_rank(cells: list[tuple[int, int]], rank: int) -> tuple[int, int, in
 
 
 def _per_class(class_of: Column, values: Sizes) -> Column:
-    cases = (F.when(class_of.eqNullSafe(name), value) for name, value in values.items())
+    cases = (
+        F.when(class_of.isNull() if name is None else class_of.isin(name), value)
+        for name, value in values.items()
+    )
     return F.coalesce(*cases, F.lit(None).cast("bigint"))
 
 

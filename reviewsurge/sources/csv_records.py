@@ -130,10 +130,10 @@ def preview(records: DataFrame, n: int = 5, schema: StructType = RAW_REVIEWS) ->
     """
     opening = records.select("record_no").orderBy("record_no").limit(n + _PREVIEW_MARGIN)
     last_opening = opening.agg(F.max("record_no")).first()[0]
-    good = records.where(is_well_formed(schema))
-    early = good.where(F.col("record_no") <= last_opening)
-    first = (early if early.count() >= n else good).orderBy("record_no").limit(n)
-    return parse_records(first, schema, keep=["record_no"])
+    good = records.where(F.col("record_no") <= last_opening).where(is_well_formed(schema))
+    if good.count() < n:
+        good = records.where(is_well_formed(schema))
+    return parse_records(good.orderBy("record_no").limit(n), schema, keep=["record_no"])
 
 
 def diagnose_rejects(records: DataFrame, schema: StructType = RAW_REVIEWS) -> DataFrame:

@@ -87,11 +87,11 @@ class KeyedTable:
 
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_VERSION, LongType())])
-        reader = self.spark.read.schema(schema)
         if not versions:
-            return reader.parquet().limit(0)
-        folders = (self._folder(kind, version) for version in versions)
-        return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
+            # The limit tells the optimizer that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _versions(self, kind: str, before: int | None) -> list[int]:
         names = files.child_names(self.spark, f"{self.path}/{kind}")

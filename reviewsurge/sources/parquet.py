@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewsurge.functions.times import instant, utc_month
+from reviewsurge.sources import files
 
 COMPRESSION = "snappy"
 
@@ -29,7 +30,9 @@ def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
 
     Its files are plain Snappy Parquet at ``path``, so one write also serves as the export.
     """
-    rows.write.saveAsTable(name, "parquet", "overwrite", path=path, compression=COMPRESSION)
+    # The catalog would resolve a relative path against its warehouse folder.
+    location = files.qualified(rows.sparkSession, path)
+    rows.write.saveAsTable(name, "parquet", "overwrite", path=location, compression=COMPRESSION)
     return rows.sparkSession.table(name)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from reviewsurge.sources import parquet, scratch
 from reviewsurge.sources.files import MissingInputError
 from reviewsurge.sources.keyed_table import KeyedTable
 from reviewsurge.sources.tables import read_table
+from reviewsurge.sources.workspace import Workspace
 from tests.comparison import physical_plan, values
 from tests.made_up import ODD_NAMES, frame, review
 
@@ -66,6 +68,12 @@ def test_the_sorted_layout_keeps_negative_reviews_in_few_files(spark, sample_tab
     assert sum(0 in file_votes for file_votes in votes) <= 3
 
 
+def test_a_table_lies_in_its_workspace_even_under_a_relative_path(spark, tmp_path):
+    workspace = Workspace(spark, os.path.relpath(tmp_path / "my study"), "relative_")
+    workspace.store_table("numbers", spark.range(3))
+    assert values(workspace.load("numbers")) == values(spark.table("relative_numbers")) == [0, 1, 2]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="raw_reviews"):
         read_table(spark, str(tmp_path), "raw_reviews")
