@@ -1,7 +1,7 @@
 """Euclidean k-means with restarts, on a dense array column named ``vector``.
 
 Fitting ten starts for each of five cluster counts one after another would read the table about a
-thousand times. Here each start first settles on a capped sample, and all of them are then refined
+thousand times. Here each start first settles on a small sample, and all of them are then refined
 together on all rows, so that one pass serves every candidate and a few passes suffice.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import as_column
-from reviewsurge.models.batches import Sums, shared, sum_batches, to_lists, to_matrix, to_struct
-from reviewsurge.operators.sampling import SEED, sample_exact
+from reviewsurge.functions.numeric import ratio_or_zero
+from reviewsurge.models.batches import Sums, shared, sum_batches, to_matrix, to_struct
+from reviewsurge.operators.sampling import SEED, uniform
 
 STARTS = 10
 SEEDING_SAMPLE_SIZE = 20_000
@@ -27,6 +29,12 @@ MAX_PASSES = 100
 # A candidate is done when moving its centres to the means would lower its cost by less than this.
 SETTLED_GAIN = 1e-4
 
+# Relative differences below this are rounding noise.
+_ROUNDING = 1e-12
+
+# Rows as a matrix, and how many of the table's rows each one stands for.
+_Sample = tuple[np.ndarray, np.ndarray]
+
 
 def is_complete_vector(vector: Column | str, dimensions: int) -> Column:
     """Whether an array has exactly that many elements, all of them finite numbers."""
@@ -66,12 +74,20 @@ class Clustering:
         return nearest_cluster(vector)
 
 
-def _cluster_sums(matrix: np.ndarray, candidates: Sequence[np.ndarray]) -> Sums:
+def _cluster_sums(
+    matrix: np.ndarray, candidates: Sequence[np.ndarray], weights: np.ndarray | None = None
+) -> Sums:
     """The rows' sum of squares, then size and vector sum of every cluster of every candidate."""
-    members = np.vstack(
+    weights = np.ones(len(matrix)) if weights is None else weights
+    members = weights * np.vstack(
         [np.arange(len(centres))[:, None] == nearest(matrix, centres) for centres in candidates]
     )
-    return [np.vdot(matrix, matrix), members.sum(axis=1), members @ matrix]
+    return [weights @ np.vecdot(matrix, matrix), members.sum(axis=1), members @ matrix]
+
+
+def _measure(vectors: DataFrame, candidates: Sequence[np.ndarray]) -> Sums:
+    """``_cluster_sums`` over a whole table."""
+    return sum_batches(vectors, lambda batch: _cluster_sums(to_matrix(batch["vector"]), candidates))
 
 
 def _refine(
@@ -97,59 +113,79 @@ def _refine(
             cost = max(sum_of_squares - sizes @ (means**2).sum(axis=1), 0.0)
             reached[index] = Clustering(centres, means, float(cost))
             gain = sizes @ ((means - centres) ** 2).sum(axis=1)
-            if gain > SETTLED_GAIN * cost and not np.allclose(means, centres, 1e-12, 0):
+            if gain > SETTLED_GAIN * cost and not np.allclose(means, centres, _ROUNDING, 0):
                 moving[index] = means
     return [reached[index] for index in range(len(candidates))]
 
 
-def _spread_out_centres(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out_centres(sample: _Sample, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: each new centre is the best of a few draws that favour distant rows."""
+    rows, weights = sample
 
-    def distances_to(row: int) -> np.ndarray:
-        offsets = sample - sample[row]
-        return np.einsum("ij,ij->i", offsets, offsets)
+    def costs_from(centre: int) -> np.ndarray:
+        offsets = rows - rows[centre]
+        return weights * np.vecdot(offsets, offsets)
 
-    chosen = [random.integers(len(sample))]
-    distances = distances_to(chosen[0])
+    chosen = [random.choice(len(rows), p=weights / weights.sum())]
+    costs = costs_from(chosen[0])
     while len(chosen) < k:
-        draws = random.choice(len(sample), 2 + int(np.log(k)), p=distances / distances.sum())
-        outcomes = {row: np.minimum(distances, distances_to(row)) for row in draws}
+        draws = random.choice(len(rows), 2 + int(np.log(k)), p=costs / costs.sum())
+        outcomes = {row: np.minimum(costs, costs_from(row)) for row in draws}
         chosen.append(min(outcomes, key=lambda row: outcomes[row].sum()))
-        distances = outcomes[chosen[-1]]
-    return sample[chosen]
+        costs = outcomes[chosen[-1]]
+    return rows[chosen]
 
 
 def _seed_candidates(
-    spark: SparkSession, sample: np.ndarray, cluster_counts: Sequence[int], starts: int, seed: int
+    spark: SparkSession, sample: _Sample, cluster_counts: Sequence[int], starts: int, seed: int
 ) -> list[np.ndarray]:
     """Starting centres for every cluster count and start, worked out side by side in tasks."""
     runs = list(product(range(starts), cluster_counts))
     with shared(spark, sample) as broadcast:
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = broadcast.value
+            rows, weights = broadcast.value
             for run in (run for batch in batches for run in batch["id"].to_pylist()):
                 start, k = runs[run]
-                centres = _spread_out_centres(rows, k, np.random.default_rng([seed, k, start]))
-                (fit,) = _refine([centres], lambda moving: _cluster_sums(rows, moving))
-                yield pa.record_batch({"centres": to_lists(fit.centres.reshape(1, -1))})
+                random = np.random.default_rng([seed, k, start])
+                centres = _spread_out_centres(broadcast.value, k, random)
+                (fit,) = _refine([centres], partial(_cluster_sums, rows, weights=weights))
+                yield pa.record_batch({"centres": [fit.centres.tolist()]})
 
         tasks = min(len(runs), spark.sparkContext.defaultParallelism)
-        seeded = spark.range(0, len(runs), 1, tasks).mapInArrow(settle, "centres array<double>")
-        return [np.reshape(row.centres, (-1, sample.shape[1])) for row in seeded.collect()]
-
-
-def _seeding_sample(points: DataFrame, key: str, k: int, size: int, seed: int) -> np.ndarray:
-    """A uniform sample, topped up so that it holds ``k`` distinct vectors if the table does."""
-    drawn = sample_exact(points, size, key, purpose="seeding", seed=seed).select(key, "vector")
-    vectors = drawn.toArrow().sort_by(key)["vector"]
-    if len(vectors) == 0:
-        return np.zeros((0, 0))
-    sample = to_matrix(vectors)
-    if len(sample) == size and _count_distinct(sample, k) < k:
+        numbered_runs = spark.range(len(runs), numPartitions=tasks)
+        seeded = numbered_runs.mapInArrow(settle, "centres array<array<double>>")
+        return [np.array(row.centres) for row in seeded.collect()]
+
+
+def _seeding_sample(points: DataFrame, key: str, k: int, size: int, seed: int) -> _Sample | None:
+    """About ``size`` weighted rows that stand for the table; None if it is empty.
+
+    This is a lightweight coreset (Bachem, Lucic and Krause, 2018). Half of a row's chance grows
+    with its squared distance from the mean, so that small but distant groups are not missed.
+    """
+
+    def moments(batch: pa.RecordBatch) -> Sums:
+        matrix = to_matrix(batch["vector"])
+        return [len(matrix), matrix.sum(axis=0, keepdims=True), np.vdot(matrix, matrix)]
+
+    sums = sum_batches(points.select("vector"), moments)
+    if sums is None:
+        return None
+    n_rows, mean = int(sums[0]), sums[1] / sums[0]
+    spread = max(sums[2] - n_rows * np.vdot(mean, mean), _ROUNDING * sums[2])
+    whole = Clustering(mean, mean, float(spread))
+    share_of_cost = ratio_or_zero(whole.assign()["squared_distance"], F.lit(whole.cost))
+    chance = F.least(size * (share_of_cost + 1 / n_rows) / 2, F.lit(1.0))
+    entrants = points.select(key, "vector", chance.alias("chance"))
+    drawn = entrants.where(uniform(key, "seeding", seed) < F.col("chance")).toArrow().sort_by(key)
+    rows, weights = to_matrix(drawn["vector"]), 1 / drawn["chance"].to_numpy()
+
+    if len(rows) < n_rows and _count_distinct(rows, k) < k:
         distinct = points.select("vector").distinct().orderBy("vector").limit(k)
-        return np.vstack([sample, to_matrix(distinct.toArrow()["vector"])])
-    return sample
+        missed = to_matrix(distinct.toArrow()["vector"])
+        return np.vstack([rows, missed]), np.append(weights, np.ones(len(missed)))
+    return rows, weights
 
 
 def _count_distinct(matrix: np.ndarray, limit: int) -> int:
@@ -174,18 +210,14 @@ def fit_kmeans(
     rows gives an empty list. ``points`` should be cached, and ``key`` must be a unique integer.
     """
     sample = _seeding_sample(points, key, max(cluster_counts), sample_size, seed)
-    n_distinct = _count_distinct(sample, max(cluster_counts))
-    if n_distinct == 0:
+    if sample is None:
         return []
+    n_distinct = _count_distinct(sample[0], max(cluster_counts))
     feasible = sorted({min(k, n_distinct) for k in cluster_counts})
     candidates = _seed_candidates(points.sparkSession, sample, feasible, starts, seed)
-    vectors = points.select("vector")
-
-    def measure(moving: list[np.ndarray]) -> Sums:
-        return sum_batches(vectors, lambda batch: _cluster_sums(to_matrix(batch["vector"]), moving))
 
     best: dict[int, Clustering] = {}
-    for fit in _refine(candidates, measure):
+    for fit in _refine(candidates, partial(_measure, points.select("vector"))):
         # Starts that found the same clusters differ by rounding only; the earliest of them stays.
         if fit.k not in best or fit.cost < best[fit.k].cost * (1 - 1e-9):
             best[fit.k] = fit

@@ -128,14 +128,18 @@ def _first_pass(vectors: DataFrame, width: int, head: int) -> Sums | None:
 def _starting_basis(head_gram: np.ndarray, tail_masses: np.ndarray, count: int) -> np.ndarray:
     """The head's own leading directions, and random ones that probe the rarer features.
 
-    Rare features make a strong direction only by occurring together, as in a pasted slogan. That
-    shows in their masses, so the probes lean on the features with the most.
+    Those can form strong directions too, as a pasted slogan does. By Gershgorin's theorem they form
+    at most one per feature whose mass reaches that strength, which tells how many probes it takes.
     """
-    head_axes = _leading_axes(head_gram, count + OVERSAMPLING)[1]
+    head_squares, head_axes = _leading_axes(head_gram, count + OVERSAMPLING)
     head, n_axes = head_axes.shape
-    n_probes = count + 2 * OVERSAMPLING - n_axes
-    noise = np.random.default_rng(SEED).standard_normal((len(tail_masses), n_probes))
-    probes = np.linalg.qr(noise * tail_masses[:, None] ** 2).Q
+    if n_axes >= count:
+        emphasis = np.minimum(tail_masses / head_squares[count - 1], 1.0) ** 2
+    else:
+        emphasis = np.ones(len(tail_masses))
+    n_probes = min(np.count_nonzero(emphasis == 1), count) + OVERSAMPLING
+    noise = np.random.default_rng(SEED).standard_normal((len(emphasis), n_probes))
+    probes = np.linalg.qr(noise * emphasis[:, None]).Q
     basis = np.zeros((head + len(probes), n_axes + probes.shape[1]))
     basis[:head, :n_axes], basis[head:, n_axes:] = head_axes, probes
     return basis

@@ -38,6 +38,11 @@ def ticket(key: str, purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
 
 
+def uniform(key: str, purpose: str, seed: int) -> Column:
+    """A row's ticket as a number between 0 and 1."""
+    return ticket(key, purpose, seed) / 2.0**_TICKET_BITS + 0.5
+
+
 def _histograms(rows: DataFrame, shift: int) -> dict[Hashable, list[tuple[int, int]]]:
     """Per class, the number of tickets under each leading bit pattern, in ascending order."""
     limit = MAX_CLASSES << _BITS_PER_PASS

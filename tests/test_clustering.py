@@ -137,6 +137,12 @@ def test_seeds_from_a_small_sample_recover_planted_clusters_in_any_layout(spark)
     assert np.allclose(first.means, second.means)
 
 
+def test_tiny_distant_groups_get_clusters_of_their_own(spark):
+    matrix = np.vstack([blobs(3_000)[0], [[900.0, 0, 0], [900.0, 900.0, 0], [1_800.0, 0, 0]]])
+    (fit,) = kmeans.fit_kmeans(points_frame(spark, matrix), "id", [6], sample_size=100)
+    assert fit.cost <= 1.01 * brute_force.best_kmeans_cost(matrix, 6)
+
+
 def test_rare_vectors_get_clusters_even_if_the_sample_misses_them(spark):
     matrix = np.array([[0.0, 0.0]] * 500 + [[1.0, 0.0], [0.0, 1.0]])
     fits = kmeans.fit_kmeans(points_frame(spark, matrix), "id", [2, 6], sample_size=5)

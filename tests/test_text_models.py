@@ -62,16 +62,28 @@ def test_latent_coordinates_are_uncorrelated_projections(spark, corpus):
     assert np.allclose(corpus.matrix @ directions, coordinates, atol=1e-9)
 
 
-def test_a_slogan_of_rare_words_becomes_a_component(spark):
+def slogan(name, length):
+    return " ".join(f"slogan{name}x{number}" for number in range(length))
+
+
+@pytest.mark.parametrize(
+    "pasted",
+    [
+        [slogan(0, 40)] * 9,
+        [slogan(name, 20) for name in range(40) for _ in range(3 + name // 4)],
+        [f"spam{number} " * 300 for number in range(600)],
+        [slogan(0, 700)] * 300,
+    ],
+    ids=["one_rare_slogan", "many_rare_slogans", "frequent_but_weak_spam", "one_long_hot_text"],
+)
+def test_strong_components_are_found_outside_the_frequent_terms(spark, pasted):
     dice = np.random.default_rng(0)
     common = [f"word{number}" for number in range(2 * latent.HEAD_FEATURES)]
-    texts = [" ".join(dice.choice(common, 60)) for _ in range(600)]
-    texts += [" ".join(f"slogan{number}" for number in range(40))] * 9
+    texts = [" ".join(dice.choice(common, 60)) for _ in range(600)] + pasted
     with featurized(labeled_frame(spark, texts).repartition(20), []) as (vocabulary, examples):
-        space = latent.fit_latent_space(examples, len(vocabulary), 2)
+        space = latent.fit_latent_space(examples, len(vocabulary), 30)
 
-    assert vocabulary.terms.to_pylist().index("slogan0") > latent.HEAD_FEATURES
-    exact = brute_force.svd(brute_force.Tfidf(texts, []).matrix(texts), 2)[0]
+    exact = brute_force.svd(brute_force.Tfidf(texts, []).matrix(texts), 30)[0]
     assert space.singular_values == pytest.approx(exact, rel=0.02)
 
 
