@@ -38,6 +38,11 @@ class LinearModel:
     coefficients: np.ndarray
     intercept: float = 0.0
 
+    @property
+    def knows_both_labels(self) -> bool:
+        """False for the constant model that a logistic fit gives when a label is missing."""
+        return math.isfinite(self.intercept)
+
 
 def linear_scores(vector: Column | str, models: Mapping[str, LinearModel]) -> Column:
     """A struct with each model's score for a sparse vector, and ``n_terms``, its non-zeros."""
@@ -62,16 +67,6 @@ def logistic_prediction(score: Column, threshold: float = DECISION_THRESHOLD) ->
     return (probability(score) > threshold).cast("int")
 
 
-def class_sizes(labeled: DataFrame) -> tuple[int, int]:
-    """The number of rows with label 0 and with label 1."""
-    return tuple(labeled.agg(*(F.count_if(F.col("label") == label) for label in LABELS)).first())
-
-
-def has_both_labels(labeled: DataFrame) -> bool:
-    """Whether there is anything for a classifier to tell apart."""
-    return all(class_sizes(labeled))
-
-
 def _conditioning_row(spark: SparkSession, width: int, penalty: float) -> DataFrame:
     """A row too light to move the optimum, which makes MLlib reach it in far fewer passes.
 
@@ -99,9 +94,9 @@ def fit_logistic(
 
     It minimizes the summed log loss, both classes weighing the same and all rows N together, plus
     ``penalty`` times half the squared coefficients. The intercept is free, so examples of a single
-    label give a model that is certain of that label.
+    label give a constant model that is certain of that label.
     """
-    sizes = class_sizes(examples)
+    sizes = examples.agg(*(F.count_if(F.col("label") == label) for label in LABELS)).first()
     if not all(sizes):
         return LinearModel(np.zeros(width), math.inf if sizes[1] else -math.inf)
     if width == 0:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ SETTLED_GAIN = 1e-4
 # Relative differences below this are rounding noise.
 _ROUNDING = 1e-12
 
-# Rows as a matrix, and how many of the table's rows each one stands for.
-_Sample = tuple[np.ndarray, np.ndarray]
+
+class _Sample(NamedTuple):
+    """Vectors as a matrix, and how many of the table's rows each one stands for."""
+
+    rows: np.ndarray
+    weights: np.ndarray
 
 
 def is_complete_vector(vector: Column | str, dimensions: int) -> Column:
@@ -162,7 +167,8 @@ def _seeding_sample(points: DataFrame, key: str, k: int, size: int, seed: int) -
     """About ``size`` weighted rows that stand for the table; None if it is empty.
 
     This is a lightweight coreset (Bachem, Lucic and Krause, 2018). Half of a row's chance grows
-    with its squared distance from the mean, so that small but distant groups are not missed.
+    with its squared distance from the mean, so that small but distant groups are not missed. The
+    sample is topped up to ``k`` distinct vectors if the table has that many.
     """
 
     def moments(batch: pa.RecordBatch) -> Sums:
@@ -172,11 +178,12 @@ def _seeding_sample(points: DataFrame, key: str, k: int, size: int, seed: int) -
     sums = sum_batches(points.select("vector"), moments)
     if sums is None:
         return None
-    n_rows, mean = int(sums[0]), sums[1] / sums[0]
-    spread = max(sums[2] - n_rows * np.vdot(mean, mean), _ROUNDING * sums[2])
+    n_rows, total, sum_of_squares = sums
+    mean = total / n_rows
+    spread = max(sum_of_squares - np.vdot(total, mean), _ROUNDING * sum_of_squares)
     whole = Clustering(mean, mean, float(spread))
     share_of_cost = ratio_or_zero(whole.assign()["squared_distance"], F.lit(whole.cost))
-    chance = F.least(size * (share_of_cost + 1 / n_rows) / 2, F.lit(1.0))
+    chance = F.least(size * (share_of_cost + 1 / int(n_rows)) / 2, F.lit(1.0))
     entrants = points.select(key, "vector", chance.alias("chance"))
     drawn = entrants.where(uniform(key, "seeding", seed) < F.col("chance")).toArrow().sort_by(key)
     rows, weights = to_matrix(drawn["vector"]), 1 / drawn["chance"].to_numpy()
@@ -184,8 +191,8 @@ def _seeding_sample(points: DataFrame, key: str, k: int, size: int, seed: int) -
     if len(rows) < n_rows and _count_distinct(rows, k) < k:
         distinct = points.select("vector").distinct().orderBy("vector").limit(k)
         missed = to_matrix(distinct.toArrow()["vector"])
-        return np.vstack([rows, missed]), np.append(weights, np.ones(len(missed)))
-    return rows, weights
+        rows, weights = np.vstack([rows, missed]), np.append(weights, np.ones(len(missed)))
+    return _Sample(rows, weights)
 
 
 def _count_distinct(matrix: np.ndarray, limit: int) -> int:
@@ -212,7 +219,7 @@ def fit_kmeans(
     sample = _seeding_sample(points, key, max(cluster_counts), sample_size, seed)
     if sample is None:
         return []
-    n_distinct = _count_distinct(sample[0], max(cluster_counts))
+    n_distinct = _count_distinct(sample.rows, max(cluster_counts))
     feasible = sorted({min(k, n_distinct) for k in cluster_counts})
     candidates = _seed_candidates(points.sparkSession, sample, feasible, starts, seed)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ from reviewsurge.models.batches import (
 from reviewsurge.operators.sampling import SEED, sample_exact
 from reviewsurge.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 CLASSIFIER_COMPONENTS = 100
 CLUSTER_COMPONENTS = 50
 MAP_SAMPLE_SIZE = 30_000
@@ -109,7 +112,10 @@ def _oriented(axes: np.ndarray, count: int) -> np.ndarray:
 
 
 def _first_pass(vectors: DataFrame, width: int, head: int) -> Sums | None:
-    """The head's Gram matrix, the row sums of the rest's, the column sums, all squares and N."""
+    """The head's Gram matrix, the other features' masses, the column sums, all squares and N.
+
+    A feature's mass is the sum of its row in the Gram matrix of the features outside the head.
+    """
 
     def summarize(batch: pa.RecordBatch) -> Sums:
         rows = SparseRows.from_vectors(batch["features"])
@@ -174,15 +180,16 @@ def fit_latent_space(examples: DataFrame, width: int, n_components: int) -> Late
         return LatentSpace(np.zeros((width, n_components)), np.zeros(0), np.zeros(0))
     head_gram, tail_masses, column_sums, sum_of_squares, n_rows = sums
 
-    basis, previous = _starting_basis(head_gram, tail_masses, n_components), np.zeros(0)
-    for passes_left in reversed(range(MAX_PASSES)):
+    image, values = _starting_basis(head_gram, tail_masses, n_components), np.zeros(0)
+    for _ in range(MAX_PASSES):
+        basis = np.ascontiguousarray(np.linalg.qr(image.astype(np.float64)).Q)
         gram, image = _refining_pass(vectors, basis)
         squares, rotation = _leading_axes(gram, n_components)
-        values = np.sqrt(squares)
-        settled = len(values) == len(previous) and np.allclose(values, previous, SETTLED_CHANGE, 0)
-        if settled or not passes_left:
+        previous, values = values, np.sqrt(squares)
+        if len(values) == len(previous) and np.allclose(values, previous, SETTLED_CHANGE, 0):
             break
-        basis, previous = np.ascontiguousarray(np.linalg.qr(image.astype(np.float64)).Q), values
+    else:
+        log.warning("The latent components were still changing after %d passes", MAX_PASSES)
 
     axes = basis @ rotation
     mean = column_sums / n_rows

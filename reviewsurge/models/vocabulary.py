@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewsurge.functions.text import MIN_TERM_LENGTH, spaced_words, terms
@@ -26,33 +26,43 @@ from reviewsurge.sources.scratch import cached
 
 VOCABULARY_SIZE = 20_000
 
+# Counted as if every text held it, which gives the number of texts without a second scan.
+_EVERY_TEXT = ""
 
-def rank_terms(
-    reviews: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE
-) -> DataFrame:
-    """The ``size`` most frequent terms with ``position``, ``n_occurrences``, ``df`` and ``idf``.
 
-    Ties go to the smaller term. Every review with a non-null text counts as a document.
-    """
+def _count_terms(reviews: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Each term's ``n_occurrences`` and ``df``. The ``df`` of ``_EVERY_TEXT`` counts the texts."""
     # A review's terms are followed by its distinct terms, so that one aggregation counts both.
+    listed = F.concat("terms", F.array_distinct("terms"), F.array(F.lit(_EVERY_TEXT)))
     is_occurrence = F.col("index") < F.col("n_terms")
-    counts = (
+    return (
         reviews.select(terms("review").alias("terms"))
         .select(F.size("terms").alias("n_terms"), "terms")
-        .select(
-            "n_terms",
-            F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("index", "term"),
-        )
-        .where(~F.col("term").isin(list(stop_words)))
+        .select("n_terms", F.posexplode(listed).alias("index", "term"))
+        .where(~F.col("term").isin(sorted(set(stop_words) - {_EVERY_TEXT})))
         .groupBy("term")
         .agg(
             F.count_if(is_occurrence).alias("n_occurrences"), F.count_if(~is_occurrence).alias("df")
         )
     )
-    n_documents = reviews.agg(F.count("review")).scalar()
-    idf = 1 + F.log((1 + n_documents) / (1 + F.col("df")))
-    ranked = top_rows(counts, size, [F.desc("n_occurrences"), "term"])
-    return ranked.select("term", "position", "n_occurrences", "df", idf.alias("idf"))
+
+
+def rank_terms(
+    reviews: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE
+) -> DataFrame:
+    """The ``size`` most frequent terms with ``position``, ``n_occurrences``, ``df`` and ``idf``.
+
+    Ties go to the smaller term. Every review with a non-null text counts as a document.
+    """
+    is_term = F.col("term") != _EVERY_TEXT
+    order = [is_term, F.desc("n_occurrences"), "term"]
+    n_documents = F.first("df").over(Window.orderBy("position"))
+    return (
+        top_rows(_count_terms(reviews, stop_words), size + 1, order)
+        .withColumn("idf", 1 + F.log((1 + n_documents) / (1 + F.col("df"))))
+        .where(is_term)
+        .select("term", (F.col("position") - 1).alias("position"), "n_occurrences", "df", "idf")
+    )
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -58,7 +58,7 @@ def _fit_and_predict(
     with cached(split.select(*described, vocabulary.vector().alias("features"))) as examples:
         train = examples.where(is_train)
         model = TextModel.fit(vocabulary, train)
-        if classifiers.has_both_labels(train):
+        if model.logistic.knows_both_labels:
             save_model(model, workspace)
         else:
             log.warning("The model was not saved, because the training rows lack one of the labels")
@@ -117,10 +117,10 @@ def train_and_score(
     held_out = sampling.is_held_out(training_set.rows)
     role = F.when(~F.col("in_training_set"), "unused").when(held_out, "test").otherwise("train")
     labeled = training_set.candidates.withColumn("role", role)
-    train = training_set.rows.where(~held_out)
+    fitted = train_text_model(training_set.rows.where(~held_out), stop_words)
 
-    if classifiers.has_both_labels(train):
-        save_model(train_text_model(train, stop_words), workspace)
+    if fitted.logistic.knows_both_labels:
+        save_model(fitted, workspace)
         model = load_model(workspace)
         tested = model.predict(training_set.rows.where(held_out))
         outcomes = evaluation.count_outcomes(tested, {"logistic": "prediction"})

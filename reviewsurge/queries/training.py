@@ -21,15 +21,18 @@ def _feed_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_text(read_table(spark, sf_dir, "review_feed", spread=True))
 
 
+def _if_both_labels(model: classifiers.LinearModel, result: DataFrame) -> DataFrame:
+    return result if model.knows_both_labels else result.limit(0)
+
+
 def train_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class-balanced logistic regression on TF-IDF: each term's coefficient, and the intercept."""
     reviews = labeled_texts(spark, sf_dir)
     with featurized(reviews, stop_words(spark, sf_dir)) as (vocabulary, examples):
-        if not classifiers.has_both_labels(examples):
-            return spark.createDataFrame([], "term string, idf double, coefficient double")
         model = classifiers.fit_logistic(examples, len(vocabulary))
     intercept = {"term": INTERCEPT_TERM, "coefficient": model.intercept}
-    return vocabulary.to_frame(spark, [intercept], coefficient=model.coefficients)
+    coefficients = vocabulary.to_frame(spark, [intercept], coefficient=model.coefficients)
+    return _if_both_labels(model, coefficients)
 
 
 def _fit_bayes(
@@ -90,25 +93,20 @@ def train_lsa_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train logistic regression on 100 latent components and score the feed."""
     reviews = labeled_texts(spark, sf_dir)
     with featurized(reviews, stop_words(spark, sf_dir)) as (vocabulary, examples):
-        if not classifiers.has_both_labels(examples):
-            return spark.createDataFrame([], "feed_id bigint, probability double, prediction int")
         space = latent.fit_latent_space(examples, len(vocabulary), latent.CLASSIFIER_COMPONENTS)
         model = classifiers.fit_latent_logistic(examples, space)
     score = classifiers.linear_scores(vocabulary.vector(), {"score": model})["score"]
-    return _feed_texts(spark, sf_dir).select(
+    scored = _feed_texts(spark, sf_dir).select(
         "feed_id",
         classifiers.probability(score).alias("probability"),
         classifiers.logistic_prediction(score).alias("prediction"),
     )
+    return _if_both_labels(model, scored)
 
 
 def save_restore_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train, save and load the text model, and score the feed before and after."""
-    reviews = labeled_texts(spark, sf_dir)
-    if not classifiers.has_both_labels(reviews):
-        probabilities = "probability_fitted double, probability_restored double"
-        return spark.createDataFrame([], f"feed_id bigint, {probabilities}, bayes_prediction int")
-    fitted = training.train_text_model(reviews, stop_words(spark, sf_dir))
+    fitted = training.train_text_model(labeled_texts(spark, sf_dir), stop_words(spark, sf_dir))
     workspace = Workspace.scratch(spark, "models")
     training.save_model(fitted, workspace)
     before = fitted.predict(_feed_texts(spark, sf_dir)).select(
@@ -116,7 +114,8 @@ def save_restore_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     after = training.load_model(workspace).predict(before)
     restored = F.col("probability").alias("probability_restored")
-    return after.select("feed_id", "probability_fitted", restored, "bayes_prediction")
+    scored = after.select("feed_id", "probability_fitted", restored, "bayes_prediction")
+    return _if_both_labels(fitted.logistic, scored)
 
 
 def train_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -249,7 +249,7 @@ def awkward_rows() -> dict[str, list[dict[str, object]]]:
             {"game": name, "focus": name in ("0712", "", "Élan")} for name in [*ODD_NAMES, "Absent"]
         ],
         "game_keywords": [{"keyword": word} for word in ("", "%", "_", "élan ", "Élan", ".", "'")],
-        "stop_words": [{"word": word} for word in ("the", "and", "i", "isn't")],
+        "stop_words": [{"word": word} for word in ("the", "and", "i", "isn't", "")],
         "model_terms": [
             {
                 "term": term,
