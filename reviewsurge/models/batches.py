@@ -165,9 +165,9 @@ def sum_batches(
 
 
 @contextmanager
-def shared(spark: SparkSession, parameters: object) -> Iterator[Broadcast]:
-    """Broadcast parameters of a fixed size for one pass, and free them afterwards."""
-    broadcast = spark.sparkContext.broadcast(parameters)
+def shared(spark: SparkSession, *arrays: np.ndarray) -> Iterator[Broadcast]:
+    """Broadcast arrays of a fixed size as a tuple for one pass, and free them afterwards."""
+    broadcast = spark.sparkContext.broadcast(arrays)
     try:
         yield broadcast
     finally:

@@ -146,14 +146,14 @@ def _seed_candidates(
 ) -> list[np.ndarray]:
     """Starting centres for every cluster count and start, worked out side by side in tasks."""
     runs = list(product(range(starts), cluster_counts))
-    with shared(spark, sample) as broadcast:
+    with shared(spark, *sample) as broadcast:
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, weights = broadcast.value
             for run in (run for batch in batches for run in batch["id"].to_pylist()):
                 start, k = runs[run]
                 random = np.random.default_rng([seed, k, start])
-                centres = _spread_out_centres(broadcast.value, k, random)
+                centres = _spread_out_centres(_Sample(rows, weights), k, random)
                 (fit,) = _refine([centres], partial(_cluster_sums, rows, weights=weights))
                 yield pa.record_batch({"centres": [fit.centres.tolist()]})
 

@@ -160,8 +160,9 @@ def _refining_pass(vectors: DataFrame, basis: np.ndarray) -> Sums:
 
         def summarize(batch: pa.RecordBatch) -> Sums:
             rows = SparseRows.from_vectors(batch["features"])
-            projected = rows.times(broadcast.value)
-            image = rows.transposed(len(broadcast.value)).times(projected.astype(np.float32))
+            (axes,) = broadcast.value
+            projected = rows.times(axes)
+            image = rows.transposed(len(axes)).times(projected.astype(np.float32))
             return [projected.T @ projected, image]
 
         return sum_batches(vectors, summarize, max_collected=1)

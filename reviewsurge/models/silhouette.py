@@ -60,7 +60,7 @@ def _silhouettes(
     order = np.argsort(cell_of_row, kind="stable")
     cell_starts = np.searchsorted(cell_of_row[order], np.arange(len(cells)))
 
-    with shared(spark, (sample[order] - sample.mean(axis=0), labels[order])) as broadcast:
+    with shared(spark, sample[order] - sample.mean(axis=0), labels[order]) as broadcast:
 
         def summarize(batch: pa.RecordBatch) -> Sums:
             points, clusters = broadcast.value

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -16,17 +17,20 @@ from tests.corpus import Corpus
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC, which no result may depend on."""
+    """A local session. Its time zone is far from UTC, which no result may depend on.
+
+    It starts in an empty folder, so that its workers cannot import the package, as on a cluster.
+    """
     options = {
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -68,8 +67,8 @@ def test_the_sorted_layout_keeps_negative_reviews_in_few_files(spark, sample_tab
     assert sum(0 in file_votes for file_votes in votes) <= 3
 
 
-def test_a_table_lies_in_its_workspace_even_under_a_relative_path(spark, tmp_path):
-    workspace = Workspace(spark, os.path.relpath(tmp_path / "my study"), "relative_")
+def test_a_table_lies_in_its_workspace_even_under_a_relative_path(spark):
+    workspace = Workspace(spark, "my study", "relative_")
     workspace.store_table("numbers", spark.range(3))
     assert values(workspace.load("numbers")) == values(spark.table("relative_numbers")) == [0, 1, 2]
 
