@@ -22,7 +22,7 @@ from reviewsurge.sources.files import MissingInputError
 from reviewsurge.sources.tables import key_table, read_list, read_parquet, short_list
 from reviewsurge.sources.workspace import Workspace
 from reviewsurge.streaming import alerts, appends, counts, merges
-from reviewsurge.streaming.base import StreamJob, read_landing
+from reviewsurge.streaming.base import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_job(workspace: Workspace, args: Namespace) -> StreamJob:
     if args.job == "extract":
-        return appends.ExtractReviews(workspace, workspace.load(stages.TARGET_GAMES))
+        return appends.ExtractCsvFiles(workspace, workspace.load(stages.TARGET_GAMES))
     if args.job == "scores":
         return appends.ScoreReviews(workspace, training.load_model(workspace))
     if args.job == "early-warning":
@@ -131,9 +131,9 @@ def _stream_job(workspace: Workspace, args: Namespace) -> StreamJob:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep an output current from the Parquet files that land in a folder."""
+    """Keep an output current from the files that land in a folder."""
     job = _stream_job(_workspace(spark, args), args)
-    stream = read_landing(spark, args.landing, job.input_schema, args.max_files)
+    stream = job.watch(args.landing, args.max_files)
     if args.every is None:
         job.catch_up(stream)
     else:
@@ -190,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add("stream", _stream)
     option("job", choices=["extract", *_PLAIN_STREAMS, "early-warning", "scores"])
-    option("landing", help="the folder to watch")
+    option("landing", help="the folder to watch: CSV files for extract, else Parquet")
     option("--every", help="keep running, such as '5 minutes'; default: catch up and stop")
     option("--max-files", type=int, help="most files per batch")
 

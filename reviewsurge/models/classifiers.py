@@ -20,6 +20,7 @@ from reviewsurge.models.latent import LatentSpace
 LABELS = (0, 1)
 DECISION_THRESHOLD = 0.5
 
+# The logistic fit's penalty on the summed loss, and when it stops.
 L2_PENALTY = 1.0
 MAX_ITERATIONS = 1_000
 GRADIENT_TOLERANCE = 1e-4

@@ -26,6 +26,7 @@ from reviewsurge.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+# Latent dimensions for classifying and for clustering, and the points in a plot.
 CLASSIFIER_COMPONENTS = 100
 CLUSTER_COMPONENTS = 50
 MAP_SAMPLE_SIZE = 30_000

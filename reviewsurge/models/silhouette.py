@@ -19,6 +19,7 @@ from reviewsurge.models.batches import Sums, shared, sum_batches, to_matrix
 from reviewsurge.models.kmeans import Clustering, fit_kmeans, nearest
 from reviewsurge.operators.sampling import SEED, sample_exact
 
+# The rows that a silhouette is measured on, and the numbers of clusters that are compared.
 SILHOUETTE_SAMPLE_SIZE = 25_000
 CLUSTER_COUNTS = (2, 3, 4, 5, 6)
 

@@ -13,6 +13,7 @@ from reviewsurge.models.text_model import TextModel
 from reviewsurge.models.vocabulary import Vocabulary
 from reviewsurge.operators.ranking import top_per_group
 
+# Terms listed per side of an explanation, and per group of reviews.
 EXPLAINING_TERMS = 10
 GROUP_TERMS = 12
 

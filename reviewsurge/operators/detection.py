@@ -32,6 +32,7 @@ MIN_TIMELINE_DAYS = 6
 
 AFTERMATH_DAYS = 14
 
+# Alternative thresholds: volume in deviations, negativity in percentage points.
 Z_LIMITS = (2, 3, 4, 5)
 GAP_POINTS = (10, 20, 30, 45)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reviewsurge.operators.ranking import top_per_group
 from reviewsurge.schema import REVIEW_ID
 
+# The study's random seed, its ratio of label 0 to label 1, and its held-out share.
 SEED = 42
 NORMAL_PER_BOMBING = 5
 TEST_SHARE = 0.2

@@ -14,6 +14,7 @@ from reviewsurge.schema import ENGLISH
 from reviewsurge.sources.scratch import checkpoint
 from reviewsurge.sources.tables import key_table
 
+# How many of the most reviewed games are studied, are listed in reports, and are tried for size.
 POPULAR_GAMES = 500
 TOP_GAMES = 20
 EXTRACT_CUTOFFS = (150, 500, 1000)

@@ -1,4 +1,9 @@
-"""Which games were bombed, on which days, and what that did to them."""
+"""Which games were bombed, on which days, and what that did to them.
+
+A day is bombed if its volume lies over three deviations above the game's mean and its negative rate
+over 20 points above the usual one. Volume alone would also flag launches and sales. The queries use
+clean reviews unless they say otherwise.
+"""
 
 from __future__ import annotations
 
@@ -53,7 +58,10 @@ GAME_BASELINES_SQL = f"WITH {sql.days('raw_reviews')} SELECT * FROM baselines"
 
 
 def ranked_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The volume spikes of all raw rows, from the most unusually negative to the least."""
+    """The volume spikes of all raw rows, from the most unusually negative to the least.
+
+    Protests come first and launches last, which shows where a negativity threshold belongs.
+    """
     daily = detection.daily_activity(timed_reviews(spark, sf_dir))
     return detection.rank_spikes(daily).drop("n_negative")
 
@@ -125,7 +133,10 @@ BOMBING_AFTERMATH_SQL = f"""
 
 
 def threshold_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the rule would flag under sixteen pairs of volume and negativity thresholds."""
+    """What the rule would flag under sixteen pairs of volume and negativity thresholds.
+
+    Counts that move little between neighbouring pairs mean that the labels are robust.
+    """
     return detection.threshold_sensitivity(detection.daily_activity(clean_activity(spark, sf_dir)))
 
 
@@ -160,7 +171,10 @@ GAME_BOMBING_IMPACT_SQL = f"""
 
 
 def label_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every clean review with the label and the scores of its game's day."""
+    """Every clean review with the label and the scores of its game's day.
+
+    The label belongs to the day, so favourable reviews of a bombing day have label 1 too.
+    """
     clean = staged_clean_texts(spark, sf_dir)
     days = checkpoint(_labeled_days(clean))
     labeled = detection.attach_day_columns(detection.with_day(clean), days, ["label", *DAY_SCORES])
@@ -193,13 +207,19 @@ BOMBING_REVIEW_PROFILE_SQL = f"""
 
 
 def build_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store all reviews of bombing days with five others for each, and read them back."""
+    """Store all reviews of bombing days with five others for each, and read them back.
+
+    Nearly all reviews are ordinary, so a model learns as much from a random part of them.
+    """
     clean = staged_clean_texts(spark, sf_dir)
     return stages.store_training_set(clean, Workspace.scratch(spark, "training-set")).rows
 
 
 def refresh_day_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the history's day labels, update them with the feed, and list the changed verdicts."""
+    """Store the history's day labels, update them with the feed, and list the changed verdicts.
+
+    New rows move a game's baseline, so a day can change without getting any itself.
+    """
     workspace = Workspace.scratch(spark, "day-labels")
     upkeep.merge_and_relabel(read_table(spark, sf_dir, "raw_reviews"), workspace)
     return upkeep.merge_and_relabel(read_table(spark, sf_dir, "review_feed"), workspace)

@@ -1,4 +1,8 @@
-"""Clustering review texts, and clustering dense vectors that come ready-made."""
+"""Clustering review texts, and clustering dense vectors that come ready-made.
+
+Labels take no part in a fit. They are compared with the clusters afterwards, to see whether bombing
+reviews stand apart by themselves. Vectors that are incomplete or not finite are left out.
+"""
 
 from __future__ import annotations
 

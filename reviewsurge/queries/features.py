@@ -1,4 +1,8 @@
-"""From the labeled reviews' text to terms, TF-IDF weights and latent coordinates."""
+"""From the labeled reviews' text to terms, TF-IDF weights and latent coordinates.
+
+A term's weight is its count times 1 + ln((1 + N) / (1 + df)), and each review's weights are scaled
+to unit length, so that long reviews do not outweigh short ones. Null texts are left out.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Finding, ranking and choosing games."""
+"""Finding, ranking and choosing games.
+
+Bombings are rare, and a random sample of reviews would dilute them. So the study keeps whole games:
+a hand-picked watchlist and the most reviewed. These queries count raw rows, repeats too.
+"""
 
 from __future__ import annotations
 
@@ -41,7 +45,10 @@ TOP_GAMES_SQL = """
 
 
 def game_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All games in order of their names, each with its totals and pooled negative rate."""
+    """All games in order of their names, each with its totals and pooled negative rate.
+
+    Pooled means that every review weighs the same, unlike in a game's baseline.
+    """
     reviews = read_table(spark, sf_dir, "raw_reviews")
     return profiling.game_kpis(detection.activity(reviews, ["game"]))
 
@@ -115,7 +122,10 @@ TARGET_GAMES_SQL = f"""
 
 
 def extract_size_by_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How large the extract would be with 150, 500 or 1,000 popular games."""
+    """How large the extract would be with 150, 500 or 1,000 popular games.
+
+    This helps to choose the number of games for a storage budget.
+    """
     return selection.extract_sizes(_english(spark, sf_dir), read_table(spark, sf_dir, "watchlist"))
 
 

@@ -1,4 +1,8 @@
-"""Checking, parsing and cutting down the raw CSV download."""
+"""Checking, parsing and cutting down the raw CSV download.
+
+Each record is checked alone, so a broken one never harms its neighbours. It is well formed if it is
+valid CSV with 24 fields whose numbers fit their types. Repeated records stay until cleaning.
+"""
 
 from __future__ import annotations
 
@@ -64,7 +68,10 @@ REJECTED_RECORDS_SQL = f"""
 
 
 def infer_dump_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The type that each column's values suggest, with two columns pinned to text."""
+    """The type that each column's values suggest, with two columns pinned to text.
+
+    All values are looked at, so this shows when a new download stops fitting the declared schema.
+    """
     return csv_records.infer_column_types(_records(spark, sf_dir))
 
 
@@ -106,7 +113,10 @@ INGEST_AUDIT_SQL = f"""
 
 
 def count_games(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rank the download's games by English reviews, store that as CSV and read it back."""
+    """Rank the download's games by English reviews, store that as CSV and read it back.
+
+    The ranking decides which games are extracted. Names that hold a keyword are stored beside it.
+    """
     keywords = short_list(read_table(spark, sf_dir, "game_keywords"), "keyword")
     workspace = Workspace.scratch(spark, "game-counts")
     return stages.store_game_counts(_records(spark, sf_dir), workspace, keywords).rows
@@ -130,7 +140,10 @@ EXTRACT_TARGET_REVIEWS_SQL = f'WITH {sql.PARSED}, {sql.extract("parsed")} SELECT
 
 
 def run_preparation_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages from the download to the training set, and give the rows at each step."""
+    """Run all stages from the download to the training set, and give the rows at each step.
+
+    Every stage reads what the one before it stored, so the counts show where rows were lost.
+    """
     records, watchlist = _records(spark, sf_dir), read_table(spark, sf_dir, "watchlist")
     runs = Preparation(Workspace.scratch(spark, "preparation"), records, watchlist).run()
     figures = {name: count for run in runs.values() for name, count in run.figures.items()}

@@ -1,4 +1,8 @@
-"""Describing the reviews, exactly or from sketches."""
+"""Describing the reviews, exactly or from sketches.
+
+Only ``explore_reviews`` cleans first. The others describe the raw rows as they are, so that a
+download can be checked before anything is built on it.
+"""
 
 from __future__ import annotations
 
@@ -73,7 +77,10 @@ TEXT_PLAYTIME_STATS_SQL = f"""
 
 
 def metadata_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How playtime, text length, helpfulness and author history correlate with votes."""
+    """How playtime, text length, helpfulness and author history correlate with votes.
+
+    Coefficients near zero mean that the metadata says little, which is why models use the text.
+    """
     return profiling.correlations(_measured(spark, sf_dir))
 
 

@@ -1,4 +1,8 @@
-"""Cleaning reviews, keeping them clean, and reporting what was wrong with them."""
+"""Cleaning reviews, keeping them clean, and reporting what was wrong with them.
+
+A review can be fetched many times. Only its earliest copy counts, so that neither a repeat nor a
+later edit changes a day's volume or mood.
+"""
 
 from __future__ import annotations
 
@@ -45,7 +49,10 @@ CLEAN_REVIEWS_SQL = f"""
 
 
 def merge_feed_into_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the cleaned history, merge the feed into it, and say where each review came from."""
+    """Store the cleaned history, merge the feed into it, and say where each review came from.
+
+    The result equals cleaning both tables together, but only changed rows are written.
+    """
     history = read_table(spark, sf_dir, "raw_reviews").withColumn("origin", F.lit("history"))
     table = CleanReviewTable(Workspace.scratch(spark, "merge"), schema=history.schema)
     table.merge(history)
@@ -70,7 +77,10 @@ MERGE_FEED_INTO_CLEAN_SQL = f"""
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Repeated ids and blank texts, and the rows before and after cleaning."""
+    """Repeated ids and blank texts, and the rows before and after cleaning.
+
+    A row can be both repeated and blank, so the two counts need not add up to the rows removed.
+    """
     return cleaning.quality_report(read_table(spark, sf_dir, "raw_reviews"))
 
 
@@ -85,7 +95,10 @@ QUALITY_REPORT_SQL = f"""
 
 
 def flag_encoding_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether the five yes/no columns really hold nothing but 0 and 1."""
+    """Whether the five yes/no columns really hold nothing but 0 and 1.
+
+    Any other value would distort the means and correlations that treat them as numbers.
+    """
     return cleaning.flag_encoding(read_table(spark, sf_dir, "raw_reviews"))
 
 

@@ -1,4 +1,7 @@
-"""Class shares, splits and samples of the labeled reviews."""
+"""Class shares, splits and samples of the labeled reviews.
+
+Every draw has an exact size and gives the same rows on each run, so that results can be compared.
+"""
 
 from __future__ import annotations
 

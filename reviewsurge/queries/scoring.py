@@ -1,4 +1,8 @@
-"""Scoring reviews with the stored text model, explaining its scores and measuring its errors."""
+"""Scoring reviews with the stored text model, explaining its scores and measuring its errors.
+
+Nothing is fitted here. Unknown terms are ignored, a review without known terms is scored by the
+intercept alone, and a probability above 0.5 predicts a bombing.
+"""
 
 from __future__ import annotations
 
@@ -92,7 +96,10 @@ BOMBING_DAY_TERMS_SQL = f"""
 
 
 def vocabulary_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per language, how much of the text the model knows and how many reviews it scores blind."""
+    """Per language, how much of the text the model knows and how many reviews it scores blind.
+
+    A review is scored blind if it has no known term; such scores are all the same.
+    """
     vocabulary = stored_model(spark, sf_dir).vocabulary
     return term_reports.coverage(_raw_texts(spark, sf_dir), vocabulary, stop_words(spark, sf_dir))
 
@@ -113,7 +120,10 @@ VOCABULARY_COVERAGE_SQL = f"""
 
 
 def text_versus_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each volume spike of the English reviews with the rule's verdict and the text model's."""
+    """Each volume spike of the English reviews with the rule's verdict and the text model's.
+
+    Among spikes volume tells nothing, so this tests whether text alone marks a protest.
+    """
     english = with_instants(selection.in_language(_raw_texts(spark, sf_dir)))
     return score_spikes(english, stored_model(spark, sf_dir))
 
@@ -172,7 +182,10 @@ CLASSIFICATION_REPORT_SQL = f"""
 
 
 def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The two stored classifiers' scores on bombing reviews, with the better F1 chosen."""
+    """The two stored classifiers' scores on bombing reviews, with the better F1 chosen.
+
+    Accuracy would reward a model for never flagging, since most reviews are ordinary.
+    """
     decisions = {"logistic": "prediction", "bayes": "bayes_prediction"}
     outcomes = evaluation.count_outcomes(_predictions(spark, sf_dir), decisions)
     return evaluation.compare_models(outcomes, list(decisions))

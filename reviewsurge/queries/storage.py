@@ -1,4 +1,8 @@
-"""Storing reviews in several layouts, and showing that they read back intact."""
+"""Storing reviews in several layouts, and showing that they read back intact.
+
+Most lookups ask for one game, one period or one kind of vote. Sorted files and a folder per game
+let them skip nearly everything else.
+"""
 
 from __future__ import annotations
 
@@ -35,7 +39,10 @@ def _stack(name: str, parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_review_store(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the target games' English reviews as a table and by game, and summarize both."""
+    """Store the target games' English reviews as a table and by game, and summarize both.
+
+    Equal figures for both layouts show that no row or name was harmed on the way.
+    """
     raw = read_table(spark, sf_dir, "raw_reviews")
     counts = selection.count_by_game(selection.in_language(raw))
     targets = selection.target_names(counts, read_table(spark, sf_dir, "watchlist"))
@@ -61,7 +68,10 @@ BUILD_REVIEW_STORE_SQL = f"""
 
 
 def refresh_game_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the watched games by game, then export only the focus games again with the feed."""
+    """Store the watched games by game, then export only the focus games again with the feed.
+
+    The other games' folders are not touched. The result summarizes the store as it reads back.
+    """
     raw = read_table(spark, sf_dir, "raw_reviews")
     watchlist = read_table(spark, sf_dir, "watchlist")
     target = Workspace.scratch(spark, "game-folders").path(stages.REVIEWS_BY_GAME)

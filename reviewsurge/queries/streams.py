@@ -1,4 +1,8 @@
-"""Each streaming job run over a whole table, which reaches it in several batches."""
+"""Each streaming job run over a whole table, which reaches it in several batches.
+
+The job stops after every batch and resumes from its saved progress. No row is too late, so the
+result is what a batch job would give on all rows.
+"""
 
 from __future__ import annotations
 
@@ -89,7 +93,10 @@ STREAM_BOMBING_DAYS_SQL = f"""
 
 
 def stream_early_warning(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Alert at the first delivery that makes a day look bombed against its game's history."""
+    """Alert at the first delivery that makes a day look bombed against its game's history.
+
+    The baselines stay fixed and an alert is never withdrawn, so a team can act on it at once.
+    """
     job = EarlyWarning(Workspace.scratch(spark, "stream"), read_table(spark, sf_dir, "raw_reviews"))
     return backfill(job, _feed_slices(spark, sf_dir))
 

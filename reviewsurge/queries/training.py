@@ -1,4 +1,8 @@
-"""Training text classifiers, and applying them to newly delivered reviews."""
+"""Training text classifiers, and applying them to newly delivered reviews.
+
+Only the text is a feature, because game and day would give the label away. Queries that return a
+logistic model or its scores for the feed have no rows unless both labels occur.
+"""
 
 from __future__ import annotations
 
@@ -105,7 +109,10 @@ def train_lsa_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def save_restore_models(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train, save and load the text model, and score the feed before and after."""
+    """Train, save and load the text model, and score the feed before and after.
+
+    Equal probabilities show that a saved model needs nothing from the training data.
+    """
     fitted = training.train_text_model(labeled_texts(spark, sf_dir), stop_words(spark, sf_dir))
     workspace = Workspace.scratch(spark, "models")
     training.save_model(fitted, workspace)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -64,6 +65,11 @@ REVIEW_FEED = StructType([*_schema(feed_id=LongType(), received_at=TimestampType
 
 CSV_RECORDS = _schema(record_no=LongType(), file_name=StringType(), csv_text=StringType())
 
+# What Spark's binaryFile source tells about a file.
+FILE_LISTING = _schema(
+    path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
+)
+
 MODEL_TERMS = _schema(
     term=StringType(), idf=DoubleType(), logistic_weight=DoubleType(), bayes_weight=DoubleType()
 )

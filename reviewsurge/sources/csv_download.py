@@ -37,13 +37,14 @@ _PIECES_DDL = (
 
 
 def read_records(
-    spark: SparkSession, path: str, max_chunk_bytes: int = MAX_CHUNK_BYTES
+    spark: SparkSession, *paths: str, max_chunk_bytes: int = MAX_CHUNK_BYTES
 ) -> DataFrame:
-    """The CSV files at a path as rows of ``record_no``, ``file_name`` and ``csv_text``.
+    """The CSV files at some paths as rows of ``record_no``, ``file_name`` and ``csv_text``.
 
     Headers and malformed records are among the rows, for ``csv_records`` to judge.
     """
-    text = spark.read.text(files.require(spark, path), lineSep="\n", recursiveFileLookup=True)
+    sources = [files.escape_wildcards(files.require(spark, path)) for path in paths]
+    text = spark.read.text(sources, lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -26,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def escape_wildcards(path: str) -> str:
+    """The path as a pattern that matches only itself, since Spark's readers expand patterns."""
+    return re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)

@@ -1,4 +1,4 @@
-"""Stateless streams that append to a Parquet folder. The sink's own log makes that exactly once."""
+"""Stateless streams that append each row to a Parquet folder exactly once."""
 
 from __future__ import annotations
 
@@ -9,15 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewsurge.models.text_model import TextModel
 from reviewsurge.operators.selection import extract_targets
-from reviewsurge.schema import CSV_RECORDS, REVIEW_ID
+from reviewsurge.schema import CSV_RECORDS, FILE_LISTING, REVIEW_ID
+from reviewsurge.sources.csv_download import read_records
 from reviewsurge.sources.csv_records import parse_records
 from reviewsurge.sources.parquet import COMPRESSION
+from reviewsurge.sources.tables import MAX_LIST_VALUES, short_list
 from reviewsurge.sources.workspace import Workspace
 from reviewsurge.streaming.base import StreamJob
 
 
 class AppendJob(StreamJob):
-    """A job in which every output row comes from one input row."""
+    """Every output row comes from one input row. The sink's own log keeps out repeats."""
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -45,6 +47,37 @@ class ExtractReviews(AppendJob):
         return extract_targets(parse_records(stream), self._games)
 
 
+class ExtractCsvFiles(StreamJob):
+    """Like ``ExtractReviews``, for CSV files as they are downloaded. They must land whole.
+
+    The stream only names the new files. They are then read like any download, so that a huge one
+    is still split, and each batch has its own folder, which a retry replaces.
+    """
+
+    name = "streamed_csv_extract"
+    input_schema = FILE_LISTING
+
+    def __init__(self, workspace: Workspace, games: DataFrame) -> None:
+        super().__init__(workspace)
+        self._games = games
+
+    def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+        listing = self.workspace.spark.readStream.format("binaryFile").schema(self.input_schema)
+        return listing.load(folder, maxFilesPerTrigger=max_files_per_batch or MAX_LIST_VALUES)
+
+    def _apply(self, new_files: DataFrame, batch_id: int) -> None:
+        if paths := short_list(new_files, "path"):
+            reviews = parse_records(read_records(self.workspace.spark, *paths))
+            extract = extract_targets(reviews, self._games)
+            self.workspace.store(f"{self.name}/batch={batch_id}", extract)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.select("path").writeStream.foreachBatch(self._apply)
+
+    def result(self) -> DataFrame:
+        return self.workspace.spark.read.parquet(self.workspace.path(self.name)).drop("batch")
+
+
 class ScoreReviews(AppendJob):
     """Scores every delivery that has visible text with a stored model."""
 

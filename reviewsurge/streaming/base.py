@@ -35,6 +35,10 @@ class StreamJob(ABC):
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
 
+    def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """What lands in a folder, as the stream that this job expects."""
+        return read_landing(self.workspace.spark, folder, self.input_schema, max_files_per_batch)
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink. Redoing a batch must not change the output."""

@@ -13,15 +13,14 @@ from reviewsurge.queries import streams
 from reviewsurge.queries.inputs import stored_model
 from reviewsurge.schema import REVIEW_FEED
 from reviewsurge.sources.keyed_table import KeyedTable
-from reviewsurge.sources.tables import read_table
+from reviewsurge.sources.tables import key_table, read_table
 from reviewsurge.streaming.alerts import EarlyWarning
-from reviewsurge.streaming.appends import ScoreReviews
+from reviewsurge.streaming.appends import ExtractCsvFiles, ScoreReviews
 from reviewsurge.streaming.backfill import backfill, slices_by_arrival, slices_by_key
-from reviewsurge.streaming.base import read_landing
 from reviewsurge.streaming.counts import DailyActivity, GameCounts
 from reviewsurge.streaming.merges import BombingDays, CleanReviews
 from tests.comparison import assert_same_rows, run_sql, values
-from tests.made_up import FIRST_DAY, START, deliveries, frame, history, review
+from tests.made_up import FIRST_DAY, START, csv_text, deliveries, frame, history, review
 
 BOMBED = [(2, 0)] * 20 + [(30, 30)]
 BOMBING_DAY = FIRST_DAY + timedelta(20)
@@ -109,11 +108,26 @@ def test_game_counts_report_all_rows_read(spark, workspace):
     assert job.rows_read() == 8
 
 
+def test_landing_csv_files_are_extracted_once(spark, workspace, tmp_path):
+    job = ExtractCsvFiles(workspace, key_table(spark, ["Alpha"]))
+
+    def texts_after_landing(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines))
+        job.catch_up(job.watch(str(tmp_path)))
+        return values(job.result(), "review")
+
+    # The first made-up file breaks off inside a quoted field.
+    first = [csv_text(review(review="a\nb")), csv_text(review(game="Other")), '1,2,"Al']
+    assert texts_after_landing("day 1.csv", *first) == ["a\nb"]
+    assert texts_after_landing("day 2.csv") == ["a\nb"]
+    assert texts_after_landing("day [3].csv", csv_text(review(review="c"))) == ["a\nb", "c"]
+
+
 def test_a_running_job_scores_each_file_once(spark, awkward_tables, workspace):
     landing = workspace.path("landing")
     read_table(spark, awkward_tables, "review_feed").repartition(3).write.parquet(landing)
     job = ScoreReviews(workspace, stored_model(spark, awkward_tables))
-    stream = read_landing(spark, landing, job.input_schema, max_files_per_batch=1)
+    stream = job.watch(landing, max_files_per_batch=1)
 
     running = job.start(stream)
     try:
