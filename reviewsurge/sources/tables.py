@@ -16,7 +16,9 @@ MAX_LIST_VALUES = 10_000
 
 # Work on text is worth a task of its own from this many stored bytes on.
 MIN_BYTES_PER_TEXT_TASK = 1 << 20
-ROW_GROUP_BYTES = 128 << 20
+
+# About what a row group of a million reviews takes up.
+ROW_GROUP_BYTES = 64 << 20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -12,13 +12,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StringType, StructType
 
+from reviewsurge.queries import ingest
 from reviewsurge.schema import CSV_RECORDS, RAW_REVIEWS
 from reviewsurge.sources import csv_records
 from reviewsurge.sources.csv_download import read_records
 from reviewsurge.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from reviewsurge.sources.files import MissingInputError
 from tests import made_up
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, run_sql, values
 from tests.made_up import csv_text, review
 
 HEADER = ",".join(RAW_REVIEWS.names)
@@ -65,6 +66,36 @@ def test_each_flaw_gets_the_first_reason_that_applies(spark):
     assert values(csv_records.parse_records(records), "votes_up") == [2**63 - 1]
 
 
+def test_integers_are_accepted_exactly_within_their_range(spark):
+    steps = [0, *(sign * 10**power for sign in (1, -1) for power in range(20))]
+    longs = [edge + step for edge in (2**63 - 1, -(2**63)) for step in steps]
+    ints = [edge + step for edge in (2**31 - 1, -(2**31)) for step in steps]
+    reviews = [review(appid=n, voted_up=None) for n in longs]
+    reviews += [review(appid=None, voted_up=n) for n in ints]
+    parsed = csv_records.parse_records(records_frame(spark, map(csv_text, reviews)))
+
+    for column, numbers, bound in [("appid", longs, 2**63), ("voted_up", ints, 2**31)]:
+        accepted = values(parsed.dropna(subset=column), column)
+        assert accepted == sorted(n for n in numbers if -bound <= n < bound)
+
+
+def test_randomly_damaged_records_are_sorted_as_their_sql_says(spark, tmp_path):
+    dice = random.Random(7)
+
+    def damaged(text):
+        place = dice.randrange(len(text))
+        return text[:place] + dice.choice(['"', *",\n\r-.e+ 9", ""]) + text[place + 1 :]
+
+    texts = [damaged(csv_text(row)) for row in hostile_reviews(3_000)]
+    folder = made_up.write_tables(tmp_path, {"review_dump": made_up.records(texts)})
+    for query, sql in [
+        (ingest.parse_review_dump, ingest.PARSE_REVIEW_DUMP_SQL),
+        (ingest.rejected_records, ingest.REJECTED_RECORDS_SQL),
+        (ingest.infer_dump_schema, ingest.INFER_DUMP_SCHEMA_SQL),
+    ]:
+        assert_same_rows(query(spark, folder), run_sql(folder, sql))
+
+
 def test_hostile_text_is_parsed_unchanged(spark):
     reviews = [*hostile_reviews(300), review(review='"",' * 300_000)]
     parsed = csv_records.parse_records(records_frame(spark, map(csv_text, reviews)))
