@@ -17,7 +17,10 @@ _ROW_BITS = 33
 
 
 def top_rows(rows: DataFrame, n: int, order: Order) -> DataFrame:
-    """The first ``n`` rows, with ``position`` from 1. Each task passes on at most ``n`` rows."""
+    """The first ``n`` rows, with ``position`` from 1. Each task passes on at most ``n`` rows.
+
+    Spark warns about the window without a partition, but it only ever sees those ``n`` rows.
+    """
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).withColumn("position", position)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +45,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A ``version`` that exists is not redone."""
-        next_version = self.next_version()
-        if version is None:
-            version = next_version
-        elif version < next_version:
+        due = self.next_version()
+        if version is not None and version < due:
             return
-        write_parquet(rows.select(*self.schema.names), self._folder(_COMMITS, version))
-        if len(self._current_folders()[1]) >= self.commits_per_snapshot:
-            write_parquet(self.read(), self._folder(_SNAPSHOTS, version))
+        if version is not None and version > due:
+            raise ValueError(f"{self.path} lacks version {due}, so {version} cannot follow")
+        write_parquet(rows.select(*self.schema.names), self._folder(_COMMITS, due))
+        _, commits = self._current_folders()
+        if due not in commits:
+            raise RuntimeError(f"Upserts need Spark to write {files.SUCCESS_MARKER} files")
+        if len(commits) >= self.commits_per_snapshot:
+            write_parquet(self.read(), self._folder(_SNAPSHOTS, due))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version.
@@ -93,19 +98,15 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*(self._folder(kind, version) for version in versions))
 
-    def _versions(self, kind: str, before: int | None) -> list[int]:
-        names = files.child_names(self.spark, f"{self.path}/{kind}")
-        versions = (int(name.partition("=")[2]) for name in names if name.startswith(_VERSION))
-        return sorted(version for version in versions if before is None or version < before)
-
     def _current_folders(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The last complete snapshot, if there is one, and the complete commits after it."""
 
-        def is_complete(kind: str, version: int) -> bool:
-            return files.is_complete(self.spark, self._folder(kind, version))
+        def is_usable(kind: str, version: int) -> bool:
+            is_early = before is None or version < before
+            return is_early and files.is_complete(self.spark, self._folder(kind, version))
 
-        newest_first = reversed(self._versions(_SNAPSHOTS, before))
-        start = next((version for version in newest_first if is_complete(_SNAPSHOTS, version)), -1)
-        later = (version for version in self._versions(_COMMITS, before) if version > start)
-        commits = [version for version in later if is_complete(_COMMITS, version)]
-        return [start] if start >= 0 else [], commits
+        names = files.child_names(self.spark, f"{self.path}/{_SNAPSHOTS}")
+        snapshots = (int(name.partition("=")[2]) for name in names if name.startswith(_VERSION))
+        start = next(filter(partial(is_usable, _SNAPSHOTS), sorted(snapshots, reverse=True)), -1)
+        commits = takewhile(partial(is_usable, _COMMITS), count(start + 1))
+        return [start] if start >= 0 else [], list(commits)

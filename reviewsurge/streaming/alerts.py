@@ -72,7 +72,7 @@ class EarlyWarning(StreamJob):
         return KeyedTable(self.workspace.spark, path, StructType.fromDDL(columns), GAME_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one batch. Both tables are versioned by its id, so redoing it is harmless."""
+        """Process one batch. The counts are versioned by its id, so redoing it adds nothing."""
         deliveries = detection.with_day(with_instants(batch)).select(
             *GAME_DAY,
             *ARRIVAL_ORDER,
@@ -83,7 +83,7 @@ class EarlyWarning(StreamJob):
         self._counts.upsert(detection.add_counts(carried, deliveries), batch_id)
         suspects = checkpoint(self._suspect_days(batch_id))
         if not suspects.isEmpty():
-            self._alerts.upsert(first_breaches(deliveries, suspects, self._rule), batch_id)
+            self._alerts.upsert(first_breaches(deliveries, suspects, self._rule))
 
     def _suspect_days(self, batch_id: int) -> DataFrame:
         """The batch's days that have no alert yet and by its end are busy enough for one.
@@ -92,7 +92,7 @@ class EarlyWarning(StreamJob):
         """
         days = self._counts.changes([batch_id]).join(self._baselines, "game")
         busy = detection.compare_with_baseline(days).where(self._rule.is_spike())
-        return busy.join(self._alerts.read(before=batch_id), list(GAME_DAY), "left_anti")
+        return busy.join(self._alerts.read(), list(GAME_DAY), "left_anti")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream.select(*ARRIVAL_ORDER, *detection.ACTIVITY_COLUMNS)

@@ -62,8 +62,9 @@ def test_earlier_blank_copies_withdraw_a_bombing_day(spark, workspace):
         (BombingDays, streams.STREAM_BOMBING_DAYS_SQL, 1),
         (BombingDays, streams.STREAM_BOMBING_DAYS_SQL, 2),
         (EarlyWarning, streams.STREAM_EARLY_WARNING_SQL, 1),
+        (EarlyWarning, streams.STREAM_EARLY_WARNING_SQL, 2),
     ],
-    ids=["activity", "reviews", "days_midway", "days_at_the_end", "alerts"],
+    ids=["activity", "reviews", "days_midway", "days_done", "alerts_midway", "alerts_done"],
 )
 def test_a_stop_within_a_batch_neither_loses_nor_doubles_rows(
     spark, awkward_tables, workspace, monkeypatch, job_type, sql, writes_before_stop

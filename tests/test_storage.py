@@ -105,6 +105,15 @@ def test_a_failed_or_repeated_upsert_changes_nothing(spark, workspace):
     assert values(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_an_upsert_that_would_be_lost_is_refused(spark, workspace, settings):
+    table = KeyedTable(spark, workspace.path("counts"), COUNTS, ["game"])
+    with pytest.raises(ValueError, match="lacks version 0"):
+        table.upsert(counts(spark, {"a": 1}), version=1)
+    settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": False})
+    with pytest.raises(RuntimeError, match="_SUCCESS"):
+        table.upsert(counts(spark, {"a": 1}))
+
+
 def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
     staged = scratch.stage(spark.range(3).select(F.rand().alias("draw")), "draws")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
