@@ -28,12 +28,15 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
 
-# The streaming jobs that need nothing but a workspace.
-_PLAIN_STREAMS = {
-    "game-counts": counts.GameCounts,
-    "daily-activity": counts.DailyActivity,
-    "clean-reviews": merges.CleanReviews,
+# How each streaming job is set up from what earlier commands stored.
+_STREAMS: dict[str, Callable[[Workspace, BombingRule], StreamJob]] = {
+    "extract": lambda space, _: appends.ExtractCsvFiles(space, space.load(stages.TARGET_GAMES)),
+    "game-counts": lambda space, _: counts.GameCounts(space),
+    "daily-activity": lambda space, _: counts.DailyActivity(space),
+    "clean-reviews": lambda space, _: merges.CleanReviews(space),
     "bombing-days": merges.BombingDays,
+    "alerts": lambda space, rule: alerts.EarlyWarning(space, space.load(stages.REVIEWS), rule),
+    "scores": lambda space, _: appends.ScoreReviews(space, training.load_model(space)),
 }
 
 SHOWN_ROWS = 50
@@ -43,6 +46,10 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
     return Workspace(spark, args.workspace, args.table_prefix)
 
 
+def _rule(args: Namespace) -> BombingRule:
+    return BombingRule(args.volume_z, args.neg_rate_gap)
+
+
 def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
     if args.stop_words is None:
         return StopWordsRemover.loadDefaultStopWords(schema.ENGLISH)
@@ -68,7 +75,7 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
         keywords=args.keywords,
         language=args.language,
         top_n=args.top_n,
-        rule=BombingRule(args.volume_z, args.neg_rate_gap),
+        rule=_rule(args),
         ratio=args.ratio,
     ).run(args.start_at, args.stop_after)
 
@@ -117,22 +124,12 @@ def _try_texts(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge raw reviews into the maintained tables, and show the days whose verdict changed."""
     deliveries = read_parquet(spark, args.reviews, schema.RAW_REVIEWS)
-    _show(upkeep.merge_and_relabel(deliveries, _workspace(spark, args)))
-
-
-def _stream_job(workspace: Workspace, args: Namespace) -> StreamJob:
-    if args.job == "extract":
-        return appends.ExtractCsvFiles(workspace, workspace.load(stages.TARGET_GAMES))
-    if args.job == "scores":
-        return appends.ScoreReviews(workspace, training.load_model(workspace))
-    if args.job == "early-warning":
-        return alerts.EarlyWarning(workspace, workspace.load(stages.REVIEWS))
-    return _PLAIN_STREAMS[args.job](workspace)
+    _show(upkeep.merge_and_relabel(deliveries, _workspace(spark, args), _rule(args)))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep an output current from the files that land in a folder."""
-    job = _stream_job(_workspace(spark, args), args)
+    job = _STREAMS[args.job](_workspace(spark, args), _rule(args))
     stream = job.watch(args.landing, args.max_files)
     if args.every is None:
         job.catch_up(stream)
@@ -153,48 +150,52 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("reviewsurge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run: Command, *, in_workspace: bool = True) -> Callable[..., object]:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    workspace = argparse.ArgumentParser(add_help=False)
+    workspace.add_argument("--workspace", required=True, help="folder for all outputs")
+    workspace.add_argument("--table-prefix", default="", help="put before catalog names")
+    rule = argparse.ArgumentParser(add_help=False)
+    rule.add_argument("--volume-z", type=float, default=DEFAULT_RULE.volume_z)
+    rule.add_argument("--neg-rate-gap", type=float, default=DEFAULT_RULE.neg_rate_gap)
+
+    def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> Callable[..., object]:
+        summary = run.__doc__
+        command = commands.add_parser(name, help=summary, description=summary, parents=shared)
         command.set_defaults(run=run)
-        if in_workspace:
-            command.add_argument("--workspace", required=True, help="folder for all outputs")
-            command.add_argument("--table-prefix", default="", help="put before catalog names")
         return command.add_argument
 
-    option = add("import-csv", _import_csv)
+    option = add("import-csv", _import_csv, workspace)
     option("source", help="a CSV file, or a folder of them")
 
-    option = add("prepare", _prepare)
+    option = add("prepare", _prepare, workspace, rule)
     option("--watchlist", required=True, help="text file with one game per line")
     option("--keywords", nargs="+", default=(), help="report the game names that hold these")
     option("--language", default=schema.ENGLISH)
     option("--top-n", type=int, default=POPULAR_GAMES, help="most reviewed games to add")
-    option("--volume-z", type=float, default=DEFAULT_RULE.volume_z)
-    option("--neg-rate-gap", type=float, default=DEFAULT_RULE.neg_rate_gap)
     option("--ratio", type=int, default=NORMAL_PER_BOMBING, help="normal per bombing review")
     option("--start-at", choices=STAGE_NAMES, help="rebuild from this stage on")
     option("--stop-after", choices=STAGE_NAMES, default=STAGE_NAMES[-1])
 
-    add("explore", _explore)("games", nargs="+", help="the games to follow")
-    add("dashboard", _dashboard)
+    add("explore", _explore, workspace)("games", nargs="+", help="the games to follow")
+    add("dashboard", _dashboard, workspace)
     for name, run in {"train": _train, "cluster": _cluster}.items():
-        add(name, run)("--stop-words", help="text file with one per line; default: Spark's list")
+        option = add(name, run, workspace)
+        option("--stop-words", help="text file with one per line; default: Spark's list")
 
-    option = add("score", _score)
+    option = add("score", _score, workspace)
     option("reviews", help="Parquet with a key and a review column")
     option("--key", default=schema.REVIEW_ID)
     option("--threshold", type=float, default=DECISION_THRESHOLD)
 
-    add("try", _try_texts)("texts", nargs="+")
-    add("merge", _merge)("reviews", help="Parquet with the raw review columns")
+    add("try", _try_texts, workspace)("texts", nargs="+")
+    add("merge", _merge, workspace, rule)("reviews", help="Parquet with the raw review columns")
 
-    option = add("stream", _stream)
-    option("job", choices=["extract", *_PLAIN_STREAMS, "early-warning", "scores"])
+    option = add("stream", _stream, workspace, rule)
+    option("job", choices=_STREAMS)
     option("landing", help="the folder to watch: CSV files for extract, else Parquet")
     option("--every", help="keep running, such as '5 minutes'; default: catch up and stop")
     option("--max-files", type=int, help="most files per batch")
 
-    option = add("query", _query, in_workspace=False)
+    option = add("query", _query)
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     option("tables", help="the folder with the input tables")
     option("--output", help="write the result to this new folder instead of showing it")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reviewsurge.operators import cleaning, detection, profiling, sampling, selection
 from reviewsurge.operators.detection import DAY_SCORES, DEFAULT_RULE, BombingRule
 from reviewsurge.operators.joins import MAX_BROADCAST_ROWS
-from reviewsurge.schema import ENGLISH, REVIEW_ID
+from reviewsurge.schema import ENGLISH, RAW_REVIEWS, REVIEW_ID
 from reviewsurge.sources import parquet
 from reviewsurge.sources.csv_download import read_records
 from reviewsurge.sources.csv_files import read_csv, write_csv
@@ -64,7 +64,11 @@ class TrainingSet(StageOutput):
 def store_records(source: str, workspace: Workspace) -> StageOutput:
     """Store the CSV files at ``source`` as one row per record, and quarantine the malformed."""
     records = workspace.store(RECORDS, read_records(workspace.spark, source))
-    figures = {"records": records.count(), "rejected": store_rejects(records, workspace).count()}
+    rejects = store_rejects(records, workspace)
+    headers = rejects.where(F.col("reason") == "header")
+    if unexpected := headers.where(F.col("csv_text") != ",".join(RAW_REVIEWS.names)).first():
+        log.warning("Fields are read by position, but %s has another header", unexpected.file_name)
+    figures = {"records": records.count(), "rejected": rejects.count()}
     log.info("Imported %(records)d records; %(rejected)d are headers or malformed", figures)
     return StageOutput(records, figures)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reviewsurge.functions.text import is_blank
 from reviewsurge.operators import cleaning, detection
-from reviewsurge.operators.detection import GAME_DAY
+from reviewsurge.operators.detection import DEFAULT_RULE, GAME_DAY, BombingRule
 from reviewsurge.schema import RAW_REVIEWS, REVIEW_ID
 from reviewsurge.sources.keyed_table import KeyedTable
 from reviewsurge.sources.scratch import checkpoint
@@ -93,7 +93,7 @@ class DayLabelTable:
         workspace: Workspace,
         reviews: CleanReviewTable,
         name: str = "merged_day_labels",
-        rule: detection.BombingRule = detection.DEFAULT_RULE,
+        rule: BombingRule = DEFAULT_RULE,
     ) -> None:
         schema = StructType.fromDDL(_DAY_LABELS_DDL)
         self._days = KeyedTable(workspace.spark, workspace.path(name), schema, GAME_DAY)
@@ -134,9 +134,11 @@ class DayLabelTable:
         )
 
 
-def merge_and_relabel(deliveries: DataFrame, workspace: Workspace) -> DataFrame:
+def merge_and_relabel(
+    deliveries: DataFrame, workspace: Workspace, rule: BombingRule = DEFAULT_RULE
+) -> DataFrame:
     """Merge raw reviews into the workspace's maintained tables, and give the changed verdicts."""
     reviews = CleanReviewTable(workspace)
-    labels = DayLabelTable(workspace, reviews)
+    labels = DayLabelTable(workspace, reviews, rule=rule)
     reviews.merge(deliveries)
     return labels.changed_verdicts(labels.catch_up())

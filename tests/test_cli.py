@@ -7,6 +7,7 @@ from pathlib import Path
 from reviewsurge.cli import main
 from reviewsurge.queries import all_queries
 from reviewsurge.schema import RAW_REVIEWS, REVIEW_FEED
+from reviewsurge.streaming.merges import BombingDays
 from tests.comparison import values
 from tests.made_up import csv_text, deliveries, frame, history
 
@@ -53,6 +54,19 @@ def test_from_a_download_to_scored_reviews(spark, workspace, tmp_path, capsys):
     assert "|What a SCAM|bombing|       1|scam|" in capsys.readouterr().out
 
 
+def test_the_import_warns_about_another_column_order(workspace, tmp_path, caplog):
+    (tmp_path / "swapped.csv").write_text("recommendationid,game,appid")
+    assert run(workspace, "import-csv", tmp_path) == 0
+    assert "swapped.csv has another header" in caplog.text
+
+
+def test_a_stream_takes_the_thresholds_of_the_rule(spark, workspace):
+    feed = frame(spark, deliveries(history("Alpha", [(1, 0), (1, 0), (4, 4)])), REVIEW_FEED)
+    workspace.store("feed", feed)
+    assert run(workspace, "stream", "bombing-days", workspace.path("feed"), "--volume-z", 1) == 0
+    assert values(BombingDays(workspace).result(), "n_reviews") == [4]
+
+
 def test_a_missing_input_ends_with_a_message(workspace, caplog):
     assert run(workspace, "train") == 1
     assert "training_set is missing" in caplog.text
