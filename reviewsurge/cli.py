@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewsurge import schema
 from reviewsurge.models.classifiers import DECISION_THRESHOLD
+from reviewsurge.models.latent import CLASSIFIER_COMPONENTS, CLUSTER_COMPONENTS
+from reviewsurge.models.vocabulary import VOCABULARY_SIZE
 from reviewsurge.operators.detection import DEFAULT_RULE, BombingRule
 from reviewsurge.operators.sampling import NORMAL_PER_BOMBING
 from reviewsurge.operators.selection import POPULAR_GAMES
@@ -96,15 +98,16 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and evaluate three classifiers on the training set, and save the text model."""
     workspace = _workspace(spark, args)
-    labeled = workspace.load(stages.TRAINING_SET)
-    training.train_classifiers(labeled, _stop_words(spark, args), workspace)
+    labeled, stop_words = workspace.load(stages.TRAINING_SET), _stop_words(spark, args)
+    training.train_classifiers(labeled, stop_words, workspace, args.terms, args.components)
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Cluster the training set by text, and describe the clusters."""
     workspace = _workspace(spark, args)
-    labeled = workspace.load(stages.TRAINING_SET)
-    _show(clustering.cluster_reviews(labeled, _stop_words(spark, args), workspace)["profiles"])
+    labeled, stop_words = workspace.load(stages.TRAINING_SET), _stop_words(spark, args)
+    stored = clustering.cluster_reviews(labeled, stop_words, workspace, args.terms, args.components)
+    _show(stored["profiles"])
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -177,8 +180,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add("explore", _explore, workspace)("games", nargs="+", help="the games to follow")
     add("dashboard", _dashboard, workspace)
-    for name, run in {"train": _train, "cluster": _cluster}.items():
+
+    for name, run, components in [
+        ("train", _train, CLASSIFIER_COMPONENTS),
+        ("cluster", _cluster, CLUSTER_COMPONENTS),
+    ]:
         option = add(name, run, workspace)
+        option("--terms", type=int, default=VOCABULARY_SIZE, help="size of the vocabulary")
+        option("--components", type=int, default=components, help="latent dimensions")
         option("--stop-words", help="text file with one per line; default: Spark's list")
 
     option = add("score", _score, workspace)

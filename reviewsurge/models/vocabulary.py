@@ -170,13 +170,13 @@ class Vocabulary:
 
 @contextmanager
 def featurized(
-    labeled: DataFrame, stop_words: Collection[str]
+    labeled: DataFrame, stop_words: Collection[str], size: int = VOCABULARY_SIZE
 ) -> Iterator[tuple[Vocabulary, DataFrame]]:
     """Learn a vocabulary, and keep the reviews' id, ``label`` and ``features`` cached meanwhile.
 
     Reviews without text are left out. No other column comes along, so none can leak into a fit.
     """
     reviews = with_text(labeled)
-    vocabulary = Vocabulary.fit(reviews, stop_words)
+    vocabulary = Vocabulary.fit(reviews, stop_words, size)
     with cached(reviews.select(REVIEW_ID, "label", vocabulary.vector().alias("features"))) as rows:
         yield vocabulary, rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewsurge.models import latent
 from reviewsurge.models.silhouette import Candidate, compare_cluster_counts
 from reviewsurge.models.term_reports import typical_terms
-from reviewsurge.models.vocabulary import Vocabulary, featurized
+from reviewsurge.models.vocabulary import VOCABULARY_SIZE, Vocabulary, featurized
 from reviewsurge.operators.evaluation import group_composition
 from reviewsurge.schema import REVIEW_ID
 from reviewsurge.sources.scratch import cached, checkpoint
@@ -66,13 +66,18 @@ class ReviewClusters:
 
 
 @contextmanager
-def learn_clusters(labeled: DataFrame, stop_words: Collection[str]) -> Iterator[ReviewClusters]:
+def learn_clusters(
+    labeled: DataFrame,
+    stop_words: Collection[str],
+    n_terms: int = VOCABULARY_SIZE,
+    n_components: int = latent.CLUSTER_COMPONENTS,
+) -> Iterator[ReviewClusters]:
     """Reduce the texts to latent coordinates and cluster those. Labels take no part in the fit.
 
     Store what you need within the block, since the caches are released at its end.
     """
-    with featurized(labeled, stop_words) as (vocabulary, examples):
-        space = latent.fit_latent_space(examples, len(vocabulary), latent.CLUSTER_COMPONENTS)
+    with featurized(labeled, stop_words, n_terms) as (vocabulary, examples):
+        space = latent.fit_latent_space(examples, len(vocabulary), n_components)
         log.info("Latent components keep %.1f%% of the variance", 100 * space.explained_variance)
         projected = examples.select(REVIEW_ID, "label", space.project("features").alias("vector"))
         with cached(projected) as points:
@@ -81,10 +86,14 @@ def learn_clusters(labeled: DataFrame, stop_words: Collection[str]) -> Iterator[
 
 
 def cluster_reviews(
-    labeled: DataFrame, stop_words: Collection[str], workspace: Workspace
+    labeled: DataFrame,
+    stop_words: Collection[str],
+    workspace: Workspace,
+    n_terms: int = VOCABULARY_SIZE,
+    n_components: int = latent.CLUSTER_COMPONENTS,
 ) -> dict[str, DataFrame]:
     """Cluster the reviews and store ``assignments``, ``silhouettes``, ``profiles`` and ``map``."""
-    with learn_clusters(labeled, stop_words) as clusters:
+    with learn_clusters(labeled, stop_words, n_terms, n_components) as clusters:
         return workspace.store_reports(
             "clustering",
             {

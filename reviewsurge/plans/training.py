@@ -12,7 +12,7 @@ from reviewsurge.functions.numeric import exceeds
 from reviewsurge.models import classifiers
 from reviewsurge.models.latent import CLASSIFIER_COMPONENTS, fit_latent_space
 from reviewsurge.models.text_model import TextModel
-from reviewsurge.models.vocabulary import Vocabulary, featurized
+from reviewsurge.models.vocabulary import VOCABULARY_SIZE, Vocabulary, featurized
 from reviewsurge.operators import evaluation, sampling
 from reviewsurge.operators.cleaning import with_text
 from reviewsurge.plans.stages import store_training_set
@@ -50,19 +50,17 @@ def _log_rows(title: str, few_rows: DataFrame) -> None:
 
 
 def _fit_and_predict(
-    split: DataFrame, stop_words: Collection[str], workspace: Workspace
+    split: DataFrame, vocabulary: Vocabulary, n_components: int, workspace: Workspace
 ) -> DataFrame:
-    is_train = F.col("split") == "train"
-    vocabulary = Vocabulary.fit(split.where(is_train), stop_words)
     described = [REVIEW_ID, "label", "split"]
     with cached(split.select(*described, vocabulary.vector().alias("features"))) as examples:
-        train = examples.where(is_train)
+        train = examples.where("split = 'train'")
         model = TextModel.fit(vocabulary, train)
         if model.logistic.knows_both_labels:
             save_model(model, workspace)
         else:
             log.warning("The model was not saved, because the training rows lack one of the labels")
-        space = fit_latent_space(train, len(vocabulary), CLASSIFIER_COMPONENTS)
+        space = fit_latent_space(train, len(vocabulary), n_components)
         log.info("Latent components keep %.1f%% of the variance", 100 * space.explained_variance)
         latent = classifiers.fit_latent_logistic(train, space)
 
@@ -78,16 +76,21 @@ def _fit_and_predict(
 
 
 def train_classifiers(
-    labeled: DataFrame, stop_words: Collection[str], workspace: Workspace
+    labeled: DataFrame,
+    stop_words: Collection[str],
+    workspace: Workspace,
+    n_terms: int = VOCABULARY_SIZE,
+    n_components: int = CLASSIFIER_COMPONENTS,
 ) -> DataFrame:
     """Train three classifiers on four fifths of the reviews, and evaluate them on the rest.
 
     The evaluation reports and the text model are stored. The result has each review's ``split``,
     the three predictions, and ``best_model``, the one with the highest F1 on held-out label 1.
     """
-    reviews = with_text(labeled)
     _log_rows("Class", evaluation.class_balance(labeled))
-    predictions = _fit_and_predict(sampling.stratified_split(reviews), stop_words, workspace)
+    split = sampling.stratified_split(with_text(labeled))
+    vocabulary = Vocabulary.fit(split.where("split = 'train'"), stop_words, n_terms)
+    predictions = _fit_and_predict(split, vocabulary, n_components, workspace)
     _log_rows("Split", evaluation.group_composition(predictions, "split"))
 
     decisions = {name: f"{name}_prediction" for name in MODEL_NAMES}

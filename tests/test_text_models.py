@@ -172,6 +172,12 @@ def test_held_out_texts_never_reach_the_saved_model(spark, workspace):
     ]
 
 
+def test_the_training_job_takes_smaller_sizes(spark, workspace):
+    labeled = labeled_frame(spark, ["refund refund now", "great great fun"] * 5, [1, 0] * 5)
+    train_classifiers(labeled, [], workspace, n_terms=2, n_components=1)
+    assert load_model(workspace).vocabulary.terms.to_pylist() == ["great", "refund"]
+
+
 @pytest.mark.parametrize(
     "query", [training.train_logistic, training.train_lsa_logistic, training.save_restore_models]
 )
