@@ -12,28 +12,51 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 250_000
 
 
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str, max_broadcast_rows: int) -> DataFrame:
-    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
-    wanted = F.broadcast(wanted) if keys.count() <= max_broadcast_rows else wanted.distinct()
-    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
-    return rows.join(wanted, same, how)
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcasting if its count allows it. Otherwise a join shuffles it."""
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+
+
+def _filter_by(
+    rows: DataFrame, keys: DataFrame, how: str, max_broadcast_rows: int, rows_per_salt: int
+) -> DataFrame:
+    if keys.count() <= max_broadcast_rows:
+        wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+        same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+        return rows.join(F.broadcast(wanted), same, how)
+
+    # Structs are equal even where their fields are null. A row's salt only chooses the task that
+    # looks its key up, so the partition it comes from serves, and that splits even identical rows.
+    key = F.struct(*keys.columns).alias("_key")
+    keyed = rows.select("*", key, F.spark_partition_id().alias("_origin"))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
+    wanted = keys.select(key).distinct()
+    joined = _join_salted(keyed, wanted, ["_key"], sizes, "_origin", how, rows_per_salt)
+    return joined.drop("_key", "_origin")
 
 
 def keep_matching(
-    rows: DataFrame, keys: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    keys: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The rows that agree with some row of ``keys`` on all of its columns; null matches null.
 
-    Few keys are broadcast, so that ``rows`` is only scanned. ``keys`` is evaluated twice.
+    Few keys are broadcast, so that ``rows`` is only scanned. Many are joined with hot keys split,
+    for which the keys of ``rows`` are counted first. ``keys`` is evaluated twice.
     """
-    return _filter_by(rows, keys, "left_semi", max_broadcast_rows)
+    return _filter_by(rows, keys, "left_semi", max_broadcast_rows, rows_per_salt)
 
 
 def drop_matching(
-    rows: DataFrame, keys: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    keys: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The rows that ``keep_matching`` leaves out."""
-    return _filter_by(rows, keys, "left_anti", max_broadcast_rows)
+    return _filter_by(rows, keys, "left_anti", max_broadcast_rows, rows_per_salt)
 
 
 def join_skewed(
@@ -56,11 +79,22 @@ def join_skewed(
     keys = list(keys)
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
+    return _join_salted(rows, lookup, keys, key_sizes, salt_by, how, rows_per_salt)
 
+
+def _join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    key_sizes: DataFrame,
+    salt_by: str,
+    how: str,
+    rows_per_salt: int,
+) -> DataFrame:
     hot_keys = F.broadcast(
         key_sizes.where(F.col("size") > rows_per_salt)
         .orderBy(F.desc("size"), *keys)
-        .limit(max_broadcast_rows)
+        .limit(MAX_BROADCAST_ROWS)
         .select(*keys, F.ceil(F.col("size") / rows_per_salt).alias("_parts"))
     )
     parts = F.coalesce("_parts", F.lit(1))

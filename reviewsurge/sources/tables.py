@@ -30,16 +30,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
-    Pass ``spread`` before parsing or tokenizing. Spark cannot split a row group, so a small table
-    in few files would keep few cores busy; such a table is dealt out to all of them first. Larger
-    tables are left as they are.
+    Pass ``spread`` before parsing or tokenizing; see ``spread_out``.
     """
     path = f"{folder}/{name}.parquet"
     table = read_parquet(spark, path, TABLES[name])
-    return _spread(table, path) if spread else table
+    return spread_out(table, path) if spread else table
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
+def spread_out(table: DataFrame, path: str) -> DataFrame:
+    """Prepare the table just read from ``path`` for heavy work on each row.
+
+    Spark cannot split a row group, so a small table in few files would keep few cores busy; such a
+    table is dealt out to all of them. Larger tables are left as they are.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
     sizes = list(islice(files.data_file_sizes(table.sparkSession, path), cores))
     row_groups = sum(size // ROW_GROUP_BYTES + 1 for size in sizes)
