@@ -53,3 +53,19 @@ def with_group_totals(
 def sharing(rows: DataFrame, keys: Sequence[str], *, salt_by: str, **totals: Column) -> DataFrame:
     """``with_group_totals`` for the rows that share their keys with another row."""
     return with_group_totals(rows, keys, salt_by=salt_by, having=F.count("*") > 1, **totals)
+
+
+def in_tiles(rows: DataFrame, deal_by: str) -> DataFrame:
+    """Add ``host_part`` and ``guest_part`` so that each host shares just one tile with each guest.
+
+    Rows say whether they are hosts in ``is_host``, and carry their group's ``host_parts`` and
+    ``guest_parts``. Each is dealt into one part of its own side and repeated for all of the other.
+    """
+
+    def parts(side: str, is_own: Column) -> Column:
+        count = F.col(f"{side}_parts")
+        dealt = F.array(F.pmod(F.xxhash64(deal_by), count))
+        return F.explode(F.when(is_own, dealt).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    with_hosts = rows.withColumn("host_part", parts("host", F.col("is_host")))
+    return with_hosts.withColumn("guest_part", parts("guest", ~F.col("is_host")))

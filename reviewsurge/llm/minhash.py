@@ -1,27 +1,28 @@
 """Near-duplicate documents by circulant MinHash, banding and exact Jaccard verification.
 
 Documents that agree on a band of their signatures share a bucket. Every two documents of a bucket
-end up either compared or connected through others, yet no pair ever becomes a row:
+end up compared, ruled out or connected through others, yet no pair ever becomes a row:
 
 1. Copies with the same words are set aside, and only one of them enters the buckets.
 2. Each document joins the chunk of a leader, the most central document in any of its buckets, and
    chunks are verified on their own. This settles a crowd of near copies in linear time.
-3. Where a bucket still spans several chunks and classes, the documents outside its main class meet
-   all its others, in tiles of two chunks.
+3. Where a bucket still spans several chunks and classes, its documents meet in tiles of two chunks,
+   unless an exact bound shows that they cannot be similar; see ``strays``.
 
 A chunk has a bounded size however large a bucket is, and only the texts of candidates travel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewsurge.llm import strays
 from reviewsurge.llm.components import connected_components, with_components
 from reviewsurge.llm.documents import ID, TEXT, add_columns, text_bytes
 from reviewsurge.llm.groups import sharing, with_group_totals
 from reviewsurge.llm.shingles import CirculantSketcher, Similarity, link_tile
-from reviewsurge.operators.joins import drop_matching, keep_matching
+from reviewsurge.operators.joins import drop_matching, join_skewed, keep_matching
 from reviewsurge.sources.scratch import stage
 
 CHUNK_BYTES = 4 << 20
@@ -29,6 +30,8 @@ CHUNK_BYTES = 4 << 20
 # Counted on top of each text, so that a chunk of short texts has a bounded number of rows too.
 ROW_BYTES = 2048
 
+LINK = "label long, joined long"
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_bytes: int = CHUNK_BYTES
@@ -75,28 +78,28 @@ def _links(
     originals = usable.groupBy("fingerprint").agg(
         F.min(ID).alias(ID), F.max("weight").alias("weight"), F.first("buckets").alias("buckets")
     )
-    candidates = _in_chunks(_with_leaders(originals), ["home"], chunk_bytes)
+    candidates = _in_chunks(_with_leaders(originals), chunk_bytes)
     texts = keep_matching(docs.select(ID, TEXT), candidates.select(ID))
-    texts = texts.select(ID, text_bytes().alias("text")).distinct()
+    texts = texts.select(ID, text_bytes().alias(TEXT)).distinct()
     texts = stage(candidates.select(ID, "buckets").join(texts, ID), "candidate-texts")
 
     def verify(seats: DataFrame) -> DataFrame:
-        tiles = seats.distinct().join(texts, ID).groupBy("chunk", "other_chunk")
-        return tiles.applyInArrow(
-            lambda tile: link_tile(tile, similarity), "label long, joined long"
-        )
-
-    near_leaders = stage(verify(_seats_with_leaders(candidates)), "first-links")
-    labeled = candidates.join(near_leaders.toDF(ID, "label"), ID, "left").withColumn(
-        "label", F.coalesce("label", ID)
-    )
-    remaining = verify(_seats_for_strays(labeled, chunk_bytes))
-    return copies.select(ID, "original").union(near_leaders).union(remaining)
+        tiles = seats.distinct().join(texts, ID).groupBy("tile")
+        return stage(tiles.applyInArrow(lambda tile: link_tile(tile, similarity), LINK), "verified")
 
+    near_leaders = verify(_seats_in_chunks(candidates))
+    links = copies.select(ID, "original").union(near_leaders)
+    unsettled = _unsettled(_relabeled(candidates.withColumn("label", F.col(ID)), near_leaders))
+    if unsettled.isEmpty():
+        return links
 
-def _centrality() -> Column:
-    """Orders documents by how many others they meet in their buckets."""
-    return F.struct("reach", ID)
+    members = strays.early_shingles(keep_matching(texts, unsettled.select(ID)), similarity)
+    groups = strays.open_groups(members.join(unsettled, ID))
+    if not (crowds := strays.crowded(groups, chunk_bytes)).isEmpty():
+        joined = verify(strays.seats_with_leaders(crowds, chunk_bytes))
+        links = links.union(joined)
+        groups = strays.open_groups(_relabeled(groups, connected_components(joined)))
+    return links.union(verify(strays.seats_for_all(groups, chunk_bytes)))
 
 
 def _with_leaders(originals: DataFrame) -> DataFrame:
@@ -104,9 +107,8 @@ def _with_leaders(originals: DataFrame) -> DataFrame:
     entries = originals.select(ID, "weight", F.explode("buckets").alias("bucket"))
     members = sharing(entries, ["bucket"], salt_by=ID, size=F.count("*"))
     members = members.withColumn("reach", F.sum("size").over(Window.partitionBy(ID)))
-    led = with_group_totals(
-        stage(members, "bucket-members"), ["bucket"], salt_by=ID, leader=F.max(_centrality())
-    )
+    members = stage(members, "bucket-members")
+    led = with_group_totals(members, ["bucket"], salt_by=ID, leader=F.max(strays.centrality()))
     candidates = led.groupBy(ID, "reach").agg(
         F.max("weight").alias("weight"),
         F.max("leader")[ID].alias("home"),
@@ -115,58 +117,39 @@ def _with_leaders(originals: DataFrame) -> DataFrame:
     return stage(candidates, "candidates")
 
 
-def _in_chunks(candidates: DataFrame, keys: list[str], chunk_bytes: int) -> DataFrame:
-    """Deal each group of documents into as many ``parts`` as it needs, and name their ``chunk``."""
+def _in_chunks(candidates: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Deal each leader's followers into as many parts as they need, and name their ``chunk``."""
     parts = F.ceil(F.sum("weight") / chunk_bytes)
-    sized = with_group_totals(candidates, keys, salt_by=ID, parts=parts)
-    chunk = F.xxhash64(*keys, F.pmod(F.xxhash64(ID), "parts"))
+    sized = with_group_totals(candidates, ["home"], salt_by=ID, parts=parts)
+    chunk = F.xxhash64("home", F.pmod(F.xxhash64(ID), "parts"))
     return stage(sized.withColumn("chunk", chunk), "chunks")
 
 
-def _seat(chunk: Column, other: Column, label: Column, leader: Column) -> list[Column]:
-    """The place of a document from ``chunk`` in the tile where that chunk meets ``other``."""
-    return [
-        F.col(ID),
-        F.least(chunk, other).alias("chunk"),
-        F.greatest(chunk, other).alias("other_chunk"),
-        F.when(chunk < other, -1).when(chunk > other, 1).otherwise(0).alias("side"),
-        label.alias("label"),
-        leader.alias("leader"),
-    ]
-
-
-def _seats_with_leaders(candidates: DataFrame) -> DataFrame:
+def _seats_in_chunks(candidates: DataFrame) -> DataFrame:
     """Seat every document in its own chunk, and every leader in all chunks of its followers."""
-    leaders = candidates.select(F.col("home").alias(ID), "home", "chunk")
-    chunk, own_id = F.col("chunk"), F.col(ID)
-    seated = candidates.select(ID, "home", "chunk").union(leaders)
-    return seated.select(*_seat(chunk, chunk, own_id, own_id == F.col("home")))
+    return candidates.withColumn(ID, F.explode(F.array(ID, "home"))).select(
+        ID,
+        F.col("chunk").alias("tile"),
+        F.lit(0).alias("side"),
+        F.col(ID).alias("label"),
+        (F.col(ID) == F.col("home")).alias("leader"),
+    )
 
 
-def _seats_for_strays(labeled: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Seat the documents of unsettled buckets so that each stray meets the rest of its bucket.
+def _relabeled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Move each ``label`` along its one link, if it has any."""
+    moves = links.toDF("label", "joined")
+    sizes = rows.groupBy("label").agg(F.count("*").alias("size"))
+    moved = join_skewed(rows, moves, ["label"], key_sizes=sizes, salt_by=ID, how="left")
+    return moved.withColumn("label", F.coalesce("joined", "label")).drop("joined")
 
-    A stray is a document outside the class of its bucket's leader. Chunks are dealt anew to keep
-    strays together, so that a few of them do not make all chunks of a crowd meet each other.
-    """
-    unsettled = with_group_totals(
-        labeled.withColumn("bucket", F.explode("buckets")).drop("buckets"),
+
+def _unsettled(labeled: DataFrame) -> DataFrame:
+    """The documents of buckets that still span several chunks and several classes."""
+    members = with_group_totals(
+        labeled.withColumn("bucket", F.explode("buckets")),
         ["bucket"],
         salt_by=ID,
         having=(F.min("label") != F.max("label")) & (F.min("chunk") != F.max("chunk")),
-        main=F.max_by("label", _centrality()),
-    )
-    role = F.struct("bucket", (F.col("label") != F.col("main")).alias("stray"))
-    follows = (F.col("label") == F.col("home")).alias("follows")
-    documents = unsettled.groupBy(ID, "label", "weight", "home", follows).agg(
-        F.collect_list(role).alias("roles")
-    )
-    members = _in_chunks(stage(documents, "unsettled"), ["home", "follows"], chunk_bytes).select(
-        ID, "label", "chunk", F.inline("roles")
-    )
-    # A chunk is visited by the bucket's strays, and by its other documents if it holds a stray.
-    visitors = F.explode(F.array(F.lit(True), ~F.col("stray"))).alias("stray")
-    visited = members.select("bucket", F.col("chunk").alias("other"), visitors).distinct()
-    return members.join(visited, ["bucket", "stray"]).select(
-        *_seat(F.col("chunk"), F.col("other"), F.col("label"), F.lit(False))
     )
+    return stage(members.select(ID, "label", "weight", "reach").distinct(), "unsettled")

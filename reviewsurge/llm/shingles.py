@@ -53,6 +53,21 @@ class Similarity:
         return common * denominator >= union * numerator
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The words between ASCII white space, with A-Z in lower case."""
+    return text.lower().split()
+
+
+def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
+    """The distinct 64-bit hashes of the shingles of one or more words."""
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    width = min(width, len(words))
+    hashes = np.zeros(len(words) - width + 1, np.uint64)
+    for place in range(width):
+        hashes = (hashes ^ word_hashes[place : place + len(hashes)]) * WORD_MULTIPLIER
+    return _distinct(hashes)
+
+
 class CirculantSketcher:
     """C-MinHash (Li and Li, 2022): a whole signature from two permutations.
 
@@ -75,15 +90,6 @@ class CirculantSketcher:
         """For texts as bytes: set sizes, fingerprints of the word sequences, and band keys."""
         return list(zip(*map(self._sketch, texts.to_pylist())))
 
-    def shingle_hashes(self, words: list[bytes]) -> np.ndarray:
-        """The distinct 64-bit hashes of the shingles of one or more words."""
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        width = min(self._width, len(words))
-        hashes = np.zeros(len(words) - width + 1, np.uint64)
-        for place in range(width):
-            hashes = (hashes ^ word_hashes[place : place + len(hashes)]) * WORD_MULTIPLIER
-        return _distinct(hashes)
-
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """The signature of a non-empty set of shingle hashes."""
         places = self._scatter[hashes >> np.uint64(64 - UNIVERSE_BITS)]
@@ -94,10 +100,10 @@ class CirculantSketcher:
         return lowest
 
     def _sketch(self, text: bytes) -> tuple[int, bytes | None, np.ndarray | None]:
-        words = text.lower().split()
+        words = words_of(text)
         if not words:
             return 0, None, None
-        hashes = self.shingle_hashes(words)
+        hashes = shingle_hashes(words, self._width)
         bands = self.signature(hashes).reshape(self._band_weights.shape)
         fingerprint = hashlib.sha256(b" ".join(words)).digest()
         return len(hashes), fingerprint, (bands * self._band_weights).sum(axis=1)
@@ -121,7 +127,7 @@ class Sets:
         numbers = defaultdict(count().__next__)
         shingles = []
         for text in texts:
-            words = list(map(numbers.__getitem__, text.lower().split()))
+            words = list(map(numbers.__getitem__, words_of(text)))
             padded = np.array(words + [-1] * (width - len(words)), np.int32)
             shingles.append(sliding_window_view(padded, width)[: len(words)])
         flat = np.concatenate(shingles).ravel().view(np.uint8)

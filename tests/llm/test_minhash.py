@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reviewsurge.llm import minhash
+from reviewsurge.llm import minhash, strays
+from reviewsurge.llm.documents import text_bytes
 from reviewsurge.llm.shingles import UNIVERSE_BITS, CirculantSketcher, Similarity
 from tests.comparison import values
 from tests.llm.made_up import (
@@ -49,6 +50,8 @@ def near_copies() -> list[tuple]:
 
     template, chain, exact, long = (words(generator, n) for n in (150, 200, 104, 60_000))
     texts = [edited(template, generator.randint(1, 5)) for _ in range(250)]
+    sibling = template[:120] + words(generator, 30)
+    texts += [edited(sibling, 1)[generator.randint(0, 25) :] for _ in range(120)]
     texts += [chain := edited(chain, 2) for _ in range(20)]
     texts += [template] * 30 + [exact, exact[:89], exact[16:], exact[20:], long, edited(long, 50)]
     texts += [words(generator, 40) for _ in range(30)]
@@ -57,10 +60,11 @@ def near_copies() -> list[tuple]:
     return [*zip(ids, map(" ".join, texts)), *odd]
 
 
-def test_no_link_is_lost_when_crowds_are_cut_into_many_chunks(spark):
+@pytest.mark.parametrize("chunk_bytes", [12_000, 50_000])
+def test_no_link_is_lost_when_crowds_are_cut_into_many_chunks(spark, chunk_bytes):
     rows = near_copies()
     docs = with_clashing_columns(documents(spark, rows))
-    found = minhash.near_duplicate_classes(docs, Similarity(0.85), chunk_bytes=50_000)
+    found = minhash.near_duplicate_classes(docs, Similarity(0.85), chunk_bytes)
     assert values(found) == classes(rows, 85)
 
 
@@ -72,6 +76,18 @@ def test_the_smallest_id_of_each_class_stays(spark):
     assert values(kept, "doc_id") == [row[0] for row in classes(rows, 80) if row[3]]
 
 
+def test_a_crowd_of_dissimilar_documents_from_one_template_need_not_meet(spark):
+    template = words(random.Random(1), 150)
+    texts = [list(template) for _ in range(300)]
+    for number, text in enumerate(texts):
+        text[5 + number % 20 :: 40] = [f"own{number}"] * 4
+    docs = documents(spark, enumerate(map(" ".join, texts))).withColumn("text", text_bytes())
+    members = strays.early_shingles(docs, Similarity(0.85))
+    labeled = members.selectExpr("*", "doc_id AS label", "1 AS weight", "1 AS reach")
+    assert not members.isEmpty()
+    assert strays.seats_for_all(strays.open_groups(labeled), chunk_bytes=10).isEmpty()
+
+
 def test_coordinates_are_minima_under_shifts_of_one_permutation():
     generator, size = np.random.default_rng(Similarity().seed), 1 << UNIVERSE_BITS
     scatter, circle = generator.permutation(size), generator.permutation(size)
