@@ -14,7 +14,7 @@ from reviewsurge.plans import stages
 from reviewsurge.plans.preparation import Preparation
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.schema import RAW_REVIEWS
-from reviewsurge.sources import csv_records
+from reviewsurge.sources import csv_headers, csv_records
 from reviewsurge.sources.scratch import checkpoint
 from reviewsurge.sources.tables import read_table, short_list
 from reviewsurge.sources.workspace import Workspace
@@ -93,6 +93,61 @@ INFER_DUMP_SCHEMA_SQL = f"""
 """
 
 
+def load_dump_by_header(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the download under its own header names and inferred types, and describe each column.
+
+    Nothing is declared, so this also loads a download whose columns have moved or are new.
+    """
+    target = Workspace.scratch(spark, "by-header").path("rows")
+    return csv_headers.load_by_header(_records(spark, sf_dir), target)
+
+
+LOAD_DUMP_BY_HEADER_SQL = f"""
+    WITH {sql.PARSED},
+    firsts AS (
+        SELECT file_name, record_no AS header_no, fields AS names,
+               count(*) OVER (PARTITION BY file_name) - 1 AS n_records
+        FROM split QUALIFY record_no = min(record_no) OVER (PARTITION BY file_name)
+    ),
+    headers AS (SELECT * FROM firsts WHERE list_unique(names) = len(names)),
+    cells AS (
+        SELECT *, regexp_full_match(value, '{sql.NUMBER}') AS is_number,
+               regexp_full_match(value, '{sql.INTEGER}') AND try_cast(value AS BIGINT) IS NOT NULL
+                   AS is_integer
+        FROM (
+            SELECT file_name, record_no, unnest(names) AS column_name, unnest(fields) AS value
+            FROM split JOIN headers USING (file_name)
+            WHERE record_no > header_no AND len(fields) = len(names)
+        )
+    ),
+    types AS (
+        SELECT column_name,
+               CASE WHEN 100 * count(*) FILTER (is_integer) >= 99 * count(*) THEN 'bigint'
+                    WHEN 100 * count(*) FILTER (is_number) >= 99 * count(*) THEN 'double' END AS kind
+        FROM cells WHERE value IS NOT NULL GROUP BY column_name
+    ),
+    misfits AS (
+        SELECT record_no FROM cells JOIN types USING (column_name)
+        WHERE value IS NOT NULL
+          AND (kind = 'bigint' AND NOT is_integer OR kind = 'double' AND NOT is_number)
+    ),
+    declared AS (
+        SELECT file_name, n_records, unnest(names) AS column_name,
+               generate_subscripts(names, 1)::INTEGER AS position
+        FROM headers
+    )
+    SELECT file_name, column_name, position, coalesce(kind, 'string') AS inferred_type,
+           count(record_no) AS n_loaded, n_records - count(record_no) AS n_skipped,
+           count(value) AS n_values,
+           max(try_cast(value AS BIGINT)) FILTER (kind = 'bigint') AS max_integer,
+           max(try_cast(value AS DOUBLE)) FILTER (kind = 'double') AS max_number,
+           (sum(length(value)) FILTER (kind IS NULL))::BIGINT AS text_chars
+    FROM declared LEFT JOIN types USING (column_name)
+    LEFT JOIN (FROM cells ANTI JOIN misfits USING (record_no)) USING (file_name, column_name)
+    GROUP BY file_name, column_name, position, kind, n_records
+"""
+
+
 def ingest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record, language and game counts of the download, with a warning if it looks truncated."""
     tally = profiling.tally_download(csv_records.try_parse_records(_records(spark, sf_dir)))

@@ -1,107 +1,187 @@
-"""Cutting downloaded CSV files into records, in parallel even within one huge file.
+"""Cutting CSV files into records, in parallel even within one huge file.
 
-Reviews hold line breaks, and Spark's multi-line reader gives each file to a single task, where one
-stray quote also spoils all that follows. Here files are read as plain lines, which Spark splits
-freely. A line that unmistakably opens a record starts a new chunk, and quotes are followed only
-within a chunk. Only the chunks that straddle two reads are shuffled.
+A quote opens a field only at the field's start, and a record ends at the first line break outside
+of quotes, so valid CSV is cut exactly, whatever its texts hold. If an open quote turns out to end
+in the middle of a field, or never, the record is malformed: it keeps only its first line, and
+reading starts afresh with the next.
+
+Spark reads the files as plain lines, which it splits freely. A task cannot know whether its lines
+begin inside quotes, so it follows both possibilities, and from where they agree it cuts records at
+once. The few lines at either edge wait until each file's runs of lines have been chained by their
+summaries. Only those lines can be shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewsurge.operators.ranking import with_running_totals
+from reviewsurge.operators.joins import broadcast_if_small
 from reviewsurge.sources import files
 from reviewsurge.sources.scratch import stage
 
-# A review id, a product id, a name and a 17-digit author id. Records that start otherwise are still
-# found, by following quotes. A review that quotes such a line in its text is cut there.
-RECORD_START = r'\A"?[0-9]++"?,"?[0-9]++"?,(?:(?:"[^"]*+")++|[^",]*+),"?[0-9]{17}"?,'
-
-# This much text without such a line is no review download.
-MAX_CHUNK_BYTES = 64 << 20
+_QUOTED = r'(?:[^"]|"")*'
+_FIELD = rf'(?:"{_QUOTED}"|[^",][^,]*|)'
 
-# Text up to the next line break outside of quotes. A quote that never closes takes all the rest.
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?+)++'
+# A record's first line that ends in quotes, a later line that does, and one that ends the record.
+_OPENS = rf'^(?:{_FIELD},)*"{_QUOTED}$'
+_STAYS = rf'^{_QUOTED}(?:",(?:{_FIELD},)*"{_QUOTED})?$'
+_CLOSES = rf'^{_QUOTED}"(?:,{_FIELD})*\r?$'
 
-_PIECES_DDL = (
-    "file_name string, block bigint, opens int, line_numbers array<bigint>, text string, "
-    "is_whole boolean"
+_RUNS_DDL = (
+    "file_name string, block bigint, first_line bigint, closes boolean, leaves_open array<boolean>,"
+    " is_cut boolean, numbers array<bigint>, texts array<binary>"
 )
+_CHAIN_DDL = "first_line bigint, continued bigint, unfinished bigint"
+_PARTS_DDL = "file_name string, block bigint, record_no bigint, text binary, whole bigint"
 
 
-def read_records(
-    spark: SparkSession, *paths: str, max_chunk_bytes: int = MAX_CHUNK_BYTES
-) -> DataFrame:
+def read_records(spark: SparkSession, *paths: str) -> DataFrame:
     """The CSV files at some paths as rows of ``record_no``, ``file_name`` and ``csv_text``.
 
     Headers and malformed records are among the rows, for ``csv_records`` to judge.
     """
     sources = [files.escape_wildcards(files.require(spark, path)) for path in paths]
-    text = spark.read.text(sources, lineSep="\n", recursiveFileLookup=True)
-    lines = text.select(
+    lines = spark.read.text(sources, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").rlike(RECORD_START).cast("int").alias("opens"),
-        F.monotonically_increasing_id().alias("line_number"),
-        "value",
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").cast("binary").alias("text"),
     )
-    pieces = stage(lines.mapInArrow(_join_lines, _PIECES_DDL), "csv-pieces")
-    stitched = _stitch(pieces.where(~F.col("is_whole")), max_chunk_bytes)
-    chunks = pieces.where("is_whole").select(*stitched.columns).union(stitched)
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("index", "record")
-    return (
-        chunks.select("file_name", "line_numbers", records)
+    runs = stage(lines.mapInArrow(_cut_middles, _RUNS_DDL), "csv-runs")
+    summaries = runs.drop("numbers", "texts")
+    chain = stage(summaries.groupBy("file_name").applyInArrow(_chain, _CHAIN_DDL), "csv-chain")
+    edges = runs.where("NOT is_cut").join(broadcast_if_small(chain), "first_line")
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "record_no", "text")))
+    stitched = (
+        edges.mapInArrow(_cut_edges, _PARTS_DDL)
+        .groupBy("file_name", "whole", F.when(F.isnull("whole"), F.col("record_no")))
+        .agg(in_order.alias("parts"))
         .select(
-            F.col("line_numbers")[F.col("index")].alias("record_no"),
             "file_name",
-            F.regexp_replace("record", r"\r\z", "").alias("csv_text"),
+            F.col("parts")[0]["record_no"].alias("record_no"),
+            F.array_join(F.col("parts.text").cast("array<string>"), "\n").alias("text"),
         )
+    )
+    records = F.arrays_zip("numbers", F.col("texts").cast("array<string>"))
+    return (
+        stitched.union(runs.where("is_cut").select("file_name", F.inline(records)))
+        .select("record_no", "file_name", F.regexp_replace("text", r"\r\z", "").alias("csv_text"))
         .where(F.col("csv_text") != "")
     )
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each opening line with those after it. Pieces at the edge of a read are not whole."""
-    for lines in (batch for batch in batches if batch.num_rows):
-        same_file, same_block = (
-            pc.equal(lines[name][1:], lines[name][:-1]) for name in ("file_name", "block")
-        )
-        follows_on = np.concatenate([[False], pc.and_(same_file, same_block), [False]])
-        opens = lines["opens"].to_numpy() == 1
-        starts = np.flatnonzero(opens | ~follows_on[:-1])
-        offsets = np.append(starts, len(lines)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                **{name: lines[name].take(starts) for name in ("file_name", "block", "opens")},
-                "line_numbers": pa.ListArray.from_arrays(offsets, lines["line_number"]),
-                "text": pc.binary_join(pa.ListArray.from_arrays(offsets, lines["value"]), "\n"),
-                "is_whole": opens[starts] & follows_on[offsets[1:]],
-            }
-        )
+@dataclass(frozen=True)
+class _Lines:
+    """Consecutive lines of a file, and which of the three patterns each one matches."""
+
+    numbers: np.ndarray
+    texts: pa.Array
+    opens: np.ndarray
+    stays: np.ndarray
+    closes: np.ndarray
+
+    @classmethod
+    def of(cls, numbers: pa.Array, texts: pa.Array) -> _Lines:
+        matches = (pc.match_substring_regex(texts, form) for form in (_OPENS, _STAYS, _CLOSES))
+        return cls(numbers.to_numpy(), texts, *map(np.asarray, matches))
+
+    def __getitem__(self, part: slice) -> _Lines:
+        return _Lines(*(values[part] for values in vars(self).values()))
+
+    def closes_open_quote(self) -> bool | None:
+        """Whether a record that is open before these lines ends well; None if it stays open."""
+        return next(map(bool, self.closes[~self.stays]), None)
+
+    def record_starts(self, inside: bool, closed_later: bool = True) -> np.ndarray:
+        """Whether a record starts at each line and after the last, if they begin ``inside`` one."""
+        count = len(self.numbers)
+        deciding = np.append(np.flatnonzero(~self.stays), count)
+        openers = np.append(np.full(int(inside), -1), np.flatnonzero(self.opens))
+        ends = deciding[np.searchsorted(deciding, openers, side="right")]
+        valid = np.append(self.closes, closed_later)[ends]
+        starts = np.ones(count + 1, bool)
+        for opener, end in zip(openers[valid].tolist(), ends[valid].tolist()):
+            if starts[opener]:
+                starts[opener + 1 : end + 1] = False
+        return starts
+
+    def joined(self, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """First line number and text of each record or part of one."""
+        bounds = np.flatnonzero(np.concatenate([[True], starts[1:-1], [True]]))
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, self.texts), b"\n")
+        return self.numbers[bounds[:-1]], texts
+
+
+def _cut_middles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide what a batch holds of each split into up to three runs, and cut the middle one."""
+    for batch in filter(len, batches):
+        moves = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_name", "block"))
+        for first, last in pairwise([0, *(np.flatnonzero(pc.or_(*moves)) + 1), len(batch)]):
+            lines = _Lines.of(batch["number"][first:last], batch["text"][first:last])
+            agreed = np.flatnonzero(lines.record_starts(False) & lines.record_starts(True))
+            low, high = agreed[[0, -1]] if len(agreed) else (0, 0)
+            origin = batch.select(["file_name", "block"]).slice(first, 1)
+            for run, is_cut in (lines[:low], False), (lines[low:high], True), (lines[high:], False):
+                if len(run.numbers):
+                    yield _describe(origin, run, is_cut)
+
+
+def _describe(origin: pa.RecordBatch, run: _Lines, is_cut: bool) -> pa.RecordBatch:
+    numbers, texts = run.numbers, run.texts
+    if is_cut:
+        numbers, texts = run.joined(run.record_starts(False, closed_later=False))
+    return pa.record_batch(
+        {
+            **origin.to_pydict(),
+            "first_line": run.numbers[:1],
+            "closes": pa.array([run.closes_open_quote()], pa.bool_()),
+            "leaves_open": [[not run.record_starts(inside)[-1] for inside in (False, True)]],
+            "is_cut": [is_cut],
+            "numbers": [numbers],
+            "texts": pa.ListArray.from_arrays([0, len(texts)], texts),
+        }
+    )
 
 
-def _stitch(edges: DataFrame, max_chunk_bytes: int) -> DataFrame:
-    """Join every piece that opens a chunk with the pieces that continue it."""
-    order = ["block", "line_numbers"]
-    numbered = with_running_totals(edges, ["opens"], ["file_name"], order)
-    chunk = ["file_name", "running_opens"]
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy(*chunk))
-    complaint = F.format_string("A long part of %s has no start of a review record", "file_name")
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "text")))
-    return (
-        numbered.withColumn("size", size)
-        .where(F.assert_true(F.col("size") <= max_chunk_bytes, complaint).isNull())
-        .groupBy(*chunk)
-        .agg(
-            F.flatten(in_order["line_numbers"]).alias("line_numbers"),
-            F.array_join(in_order["text"], "\n").alias("text"),
-        )
-        .drop("running_opens")
-    )
+def _chain(summaries: pa.Table) -> pa.Table:
+    """For a file's uncut runs, the record that each continues and the one it leaves unfinished.
+
+    Such a record is named by the first line of the run in which it starts.
+    """
+    summaries = summaries.sort_by([("block", "ascending"), ("first_line", "ascending")])
+    closed_later = [*pc.fill_null_backward(summaries["closes"]).to_pylist()[1:], False]
+    chained, unfinished = [], None
+    for run, will_close in zip(summaries.to_pylist(), closed_later):
+        continued = unfinished
+        if not (will_close and run["leaves_open"][continued is not None]):
+            unfinished = None
+        elif continued is None or run["closes"] is not None:
+            unfinished = run["first_line"]
+        if not run["is_cut"]:
+            chained.append({**run, "continued": continued, "unfinished": unfinished})
+    names = "first_line", "continued", "unfinished"
+    return pa.Table.from_pylist(chained, pa.schema(dict.fromkeys(names, pa.int64())))
+
+
+def _cut_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut chained runs into records, and into parts that name the ``whole`` they belong to."""
+    for run in (run for batch in batches for run in batch.to_struct_array()):
+        continued, unfinished = run["continued"].as_py(), run["unfinished"].as_py()
+        lines = _Lines.of(run["numbers"].values, run["texts"].values)
+        starts = lines.record_starts(continued is not None, unfinished is not None)
+        numbers, texts = lines.joined(starts)
+        wholes = [continued] + [None] * (len(numbers) - 1)
+        if unfinished is not None:
+            wholes[-1] = unfinished
+        origin = {name: pa.repeat(run[name], len(numbers)) for name in ("file_name", "block")}
+        parts = {"record_no": numbers, "text": texts, "whole": pa.array(wholes, pa.int64())}
+        yield pa.record_batch(origin | parts)

@@ -74,7 +74,7 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def _fits_type(value: Column, data_type: DataType) -> Column:
+def fits_type(value: Column, data_type: DataType) -> Column:
     """Whether an unquoted value is a plain numeral within the range of a numeric type."""
     return _matches(value, _NUMBER_PATTERNS[data_type])
 
@@ -98,6 +98,24 @@ def _only_if(condition: Column, value: Column) -> Column:
     return F.when(condition, F.array(value))
 
 
+def _is_valid_csv() -> Column:
+    return _matches(F.col("csv_text"), f"{_FIELD}(?:,{_FIELD})*+")
+
+
+def _raw_fields() -> Column:
+    return F.regexp_extract_all(F.concat("csv_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+
+
+def fields_if_valid() -> Column:
+    """To be exploded: the unquoted fields of ``csv_text``, empty ones null, if it is valid CSV."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+    return _only_if(_is_valid_csv(), F.transform(_raw_fields(), unquoted))
+
+
 def _values_if_well_formed(schema: StructType) -> Column:
     # The parser loses its place at U+FFFF in a bare field, so such a record is fully quoted first.
     quoted = F.regexp_replace("csv_text", r'"((?:[^"]++|"")*+)"|([^",]++)', '"$1$2"')
@@ -138,11 +156,9 @@ def preview(records: DataFrame, n: int = 5, schema: StructType = RAW_REVIEWS) ->
 
 def diagnose_rejects(records: DataFrame, schema: StructType = RAW_REVIEWS) -> DataFrame:
     """The records that parsing skips, with a ``reason`` and, for numbers, the ``bad_column``."""
-    text = F.col("csv_text")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     reason = (
         F.when(_is_header(schema), "header")
-        .when(~_matches(text, f"{_FIELD}(?:,{_FIELD})*+"), "quoting")
+        .when(~_is_valid_csv(), "quoting")
         .when(F.size("fields") < len(schema), "too_few_fields")
         .when(F.size("fields") > len(schema), "too_many_fields")
         .otherwise("bad_number")
@@ -152,7 +168,7 @@ def diagnose_rejects(records: DataFrame, schema: StructType = RAW_REVIEWS) -> Da
         for index, field in enumerate(schema)
     )
     return (
-        records.withColumn("fields", F.explode(_only_if(~is_well_formed(schema), fields)))
+        records.withColumn("fields", F.explode(_only_if(~is_well_formed(schema), _raw_fields())))
         .withColumn("reason", reason)
         .withColumn("bad_column", F.when(F.col("reason") == "bad_number", F.coalesce(*misfits)))
         .drop("fields")
@@ -171,8 +187,8 @@ def infer_column_types(
     text_schema = StructType([StructField(name, StringType()) for name in schema.names])
     value = F.col("value")
     kind = (
-        F.when(_fits_type(value, LongType()), "bigint")
-        .when(_fits_type(value, DoubleType()), "double")
+        F.when(fits_type(value, LongType()), "bigint")
+        .when(fits_type(value, DoubleType()), "double")
         .otherwise("string")
     )
     kinds = (

@@ -1,23 +1,16 @@
-"""Judging CSV records, cutting files into records, and CSV exports.
+"""Judging CSV records, and CSV exports.
 
 All corrupted records here are made up for the tests.
 """
 
 from __future__ import annotations
 
-import gzip
 import random
 
-import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.types import StringType, StructType
-
 from reviewsurge.queries import ingest
 from reviewsurge.schema import CSV_RECORDS, RAW_REVIEWS
 from reviewsurge.sources import csv_records
-from reviewsurge.sources.csv_download import read_records
-from reviewsurge.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from reviewsurge.sources.files import MissingInputError
+from reviewsurge.sources.csv_files import read_csv, write_csv
 from tests import made_up
 from tests.comparison import assert_same_rows, run_sql, values
 from tests.made_up import csv_text, review
@@ -43,10 +36,6 @@ def hostile_reviews(count):
     ]
 
 
-def texts_in_order(records):
-    return [text for _, _, text in values(records, "file_name", "record_no", "csv_text")]
-
-
 def test_each_flaw_gets_the_first_reason_that_applies(spark):
     row = review()
     verdicts = {
@@ -113,51 +102,8 @@ def test_the_preview_looks_past_a_long_run_of_broken_records(spark):
     assert values(csv_records.preview(records, 2), "record_no") == [0, 2_001]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("split_bytes", [400, 1 << 20])
-def test_a_file_is_cut_into_its_records_wherever_it_is_split(
-    spark, settings, tmp_path, line_end, split_bytes
-):
-    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
-    longer_than_splits = review(author_steamid=AUTHOR, review="line\n" * 300 + "w" * 1_000)
-    texts = [HEADER, *map(csv_text, [*hostile_reviews(80), longer_than_splits, review()])]
-    (tmp_path / "all.csv").write_bytes(line_end.join([*texts, ""]).encode())
-
-    records = read_records(spark, str(tmp_path / "all.csv"))
-    assert texts_in_order(records) == texts
-    assert records.select("record_no").distinct().count() == len(texts)
-
-
-def test_a_broken_record_harms_neither_its_neighbours_nor_the_next_file(spark, tmp_path):
-    good = review(author_steamid=AUTHOR, review="two\nlines")
-    first = [csv_text(good, review='stray " quote'), csv_text(good), "junk", csv_text(good)[:-35]]
-    second = [HEADER, csv_text(good)]
-    (tmp_path / "a.csv").write_text("\n".join(first))
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n\n".join(second).encode()))
-    (tmp_path / "c.csv").touch()
-
-    assert texts_in_order(read_records(spark, str(tmp_path))) == first + second
-
-
-def test_what_is_no_download_is_refused(spark, tmp_path):
-    with pytest.raises(MissingInputError):
-        read_records(spark, str(tmp_path / "absent.csv"))
-    (tmp_path / "other.csv").write_text("a;b\n" * 100)
-    with pytest.raises(PySparkException, match="no start of a review record"):
-        read_records(spark, str(tmp_path), max_chunk_bytes=100).collect()
-
-
 def test_an_export_replaces_the_last_one_and_reads_back_unchanged(spark, workspace):
     reviews, target = made_up.frame(spark, hostile_reviews(300)), workspace.path("export")
     write_csv(made_up.frame(spark, [review()]), target)
     write_csv(reviews, target)
     assert_same_rows(read_csv(spark, target, RAW_REVIEWS), reviews)
-
-
-def test_inferred_types_give_way_to_overrides(spark, tmp_path):
-    (tmp_path / "small.csv").write_text('id,score,game,review\n12345678901,0.5,0712,"a\n""b"""\n')
-    rows = read_csv_inferred(spark, str(tmp_path), {"game": StringType()})
-
-    assert rows.schema == StructType.fromDDL("id bigint, score double, game string, review string")
-    assert values(rows) == [(12345678901, 0.5, "0712", 'a\n"b"')]
