@@ -23,6 +23,10 @@ GATHER_ROWS = 2_048
 Sums = list[np.ndarray]
 
 
+class UnsettledFitError(RuntimeError):
+    """An iterative fit used up its passes before it settled."""
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty array of equally long lists as a matrix of doubles."""
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)

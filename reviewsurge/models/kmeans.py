@@ -1,31 +1,33 @@
 """Euclidean k-means with restarts, on a dense array column named ``vector``.
 
 Fitting ten starts for each of five cluster counts one after another would read the table about a
-thousand times. Here each start first settles on a small sample, and all of them are then refined
-together on all rows, so that one pass serves every candidate and a few passes suffice.
+thousand times. Here all rows are first summed up into cells around seeds, and each start settles on
+those. All starts are then refined together on the rows, so that one pass serves every candidate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import count, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import as_column
-from reviewsurge.functions.numeric import ratio_or_zero
-from reviewsurge.models.batches import Sums, shared, sum_batches, to_matrix, to_struct
+from reviewsurge.models.batches import Sums, UnsettledFitError, sum_batches, to_matrix, to_struct
 from reviewsurge.operators.sampling import SEED, uniform
 
 STARTS = 10
-SEEDING_SAMPLE_SIZE = 20_000
-MAX_PASSES = 100
+MAX_PASSES = 300
+
+# Seeding draws this many rows uniformly, and as many by distance in each of its further passes.
+OVERSAMPLING = 400
+SEEDING_PASSES = 2
 
 # A candidate is done when moving its centres to the means would lower its cost by less than this.
 SETTLED_GAIN = 1e-4
@@ -34,8 +36,8 @@ SETTLED_GAIN = 1e-4
 _ROUNDING = 1e-12
 
 
-class _Sample(NamedTuple):
-    """Vectors as a matrix, and how many of the table's rows each one stands for."""
+class _Cells(NamedTuple):
+    """For each seed, the mean and the number of the rows that are nearest to it."""
 
     rows: np.ndarray
     weights: np.ndarray
@@ -96,36 +98,52 @@ def _measure(vectors: DataFrame, candidates: Sequence[np.ndarray]) -> Sums:
 
 
 def _refine(
-    candidates: Sequence[np.ndarray], measure: Callable[[list[np.ndarray]], Sums]
+    candidates: Sequence[np.ndarray],
+    measure: Callable[[list[np.ndarray]], Sums],
+    spares: np.ndarray,
+    max_passes: int,
 ) -> list[Clustering]:
     """Lloyd's algorithm for many candidates, with one call of ``measure`` per step for them all.
 
-    A candidate stops when it has settled, or just before a step that would empty a cluster.
+    A centre that loses all its rows moves to whichever of the ``spares`` is furthest from the rest.
     """
-    moving, reached = dict(enumerate(candidates)), {}
-    for _ in range(MAX_PASSES):
-        if not moving:
-            break
+    moving, settled = dict(enumerate(candidates)), {}
+    for _ in range(max_passes):
         sum_of_squares, all_sizes, all_sums = measure(list(moving.values()))
         ends = np.cumsum([len(centres) for centres in moving.values()])
         for index, sizes, sums in zip(
             list(moving), np.split(all_sizes, ends), np.split(all_sums, ends)
         ):
-            centres, used = moving.pop(index), sizes > 0
-            if index in reached and not used.all():
-                continue
-            centres, sizes, means = centres[used], sizes[used], sums[used] / sizes[used, None]
+            used = sizes > 0
+            centres, sizes = moving.pop(index)[used], sizes[used]
+            means = sums[used] / sizes[:, None]
             cost = max(sum_of_squares - sizes @ (means**2).sum(axis=1), 0.0)
-            reached[index] = Clustering(centres, means, float(cost))
             gain = sizes @ ((means - centres) ** 2).sum(axis=1)
-            if gain > SETTLED_GAIN * cost and not np.allclose(means, centres, _ROUNDING, 0):
-                moving[index] = means
-    return [reached[index] for index in range(len(candidates))]
+            is_still = gain <= SETTLED_GAIN * cost or np.allclose(means, centres, _ROUNDING, 0)
+            following = _topped_up(means, len(used), spares)
+            if is_still and len(following) == len(means):
+                settled[index] = Clustering(centres, means, float(cost))
+            else:
+                moving[index] = following
+        if not moving:
+            return [settled[index] for index in range(len(candidates))]
+    raise UnsettledFitError(f"k-means was still moving after {max_passes} passes")
+
+
+def _topped_up(centres: np.ndarray, k: int, spares: np.ndarray) -> np.ndarray:
+    """The centres and the furthest spares, up to ``k`` in all or until no spare stands apart."""
+    while len(centres) < k:
+        distances = ((spares - centres[nearest(spares, centres)]) ** 2).sum(axis=1)
+        furthest = spares[distances.argmax()]
+        if distances.max() <= _ROUNDING * (furthest @ furthest):
+            break
+        centres = np.vstack([centres, furthest])
+    return centres
 
 
-def _spread_out_centres(sample: _Sample, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out_centres(cells: _Cells, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: each new centre is the best of a few draws that favour distant rows."""
-    rows, weights = sample
+    rows, weights = cells
 
     def costs_from(centre: int) -> np.ndarray:
         offsets = rows - rows[centre]
@@ -141,66 +159,25 @@ def _spread_out_centres(sample: _Sample, k: int, random: np.random.Generator) ->
     return rows[chosen]
 
 
-def _seed_candidates(
-    spark: SparkSession, sample: _Sample, cluster_counts: Sequence[int], starts: int, seed: int
-) -> list[np.ndarray]:
-    """Starting centres for every cluster count and start, worked out side by side in tasks."""
-    runs = list(product(range(starts), cluster_counts))
-    with shared(spark, *sample) as broadcast:
-
-        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows, weights = broadcast.value
-            for run in (run for batch in batches for run in batch["id"].to_pylist()):
-                start, k = runs[run]
-                random = np.random.default_rng([seed, k, start])
-                centres = _spread_out_centres(_Sample(rows, weights), k, random)
-                (fit,) = _refine([centres], partial(_cluster_sums, rows, weights=weights))
-                yield pa.record_batch({"centres": [fit.centres.tolist()]})
-
-        tasks = min(len(runs), spark.sparkContext.defaultParallelism)
-        numbered_runs = spark.range(len(runs), numPartitions=tasks)
-        seeded = numbered_runs.mapInArrow(settle, "centres array<array<double>>")
-        return [np.array(row.centres) for row in seeded.collect()]
+def _draw_seeds(points: DataFrame, key: str, k: int, oversampling: int, seed: int) -> np.ndarray:
+    """Distinct rows from all over the table, by k-means|| (Bahmani et al., 2012).
 
-
-def _seeding_sample(points: DataFrame, key: str, k: int, size: int, seed: int) -> _Sample | None:
-    """About ``size`` weighted rows that stand for the table; None if it is empty.
-
-    This is a lightweight coreset (Bachem, Lucic and Krause, 2018). Half of a row's chance grows
-    with its squared distance from the mean, so that small but distant groups are not missed. The
-    sample is topped up to ``k`` distinct vectors if the table has that many.
+    After one uniform draw, each pass over all rows draws ``oversampling`` more, with chances in
+    proportion to their squared distance from the nearest one so far. So small but distant groups
+    are not missed. There are at least ``k`` seeds if the table has that many distinct vectors.
     """
-
-    def moments(batch: pa.RecordBatch) -> Sums:
-        matrix = to_matrix(batch["vector"])
-        return [len(matrix), matrix.sum(axis=0, keepdims=True), np.vdot(matrix, matrix)]
-
-    sums = sum_batches(points.select("vector"), moments)
-    if sums is None:
-        return None
-    n_rows, total, sum_of_squares = sums
-    mean = total / n_rows
-    spread = max(sum_of_squares - np.vdot(total, mean), _ROUNDING * sum_of_squares)
-    whole = Clustering(mean, mean, float(spread))
-    share_of_cost = ratio_or_zero(whole.assign()["squared_distance"], F.lit(whole.cost))
-    chance = F.least(size * (share_of_cost + 1 / int(n_rows)) / 2, F.lit(1.0))
-    entrants = points.select(key, "vector", chance.alias("chance"))
-    drawn = entrants.where(uniform(key, "seeding", seed) < F.col("chance")).toArrow().sort_by(key)
-    rows, weights = to_matrix(drawn["vector"]), 1 / drawn["chance"].to_numpy()
-
-    if len(rows) < n_rows and _count_distinct(rows, k) < k:
-        distinct = points.select("vector").distinct().orderBy("vector").limit(k)
-        missed = to_matrix(distinct.toArrow()["vector"])
-        rows, weights = np.vstack([rows, missed]), np.append(weights, np.ones(len(missed)))
-    return _Sample(rows, weights)
-
-
-def _count_distinct(matrix: np.ndarray, limit: int) -> int:
-    """The number of distinct rows, counted no further than ``limit``."""
-    found = 0
-    while len(matrix) and found < limit:
-        matrix, found = matrix[(matrix != matrix[0]).any(axis=1)], found + 1
-    return found
+    seeds, weight = np.empty(0), F.lit(1.0)
+    for number in count():
+        # The lowest exponential waiting times are a weighted draw without replacement.
+        waiting = F.try_divide(-F.log(uniform(key, f"seeding {number}", seed)), weight)
+        entrants = points.select(key, "vector", waiting.alias("waiting"))
+        first = entrants.orderBy(F.asc_nulls_last("waiting"), key).limit(oversampling).toArrow()
+        if not len(first):
+            return seeds
+        known, seeds = len(seeds), np.unique([*seeds, *to_matrix(first["vector"])], axis=0)
+        if len(seeds) == known or (number >= SEEDING_PASSES and len(seeds) >= k):
+            return seeds
+        weight = Clustering(seeds, seeds, cost=0.0).assign()["squared_distance"]
 
 
 def fit_kmeans(
@@ -208,23 +185,33 @@ def fit_kmeans(
     key: str,
     cluster_counts: Sequence[int],
     starts: int = STARTS,
-    sample_size: int = SEEDING_SAMPLE_SIZE,
+    oversampling: int = OVERSAMPLING,
+    max_passes: int = MAX_PASSES,
     seed: int = SEED,
 ) -> list[Clustering]:
     """For each cluster count, the start with the lowest cost over all rows, by ascending count.
 
     A count above the number of distinct vectors is lowered to that number, and a table without
-    rows gives an empty list. ``points`` should be cached, and ``key`` must be a unique integer.
+    rows gives an empty list. A start that has not settled after ``max_passes`` is an error.
+    ``points`` should be cached, and ``key`` must be a unique integer.
     """
-    sample = _seeding_sample(points, key, max(cluster_counts), sample_size, seed)
-    if sample is None:
+    seeds = _draw_seeds(points, key, max(cluster_counts), oversampling, seed)
+    if not len(seeds):
         return []
-    n_distinct = _count_distinct(sample.rows, max(cluster_counts))
-    feasible = sorted({min(k, n_distinct) for k in cluster_counts})
-    candidates = _seed_candidates(points.sparkSession, sample, feasible, starts, seed)
+    on_all_rows = partial(_measure, points.select("vector"))
+    _, sizes, sums = on_all_rows([seeds])
+    cells = _Cells(sums[sizes > 0] / sizes[sizes > 0, None], sizes[sizes > 0])
+
+    feasible = sorted({min(k, len(np.unique(cells.rows, axis=0))) for k in cluster_counts})
+    spread_out = [
+        _spread_out_centres(cells, k, np.random.default_rng([seed, k, start]))
+        for start, k in product(range(starts), feasible)
+    ]
+    on_cells = partial(_cluster_sums, cells.rows, weights=cells.weights)
+    candidates = [fit.means for fit in _refine(spread_out, on_cells, cells.rows, max_passes)]
 
     best: dict[int, Clustering] = {}
-    for fit in _refine(candidates, partial(_measure, points.select("vector"))):
+    for fit in _refine(candidates, on_all_rows, seeds, max_passes):
         # Starts that found the same clusters differ by rounding only; the earliest of them stays.
         if fit.k not in best or fit.cost < best[fit.k].cost * (1 - 1e-9):
             best[fit.k] = fit

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewsurge.models.batches import (
     SparseRows,
     Sums,
+    UnsettledFitError,
     shared,
     sum_batches,
     to_dense_vectors,
@@ -24,8 +24,6 @@ from reviewsurge.models.batches import (
 from reviewsurge.operators.sampling import SEED, sample_exact
 from reviewsurge.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 # Latent dimensions for classifying and for clustering, and the points in a plot.
 CLASSIFIER_COMPONENTS = 100
 CLUSTER_COMPONENTS = 50
@@ -36,7 +34,7 @@ HEAD_FEATURES = 512
 
 # Directions tracked beyond those wanted, once within the head and once among the other features.
 OVERSAMPLING = 10
-MAX_PASSES = 15
+MAX_PASSES = 100
 
 # The fit ends once a pass raises no singular value by more than this fraction.
 SETTLED_CHANGE = 0.005
@@ -169,12 +167,14 @@ def _refining_pass(vectors: DataFrame, basis: np.ndarray) -> Sums:
         return sum_batches(vectors, summarize, max_collected=1)
 
 
-def fit_latent_space(examples: DataFrame, width: int, n_components: int) -> LatentSpace:
+def fit_latent_space(
+    examples: DataFrame, width: int, n_components: int, max_passes: int = MAX_PASSES
+) -> LatentSpace:
     """Truncated SVD of the cached, sparse ``features`` column, most frequent features first.
 
     This is subspace iteration (Halko, Martinsson and Tropp, 2011) from an informed start. A pass
     improves all directions at once, so about three suffice where a Lanczos solver reads the rows
-    hundreds of times.
+    hundreds of times. A fit that has not settled after ``max_passes`` is an error.
     """
     vectors = examples.select("features")
     sums = _first_pass(vectors, width, min(HEAD_FEATURES, width))
@@ -183,7 +183,7 @@ def fit_latent_space(examples: DataFrame, width: int, n_components: int) -> Late
     head_gram, tail_masses, column_sums, sum_of_squares, n_rows = sums
 
     image, values = _starting_basis(head_gram, tail_masses, n_components), np.zeros(0)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         basis = np.ascontiguousarray(np.linalg.qr(image.astype(np.float64)).Q)
         gram, image = _refining_pass(vectors, basis)
         squares, rotation = _leading_axes(gram, n_components)
@@ -191,7 +191,7 @@ def fit_latent_space(examples: DataFrame, width: int, n_components: int) -> Late
         if len(values) == len(previous) and np.allclose(values, previous, SETTLED_CHANGE, 0):
             break
     else:
-        log.warning("The latent components were still changing after %d passes", MAX_PASSES)
+        raise UnsettledFitError(f"The components were still changing after {max_passes} passes")
 
     axes = basis @ rotation
     mean = column_sums / n_rows

@@ -25,21 +25,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReviewClusters:
-    """Learned clusters and the cached rows behind them; ``learn_clusters`` provides one."""
+    """What ``learn_clusters`` provides. Every report derives from the cached ``points``."""
 
     vocabulary: Vocabulary
     space: latent.LatentSpace
     candidates: list[Candidate]
-    examples: DataFrame
     points: DataFrame
 
-    def _cluster_of(self, vector: Column | str) -> Column:
-        chosen = [candidate.clustering for candidate in self.candidates if candidate.chosen]
-        return chosen[0].assign(vector)["cluster"] if chosen else F.lit(None).cast("int")
-
     def assignments(self) -> DataFrame:
         """Every review's id, ``label`` and ``cluster``."""
-        return self.points.select(REVIEW_ID, "label", self._cluster_of("vector").alias("cluster"))
+        return self.points.select(REVIEW_ID, "label", "cluster")
 
     def silhouettes(self) -> DataFrame:
         """The ``silhouette`` of each ``k`` that was tried, and which one was ``chosen``."""
@@ -53,16 +48,14 @@ class ReviewClusters:
 
     def profiles(self) -> DataFrame:
         """Per cluster: its size, its share of label 1 beside the overall one, and its top terms."""
-        composition = group_composition(checkpoint(self.assignments().drop(REVIEW_ID)), "cluster")
-        cluster = self._cluster_of(self.space.project("features")).alias("cluster")
-        terms = typical_terms(self.examples.select(cluster, "features"), self.vocabulary, "cluster")
+        composition = group_composition(self.assignments(), "cluster")
+        terms = typical_terms(self.points, self.vocabulary, "cluster")
         return composition.join(terms.select("cluster", "top_terms"), "cluster")
 
     def plane(self) -> DataFrame:
         """A sample of the reviews with ``label``, ``cluster``, ``x`` and ``y``."""
-        mapped = latent.project_sample_to_plane(self.points, REVIEW_ID)
-        cluster = self._cluster_of("vector").alias("cluster")
-        return mapped.select(REVIEW_ID, "label", cluster, "x", "y")
+        mapped = latent.project_sample_to_plane(self.points.drop("features"), REVIEW_ID)
+        return mapped.select(REVIEW_ID, "label", "cluster", "x", "y")
 
 
 @contextmanager
@@ -79,10 +72,13 @@ def learn_clusters(
     with featurized(labeled, stop_words, n_terms) as (vocabulary, examples):
         space = latent.fit_latent_space(examples, len(vocabulary), n_components)
         log.info("Latent components keep %.1f%% of the variance", 100 * space.explained_variance)
-        projected = examples.select(REVIEW_ID, "label", space.project("features").alias("vector"))
-        with cached(projected) as points:
-            candidates = compare_cluster_counts(points, REVIEW_ID)
-            yield ReviewClusters(vocabulary, space, candidates, examples, points)
+        projected = examples.withColumn("vector", space.project("features"))
+        with cached(projected, replacing=examples):
+            candidates = compare_cluster_counts(projected, REVIEW_ID)
+            chosen = [candidate.clustering for candidate in candidates if candidate.chosen]
+            cluster = chosen[0].assign()["cluster"] if chosen else F.lit(None).cast("int")
+            with cached(projected.withColumn("cluster", cluster), replacing=projected) as points:
+                yield ReviewClusters(vocabulary, space, candidates, points)
 
 
 def cluster_reviews(

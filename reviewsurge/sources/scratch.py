@@ -53,10 +53,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the input of an iterative fit while it runs. Spark recomputes blocks that get lost."""
+def cached(rows: DataFrame, replacing: DataFrame | None = None) -> Iterator[DataFrame]:
+    """Cache the input of an iterative fit while it runs. Spark recomputes blocks that get lost.
+
+    If the rows derive from a cached table that they are ``replacing``, that one is released.
+    """
     rows.persist()
     try:
+        if replacing is not None:
+            rows.count()
+            replacing.unpersist()
         yield rows
     finally:
         rows.unpersist()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reviewsurge.models import kmeans, latent, silhouette
+from reviewsurge.models.batches import UnsettledFitError
 from reviewsurge.plans.clustering import cluster_reviews
 from reviewsurge.queries import clusters
 from reviewsurge.sources.tables import read_table
@@ -124,11 +127,11 @@ def test_texts_without_terms_form_one_cluster(spark, tmp_path):
     assert values(clusters.cluster_reviews(spark, folder), "cluster") == [0, 0, 0]
 
 
-def test_seeds_from_a_small_sample_recover_planted_clusters_in_any_layout(spark):
+def test_a_few_seeds_recover_planted_clusters_in_any_layout(spark):
     matrix, planted = blobs(2_000)
     points = points_frame(spark, matrix)
     (first,), (second,) = (
-        kmeans.fit_kmeans(rows, "id", [3], sample_size=100)
+        kmeans.fit_kmeans(rows, "id", [3], oversampling=20)
         for rows in (points.coalesce(1), points.repartition(20))
     )
 
@@ -139,16 +142,30 @@ def test_seeds_from_a_small_sample_recover_planted_clusters_in_any_layout(spark)
 
 def test_tiny_distant_groups_get_clusters_of_their_own(spark):
     matrix = np.vstack([blobs(3_000)[0], [[900.0, 0, 0], [900.0, 900.0, 0], [1_800.0, 0, 0]]])
-    (fit,) = kmeans.fit_kmeans(points_frame(spark, matrix), "id", [6], sample_size=100)
+    (fit,) = kmeans.fit_kmeans(points_frame(spark, matrix), "id", [6], oversampling=20)
     assert fit.cost <= 1.01 * brute_force.best_kmeans_cost(matrix, 6)
 
 
-def test_rare_vectors_get_clusters_even_if_the_sample_misses_them(spark):
+def test_seeding_reads_all_rows_and_so_finds_every_rare_vector(spark):
     matrix = np.array([[0.0, 0.0]] * 500 + [[1.0, 0.0], [0.0, 1.0]])
-    fits = kmeans.fit_kmeans(points_frame(spark, matrix), "id", [2, 6], sample_size=5)
+    fits = kmeans.fit_kmeans(points_frame(spark, matrix), "id", [2, 6], oversampling=1)
     assert [fit.k for fit in fits] == [2, 3]
 
 
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    points = points_frame(spark, np.random.default_rng(0).random((500, 2)))
+    with pytest.raises(UnsettledFitError, match="after 1 passes"):
+        kmeans.fit_kmeans(points, "id", [5], max_passes=1)
+
+
+def test_a_centre_without_rows_is_seeded_anew():
+    matrix, planted = blobs(300)
+    start = np.array([[8.0, 0, 0], [0, 8, 0], [99, 99, 99]])
+    (fit,) = kmeans._refine([start], partial(kmeans._cluster_sums, matrix), matrix, 20)
+    assert fit.k == 3
+    assert fit.cost == pytest.approx(brute_force.kmeans_cost(matrix, planted))
+
+
 def test_a_sample_estimates_the_silhouette_and_limits_the_map(spark):
     matrix, planted = blobs(1_500)
     points = points_frame(spark, matrix, cluster=planted)
