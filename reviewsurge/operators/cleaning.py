@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import rows_from
@@ -14,13 +14,19 @@ from reviewsurge.functions.times import instant
 from reviewsurge.operators.joins import drop_matching, keep_matching
 from reviewsurge.operators.ranking import top_per_group
 from reviewsurge.schema import FLAG_COLUMNS, RAW_REVIEWS, REVIEW_ID
-from reviewsurge.sources.scratch import checkpoint
+from reviewsurge.sources.scratch import checkpoint, stage
 
-_TIMES = ("timestamp_created", "timestamp_updated")
+COPY_TIMES = ("timestamp_created", "timestamp_updated")
 
 # Copies of a review rank by creation time, then by edit time, then by everything else they hold,
 # so that the same copy wins on every run.
-COPY_ORDER = (*_TIMES, *(name for name in RAW_REVIEWS.names if name not in (REVIEW_ID, *_TIMES)))
+COPY_ORDER = (
+    *COPY_TIMES,
+    *(name for name in RAW_REVIEWS.names if name not in (REVIEW_ID, *COPY_TIMES)),
+)
+
+# Nearly always null, and left out of the clean table.
+UNUSED_COLUMN = "steam_china_location"
 
 # Unix-second columns and the timestamps that replace them.
 INSTANT_COLUMNS = {
@@ -65,12 +71,6 @@ def first_copies(
     return first.select(*columns)
 
 
-def _first_of_few_copies(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    repeated = checkpoint(stored.groupBy(REVIEW_ID).count().where("count > 1").drop("count"))
-    unique = drop_matching(stored, repeated).select(*columns)
-    return unique.union(first_copies(keep_matching(stored, repeated), columns))
-
-
 def with_instants(reviews: DataFrame) -> DataFrame:
     """Replace the Unix-second columns that are present by timestamps, in place."""
     return reviews.select(
@@ -81,22 +81,38 @@ def with_instants(reviews: DataFrame) -> DataFrame:
     )
 
 
-def distinct_reviews(
-    raw: DataFrame, columns: Sequence[str] | None = None, *, few_copies: bool = False
-) -> DataFrame:
+def distinct_reviews(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """First copies that are not blank, with timestamps, optionally limited to some raw columns.
 
     Copies go first, so a review whose first copy is blank vanishes even if a later one has text.
-
-    ``few_copies`` gives the same rows by another plan: ``raw`` is scanned three times, but only
-    rows with a repeated id are shuffled. That suits a large table whose repeats fit a broadcast.
+    Every text is shuffled; ``distinct_measures`` serves callers that do not need them.
     """
     columns = list(columns or raw.columns)
-    with_review = list(dict.fromkeys([*columns, "review"]))
-    first = (_first_of_few_copies if few_copies else first_copies)(raw, with_review)
+    first = first_copies(raw, list(dict.fromkeys([*columns, "review"])))
     return with_instants(drop_blank_text(first).select(*columns))
 
 
+def distinct_measures(raw: DataFrame, measures: Sequence[Column | str]) -> DataFrame:
+    """Some narrow values of each of the ``distinct_reviews``, without shuffling their texts.
+
+    Only ids, times, the measures and whether a copy is blank are shuffled. That settles every id
+    whose earliest copies agree on those. The few others are read again and ranked in full.
+    """
+    outcome = F.struct(is_blank("review").alias("_blank"), *measures).alias("outcome")
+    times = [key for name in COPY_TIMES for key in (F.isnull(name).cast("long"), F.col(name))]
+    # Both aggregates pick among the earliest copies: one the lowest outcome, one the highest.
+    extremes = raw.groupBy(REVIEW_ID).agg(
+        F.min(F.struct(*times, outcome))["outcome"].alias("outcome"),
+        F.max(F.struct(*map(F.bitwise_not, times), outcome))["outcome"].alias("rival"),
+    )
+    contested = F.when(F.col("outcome") != F.col("rival"), F.struct(REVIEW_ID)).alias("contested")
+    judged = stage(extremes.select("outcome", contested), "first-copies")
+    rivals = keep_matching(raw, judged.where(F.isnotnull("contested")).select("contested.*"))
+    first = judged.where(F.isnull("contested")).select("outcome")
+    first = first.union(first_copies(rivals).select(outcome)).select("outcome.*")
+    return with_instants(first.where(~F.col("_blank")).drop("_blank"))
+
+
 def standardize(rows: DataFrame, columns: Mapping[str, str] = STANDARDIZED_COLUMNS) -> DataFrame:
     """Add z-scores over the whole table; null where the sample deviation is zero or undefined.
 
@@ -121,10 +137,29 @@ def standardize(rows: DataFrame, columns: Mapping[str, str] = STANDARDIZED_COLUM
     )
 
 
-def clean_reviews(raw: DataFrame, *, few_copies: bool = False) -> DataFrame:
+def clean_reviews(raw: DataFrame, counts: DefectCounts | None = None) -> DataFrame:
     """The clean table: distinct non-blank reviews with timestamps and five z-scores."""
-    kept = [name for name in RAW_REVIEWS.names if name != "steam_china_location"]
-    return standardize(distinct_reviews(raw, kept, few_copies=few_copies))
+    if counts:
+        raw = raw.observe(counts.of_rows, *_defect_counts())
+    first = first_copies(raw, [name for name in RAW_REVIEWS.names if name != UNUSED_COLUMN])
+    if counts:
+        first = first.observe(counts.of_ids, F.count(REVIEW_ID).alias("n_ids"))
+    return standardize(with_instants(drop_blank_text(first)))
+
+
+class DefectCounts:
+    """What ``clean_reviews`` comes across while its result is written, with no scan of its own."""
+
+    # Spark drops the counters from a plan whose input is empty.
+    OF_NO_ROWS = dict.fromkeys(["rows_before", "n_blank", "n_null_text", "n_duplicates"], 0)
+
+    def __init__(self) -> None:
+        self.of_rows, self.of_ids = Observation(), Observation()
+
+    def figures(self) -> dict[str, int]:
+        """All rows, blank texts, null texts and repeated ids (every null id counts)."""
+        rows = self.of_rows.get
+        return {**rows, "n_duplicates": rows["rows_before"] - self.of_ids.get["n_ids"]}
 
 
 def _defect_counts() -> list[Column]:
@@ -135,14 +170,8 @@ def _defect_counts() -> list[Column]:
     ]
 
 
-def find_defects(raw: DataFrame) -> DataFrame:
-    """One row: all rows, blank texts, null texts and repeated ids (every null id counts)."""
-    n_duplicates = (F.count("*") - F.count_distinct(REVIEW_ID)).alias("n_duplicates")
-    return raw.agg(*_defect_counts(), n_duplicates)
-
-
 def quality_report(raw: DataFrame) -> DataFrame:
-    """``find_defects`` together with the rows that cleaning would keep and remove.
+    """One row: repeated ids, blank texts, and the rows that cleaning would keep and remove.
 
     Which copy comes first matters only for ids with both blank and other copies, so only their
     rows are ranked. All other ids are merely counted, and no text of theirs is shuffled.

@@ -256,6 +256,25 @@ def bombing_impact(days: DataFrame) -> DataFrame:
     )
 
 
+def repeat_protesters(labeled: DataFrame) -> DataFrame:
+    """Authors and their negative reviews of bombing days, by how many games those were for.
+
+    Protests are counted per author and game first, so no author's reviews meet in one task.
+    """
+    protests = labeled.where((F.col("label") == 1) & (F.col("voted_up") == 0))
+    by_breadth = (
+        protests.dropna(subset="author_steamid")
+        .groupBy("author_steamid", "game")
+        .count()
+        .groupBy("author_steamid")
+        .agg(F.count("*").alias("n_games"), F.sum("count").alias("n_protests"))
+        .groupBy("n_games")
+        .agg(F.count("*").alias("n_authors"), F.sum("n_protests").alias("n_protests"))
+    )
+    repeaters = F.sum(F.when(F.col("n_games") > 1, F.col("n_authors")).otherwise(0))
+    return by_breadth.withColumn("n_repeat_authors", repeaters.over(Window.partitionBy()))
+
+
 def threshold_sensitivity(
     daily: DataFrame, z_limits: Sequence[int] = Z_LIMITS, gap_points: Sequence[int] = GAP_POINTS
 ) -> DataFrame:

@@ -28,9 +28,16 @@ CORRELATION_PAIRS = {
 }
 
 
+def text_length() -> Column:
+    """The text's ``review_length`` in code points."""
+    return F.length("review").alias("review_length")
+
+
 def measure_text(reviews: DataFrame) -> DataFrame:
-    """Replace the text by ``review_length`` in code points, which is all the statistics need."""
-    return reviews.withColumn("review_length", F.length("review")).drop("review")
+    """Replace the text, if it is still there, by its length, which is all the statistics need."""
+    if "review" not in reviews.columns:
+        return reviews
+    return reviews.select("*", text_length()).drop("review")
 
 
 def review_attributes(reviews: DataFrame) -> DataFrame:

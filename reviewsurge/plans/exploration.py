@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewsurge.functions.numeric import ratio_or_zero
 from reviewsurge.functions.times import utc_day
 from reviewsurge.operators import detection, profiling, selection
+from reviewsurge.sources.parquet import read_shelved, write_shelved
 from reviewsurge.sources.scratch import checkpoint, stage
+from reviewsurge.sources.tables import key_table
 from reviewsurge.sources.workspace import Workspace
 
-# Apart from the creation time, the columns that the exploration looks at.
+GAME_STORE = "dashboard/reviews"
+
+# Apart from the creation time and the text's length, the columns that the exploration looks at.
 EXPLORED_COLUMNS = (
     "game",
-    "review",
     "voted_up",
     "votes_up",
     "weighted_vote_score",
@@ -26,8 +33,8 @@ def explore(clean: DataFrame, focus_games: DataFrame, workspace: Workspace) -> d
 
     Texts are read once, for their length; all reports then work on a narrow copy.
     """
-    explored = clean.select("created_at", *EXPLORED_COLUMNS)
-    measured = stage(profiling.measure_text(explored), "measured")
+    explored = ["created_at", "review_length", *EXPLORED_COLUMNS]
+    measured = stage(profiling.measure_text(clean).select(*explored), "measured")
     focus = selection.keep_games(measured, focus_games)
     daily = checkpoint(detection.daily_activity(focus))
     return workspace.store_reports(
@@ -59,3 +66,26 @@ def build_dashboard(clean: DataFrame, workspace: Workspace) -> dict[str, DataFra
             "timelines": detection.timelines(daily.dropna(subset="day")),
         },
     )
+
+
+def store_for_game_lookups(clean: DataFrame, workspace: Workspace) -> None:
+    """Store the clean reviews of all games so that ``look_up_games`` reads little."""
+    write_shelved(clean, workspace.path(GAME_STORE), ["created_at"])
+
+
+def look_up_games(games: Sequence[str], workspace: Workspace) -> DataFrame:
+    """The daily timeline of each named game, with its totals in every row.
+
+    Only three columns of those games' row groups are read. A name without active days gets one row
+    without a day.
+    """
+    spark, columns = workspace.spark, "game string, created_at timestamp, voted_up int"
+    reviews = read_shelved(spark, workspace.require(GAME_STORE), columns, games)
+    days = detection.timelines(detection.daily_activity(reviews))
+    total, negative = (F.sum(name).over(Window.partitionBy("game")) for name in detection.DAY_COUNTS)
+    return (
+        key_table(spark, games)
+        .join(days, "game", "left")
+        .fillna({"n_reviews": 0, "n_negative": 0, "is_spike": False})
+        .withColumns({"total_reviews": total, "total_neg_rate": ratio_or_zero(negative, total)})
+    )

@@ -7,7 +7,6 @@ nor an outdated one is ever read.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -15,15 +14,14 @@ from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reviewsurge.functions.numeric import WIDE_INTEGER
 from reviewsurge.operators.detection import DEFAULT_RULE, BombingRule
 from reviewsurge.operators.sampling import NORMAL_PER_BOMBING
 from reviewsurge.operators.selection import POPULAR_GAMES
-from reviewsurge.plans import stages
+from reviewsurge.plans import stages, upkeep
 from reviewsurge.schema import ENGLISH
 from reviewsurge.sources import files
+from reviewsurge.sources.fingerprints import files_fingerprint, rows_fingerprint
 from reviewsurge.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -42,20 +40,10 @@ class StageRun:
 @dataclass(frozen=True)
 class _Stage:
     outputs: Sequence[str]
-    settings: dict[str, object]
+    settings: Callable[[], dict[str, object]]
     build: Callable[[], stages.StageOutput]
 
 
-def _files_fingerprint(table: DataFrame) -> str:
-    """Changes when a table is read from other files, without reading any of them."""
-    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
-
-
-def _names_fingerprint(games: DataFrame) -> str:
-    """Changes when a name is added, removed or respelt."""
-    return str(games.agg(F.sum(F.xxhash64("game").cast(WIDE_INTEGER))).first()[0])
-
-
 @dataclass(frozen=True)
 class Preparation:
     """The way from a download's CSV records to the training set, within one workspace."""
@@ -73,13 +61,12 @@ class Preparation:
         """Build every stage that is not finished, and all stages after it.
 
         ``start_at`` builds anew from that stage on, and fails if an earlier stage is not finished.
-        It is needed only when the records changed within files of the same names.
         """
         forced = STAGE_NAMES[STAGE_NAMES.index(start_at) :] if start_at else ()
         definitions, runs, upstream = self._stages(), {}, None
         for name in STAGE_NAMES[: STAGE_NAMES.index(stop_after) + 1]:
             stage = definitions[name]
-            basis = {"upstream": upstream, **stage.settings}
+            basis = {"upstream": upstream, **stage.settings()}
             receipt = None if name in forced else self._valid_receipt(name, stage, basis)
             if receipt:
                 action = "reused"
@@ -101,8 +88,8 @@ class Preparation:
         return {
             "count": _Stage(
                 [stages.GAME_COUNTS],
-                {
-                    "records": _files_fingerprint(self.records),
+                lambda: {
+                    "records": files_fingerprint(self.records),
                     "keywords": sorted(self.keywords),
                     "language": self.language,
                 },
@@ -110,26 +97,33 @@ class Preparation:
             ),
             "extract": _Stage(
                 [stages.TARGET_GAMES, stages.EXTRACT],
-                {"watchlist": _names_fingerprint(self.watchlist), "top_n": self.top_n},
+                lambda: {
+                    "watchlist": rows_fingerprint(self.watchlist.select("game")),
+                    "top_n": self.top_n,
+                },
                 lambda: stages.store_extract(
                     self.records, self.watchlist, space, self.top_n, self.language
                 ),
             ),
             "load": _Stage(
                 [stages.REVIEWS, stages.REVIEWS_BY_GAME],
-                {},
+                dict,
                 lambda: stages.store_reviews(space.load(stages.EXTRACT), space),
             ),
             "clean": _Stage(
                 [stages.REVIEWS_CLEAN],
-                {},
-                lambda: stages.store_clean_reviews(space.load(stages.REVIEWS), space),
+                dict,
+                lambda: stages.store_clean_reviews(stages.stored_reviews(space), space),
             ),
             "label": _Stage(
                 [stages.DAY_LABELS, stages.TRAINING_SET],
-                {"ratio": self.ratio, **asdict(self.rule)},
+                lambda: {
+                    "merges": upkeep.count_merges(space),
+                    "ratio": self.ratio,
+                    **asdict(self.rule),
+                },
                 lambda: stages.store_training_set(
-                    space.load(stages.REVIEWS_CLEAN), space, self.rule, self.ratio
+                    upkeep.clean_table(space), space, self.rule, self.ratio
                 ),
             ),
         }

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from reviewsurge.operators import cleaning, detection, profiling, sampling, selection
 from reviewsurge.operators.detection import DAY_SCORES, DEFAULT_RULE, BombingRule
-from reviewsurge.operators.joins import MAX_BROADCAST_ROWS
 from reviewsurge.schema import ENGLISH, RAW_REVIEWS, REVIEW_ID
 from reviewsurge.sources import parquet
 from reviewsurge.sources.csv_download import read_records
@@ -34,17 +33,13 @@ REVIEWS_BY_GAME = "reviews_by_game"
 REVIEWS_CLEAN = "reviews_clean"
 DAY_LABELS = "day_labels"
 TRAINING_SET = "training_set"
+MISSING_GAMES = "reports/missing_games"
 
 GAME_COUNTS_SCHEMA = (
     StructType().add("game", "string").add("review_count", "long").add("position", "long")
 )
 LABELED_COLUMNS = (REVIEW_ID, "review", "label", "game", "day", *DAY_SCORES)
 
-MAX_NAMES_IN_WARNING = 100
-
-# From about this size on, shuffling a table's texts costs more than scanning them again.
-LARGE_TABLE_ROWS = 5_000_000
-
 
 @dataclass(frozen=True)
 class StageOutput:
@@ -110,6 +105,18 @@ def store_game_counts(
     return StageOutput(stored_game_counts(workspace), figures)
 
 
+def store_targets(
+    counts: DataFrame, watchlist: DataFrame, workspace: Workspace, top_n: int
+) -> DataFrame:
+    """Store and return the games to study, and report every watched name that has no count."""
+    missing = workspace.store(MISSING_GAMES, selection.missing_games(watchlist, counts))
+    n_missing, example = missing.agg(F.count("*"), F.min("game")).first()
+    if n_missing:
+        where = workspace.path(MISSING_GAMES)
+        log.warning("%d watched games have no reviews, such as %r; see %s", n_missing, example, where)
+    return workspace.store(TARGET_GAMES, selection.target_names(counts, watchlist, top_n))
+
+
 def store_extract(
     records: DataFrame,
     watchlist: DataFrame,
@@ -118,12 +125,7 @@ def store_extract(
     language: str = ENGLISH,
 ) -> StageOutput:
     """Store the reviews of the watched and the most reviewed games, going by the stored counts."""
-    counts = stored_game_counts(workspace)
-    absent = selection.missing_games(watchlist, counts).orderBy("game").take(MAX_NAMES_IN_WARNING)
-    if absent:
-        log.warning("Watched games without reviews include %s", [row.game for row in absent])
-
-    targets = workspace.store(TARGET_GAMES, selection.target_names(counts, watchlist, top_n))
+    targets = store_targets(stored_game_counts(workspace), watchlist, workspace, top_n)
     # A record that does not even contain the language's name need not be parsed.
     reviews = parse_records(records.where(F.col("csv_text").contains(language)))
     extract = workspace.store(EXTRACT, selection.extract_targets(reviews, targets, language))
@@ -137,7 +139,8 @@ def store_extract(
 
 def store_reviews(extract: DataFrame, workspace: Workspace) -> StageOutput:
     """Load the extract into a table sorted for lookups, and into game folders behind a view."""
-    table = workspace.store_table(REVIEWS, parquet.cluster_for_lookups(extract))
+    name, path = workspace.table_name(REVIEWS), workspace.path(REVIEWS)
+    table = parquet.save_for_lookups(extract, name, path).select(*extract.columns)
     by_game = workspace.path(REVIEWS_BY_GAME)
     parquet.write_by_game(table, by_game)
     view = parquet.read_by_game(workspace.spark, by_game, table.schema)
@@ -147,16 +150,20 @@ def store_reviews(extract: DataFrame, workspace: Workspace) -> StageOutput:
     return StageOutput(table, figures)
 
 
+def stored_reviews(workspace: Workspace) -> DataFrame:
+    """The raw reviews that ``store_reviews`` loaded."""
+    stored = workspace.spark.read.schema(RAW_REVIEWS).parquet(workspace.require(REVIEWS))
+    return stored.select(*RAW_REVIEWS.names)
+
+
 def store_clean_reviews(reviews: DataFrame, workspace: Workspace) -> StageOutput:
     """Clean raw reviews into a catalog table, whose Snappy Parquet files are also the export."""
-    figures = cleaning.find_defects(reviews).first().asDict()
+    counts = cleaning.DefectCounts()
+    clean = workspace.store_table(REVIEWS_CLEAN, cleaning.clean_reviews(reviews, counts))
+    n_clean = clean.count()
+    figures = counts.figures() if n_clean or not reviews.isEmpty() else dict(counts.OF_NO_ROWS)
     log.info("%(rows_before)d rows, %(n_duplicates)d repeated ids, %(n_blank)d blank", figures)
-    is_large = figures["rows_before"] >= LARGE_TABLE_ROWS
-    few_copies = is_large and figures["n_duplicates"] <= MAX_BROADCAST_ROWS
-    cleaned = cleaning.clean_reviews(reviews, few_copies=few_copies)
-    clean = workspace.store_table(REVIEWS_CLEAN, cleaned)
-    figures["clean"] = clean.count()
-    figures["removed"] = figures["rows_before"] - figures["clean"]
+    figures |= {"clean": n_clean, "removed": figures["rows_before"] - n_clean}
     log.info("Kept %(clean)d rows and removed %(removed)d", figures)
     return StageOutput(clean, figures)
 

@@ -6,20 +6,32 @@ any batches, gives the same content.
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reviewsurge.functions.text import is_blank
 from reviewsurge.operators import cleaning, detection
 from reviewsurge.operators.detection import DEFAULT_RULE, GAME_DAY, BombingRule
+from reviewsurge.operators.joins import drop_matching, keep_matching
+from reviewsurge.plans import stages
 from reviewsurge.schema import RAW_REVIEWS, REVIEW_ID
+from reviewsurge.sources import files
 from reviewsurge.sources.keyed_table import KeyedTable
 from reviewsurge.sources.scratch import checkpoint
 from reviewsurge.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+# Reviews are stored in ranges of about four million ids. The ranges wrap around after this many.
+ID_RANGE_BITS = 22
+MAX_SHARDS = 4096
+
 DAILY_COUNTS_DDL = "game string, day date, n_reviews bigint, n_negative bigint"
 _DAY_LABELS_DDL = f"{DAILY_COUNTS_DDL}, volume_z double, neg_rate_gap double, label int"
 
@@ -37,27 +49,46 @@ class CleanReviewTable:
         name: str = "merged_reviews",
         schema: StructType = RAW_REVIEWS,
         order: Sequence[str] = cleaning.COPY_ORDER,
+        range_bits: int = ID_RANGE_BITS,
     ) -> None:
-        stored = StructType([*schema, StructField("deleted", BooleanType())])
-        self.copies = KeyedTable(workspace.spark, workspace.path(name), stored, [REVIEW_ID])
+        stored = StructType(list(schema)).add("deleted", "boolean").add("digest", "long")
+        shard = F.pmod(F.shiftright(F.zeroifnull(REVIEW_ID), range_bits), F.lit(MAX_SHARDS))
+        path = workspace.path(name)
+        self.copies = KeyedTable(workspace.spark, path, stored, [REVIEW_ID], shard=shard)
         self._columns = schema.names
         self._order = order
 
     def merge(self, deliveries: DataFrame) -> None:
         """Write the delivered rows that bring a new id or beat the stored copy; ties lose.
 
-        The stored table's ranking columns are scanned, but it is neither shuffled nor rewritten.
+        Only the id ranges of the deliveries are opened, and none is shuffled or rewritten.
         """
-        delivered = deliveries.select(
-            *self._columns, is_blank("review").alias("deleted"), F.lit(True).alias("delivered")
-        )
-        stored = self.copies.lookup(deliveries.select(REVIEW_ID)).select(
-            REVIEW_ID, *self._order, F.lit(False).alias("delivered")
+        rivals = deliveries.select(
+            *self._columns,
+            is_blank("review").alias("deleted"),
+            F.xxhash64(*self._order, *map(F.isnull, self._order)).alias("digest"),
+            F.lit(True).alias("delivered"),
         )
-        rivals = delivered.unionByName(stored, allowMissingColumns=True)
+        if self.copies.next_version():
+            rivals = self._with_stored_copies(rivals)
         winners = cleaning.first_copies(rivals, order=[*self._order, "delivered"])
         self.copies.upsert(winners.where("delivered"))
 
+    def _with_stored_copies(self, delivered: DataFrame) -> DataFrame:
+        """The deliveries that are news, and as much of their ids' stored rows as ranks them.
+
+        Times and a digest settle nearly all. Text and the other columns are fetched only where a
+        different copy ties on both times.
+        """
+        timed = [REVIEW_ID, *cleaning.COPY_TIMES]
+        stored = self.copies.lookup(delivered.select(REVIEW_ID))
+        outlines = checkpoint(stored.select(*timed, "digest"))
+        news = drop_matching(delivered, outlines.select(REVIEW_ID, "digest"))
+        tied = checkpoint(keep_matching(news, outlines.select(*timed)).select(REVIEW_ID))
+        in_full = self.copies.lookup(tied).select(REVIEW_ID, *self._order)
+        known = outlines.unionByName(in_full, allowMissingColumns=True)
+        return news.unionByName(known.withColumn("delivered", F.lit(False)), True)
+
     def read(self) -> DataFrame:
         """The distinct, non-blank reviews with timestamps.
 
@@ -79,7 +110,7 @@ class CleanReviewTable:
 
 
 def _visible(copies: DataFrame) -> DataFrame:
-    return cleaning.with_instants(copies.where(~F.col("deleted")).drop("deleted"))
+    return cleaning.with_instants(copies.where(~F.col("deleted")).drop("deleted", "digest"))
 
 
 class DayLabelTable:
@@ -104,18 +135,29 @@ class DayLabelTable:
         """Apply the merges that the labels have not seen yet, and return their versions.
 
         New rows move a game's baseline, so all days of a touched game are judged again. That
-        takes only their stored counts and the changes to them, not the game's reviews.
+        takes only their stored counts and the changes to them, not the game's reviews. If the
+        stored labels follow another rule, all games are judged again.
         """
         pending = range(self._days.next_version(), self._reviews.copies.next_version())
         for version in pending:
             changes = checkpoint(self._reviews.count_changes(version))
-            stored = self._days.lookup(changes.select("game")).where("n_reviews > 0")
-            daily = detection.add_counts(stored, changes)
+            same_rule = self._days.note() == (rule := asdict(self._rule))
+            stored = self._days.lookup(changes.select("game")) if same_rule else self._days.read()
+            daily = detection.add_counts(stored.where("n_reviews > 0"), changes)
             labeled = detection.label_days(daily.where("n_reviews > 0"), self._rule)
             emptied = daily.where("n_reviews = 0")
-            self._days.upsert(labeled.unionByName(emptied, allowMissingColumns=True), version)
+            self._days.upsert(labeled.unionByName(emptied, allowMissingColumns=True), version, rule)
         return pending
 
+    def vacuum(self) -> None:
+        """After catching up, remove the outdated folders that this run wrote into either table."""
+        self._reviews.copies.vacuum()
+        self._days.vacuum()
+
+    def obsolete_folders(self) -> list[str]:
+        """The outdated folders of both tables, which may be deleted once the labels are current."""
+        return self._reviews.copies.obsolete_folders() + self._days.obsolete_folders()
+
     def read(self) -> DataFrame:
         """Every active day with its counts, scores and label."""
         return self._days.read().where("n_reviews > 0")
@@ -134,11 +176,49 @@ class DayLabelTable:
         )
 
 
+def _merge_folder(workspace: Workspace) -> str:
+    """Where merges into the prepared clean table go. A table that is rebuilt starts afresh."""
+    names = files.child_names(workspace.spark, workspace.path(stages.REVIEWS_CLEAN))
+    first_part = min((name for name in names if name.startswith("part-")), default="")
+    return f"merged/{hashlib.sha256(first_part.encode()).hexdigest()[:12]}"
+
+
+def _merged_reviews(workspace: Workspace) -> CleanReviewTable:
+    return CleanReviewTable(workspace, f"{_merge_folder(workspace)}/reviews")
+
+
+def count_merges(workspace: Workspace) -> int:
+    """A number that rises with every merge into the workspace's clean table; 0 before the first."""
+    return _merged_reviews(workspace).copies.next_version()
+
+
+def clean_table(workspace: Workspace) -> DataFrame:
+    """The workspace's clean reviews as every job reads them, with all merged deliveries."""
+    if not count_merges(workspace):
+        return workspace.load(stages.REVIEWS_CLEAN)
+    return cleaning.standardize(_merged_reviews(workspace).read().drop(cleaning.UNUSED_COLUMN))
+
+
 def merge_and_relabel(
     deliveries: DataFrame, workspace: Workspace, rule: BombingRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Merge raw reviews into the workspace's maintained tables, and give the changed verdicts."""
-    reviews = CleanReviewTable(workspace)
-    labels = DayLabelTable(workspace, reviews, rule=rule)
+    """Merge raw reviews into the workspace's ``clean_table``, and store the changed verdicts.
+
+    The first merge lays the prepared reviews out by id range. Each merge's list has its own folder.
+    """
+    folder, reviews = _merge_folder(workspace), _merged_reviews(workspace)
+    labels = DayLabelTable(workspace, reviews, f"{folder}/day_labels", rule)
+    is_prepared = files.is_complete(workspace.spark, workspace.path(stages.REVIEWS_CLEAN))
+    if is_prepared and not reviews.copies.next_version():
+        reviews.merge(stages.stored_reviews(workspace))
+        labels.catch_up()
+
     reviews.merge(deliveries)
-    return labels.changed_verdicts(labels.catch_up())
+    versions = labels.catch_up()
+    name = f"{folder}/changed_verdicts/{versions[-1]}"
+    changed = workspace.store(name, labels.changed_verdicts(versions))
+    if obsolete := labels.obsolete_folders():
+        listing = workspace.path(f"{folder}/obsolete_folders.txt")
+        files.write_text(workspace.spark, listing, "\n".join(obsolete))
+        log.info("%d folders are no longer needed; they are listed in %s", len(obsolete), listing)
+    return changed

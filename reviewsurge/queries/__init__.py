@@ -24,5 +24,5 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
     }

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewsurge.operators import detection, profiling
+from reviewsurge.operators import cleaning, detection, profiling
 from reviewsurge.operators.detection import DAY_SCORES
 from reviewsurge.plans import exploration, stages, upkeep
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.queries.inputs import clean_activity, staged_clean_texts, timed_reviews
 from reviewsurge.schema import REVIEW_ID
 from reviewsurge.sources.scratch import checkpoint, stage
-from reviewsurge.sources.tables import read_table
+from reviewsurge.sources.tables import read_table, short_list
 from reviewsurge.sources.workspace import Workspace
 
 
@@ -88,6 +88,26 @@ GAME_TIMELINES_SQL = f"""
 """
 
 
+def look_up_game(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store all games' clean reviews, then look up each watched game's timeline and totals."""
+    workspace = Workspace.scratch(spark, "game-lookups")
+    clean = cleaning.distinct_reviews(read_table(spark, sf_dir, "raw_reviews"))
+    exploration.store_for_game_lookups(clean, workspace)
+    watched = short_list(read_table(spark, sf_dir, "watchlist"), "game")
+    return exploration.look_up_games(watched, workspace)
+
+
+LOOK_UP_GAME_SQL = f"""
+    WITH {sql.CLEAN_DAYS}
+    SELECT game, day, coalesce(n_reviews, 0) AS n_reviews, coalesce(n_negative, 0) AS n_negative,
+           CASE WHEN n_days > 5 THEN volume_z END AS volume_z,
+           coalesce(is_spike, false) AS is_spike,
+           coalesce(sum(n_reviews) OVER whole, 0)::BIGINT AS total_reviews,
+           coalesce(sum(n_negative) OVER whole / sum(n_reviews) OVER whole, 0) AS total_neg_rate
+    FROM watchlist LEFT JOIN days USING (game) WINDOW whole AS (PARTITION BY game)
+"""
+
+
 def bombing_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of consecutive bombing days, each with its size and its peak."""
     return detection.bombing_episodes(_labeled_days(clean_activity(spark, sf_dir)))
@@ -190,8 +210,8 @@ LABEL_REVIEWS_SQL = f"""
 
 def bombing_review_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Negativity, length and playtime of the reviews of bombing days, beside all others."""
-    clean = clean_activity(spark, sf_dir, REVIEW_ID, "review", "author_playtime_at_review")
-    measured = stage(profiling.measure_text(clean), "measured")
+    measures = REVIEW_ID, profiling.text_length(), "author_playtime_at_review"
+    measured = stage(clean_activity(spark, sf_dir, *measures), "measured")
     days = checkpoint(_labeled_days(measured))
     return profiling.profile_by_label(detection.attach_labels(detection.with_day(measured), days))
 
@@ -206,6 +226,26 @@ BOMBING_REVIEW_PROFILE_SQL = f"""
 """
 
 
+def repeat_protesters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many authors wrote negative reviews on the bombing days of one, two or more games."""
+    clean = stage(clean_activity(spark, sf_dir, REVIEW_ID, "author_steamid"), "authors")
+    days = checkpoint(_labeled_days(clean))
+    return detection.repeat_protesters(detection.attach_labels(detection.with_day(clean), days))
+
+
+REPEAT_PROTESTERS_SQL = f"""
+    WITH {sql.CLEAN_DAYS},
+    authors AS (
+        SELECT count(DISTINCT game) AS n_games, count(*) AS n_protests
+        FROM dated JOIN days USING (game, day)
+        WHERE label = 1 AND voted_up = 0 AND author_steamid IS NOT NULL GROUP BY author_steamid
+    )
+    SELECT n_games, count(*) AS n_authors, sum(n_protests)::BIGINT AS n_protests,
+           (SELECT count(*) FROM authors WHERE n_games > 1) AS n_repeat_authors
+    FROM authors GROUP BY n_games
+"""
+
+
 def build_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all reviews of bombing days with five others for each, and read them back.
 

@@ -21,9 +21,9 @@ def _english(spark: SparkSession, sf_dir: str) -> DataFrame:
     return selection.in_language(read_table(spark, sf_dir, "raw_reviews"))
 
 
-def negative_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def negative_count(spark: SparkSession, sf_dir: str, game: str = LOOKUP_GAME) -> DataFrame:
     """The number of negative reviews of one game; no row if it has none."""
-    return selection.negative_count(read_table(spark, sf_dir, "raw_reviews"), LOOKUP_GAME)
+    return selection.negative_count(read_table(spark, sf_dir, "raw_reviews"), game)
 
 
 NEGATIVE_COUNT_SQL = f"""

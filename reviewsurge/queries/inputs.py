@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reviewsurge.models.text_model import TextModel
-from reviewsurge.operators.cleaning import distinct_reviews, with_instants, with_text
+from reviewsurge.operators.cleaning import (
+    distinct_measures,
+    distinct_reviews,
+    with_instants,
+    with_text,
+)
 from reviewsurge.operators.detection import ACTIVITY_COLUMNS
 from reviewsurge.schema import REVIEW_ID
 from reviewsurge.sources.scratch import stage
@@ -20,15 +25,16 @@ def timed_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return with_instants(read_table(spark, folder, "raw_reviews"))
 
 
-def clean_activity(spark: SparkSession, folder: str, *other_columns: str) -> DataFrame:
-    """Game, creation time, vote and any other columns of the distinct, non-blank reviews."""
+def clean_activity(spark: SparkSession, folder: str, *other_measures: Column | str) -> DataFrame:
+    """Game, creation time, vote and any other measures of the distinct, non-blank reviews."""
     raw = read_table(spark, folder, "raw_reviews")
-    return distinct_reviews(raw, [*ACTIVITY_COLUMNS, *other_columns])
+    return distinct_measures(raw, [*ACTIVITY_COLUMNS, *other_measures])
 
 
 def staged_clean_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``clean_activity`` with ids and texts, stored for jobs that read it more than once."""
-    return stage(clean_activity(spark, folder, REVIEW_ID, "review"), "clean")
+    raw = read_table(spark, folder, "raw_reviews")
+    return stage(distinct_reviews(raw, [*ACTIVITY_COLUMNS, REVIEW_ID, "review"]), "clean")
 
 
 def labeled_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +47,8 @@ def stop_words(spark: SparkSession, folder: str) -> list[str]:
     return short_list(read_table(spark, folder, "stop_words"), "word")
 
 
-def stored_model(spark: SparkSession, folder: str) -> TextModel:
+def stored_model(
+    spark: SparkSession, folder: str, intercept: float = MODEL_TERMS_INTERCEPT
+) -> TextModel:
     """The text model that comes with the data."""
-    return TextModel.from_frame(read_table(spark, folder, "model_terms"), MODEL_TERMS_INTERCEPT)
+    return TextModel.from_frame(read_table(spark, folder, "model_terms"), intercept)

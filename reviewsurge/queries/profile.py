@@ -114,7 +114,8 @@ MONTHLY_ACTIVITY_SQL = f"""
 def explore_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the exploration's reports, and give the focus games' spikes ranked by negativity."""
     raw = read_table(spark, sf_dir, "raw_reviews")
-    clean = cleaning.distinct_reviews(raw, ["timestamp_created", *exploration.EXPLORED_COLUMNS])
+    measures = ["timestamp_created", profiling.text_length(), *exploration.EXPLORED_COLUMNS]
+    clean = cleaning.distinct_measures(raw, measures)
     focus = selection.focus_games(read_table(spark, sf_dir, "watchlist"))
     workspace = Workspace.scratch(spark, "exploration")
     return exploration.explore(clean, focus, workspace)["focus_spikes"]

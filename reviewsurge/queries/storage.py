@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewsurge.operators import detection, selection
-from reviewsurge.plans import stages
+from reviewsurge.plans import retargeting, stages
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.schema import RAW_REVIEWS, REVIEW_ID
 from reviewsurge.sources import parquet
@@ -97,15 +97,51 @@ REFRESH_GAME_FOLDERS_SQL = f"""
 """
 
 
-def clustered_selective_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
+def retarget_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the history's extract, bring it in line with a download that adds the feed, and compare.
+
+    Games enter and leave the 500 most reviewed, so appending the new rows would not be enough.
+    """
+    first = read_table(spark, sf_dir, "raw_reviews")
+    second = first.union(read_table(spark, sf_dir, "review_feed").select(*first.columns))
+    watchlist = read_table(spark, sf_dir, "watchlist")
+    workspace = Workspace.scratch(spark, "retarget")
+    retargeting.update_extract(first, watchlist, workspace)
+    before = retargeting.target_activity(workspace)
+    retargeting.update_extract(second, watchlist, workspace)
+    return retargeting.compare_targets(before, retargeting.target_activity(workspace))
+
+
+def _target_activity_sql(download: str) -> str:
+    return f"""
+        WITH {sql.extract(download)}
+        SELECT game, count(language) AS n_rows, {sql.N_NEGATIVE} AS n_negative
+        FROM targets LEFT JOIN "extract" USING (game) GROUP BY game"""
+
+
+RETARGET_EXTRACT_SQL = f"""
+    WITH fuller AS (SELECT * FROM raw_reviews UNION ALL SELECT {sql.RAW_COLUMNS} FROM review_feed),
+    earlier AS ({_target_activity_sql("raw_reviews")}), later AS ({_target_activity_sql("fuller")})
+    SELECT game,
+           CASE WHEN earlier.n_rows IS NULL THEN 'added'
+                WHEN later.n_rows IS NULL THEN 'dropped' ELSE 'kept' END AS status,
+           coalesce(earlier.n_rows, 0) AS rows_before, coalesce(later.n_rows, 0) AS rows_after,
+           coalesce(later.n_negative, 0) AS negative_after
+    FROM earlier FULL JOIN later USING (game)
+"""
+
+
+def clustered_selective_reads(
+    spark: SparkSession, sf_dir: str, period: tuple[datetime, datetime] = LOOKUP_PERIOD
+) -> DataFrame:
     """Store all reviews sorted for lookups, then look some up by game, by time and by vote."""
-    laid_out = parquet.cluster_for_lookups(read_table(spark, sf_dir, "raw_reviews"))
-    stored = Workspace.scratch(spark, "lookups").store(stages.REVIEWS, laid_out)
+    workspace = Workspace.scratch(spark, "lookups")
+    name, path = workspace.table_name(stages.REVIEWS), workspace.path(stages.REVIEWS)
+    stored = parquet.save_for_lookups(read_table(spark, sf_dir, "raw_reviews"), name, path)
     focus = selection.focus_games(read_table(spark, sf_dir, "watchlist"))
-    start, end = (int(moment.timestamp()) for moment in LOOKUP_PERIOD)
     lookups = {
         "game": selection.keep_games(stored, focus),
-        "time": stored.where(F.col("timestamp_created").between(start, end - 1)),
+        "time": stored.where(parquet.created_between(*period)),
         "vote": stored.where(F.col("voted_up") == 0),
     }
     n_ids = F.count_distinct(REVIEW_ID).alias("n_ids")

@@ -2,111 +2,174 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import count, takewhile
-
-from pyspark.sql import DataFrame, SparkSession
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from itertools import chain, count
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewsurge.operators.joins import drop_matching, keep_matching
 from reviewsurge.operators.ranking import top_per_group
 from reviewsurge.sources import files
-from reviewsurge.sources.parquet import write_parquet
+from reviewsurge.sources.parquet import COMPRESSION
 
-COMMITS_PER_SNAPSHOT = 32
+FOLDERS_PER_SHARD = 32
 
-_COMMITS, _SNAPSHOTS = "commits", "snapshots"
-_VERSION = "table_version"
+_VERSION, _SHARD = "table_version", "shard"
 
 
 @dataclass(frozen=True)
+class _State:
+    """The table after one upsert: each shard's folders, oldest first, and that upsert's own."""
+
+    version: int = -1
+    shards: dict[str, list[str]] = field(default_factory=dict)
+    changes: Sequence[str] = ()
+    note: object = None
+
+
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table whose upserts are numbered folders; a key's row is the one written last.
+    """A table whose upserts add folders; a key's row is the one written last.
 
-    A folder counts only once Spark has marked it complete, and none is changed after that. So a
-    write that stops halfway leaves the table as it was, and earlier versions stay readable. Now
-    and then the current rows are written as a snapshot, which later reads start from. There must
-    be one writer at a time.
+    ``shard`` maps the keys to a bounded set of integers. Upserts and lookups open only the shards
+    that they touch, and a shard is rewritten as one folder when it has gathered too many. An upsert
+    counts once the small file that lists its folders is whole, so a write that stops halfway leaves
+    the table as it was. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    commits_per_snapshot: int = COMMITS_PER_SNAPSHOT
+    folders_per_shard: int = FOLDERS_PER_SHARD
+    shard: Column | None = None
+    _own_folders: set[str] = field(default_factory=set, init=False)
 
     def next_version(self) -> int:
         """The number of the next upsert; 0 for a new table."""
-        snapshot, commits = self._current_folders()
-        return max([*snapshot, *commits], default=-1) + 1
+        return self._state().version + 1
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def note(self) -> object:
+        """What the last upsert was given as its ``note``."""
+        return self._state().note
+
+    def upsert(self, rows: DataFrame, version: int | None = None, note: object = None) -> None:
         """Insert or replace rows, at most one per key. A ``version`` that exists is not redone."""
-        due = self.next_version()
+        state = self._state()
+        due, shards = state.version + 1, state.shards
         if version is not None and version < due:
             return
         if version is not None and version > due:
             raise ValueError(f"{self.path} lacks version {due}, so {version} cannot follow")
-        write_parquet(rows.select(*self.schema.names), self._folder(_COMMITS, due))
-        _, commits = self._current_folders()
-        if due not in commits:
-            raise RuntimeError(f"Upserts need Spark to write {files.SUCCESS_MARKER} files")
-        if len(commits) >= self.commits_per_snapshot:
-            write_parquet(self.read(), self._folder(_SNAPSHOTS, due))
+
+        stamp = F.lit(due).cast("long").alias(_VERSION)
+        changes = self._write(rows.select(*self.schema.names, stamp))
+        shards |= {shard: [*shards.get(shard, []), folder] for shard, folder in changes.items()}
+        full = [shards[shard] for shard in changes if len(shards[shard]) >= self.folders_per_shard]
+        if full:
+            compacted = self._write(self._latest(self._scan(chain(*full))))
+            shards |= {shard: [folder] for shard, folder in compacted.items()}
+        after = _State(due, shards, list(changes.values()), note)
+        files.write_text(self.spark, self._state_file(due), json.dumps(vars(after)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version.
 
-        Only the rows written after the first folder are ranked; that large one is just filtered.
+        Only rows written after a shard's first folder are ranked; that large one is just filtered.
         """
-        snapshot, commits = self._current_folders(before)
-        base = self._scan(_SNAPSHOTS, snapshot) if snapshot else self._scan(_COMMITS, commits[:1])
-        later = commits if snapshot else commits[1:]
-        if not later:
-            return base.drop(_VERSION)
-        changed = self._scan(_COMMITS, later)
-        unchanged = drop_matching(base.drop(_VERSION), changed.select(*self.keys))
-        return unchanged.unionByName(self._latest(changed))
+        shards = self._state(before).shards.values()
+        rows = self._scan(folders[0] for folders in shards)
+        if later := [folder for folders in shards for folder in folders[1:]]:
+            changed = self._scan(later)
+            rows = drop_matching(rows, changed.select(*self.keys)).union(self._latest(changed))
+        return rows.drop(_VERSION)
 
     def changes(self, versions: Sequence[int]) -> DataFrame:
         """The rows that the given upserts left behind."""
-        written = self._scan(_COMMITS, versions)
-        return self._latest(written) if len(versions) > 1 else written.drop(_VERSION)
+        written = self._scan(chain(*(self._stored_state(version).changes for version in versions)))
+        return (self._latest(written) if len(versions) > 1 else written).drop(_VERSION)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the rows that match ``keys`` on some or all of the key columns."""
-        snapshot, commits = self._current_folders(before)
-        stored = self._scan(_SNAPSHOTS, snapshot).unionByName(self._scan(_COMMITS, commits))
-        if snapshot or commits:
-            stored = keep_matching(stored, keys)
-        return self._latest(stored) if len(snapshot + commits) > 1 else stored.drop(_VERSION)
+        """Like ``read``, for the rows that match ``keys``, which must determine the shard."""
+        shards = self._state(before).shards
+        if shards and self.shard is not None:
+            touched = {str(shard) for (shard,) in keys.select(self.shard).distinct().collect()}
+            shards = {shard: folders for shard, folders in shards.items() if shard in touched}
+        found = self._scan(chain(*shards.values()))
+        if shards:
+            found = keep_matching(found, keys)
+        has_history = any(len(folders) > 1 for folders in shards.values())
+        return (self._latest(found) if has_history else found).drop(_VERSION)
+
+    def vacuum(self) -> None:
+        """Remove the folders that this very object wrote and the last two versions do not need."""
+        for folder in self._own_folders - self._needed_folders():
+            file_system, location = files.locate(self.spark, f"{self.path}/rows/{folder}")
+            file_system.delete(location, True)
+            self._own_folders.remove(folder)
+
+    def obsolete_folders(self) -> list[str]:
+        """What earlier runs left behind that the last two versions do not need."""
+        root, needed = f"{self.path}/rows", self._needed_folders()
+        written = (self._shards_in(write).values() for write in files.child_names(self.spark, root))
+        return sorted(f"{root}/{folder}" for folder in chain(*written) if folder not in needed)
+
+    def _needed_folders(self) -> set[str]:
+        last = self._state()
+        states = last, self._state(last.version)
+        return {name for state in states for name in chain(state.changes, *state.shards.values())}
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows into a new folder for each of their shards, and return those by shard."""
+        write = uuid4().hex
+        if self.shard is None:
+            rows.write.parquet(f"{self.path}/rows/{write}/{_SHARD}=0", compression=COMPRESSION)
+        else:
+            laid_out = rows.withColumn(_SHARD, self.shard).hint("rebalance", _SHARD)
+            laid_out.sortWithinPartitions(_SHARD, *self.keys).write.parquet(
+                f"{self.path}/rows/{write}", partitionBy=_SHARD, compression=COMPRESSION
+            )
+        folders = self._shards_in(write)
+        self._own_folders.update(folders.values())
+        return folders
+
+    def _shards_in(self, write: str) -> dict[str, str]:
+        names = files.child_names(self.spark, f"{self.path}/rows/{write}")
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
 
     def _latest(self, written: DataFrame) -> DataFrame:
-        return top_per_group(written, 1, self.keys, [F.desc(_VERSION)]).select(*self.schema.names)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{_VERSION}={version}"
+        return top_per_group(written, 1, self.keys, [F.desc(_VERSION)]).select(*written.columns)
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_VERSION, LongType())])
-        if not versions:
-            # The limit tells the optimizer that there are no rows.
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
-
-    def _current_folders(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The last complete snapshot, if there is one, and the complete commits after it."""
-
-        def is_usable(kind: str, version: int) -> bool:
-            is_early = before is None or version < before
-            return is_early and files.is_complete(self.spark, self._folder(kind, version))
-
-        names = files.child_names(self.spark, f"{self.path}/{_SNAPSHOTS}")
-        snapshots = (int(name.partition("=")[2]) for name in names if name.startswith(_VERSION))
-        start = next(filter(partial(is_usable, _SNAPSHOTS), sorted(snapshots, reverse=True)), -1)
-        commits = takewhile(partial(is_usable, _COMMITS), count(start + 1))
-        return [start] if start >= 0 else [], list(commits)
+        if paths := [f"{self.path}/rows/{folder}" for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # The limit tells the optimizer that there are no rows.
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _state_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version}.json"
+
+    def _stored_state(self, version: int) -> _State:
+        if version < 0:
+            return _State()
+        return _State(**json.loads(files.read_text(self.spark, self._state_file(version))))
+
+    def _state(self, before: int | None = None) -> _State:
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._state_file(version))
+
+        bound = next(filter(is_missing, (2**power - 1 for power in count())))
+        last = bisect_left(range(bound), True, key=is_missing) - 1
+        if before is not None and before <= last:
+            return self._stored_state(before - 1)
+        try:
+            return self._stored_state(last)
+        except json.JSONDecodeError:
+            return self._stored_state(last - 1)

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewsurge.functions.times import instant, utc_month
+from reviewsurge.functions.times import utc_day
 from reviewsurge.sources import files
 
 COMPRESSION = "snappy"
 
+# Lookups skip whole row groups, so the layouts for them keep those smaller than usual.
+LOOKUP_ROW_GROUP_BYTES = 8 << 20
+YEAR = "created_year"
+SHELVES = 32
+
+_ROW_GROUP = "parquet.block.size"
+
 # Spark would read these folder values back as null, so they are stored behind a prefix, as are
 # names that start with the prefix themselves.
 NULL_FOLDER_VALUES = ("", "__HIVE_DEFAULT_PARTITION__")
@@ -25,14 +34,14 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_table(rows: DataFrame, name: str, path: str) -> DataFrame:
+def save_table(rows: DataFrame, name: str, path: str, **options: object) -> DataFrame:
     """Create or replace a catalog table, and return it.
 
     Its files are plain Snappy Parquet at ``path``, so one write also serves as the export.
     """
     # The catalog would resolve a relative path against its warehouse folder.
-    location = files.qualified(rows.sparkSession, path)
-    rows.write.saveAsTable(name, "parquet", "overwrite", path=location, compression=COMPRESSION)
+    options |= {"path": files.qualified(rows.sparkSession, path), "compression": COMPRESSION}
+    rows.write.saveAsTable(name, "parquet", "overwrite", **options)
     return rows.sparkSession.table(name)
 
 
@@ -49,15 +58,57 @@ def cluster_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def cluster_for_lookups(reviews: DataFrame) -> DataFrame:
-    """Lay raw reviews out for lookups by vote, by creation time and by game.
+def save_for_lookups(
+    reviews: DataFrame, name: str, path: str, row_group_bytes: int = LOOKUP_ROW_GROUP_BYTES
+) -> DataFrame:
+    """Create or replace a table of raw reviews for lookups by vote, creation time and game.
 
-    Keys go from fewest values to most, so each kind of lookup reads a few contiguous runs: one for
-    a vote, one per vote for a period, and one per vote and month for a game.
+    Vote and ``created_year`` are folders, so no file spans two of them. Inside, rows are sorted by
+    game and time, so each row group covers few names and its statistics rule out all others.
     """
-    month = utc_month(instant("timestamp_created"))
-    keyed = reviews.withColumn("_month", month)
-    return cluster_by(keyed, ["voted_up", "_month", "game", "timestamp_created"]).drop("_month")
+    folders = ["voted_up", YEAR]
+    dated = reviews.withColumn(YEAR, _year_folder(F.col("timestamp_created")))
+    laid_out = cluster_by(dated, [*folders, "game", "timestamp_created"])
+    return save_table(laid_out, name, path, partitionBy=folders, **{_ROW_GROUP: row_group_bytes})
+
+
+def created_between(start: datetime, end: datetime) -> Column:
+    """Selects a period, without its end, from such a table, and opens only the years it touches."""
+    first, last = F.lit(math.ceil(start.timestamp())), F.lit(math.ceil(end.timestamp()) - 1)
+    years = F.col(YEAR).between(_year_folder(first), _year_folder(last))
+    return years & F.col("timestamp_created").between(first, last)
+
+
+def _year_folder(unix_seconds: Column) -> Column:
+    """The UTC year. Missing and absurd times join the first or last year of 32-bit Unix time."""
+    plausible = F.least(F.greatest(unix_seconds, F.lit(0)), F.lit(2**32))
+    return F.year(utc_day(F.timestamp_seconds(plausible)))
+
+
+def write_shelved(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Store the rows of any number of games for ``read_shelved``, in place of earlier output.
+
+    Games are hashed into a fixed number of folders, and sorted by name and ``order`` within them.
+    """
+    laid_out = cluster_by(rows.withColumn("shelf", _shelf("game")), ["shelf", "game", *order])
+    laid_out.write.option(_ROW_GROUP, LOOKUP_ROW_GROUP_BYTES).parquet(
+        path, mode="overwrite", partitionBy="shelf", compression=COMPRESSION
+    )
+
+
+def read_shelved(spark: SparkSession, path: str, columns: str, games: Sequence[str]) -> DataFrame:
+    """The declared ``columns`` of some games, from only their folders and row groups."""
+    shelves = spark.range(1, numPartitions=1).select(_shelf_numbers(games)).first()[0]
+    stored = spark.read.schema(f"{columns}, shelf int").parquet(path)
+    return stored.where(F.col("shelf").isin(shelves) & F.col("game").isin(list(games))).drop("shelf")
+
+
+def _shelf(game: Column | str) -> Column:
+    return F.pmod(F.hash(game), F.lit(SHELVES))
+
+
+def _shelf_numbers(games: Sequence[str]) -> Column:
+    return F.array_distinct(F.transform(F.lit(list(games)).cast("array<string>"), _shelf))
 
 
 def write_by_game(rows: DataFrame, path: str, *, keep_other_games: bool = False) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from datetime import date
@@ -13,9 +14,12 @@ from reviewsurge.functions.numeric import rounded_ratio
 from reviewsurge.functions.text import SPACE_SEPARATORS, has_visible_text, is_blank, terms
 from reviewsurge.functions.times import instant, utc_day, utc_month
 from reviewsurge.operators import cleaning
+from reviewsurge.plans import stages
+from reviewsurge.queries import bombing
 from reviewsurge.sources.tables import read_table
 from tests.comparison import assert_same_rows, physical_plan, values
 from tests.made_up import DAY, frame, review
+from tests.plans import recorded_plans
 
 
 def test_the_earliest_copy_wins_and_ties_go_by_the_other_columns(spark):
@@ -69,9 +73,33 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, sample_tables):
     assert "row_number(), 1, Partial" in physical_plan(first)
 
 
-def test_the_plan_for_few_copies_gives_the_same_table(spark, awkward_tables):
+def test_measures_are_those_of_the_copies_that_win_in_full(spark, awkward_tables):
     raw = read_table(spark, awkward_tables, "raw_reviews")
-    assert_same_rows(cleaning.clean_reviews(raw, few_copies=True), cleaning.clean_reviews(raw))
+    columns = ["recommendationid", "game", "timestamp_created", "voted_up", "votes_up"]
+    wanted = cleaning.distinct_reviews(raw, columns)
+    assert_same_rows(cleaning.distinct_measures(raw, columns), wanted)
+
+
+def test_counting_days_shuffles_the_text_only_of_contested_ids(spark, sample_tables):
+    with recorded_plans() as plans:
+        plans.add(bombing.day_labels(spark, sample_tables))
+    of_all_rows, of_contested_ids = plans
+    shuffled = re.findall(r"\) Exchange\nInput .*", of_all_rows)
+
+    assert len(shuffled) == 1 and "review#" not in shuffled[0]
+    assert "LeftSemi" in of_contested_ids
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+@pytest.mark.parametrize("kept", ["true", "review IS NULL", "false"])
+def test_the_cleaning_job_counts_defects_as_it_writes(
+    spark, settings, awkward_tables, workspace, adaptive, kept
+):
+    settings({"spark.sql.adaptive.enabled": adaptive})
+    raw = read_table(spark, awkward_tables, "raw_reviews").where(kept)
+    report = cleaning.quality_report(raw).first().asDict()
+    report["clean"], report["removed"] = report.pop("rows_after"), report.pop("rows_removed")
+    assert stages.store_clean_reviews(raw, workspace).figures == report
 
 
 def test_space_separators_are_the_whole_unicode_category():

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewsurge.operators import cleaning
-from reviewsurge.plans import exploration, stages
+from reviewsurge.plans import exploration, retargeting, stages
 from reviewsurge.plans.preparation import Preparation
-from reviewsurge.schema import CSV_RECORDS
+from reviewsurge.schema import CSV_RECORDS, RAW_REVIEWS
 from reviewsurge.sources.files import MissingInputError
-from reviewsurge.sources.tables import key_table
+from reviewsurge.sources.tables import key_table, read_table
 from tests import made_up
 from tests.comparison import assert_same_rows, values
 from tests.made_up import csv_text, frame, history, review
@@ -56,7 +56,8 @@ def test_starting_at_a_stage_replaces_tables_without_doubling_rows(spark, prepar
 
     assert actions(runs) == ["reused", "reused", "rebuilt", "rebuilt"]
     for name in (stages.REVIEWS, stages.REVIEWS_BY_GAME):
-        assert_same_rows(spark.table(workspace.table_name(name)), workspace.load(stages.EXTRACT))
+        table = spark.table(workspace.table_name(name)).select(*RAW_REVIEWS.names)
+        assert_same_rows(table, workspace.load(stages.EXTRACT))
     assert spark.table(workspace.table_name(stages.REVIEWS_CLEAN)).count() == 142
 
 
@@ -79,6 +80,47 @@ def test_a_new_watchlist_or_download_outdates_the_extract(spark, preparation, wo
     assert actions(fresh.run(stop_after="extract")) == ["rebuilt", "rebuilt"]
 
 
+def test_a_download_replaced_under_the_same_name_is_read_again(spark, workspace, tmp_path):
+    def run_on(records):
+        runs = Preparation(workspace, records, key_table(spark, [])).run(stop_after="count")
+        return runs["count"].action, runs["count"].figures["parsed"]
+
+    def stored(count):
+        records = made_up.records(csv_text(review()) for _ in range(count))
+        made_up.write_tables(tmp_path, {"review_dump": records})
+        return read_table(spark, str(tmp_path), "review_dump")
+
+    assert run_on(stored(2)) == ("built", 2)
+    assert run_on(stored(5)) == ("rebuilt", 5)
+    for count in (1, 3):
+        assert run_on(download(spark, [review()] * count)) == ("rebuilt", count)
+
+
+def test_every_absent_watchlist_name_is_stored(spark, preparation, workspace, caplog):
+    absent = sorted(f"Absent {number}" for number in range(150))
+    replace(preparation, watchlist=key_table(spark, [*absent, "Small"])).run(stop_after="extract")
+    assert values(workspace.load(stages.MISSING_GAMES)) == absent
+    assert "150 watched games" in caplog.text
+
+
+def test_a_fuller_download_moves_the_targets_once(spark, workspace):
+    reviews = history("Former", [(3, 0)]) + history("Rising", [(2, 1)])
+    first = workspace.store("first", frame(spark, reviews))
+    second = workspace.store("second", frame(spark, reviews + history("Rising", [(4, 4)])))
+
+    def update(download):
+        return retargeting.update_extract(download, key_table(spark, ["Absent"]), workspace, 1)
+
+    assert update(first)
+    before = retargeting.target_activity(workspace)
+    assert update(second) and not update(second)
+    assert values(retargeting.compare_targets(before, retargeting.target_activity(workspace))) == [
+        ("Absent", "kept", 0, 0, 0),
+        ("Former", "dropped", 3, 0, 0),
+        ("Rising", "added", 0, 6, 5),
+    ]
+
+
 def test_the_first_stages_warn_and_report(preparation, workspace, caplog):
     with pytest.raises(MissingInputError, match=stages.GAME_COUNTS):
         stages.store_extract(preparation.records, preparation.watchlist, workspace)

@@ -71,11 +71,21 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, lopsided, limit):
     keys = spark.createDataFrame([("hot",), ("hot",), (None,)], "game string")
     kept = joins.keep_matching(lopsided, keys, limit)
 
-    assert ("BroadcastHashJoin" in physical_plan(kept)) == (limit == 3)
+    assert ("BroadcastHashJoin LeftSemi" in physical_plan(kept)) == (limit == 3)
     assert_same_rows(kept, lopsided.where("game = 'hot' OR game IS NULL"))
     assert_same_rows(joins.drop_matching(lopsided, keys, limit), lopsided.where("game != 'hot'"))
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_hot_key_is_split_when_keys_are_too_many_to_broadcast(spark, hot):
+    game = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, N_ROWS, 1, 40).select(game.alias("game"))
+    kept = joins.keep_matching(rows, rows, max_broadcast_rows=5, rows_per_salt=50)
+
+    assert_same_rows(kept, rows)
+    assert largest_partition(kept) < N_ROWS / 4
+
+
 @pytest.mark.parametrize("max_inline", [1, 10])
 def test_long_and_short_game_lists_select_alike(spark, lopsided, max_inline):
     games = spark.createDataFrame([("hot",), ("hot",), ("3",), (None,)], "game string")

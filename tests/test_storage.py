@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from datetime import UTC, datetime
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -10,16 +12,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewsurge.operators.cleaning import with_instants
 from reviewsurge.operators.selection import negative_count
+from reviewsurge.plans import exploration
 from reviewsurge.queries import games
 from reviewsurge.schema import RAW_REVIEWS
 from reviewsurge.sources import parquet, scratch
-from reviewsurge.sources.files import MissingInputError
+from reviewsurge.sources.files import MissingInputError, write_text
 from reviewsurge.sources.keyed_table import KeyedTable
 from reviewsurge.sources.tables import read_table
 from reviewsurge.sources.workspace import Workspace
 from tests.comparison import physical_plan, values
-from tests.made_up import ODD_NAMES, frame, review
+from tests.made_up import DAY, FIRST_DAY, ODD_NAMES, frame, history, review
 
 COUNTS = StructType().add("game", "string").add("n", "integer")
 
@@ -58,13 +62,46 @@ def test_game_folders_are_replaced_singly_or_all(spark, workspace):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_the_sorted_layout_keeps_negative_reviews_in_few_files(spark, sample_tables, tmp_path):
-    reviews = read_table(spark, sample_tables, "raw_reviews")
-    parquet.write_parquet(parquet.cluster_for_lookups(reviews), str(tmp_path / "sorted"))
-    votes = [pq.read_table(file)["voted_up"].to_pylist() for file in tmp_path.glob("sorted/part-*")]
-
-    assert len(votes) == 8
-    assert sum(0 in file_votes for file_votes in votes) <= 3
+def test_every_kind_of_lookup_skips_most_row_groups(spark, tmp_path):
+    start, end = datetime(2023, 5, 1, tzinfo=UTC), datetime(2023, 6, 1, tzinfo=UTC)
+    reviews = spark.range(200_000).select(
+        F.concat(F.lit("game "), F.floor(F.exp(6 * F.rand(1)))).alias("game"),
+        (end.timestamp() - 1_200 * DAY * F.rand(2)).cast("long").alias("timestamp_created"),
+        (F.rand(3) < 0.85).cast("int").alias("voted_up"),
+        F.md5(F.col("id").cast("string")).alias("review"),
+    )
+    table = parquet.save_for_lookups(reviews, "for_lookups", str(tmp_path / "sorted"), 64 << 10)
+    groups = [
+        (str(file), pq.read_metadata(file).row_group(number))
+        for file in tmp_path.rglob("*.parquet")
+        for number in range(pq.read_metadata(file).num_row_groups)
+    ]
+
+    def may_hold(column, low, high):
+        bounds = [group.column(column).statistics for _, group in groups]
+        return sum(bound.min <= high and low <= bound.max for bound in bounds)
+
+    assert may_hold(0, "game 1", "game 1") < 0.25 * len(groups)
+    assert may_hold(0, "game 50", "game 50") < 0.1 * len(groups)
+    assert may_hold(1, start.timestamp(), end.timestamp()) < 0.25 * len(groups)
+    assert sum("voted_up=0" in file for file, _ in groups) < 0.25 * len(groups)
+    by_time = physical_plan(table.where(parquet.created_between(start, end)))
+    assert re.search(r"PartitionFilters: .*created_year#\d+ >= 2023", by_time)
+
+
+def test_a_game_is_looked_up_without_reading_the_other_shelves(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    reviews = [row for number in range(60) for row in history(f"Game {number}", [(4, 1)])]
+    exploration.store_for_game_lookups(with_instants(frame(spark, reviews)), workspace)
+    stored = list(tmp_path.rglob("*.parquet"))
+    others = [file for file in stored if "Game 7" not in pq.read_table(file)["game"].to_pylist()]
+    for file in others:
+        file.write_text("made unreadable for the test")
+
+    assert len(others) > 20
+    assert values(exploration.look_up_games(["Game 7"], workspace)) == [
+        ("Game 7", FIRST_DAY, 4, 1, None, False, 4, 0.25)
+    ]
 
 
 def test_a_table_lies_in_its_workspace_even_under_a_relative_path(spark):
@@ -78,9 +115,9 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "raw_reviews")
 
 
-@pytest.mark.parametrize("commits_per_snapshot", [2, 100])
-def test_the_last_upsert_of_a_key_counts(spark, workspace, commits_per_snapshot):
-    table = KeyedTable(spark, workspace.path("counts"), COUNTS, ["game"], commits_per_snapshot)
+@pytest.mark.parametrize("folders_per_shard", [2, 100])
+def test_the_last_upsert_of_a_key_counts(spark, workspace, folders_per_shard):
+    table = KeyedTable(spark, workspace.path("counts"), COUNTS, ["game"], folders_per_shard)
     assert table.read().isEmpty()
     for upsert in ({"a": 1, "b": 1, None: 1}, {"a": 2}, {}, {None: 4, "c": 4}, {"a": 5}):
         table.upsert(counts(spark, upsert))
@@ -105,13 +142,34 @@ def test_a_failed_or_repeated_upsert_changes_nothing(spark, workspace):
     assert values(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_an_upsert_that_would_be_lost_is_refused(spark, workspace, settings):
+def test_no_upsert_gets_lost(spark, workspace, settings):
     table = KeyedTable(spark, workspace.path("counts"), COUNTS, ["game"])
     with pytest.raises(ValueError, match="lacks version 0"):
         table.upsert(counts(spark, {"a": 1}), version=1)
     settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": False})
-    with pytest.raises(RuntimeError, match="_SUCCESS"):
-        table.upsert(counts(spark, {"a": 1}))
+    table.upsert(counts(spark, {"a": 1}))
+    # A made-up list of folders whose write broke off.
+    write_text(spark, workspace.path("counts/versions/1.json"), '{"version": 1, "sha')
+    table.upsert(counts(spark, {"b": 2}), version=1)
+    assert values(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_only_touched_shards_are_compacted_and_only_own_folders_removed(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), COUNTS, ["game"], 3, F.length("game"))
+
+    opened().upsert(counts(spark, {"a": 0, "untouched": 0}))
+    (from_earlier_run,) = tmp_path.glob("rows/*/shard=1")
+    table = opened()
+    for number in range(1, 8):
+        table.upsert(counts(spark, {"a": number}))
+        table.vacuum()
+
+    assert values(table.read()) == [("a", 7), ("untouched", 0)]
+    assert values(table.read(before=7)) == [("a", 6), ("untouched", 0)]
+    assert len(list(tmp_path.glob("rows/*/shard=9"))) == 1
+    assert len(list(tmp_path.glob("rows/*/shard=1"))) == 4
+    assert table.obsolete_folders() == [str(from_earlier_run)]
 
 
 def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
