@@ -17,7 +17,12 @@ from reviewsurge.sources.tables import read_table
 from reviewsurge.sources.workspace import Workspace
 from reviewsurge.streaming.alerts import EarlyWarning
 from reviewsurge.streaming.appends import ExtractReviews, ScoreReviews
-from reviewsurge.streaming.backfill import backfill, slices_by_arrival, slices_by_key
+from reviewsurge.streaming.backfill import (
+    backfill,
+    backfill_files,
+    slices_by_arrival,
+    slices_by_key,
+)
 from reviewsurge.streaming.counts import DailyActivity, GameCounts
 from reviewsurge.streaming.merges import BombingDays, CleanReviews
 
@@ -32,9 +37,9 @@ def _feed_slices(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
 
 def stream_extract_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the download as its files land, keeping the watched games' English reviews."""
-    records = read_table(spark, sf_dir, "review_dump", spread=True)
+    records = read_table(spark, sf_dir, "review_dump")
     job = ExtractReviews(Workspace.scratch(spark, "stream"), read_table(spark, sf_dir, "watchlist"))
-    return backfill(job, slices_by_key(records, "file_name"))
+    return backfill_files(job, records)
 
 
 STREAM_EXTRACT_REVIEWS_SQL = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ from reviewsurge.streaming.base import StreamJob
 
 ARRIVAL_ORDER = ("received_at", "feed_id")
 
+_COUNTS_DDL = f"{DAILY_COUNTS_DDL}, last struct<received_at: timestamp, feed_id: bigint>"
 _ALERTS_DDL = (
     "game string, day date, feed_id bigint, received_at timestamp, "
     "n_reviews bigint, n_negative bigint"
@@ -45,11 +46,28 @@ def first_breaches(deliveries: DataFrame, days: DataFrame, rule: BombingRule) ->
     return top_per_group(breaches, 1, GAME_DAY, ARRIVAL_ORDER)
 
 
+def _counted_on(carried: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each day's counts and ``last`` arrival after the deliveries. Fails if one comes too early."""
+    arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
+    both = carried.unionByName(deliveries.select("*", arrival), allowMissingColumns=True)
+    complaint = F.format_string("Deliveries for %s on %s are out of order", *map(_text, GAME_DAY))
+    last = F.when(F.min("arrival") <= F.max("last"), F.raise_error(complaint))
+    return both.groupBy(*GAME_DAY).agg(
+        *(F.sum(name).alias(name) for name in DAY_COUNTS),
+        last.otherwise(F.max("arrival")).alias("last"),
+    )
+
+
+def _text(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
 class EarlyWarning(StreamJob):
     """Raises at most one alert per game and day, against baselines that stay fixed.
 
     The baselines are taken from ``history`` on the job's first run in a workspace. Batches must
-    come in order of arrival; within a batch the order of rows does not matter.
+    come in order of arrival; within a batch the order of rows does not matter. A batch that goes
+    back behind what a game's day has already counted is refused, since alerts cannot be withdrawn.
     """
 
     name = "early_warning"
@@ -59,7 +77,7 @@ class EarlyWarning(StreamJob):
     ) -> None:
         super().__init__(workspace)
         self._rule = rule
-        self._counts = self._table("counts", DAILY_COUNTS_DDL)
+        self._counts = self._table("counts", _COUNTS_DDL)
         self._alerts = self._table("alerts", _ALERTS_DDL)
         baselines = f"{self.name}/baselines"
         if not files.is_complete(workspace.spark, workspace.path(baselines)):
@@ -71,6 +89,11 @@ class EarlyWarning(StreamJob):
         path = self.workspace.path(f"{self.name}/{part}")
         return KeyedTable(self.workspace.spark, path, StructType.fromDDL(columns), GAME_DAY)
 
+    def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+        if max_files_per_batch is not None:
+            raise ValueError("Alerts need all files of a landing in one batch, so take no limit")
+        return super().watch(folder)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Process one batch. The counts are versioned by its id, so redoing it adds nothing."""
         deliveries = detection.with_day(with_instants(batch)).select(
@@ -80,10 +103,12 @@ class EarlyWarning(StreamJob):
             F.col("voted_up").eqNullSafe(0).cast("bigint").alias("n_negative"),
         )
         carried = self._counts.lookup(deliveries.select(*GAME_DAY).distinct(), before=batch_id)
-        self._counts.upsert(detection.add_counts(carried, deliveries), batch_id)
+        self._counts.upsert(_counted_on(carried, deliveries), batch_id)
         suspects = checkpoint(self._suspect_days(batch_id))
         if not suspects.isEmpty():
             self._alerts.upsert(first_breaches(deliveries, suspects, self._rule))
+        self._counts.vacuum()
+        self._alerts.vacuum()
 
     def _suspect_days(self, batch_id: int) -> DataFrame:
         """The batch's days that have no alert yet and by its end are busy enough for one.

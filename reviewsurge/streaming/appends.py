@@ -9,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewsurge.models.text_model import TextModel
 from reviewsurge.operators.selection import extract_targets
-from reviewsurge.schema import CSV_RECORDS, FILE_LISTING, REVIEW_ID
+from reviewsurge.schema import CSV_RECORDS, FILE_LISTING, RAW_REVIEWS, REVIEW_ID
 from reviewsurge.sources.csv_download import read_records
 from reviewsurge.sources.csv_records import parse_records
 from reviewsurge.sources.parquet import COMPRESSION
-from reviewsurge.sources.tables import MAX_LIST_VALUES, short_list
 from reviewsurge.sources.workspace import Workspace
 from reviewsurge.streaming.base import StreamJob
 
+# A batch's file names are collected, so there is always a limit. Further files wait for the next.
+CSV_FILES_PER_BATCH = 10_000
+
 
 class AppendJob(StreamJob):
     """Every output row comes from one input row. The sink's own log keeps out repeats."""
@@ -46,6 +48,9 @@ class ExtractReviews(AppendJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return extract_targets(parse_records(stream), self._games)
 
+    def result(self) -> DataFrame:
+        return self.workspace.spark.read.schema(RAW_REVIEWS).parquet(self.workspace.path(self.name))
+
 
 class ExtractCsvFiles(StreamJob):
     """Like ``ExtractReviews``, for CSV files as they are downloaded. They must land whole.
@@ -63,10 +68,10 @@ class ExtractCsvFiles(StreamJob):
 
     def watch(self, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
         listing = self.workspace.spark.readStream.format("binaryFile").schema(self.input_schema)
-        return listing.load(folder, maxFilesPerTrigger=max_files_per_batch or MAX_LIST_VALUES)
+        return listing.load(folder, maxFilesPerTrigger=max_files_per_batch or CSV_FILES_PER_BATCH)
 
     def _apply(self, new_files: DataFrame, batch_id: int) -> None:
-        if paths := short_list(new_files, "path"):
+        if paths := [row.path for row in new_files.collect()]:
             reviews = parse_records(read_records(self.workspace.spark, *paths))
             extract = extract_targets(reviews, self._games)
             self.workspace.store(f"{self.name}/batch={batch_id}", extract)

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewsurge.sources import files
 from reviewsurge.streaming.base import StreamJob, read_landing
 
 SLICES = 3
@@ -39,3 +40,16 @@ def backfill(job: StreamJob, slices: Sequence[DataFrame]) -> DataFrame:
         rows.write.parquet(landing, mode="append")
         job.catch_up(read_landing(rows.sparkSession, landing, rows.schema))
     return job.result()
+
+
+def backfill_files(job: StreamJob, records: DataFrame, batches: int = SLICES) -> DataFrame:
+    """Land the records of each ``file_name`` as a unit of their own, and run the job on them all.
+
+    The trigger takes as many units at a time as give about this number of ``batches``.
+    """
+    landing = job.workspace.path(f"landing/{job.name}")
+    units = records.withColumn("unit", F.md5("file_name")).hint("rebalance", "unit")
+    units.write.parquet(landing, mode="append", partitionBy="unit")
+    per_batch = max(1, len(files.child_names(records.sparkSession, landing)) // batches)
+    job.catch_up(job.watch(landing, per_batch))
+    return job.result()

@@ -33,9 +33,13 @@ class CountJob(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The counts over the whole stream."""
 
+    def _apply(self, changed_counts: DataFrame, _: int) -> None:
+        self._counts.upsert(changed_counts)
+        self._counts.vacuum()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changed_counts = self.aggregate(stream).writeStream.outputMode("update")
-        return changed_counts.foreachBatch(lambda counts, _: self._counts.upsert(counts))
+        return changed_counts.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self._counts.read()

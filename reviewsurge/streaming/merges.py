@@ -35,9 +35,12 @@ class CleanReviews(StreamJob):
         super().__init__(workspace)
         self._reviews = _review_table(workspace, self.name, [*_COUNTED_COLUMNS, "review"])
 
+    def _apply(self, batch: DataFrame, _: int) -> None:
+        self._reviews.merge(batch)
+        self._reviews.copies.vacuum()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        deliveries = stream.select(*_COUNTED_COLUMNS, "review")
-        return deliveries.writeStream.foreachBatch(lambda batch, _: self._reviews.merge(batch))
+        return stream.select(*_COUNTED_COLUMNS, "review").writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self._reviews.read().select(
@@ -60,6 +63,7 @@ class BombingDays(StreamJob):
     def _apply(self, batch: DataFrame, _: int) -> None:
         self._reviews.merge(batch)
         self._days.catch_up()
+        self._days.vacuum()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*_COUNTED_COLUMNS, "review").writeStream.foreachBatch(self._apply)

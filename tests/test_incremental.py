@@ -8,19 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewsurge.operators import cleaning
+from reviewsurge.operators.detection import BombingRule
 from reviewsurge.plans.upkeep import CleanReviewTable, merge_and_relabel
 from reviewsurge.queries import streams
 from reviewsurge.queries.inputs import stored_model
-from reviewsurge.schema import REVIEW_FEED
+from reviewsurge.schema import CSV_RECORDS, REVIEW_FEED
 from reviewsurge.sources.keyed_table import KeyedTable
 from reviewsurge.sources.tables import key_table, read_table
+from reviewsurge.sources.workspace import Workspace
 from reviewsurge.streaming.alerts import EarlyWarning
-from reviewsurge.streaming.appends import ExtractCsvFiles, ScoreReviews
-from reviewsurge.streaming.backfill import backfill, slices_by_arrival, slices_by_key
+from reviewsurge.streaming.appends import ExtractCsvFiles, ExtractReviews, ScoreReviews
+from reviewsurge.streaming.backfill import (
+    backfill,
+    backfill_files,
+    slices_by_arrival,
+    slices_by_key,
+)
 from reviewsurge.streaming.counts import DailyActivity, GameCounts
 from reviewsurge.streaming.merges import BombingDays, CleanReviews
 from tests.comparison import assert_same_rows, run_sql, values
-from tests.made_up import FIRST_DAY, START, csv_text, deliveries, frame, history, review
+from tests.made_up import FIRST_DAY, START, csv_text, deliveries, frame, history, records, review
 
 BOMBED = [(2, 0)] * 20 + [(30, 30)]
 BOMBING_DAY = FIRST_DAY + timedelta(20)
@@ -35,6 +42,32 @@ def test_merging_in_any_batches_or_twice_equals_cleaning_once(spark, awkward_tab
     assert table.copies.changes([3]).isEmpty()
 
 
+def test_a_merge_opens_only_the_id_ranges_that_it_touches(spark, tmp_path):
+    table = CleanReviewTable(Workspace(spark, str(tmp_path)), range_bits=4)
+    table.merge(frame(spark, [review(recommendationid=number) for number in range(80)]))
+    untouched = {file: file.read_bytes() for file in tmp_path.rglob("shard=[!1]/*.parquet")}
+    for file in untouched:
+        file.write_text("made unreadable for the test")
+
+    earlier = review(recommendationid=17, timestamp_created=0, review="earlier")
+    tied = [review(recommendationid=18, review="a tie won"), review(recommendationid=19, review="z")]
+    table.merge(frame(spark, [earlier, *tied, review(recommendationid=500, review="new")]))
+    for file, content in untouched.items():
+        file.write_bytes(content)
+
+    assert len(untouched) == 4
+    assert table.read().count() == 81
+    changed = table.read().where("review != 'great fun'")
+    assert values(changed, "review") == ["a tie won", "earlier", "new"]
+
+
+def test_a_changed_rule_leaves_no_old_label(spark, workspace):
+    merge_and_relabel(frame(spark, history("Alpha", BOMBED)), workspace)
+    other_game = frame(spark, [review(game="Beta")])
+    changed = merge_and_relabel(other_game, workspace, BombingRule(volume_z=100))
+    assert values(changed) == [("Alpha", BOMBING_DAY, 1, 0)]
+
+
 def test_a_later_rush_clears_a_day_that_got_no_new_rows(spark, workspace):
     def changes(reviews):
         return values(merge_and_relabel(frame(spark, reviews), workspace))
@@ -101,6 +134,24 @@ def test_an_alert_counts_earlier_batches_and_is_raised_once(spark, workspace):
     assert values(backfill(job, batches), "feed_id", "n_reviews", "n_negative") == [(7, 8, 2)]
 
 
+def test_alerts_refuse_batches_that_could_break_the_order_of_arrival(spark, workspace):
+    job = EarlyWarning(workspace, frame(spark, history("Alpha", [(1, 0), (2, 0)])))
+    feed = deliveries([review() for _ in range(4)])
+    with pytest.raises(ValueError, match="one batch"):
+        job.watch(workspace.root, max_files_per_batch=1)
+    with pytest.raises(StreamingQueryException, match="Alpha on 2023-04-20 are out of order"):
+        backfill(job, [frame(spark, rows, REVIEW_FEED) for rows in (feed[::2], feed[1::2])])
+
+
+def test_each_downloaded_file_lands_as_a_unit_of_its_own(spark, tmp_path):
+    download = frame(spark, records(csv_text(review()) for _ in range(230)), CSV_RECORDS)
+    job = ExtractReviews(Workspace(spark, str(tmp_path)), key_table(spark, ["Alpha"]))
+
+    assert backfill_files(job, download).count() == 230
+    assert len(list(tmp_path.glob("landing/*/unit=*/*.parquet"))) == 5
+    assert len(list(tmp_path.glob("progress/*/commits/[0-9]"))) == 3
+
+
 def test_game_counts_report_all_rows_read(spark, workspace):
     rows = [review(), review(), review(language="English"), review(game=None)]
     job = GameCounts(workspace)
