@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import rows_from
 from reviewsurge.functions.numeric import comparable
+from reviewsurge.functions.text import has_visible_text
 from reviewsurge.models.text_model import TextModel
 from reviewsurge.models.vocabulary import Vocabulary
 from reviewsurge.operators.ranking import top_per_group
@@ -17,11 +18,44 @@ from reviewsurge.operators.ranking import top_per_group
 EXPLAINING_TERMS = 10
 GROUP_TERMS = 12
 
+_SIDES = {"bombing": -1, "normal": 1}
+
 
 def _contributions(model: TextModel) -> Column:
     return model.vocabulary.entries(factors=model.logistic.coefficients)
 
 
+def _leading(sign: int, n: int) -> Column:
+    """The first ``n`` of a row's ``entries`` by ascending contribution times ``sign``."""
+    ranked = F.transform(
+        "entries",
+        lambda entry: F.struct(
+            (sign * comparable(entry["weight"])).alias("rank"),
+            entry["term"].alias("term"),
+            entry["weight"].alias("contribution"),
+        ),
+    )
+    return F.slice(F.sort_array(ranked), 1, n)
+
+
+def score_with_reasons(
+    reviews: DataFrame, model: TextModel, n: int = EXPLAINING_TERMS
+) -> DataFrame:
+    """Add ``probability``, ``prediction`` and both sides of ``explain_scores`` as lists.
+
+    Every row stays. One without visible text has no score, and one without known terms empty lists.
+    """
+    verdicts = ("probability", "prediction")
+    scores = (F.when(has_visible_text("review"), F.col(name)).alias(name) for name in verdicts)
+    lists = (
+        _leading(sign, n)[part].alias(f"{side}_{part}s")
+        for side, sign in _SIDES.items()
+        for part in ("term", "contribution")
+    )
+    scored = model.predict(reviews).withColumn("entries", _contributions(model))
+    return scored.select(*reviews.columns, *scores, *lists)
+
+
 def explain_scores(
     reviews: DataFrame, model: TextModel, key: str, n: int = EXPLAINING_TERMS
 ) -> DataFrame:
@@ -30,19 +64,7 @@ def explain_scores(
     The sides are the two ends of one ranking, so they overlap for reviews with few known terms.
     Each ranking happens within its row, without a shuffle.
     """
-
-    def leading(sign: int) -> Column:
-        ranked = F.transform(
-            "entries",
-            lambda entry: F.struct(
-                (sign * comparable(entry["weight"])).alias("rank"),
-                entry["term"].alias("term"),
-                entry["weight"].alias("contribution"),
-            ),
-        )
-        return F.slice(F.sort_array(ranked), 1, n)
-
-    sides = [{"side": "bombing", "listed": leading(-1)}, {"side": "normal", "listed": leading(1)}]
+    sides = [{"side": side, "listed": _leading(sign, n)} for side, sign in _SIDES.items()]
     return (
         reviews.select(key, _contributions(model).alias("entries"))
         .select(key, rows_from(sides))

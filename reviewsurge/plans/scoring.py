@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewsurge.models.classifiers import DECISION_THRESHOLD
-from reviewsurge.models.term_reports import explain_scores
+from reviewsurge.models.term_reports import explain_scores, score_with_reasons
 from reviewsurge.models.text_model import TextModel
 from reviewsurge.operators import detection
 from reviewsurge.operators.detection import DEFAULT_RULE, GAME_DAY, BombingRule
+from reviewsurge.operators.sampling import sample_per_class
 from reviewsurge.plans.training import load_model
 from reviewsurge.schema import REVIEW_ID
 from reviewsurge.sources.scratch import checkpoint
@@ -31,6 +32,13 @@ def score_and_explain(
     }
 
 
+def score_examples(labeled: DataFrame, model: TextModel) -> DataFrame:
+    """A few random reviews of each label, with the model's verdicts and the terms behind them."""
+    examples = sample_per_class(labeled)
+    shown = examples.select("label", "position", REVIEW_ID, "review", *GAME_DAY)
+    return score_with_reasons(shown, model)
+
+
 def score_spikes(
     reviews: DataFrame, model: TextModel, rule: BombingRule = DEFAULT_RULE
 ) -> DataFrame:

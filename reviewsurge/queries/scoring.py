@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewsurge.models import term_reports
 from reviewsurge.operators import detection, evaluation, selection
 from reviewsurge.operators.cleaning import with_instants, with_text
-from reviewsurge.plans.scoring import score_spikes
+from reviewsurge.plans.scoring import score_examples, score_spikes
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.queries.inputs import labeled_texts, stop_words, stored_model
 from reviewsurge.schema import REVIEW_ID
@@ -76,6 +76,11 @@ EXPLAIN_TERMS_SQL = f"""
 """
 
 
+def score_example_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three example reviews of each label with their scores and the terms behind them."""
+    return score_examples(read_table(spark, sf_dir, "labeled_reviews"), stored_model(spark, sf_dir))
+
+
 def bombing_day_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each bombing day was about: the ten terms that raised its reviews' scores most."""
     bombed = labeled_texts(spark, sf_dir).where(F.col("label") == 1)

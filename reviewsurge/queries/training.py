@@ -14,7 +14,7 @@ from reviewsurge.models import classifiers, latent
 from reviewsurge.models.text_model import INTERCEPT_TERM
 from reviewsurge.models.vocabulary import Vocabulary, featurized
 from reviewsurge.operators.cleaning import with_text
-from reviewsurge.plans import training
+from reviewsurge.plans import training, validation
 from reviewsurge.queries import shared_sql as sql
 from reviewsurge.queries.inputs import labeled_texts, staged_clean_texts, stop_words
 from reviewsurge.sources.tables import read_table
@@ -140,6 +140,12 @@ def classifier_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return workspace.load("training/comparison")
 
 
+def unseen_game_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each review's probability by a model that never saw its game, and by one that did."""
+    reviews, workspace = labeled_texts(spark, sf_dir), Workspace.scratch(spark, "validation")
+    return validation.validate_on_unseen_games(reviews, stop_words(spark, sf_dir), workspace)
+
+
 def train_and_score_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole study: clean, label by rule, balance, train, and score every labeled review."""
     clean, workspace = staged_clean_texts(spark, sf_dir), Workspace.scratch(spark, "study")

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewsurge.models import latent
+from reviewsurge.models.batches import UnsettledFitError
 from reviewsurge.models.term_reports import explain_scores
 from reviewsurge.models.text_model import INTERCEPT_TERM, TextModel
 from reviewsurge.models.vocabulary import Vocabulary, featurized
 from reviewsurge.plans.training import load_model, save_model, train_classifiers, train_text_model
-from reviewsurge.queries import bombing, features, training
+from reviewsurge.queries import bombing, features, scoring, training
 from reviewsurge.schema import MODEL_TERMS, TABLES
 from tests import brute_force, made_up
 from tests.comparison import values
-from tests.corpus import ordered
+from tests.corpus import Corpus, ordered
 
 
 def labeled_frame(spark, texts, labels=None):
@@ -138,6 +139,54 @@ def test_scorecard_beats_flagging_everything(spark, awkward_tables):
     assert scorecard.f1.min() > f1_of_flagging_everything
     assert scorecard.f1[scorecard.chosen].tolist() == [scorecard.f1.max()]
 
+    predictions = ordered(training.train_classifiers(spark, awkward_tables), "recommendationid")
+    held_out = predictions[predictions.split == "test"]
+    for row in scorecard.itertuples():
+        flagged = held_out[f"{row.model}_prediction"]
+        assert row.precision == pytest.approx(held_out.label[flagged == 1].mean())
+        assert row.recall == pytest.approx(flagged[held_out.label == 1].mean())
+
+
+def test_reviews_are_scored_by_models_that_saw_neither_them_nor_their_game(spark, awkward_tables):
+    corpus = Corpus(awkward_tables)
+    found = ordered(training.unseen_game_scores(spark, awkward_tables), "recommendationid")
+    texts, labels = corpus.labeled.review, corpus.labels
+
+    assert found.groupby("game").game_fold.nunique().max() == 1
+    assert np.ptp(np.bincount(found.groupby("game").game_fold.first(), minlength=5)) <= 1
+    assert all(np.ptp(np.bincount(found.row_fold[labels == label])) <= 1 for label in (0, 1))
+    for kind, folds in [("unseen", found.game_fold), ("baseline", found.row_fold)]:
+        chances = found[f"{kind}_probability"]
+        for own in ((folds == fold).to_numpy() for fold in range(5)):
+            matrix = brute_force.Tfidf(texts[~own], corpus.stop_words).matrix(texts)
+            model = brute_force.logistic(matrix[~own], labels[~own])
+            assert np.allclose(chances[own], brute_force.probabilities(matrix[own], model), 0, 0.01)
+        assert np.allclose(found[f"{kind}_f1"], brute_force.f1(labels, chances > 0.5))
+
+
+def test_examples_come_with_their_scores_and_leading_terms(spark, tmp_path):
+    texts = [None, " \n", "unknown words", "refund scam great", "fun", " ".join(made_up.ANGRY_WORDS)]
+    stored = made_up.awkward_rows()["model_terms"]
+    tables = {"labeled_reviews": made_up.labeled(texts, [0, 0, 0, 1, 1, 1]), "model_terms": stored}
+    found = scoring.score_example_reviews(spark, made_up.write_tables(tmp_path, tables)).collect()
+
+    assert sorted(row.position for row in found) == [1, 1, 2, 2, 3, 3]
+    for row in found:
+        known = [term for term in stored if term["term"] in brute_force.terms(row.review or "")]
+        length = np.linalg.norm([term["idf"] for term in known])
+        parts = {term["term"]: term["idf"] * term["logistic_weight"] / length for term in known}
+        chance = pytest.approx(1 / (1 + np.exp(0.8 - sum(parts.values()))))
+        assert row.probability == (chance if (row.review or "").strip() else None)
+        assert row.bombing_terms == sorted(parts, key=lambda term: (-parts[term], term))[:10]
+        assert row.normal_terms == sorted(parts, key=lambda term: (parts[term], term))[:10]
+        assert row.normal_contributions == pytest.approx([parts[term] for term in row.normal_terms])
+
+
+def test_components_that_have_not_settled_are_an_error(spark):
+    with featurized(labeled_frame(spark, ["great fun", "refund"]), []) as (vocabulary, examples):
+        with pytest.raises(UnsettledFitError, match="after 1 passes"):
+            latent.fit_latent_space(examples, len(vocabulary), 2, max_passes=1)
+
 
 def test_the_whole_study_scores_with_a_model_of_its_train_rows(spark, corpus):
     found = ordered(training.train_and_score_reviews(spark, corpus.folder), "recommendationid")
