@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from reviewsurge.models.vocabulary import VOCABULARY_SIZE
 from reviewsurge.operators.detection import DEFAULT_RULE, BombingRule
 from reviewsurge.operators.sampling import NORMAL_PER_BOMBING
 from reviewsurge.operators.selection import POPULAR_GAMES
-from reviewsurge.plans import clustering, exploration, scoring, stages, training, upkeep
+from reviewsurge.plans import clustering, exploration, scoring, stages, training, upkeep, validation
 from reviewsurge.plans.preparation import STAGE_NAMES, Preparation
 from reviewsurge.queries import all_queries
+from reviewsurge.sources.csv_download import read_records
+from reviewsurge.sources.csv_headers import load_by_header
 from reviewsurge.sources.files import MissingInputError
 from reviewsurge.sources.tables import key_table, read_list, read_parquet, short_list
 from reviewsurge.sources.workspace import Workspace
@@ -37,11 +40,12 @@ _STREAMS: dict[str, Callable[[Workspace, BombingRule], StreamJob]] = {
     "daily-activity": lambda space, _: counts.DailyActivity(space),
     "clean-reviews": lambda space, _: merges.CleanReviews(space),
     "bombing-days": merges.BombingDays,
-    "alerts": lambda space, rule: alerts.EarlyWarning(space, space.load(stages.REVIEWS), rule),
+    "alerts": lambda space, rule: alerts.EarlyWarning(space, stages.stored_reviews(space), rule),
     "scores": lambda space, _: appends.ScoreReviews(space, training.load_model(space)),
 }
 
-SHOWN_ROWS = 50
+# Results are stored in full; the console gets their beginning.
+PREVIEW_ROWS = 50
 
 
 def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
@@ -58,8 +62,10 @@ def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
     return short_list(read_list(spark, args.stop_words, "word"), "word")
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=80)
+def _show(stored: DataFrame) -> None:
+    """Preview a stored result, and say how long it is and where all of it lies."""
+    stored.show(PREVIEW_ROWS, truncate=80)
+    print(f"All {stored.count()} rows are in {unquote(stored.inputFiles()[0]).rpartition('/')[0]}")
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +73,14 @@ def _import_csv(spark: SparkSession, args: Namespace) -> None:
     stages.store_records(args.source, _workspace(spark, args))
 
 
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Store any CSV files as Parquet, by their headers and with inferred types."""
+    workspace = _workspace(spark, args)
+    records = read_records(spark, args.source)
+    columns = load_by_header(records, workspace.path("loaded/rows"), args.as_text)
+    _show(workspace.store("loaded/columns", columns))
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Go from the imported records to a balanced training set, reusing finished stages."""
     workspace = _workspace(spark, args)
@@ -85,14 +99,23 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile the clean reviews, and follow some games over time."""
     workspace = _workspace(spark, args)
-    clean = workspace.load(stages.REVIEWS_CLEAN)
+    clean = upkeep.clean_table(workspace)
     _show(exploration.explore(clean, key_table(spark, args.games), workspace)["focus_spikes"])
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Store every game's totals and daily timeline."""
+    """Store every game's totals and daily timeline, and the reviews for looking up single games."""
+    workspace = _workspace(spark, args)
+    clean = upkeep.clean_table(workspace)
+    exploration.build_dashboard(clean, workspace)
+    exploration.store_for_game_lookups(clean, workspace)
+
+
+def _look_up(spark: SparkSession, args: Namespace) -> None:
+    """Give one game's timeline and totals as of the last dashboard run, reading no other game."""
     workspace = _workspace(spark, args)
-    exploration.build_dashboard(workspace.load(stages.REVIEWS_CLEAN), workspace)
+    timeline = exploration.look_up_games([args.game], workspace)
+    _show(workspace.store("lookup", timeline.orderBy("day").coalesce(1)))
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -120,12 +143,28 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 def _try_texts(spark: SparkSession, args: Namespace) -> None:
     """Show what the saved model makes of some typed texts."""
     texts = key_table(spark, args.texts, "review")
-    for result in scoring.score_and_explain(texts, _workspace(spark, args), "review").values():
-        _show(result)
+    workspace = _workspace(spark, args)
+    results = scoring.score_and_explain(texts, workspace, "review")
+    for stored in workspace.store_reports("tried", results).values():
+        _show(stored)
+
+
+def _examples(spark: SparkSession, args: Namespace) -> None:
+    """Show what the saved model makes of three random training reviews of each label."""
+    workspace = _workspace(spark, args)
+    labeled, model = workspace.load(stages.TRAINING_SET), training.load_model(workspace)
+    _show(workspace.store("examples", scoring.score_examples(labeled, model)))
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Measure the text model on games that it was not trained on."""
+    workspace = _workspace(spark, args)
+    labeled = workspace.load(stages.TRAINING_SET)
+    validation.validate_on_unseen_games(labeled, _stop_words(spark, args), workspace)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge raw reviews into the maintained tables, and show the days whose verdict changed."""
+    """Merge raw reviews into the clean table, and store the days whose verdict changed."""
     deliveries = read_parquet(spark, args.reviews, schema.RAW_REVIEWS)
     _show(upkeep.merge_and_relabel(deliveries, _workspace(spark, args), _rule(args)))
 
@@ -142,11 +181,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.tables)
-    if args.output is None:
-        _show(result)
-    else:
-        result.write.parquet(args.output)
+    output = args.output or args.name
+    all_queries()[args.name](spark, args.tables).write.parquet(output)
+    _show(read_parquet(spark, output))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -169,6 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     option = add("import-csv", _import_csv, workspace)
     option("source", help="a CSV file, or a folder of them")
 
+    option = add("load-csv", _load_csv, workspace)
+    option("source", help="a CSV file, or a folder of them")
+    option("--as-text", nargs="+", default=(), help="columns to keep as text whatever they hold")
+
     option = add("prepare", _prepare, workspace, rule)
     option("--watchlist", required=True, help="text file with one game per line")
     option("--keywords", nargs="+", default=(), help="report the game names that hold these")
@@ -180,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("explore", _explore, workspace)("games", nargs="+", help="the games to follow")
     add("dashboard", _dashboard, workspace)
+    add("look-up", _look_up, workspace)("game", help="its exact name")
 
     for name, run, components in [
         ("train", _train, CLASSIFIER_COMPONENTS),
@@ -195,6 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--key", default=schema.REVIEW_ID)
     option("--threshold", type=float, default=DECISION_THRESHOLD)
 
+    add("validate", _validate, workspace)("--stop-words", help="as for train")
+    add("examples", _examples, workspace)
     add("try", _try_texts, workspace)("texts", nargs="+")
     add("merge", _merge, workspace, rule)("reviews", help="Parquet with the raw review columns")
 
@@ -207,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add("query", _query)
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     option("tables", help="the folder with the input tables")
-    option("--output", help="write the result to this new folder instead of showing it")
+    option("--output", help="a new folder for the result; default: the query's name")
     return parser
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from reviewsurge.cli import main
@@ -39,6 +40,8 @@ def test_from_a_download_to_scored_reviews(spark, workspace, tmp_path, capsys):
         ["merge", tmp_path / "feed"],
         ["stream", "scores", tmp_path / "feed"],
         ["try", "What a SCAM"],
+        ["examples"],
+        ["load-csv", tmp_path / "download.csv"],
     ]:
         assert run(workspace, *command) == 0
 
@@ -51,9 +54,40 @@ def test_from_a_download_to_scored_reviews(spark, workspace, tmp_path, capsys):
     for output in ("scoring/scores", "streamed_scores"):
         predictions = values(spark.read.parquet(workspace.path(output)), "prediction")
         assert predictions == [0] * 120 + [1] * 20
+    assert values(workspace.load("examples"), "label", "prediction") == [(0, 0)] * 3 + [(1, 1)] * 3
+    assert workspace.load("loaded/rows").count() == len(reviews)
+    assert values(workspace.load("tried/explanations"), "term") == ["scam"] * 2
     assert "|What a SCAM|bombing|       1|scam|" in capsys.readouterr().out
 
 
+def test_a_merge_stores_every_changed_verdict_and_feeds_later_commands(
+    spark, workspace, tmp_path, capsys
+):
+    games = [f"Game {number}" for number in range(60)]
+    calm = [row for game in games for row in history(game, [(1, 0)] * 15)]
+    bombing = [row for game in games for row in history(game, [(9, 9)], first=15)]
+    (tmp_path / "download.csv").write_text("\n".join(map(csv_text, calm)))
+    (tmp_path / "games.txt").write_text("Game 1\n")
+    workspace.store("feed", frame(spark, bombing))
+    prepare = ["prepare", "--watchlist", tmp_path / "games.txt"]
+
+    for command in [
+        ["import-csv", tmp_path / "download.csv"],
+        prepare,
+        ["merge", workspace.path("feed")],
+        ["dashboard"],
+        ["look-up", "Game 1"],
+        prepare,
+    ]:
+        assert run(workspace, *command) == 0
+
+    changed = spark.read.parquet(re.search("All 60 rows are in (.*)", capsys.readouterr().out)[1])
+    assert values(changed, "game") == sorted(games)
+    assert values(workspace.load("dashboard/games"), "n_reviews") == [24] * 60
+    assert values(workspace.load("lookup"), "total_reviews") == [24] * 16
+    assert workspace.load("training_set").where("label = 1").count() == len(bombing)
+
+
 def test_the_import_warns_about_another_column_order(workspace, tmp_path, caplog):
     (tmp_path / "swapped.csv").write_text("recommendationid,game,appid")
     assert run(workspace, "import-csv", tmp_path) == 0
