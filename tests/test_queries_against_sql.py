@@ -8,9 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reviewsurge.queries import Query, all_queries
-from tests.comparison import assert_same_rows, physical_plan, run_sql
-
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tests.comparison import assert_same_rows, run_sql
+from tests.plans import UNSCALABLE_OPERATORS, operators_in, recorded_plans
 
 
 def sql_of(query: Query) -> str | None:
@@ -21,13 +20,11 @@ def sql_of(query: Query) -> str | None:
 def test_query_agrees_with_its_sql(spark, sample_tables, awkward_tables, empty_tables, query):
     def check(folder: str) -> None:
         try:
-            result = query(spark, folder)
-            plan = physical_plan(result)
-            assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
-            assert_same_rows(result, run_sql(folder, sql_of(query)))
+            assert_same_rows(plans.add(query(spark, folder)), run_sql(folder, sql_of(query)))
         except Exception as failure:
             failure.add_note(f"on the tables in {folder}")
             raise
 
-    with ThreadPoolExecutor() as pool:
+    with recorded_plans() as plans, ThreadPoolExecutor() as pool:
         list(pool.map(check, [sample_tables, awkward_tables, empty_tables]))
+    assert operators_in(plans, UNSCALABLE_OPERATORS) == []
