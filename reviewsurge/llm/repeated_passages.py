@@ -5,8 +5,8 @@ The corpus's suffixes are divided into buckets by the anchor of their first wind
 a suffix array, whose adjacent common prefixes show the repeats. Work alternates between blocks of
 documents and buckets, both of bounded size:
 
-1. Blocks count their anchors, and buckets answer with those that occur more than once. A suffix
-   with any other anchor matches nothing, and need not travel.
+1. Blocks count their anchors, and buckets answer with those that several documents hold. A suffix
+   with any other anchor matches no other document, and need not travel.
 2. Blocks send the segments of those anchors, one of each set of equal segments. Segments of a hot
    anchor are spread over all buckets window by window.
 3. Buckets sort their suffixes and report the windows that a smaller id holds too.
@@ -35,14 +35,18 @@ from reviewsurge.llm.text_blocks import TextBlock
 
 MIN_LENGTH = 50
 BLOCK_BYTES = 6 << 20
-BUCKETS_PER_BLOCK = 4
-HOT_SEGMENTS = 4096
+HOT_DOCUMENTS = 4096
+
+# Segments can take four times the room of their block, and tallies take a third of it.
+SEGMENT_BUCKETS_PER_BLOCK = 4
+TALLY_BUCKETS_PER_BLOCK = 0.5
 
 PARCEL = "block long, bucket long, records binary, content binary"
 RESULT = f"{ID} long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 # The records in a parcel. A finding's windows are repeats, or are if those at its source are.
-TALLY = np.dtype([("tag", "<u4"), ("count", "<u4")])
+TALLY = np.dtype([("tag", "<u4"), ("count", "u1")])
+ANSWER = np.dtype([("tag", "<u4"), ("hot", "?")])
 SEGMENT_HEAD = np.dtype([("start", "<u4"), ("windows", "u1"), (ID, "<i8")])
 FINDING = np.dtype([("start", "<u4"), ("windows", "u1"), ("source", "<u4")])
 CERTAIN = 0xFFFFFFFF
@@ -52,7 +56,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
     block_bytes: int = BLOCK_BYTES,
-    hot_segments: int = HOT_SEGMENTS,
+    hot_documents: int = HOT_DOCUMENTS,
 ) -> DataFrame:
     """Remove each byte inside ``min_length`` bytes that a document with a smaller id holds too.
 
@@ -67,7 +71,9 @@ def remove_repeated_passages(
     total_bytes = texts.agg(F.sum(F.length(TEXT) + 8)).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = math.ceil(total_bytes / block_bytes)
-    steps = _Steps(min_length, max(partitions, needed * BUCKETS_PER_BLOCK), hot_segments)
+    tally_buckets = max(partitions, math.ceil(needed * TALLY_BUCKETS_PER_BLOCK))
+    segment_buckets = max(partitions, needed * SEGMENT_BUCKETS_PER_BLOCK)
+    steps = _Steps(min_length, tally_buckets, segment_buckets, hot_documents)
 
     def blocks() -> GroupedData:
         """The same shuffle each time, which Spark runs once, under new column identities."""
@@ -93,43 +99,52 @@ class _Steps:
     """What tasks do with one block or one bucket. No step depends on the order of its rows."""
 
     window: int
-    buckets: int
-    hot_segments: int
+    tally_buckets: int
+    segment_buckets: int
+    hot_documents: int
 
     def count_anchors(self, docs: pa.Table) -> pa.Table:
-        """Tell each bucket how often the block holds each of its anchors."""
-        segments = TextBlock(docs, self.window).segments()
-        keys, counts = np.unique(self._keys(segments), return_counts=True)
-        return _pack(docs["block"][0].as_py(), keys >> 32, _records(TALLY, keys, counts))
+        """Tell each bucket how many of the block's documents, up to 255, hold each anchor."""
+        block = TextBlock(docs, self.window)
+        segments = block.segments()
+        keys = _keys(segments, self.tally_buckets)
+        order = np.argsort(keys, kind="stable")
+        keys, rows = keys[order], block.rows_at(segments["start"])[order]
+        is_new = (np.diff(keys, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0)
+        keys, counts = np.unique(keys[is_new], return_counts=True)
+        tallies = _records(TALLY, keys, np.minimum(counts, 255))
+        return _pack(docs["block"][0].as_py(), keys >> 32, tallies)
 
     def find_shared_anchors(self, parcels: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors the corpus holds more than once, and how often."""
+        """Tell each block which of its anchors several documents hold, and which are hot."""
         blocks, buckets, tallies = _unpack(parcels, TALLY)
         anchors = pa.array(tallies["tag"]).dictionary_encode().indices.to_numpy()
-        totals = np.minimum(np.bincount(anchors, tallies["count"]), 0xFFFFFFFF)[anchors]
+        totals = np.bincount(anchors, tallies["count"])[anchors]
         shared = totals > 1
-        answers = _records(TALLY, tallies["tag"][shared], totals[shared])
+        answers = _records(ANSWER, tallies["tag"][shared], totals[shared] > self.hot_documents)
         return _pack(blocks[shared], buckets[shared], answers)
 
-    def send_segments(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    def send_segments(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send distinct segments to their buckets, and findings on their copies back here."""
         number, block = docs["block"][0].as_py(), TextBlock(docs, self.window)
-        _, buckets, tallies = _unpack(answers, TALLY)
+        _, buckets, answers = _unpack(parcels, ANSWER)
         segments = block.segments()
-        places = pc.index_in(self._keys(segments), pa.array(buckets << 32 | tallies["tag"]))
-        counts = np.append(tallies["count"], 1)[places.fill_null(-1).to_numpy()]
+        answered = pa.array(buckets << 32 | answers["tag"])
+        places = pc.index_in(_keys(segments, self.tally_buckets), answered)
+        segments = segments[np.asarray(places.is_valid())]
 
-        hot = counts > self.hot_segments
-        usual, usual_copies = _without_copies(block, segments[(counts > 1) & ~hot])
+        hot = answers["hot"][places.drop_null().to_numpy()]
+        usual, usual_copies = _without_copies(block, segments[~hot])
         crowded, crowded_copies = _without_copies(block, segments[hot])
         singles, single_copies = _without_copies(block, block.single_windows(crowded))
         copies = np.concatenate([single_copies, crowded_copies, usual_copies])
 
         sent = np.concatenate([usual, singles])
-        sent = sent[np.argsort(self._keys(sent), kind="stable")]
+        targets = _keys(sent, self.segment_buckets) >> 32
+        sent, targets = sent[np.argsort(targets, kind="stable")], np.sort(targets)
         heads = _records(SEGMENT_HEAD, sent["start"], sent["windows"], block.ids_at(sent["start"]))
-        parcels = _pack(number, self._keys(sent) >> 32, heads, block.contents(sent))
-        return pa.concat_tables([parcels, _pack(number, -1 - number, copies)])
+        outgoing = _pack(number, targets, heads, block.contents(sent))
+        return pa.concat_tables([outgoing, _pack(number, -1 - number, copies)])
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes, and tell the blocks which of their windows are repeats."""
@@ -176,10 +191,11 @@ class _Steps:
             }
         )
 
-    def _keys(self, segments: np.ndarray) -> np.ndarray:
-        """Each anchor as its bucket, followed by a 32-bit tag that names it within the bucket."""
-        anchors = segments["anchor"].view(np.int64)
-        return (anchors >> 32) % self.buckets << 32 | anchors & 0xFFFFFFFF
+
+def _keys(segments: np.ndarray, buckets: int) -> np.ndarray:
+    """Each anchor as its bucket, followed by a 32-bit tag that names it within the bucket."""
+    anchors = segments["anchor"].view(np.int64)
+    return (anchors >> 32) % buckets << 32 | anchors & 0xFFFFFFFF
 
 
 def _without_copies(block: TextBlock, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """A block of documents inside a task, and the segments into which its windows fall.
 
 A window is a string of the minimum match length. Its anchor is the smallest hash among its
-substrings of half that length (a minimizer; Roberts et al., 2004), so equal windows have equal
-anchors wherever they occur. A segment is a run of neighbouring windows with the same anchor.
+substrings of two fifths that length (a minimizer; Roberts et al., 2004), so equal windows have
+equal anchors wherever they occur. A segment is a run of neighbouring windows with the same anchor.
 """
 
 from __future__ import annotations
@@ -69,16 +69,18 @@ class TextBlock:
         """The bytes that each segment's windows cover."""
         lengths = segments["windows"] + self.window - 1
         width = lengths.max(initial=self.window)
-        rows = sliding_window_view(self._padded, width)[segments["start"]]
+        rows, starts = sliding_window_view(self._padded, width), segments["start"]
         masks = np.arange(width) < np.arange(width + 1)[:, None]
-        return byte_strings(rows[masks[lengths]], offsets_of(lengths))
+        steps = np.array_split(np.arange(len(segments)), len(segments) // WINDOWS_PER_STEP + 1)
+        data = np.concatenate([rows[starts[some]][masks[lengths[some]]] for some in steps])
+        return byte_strings(data, offsets_of(lengths))
 
     def _words(self) -> np.ndarray:
         """The eight bytes from every position on, as one number each."""
         return np.ndarray(len(self._padded) - 7, "<u8", self._padded, strides=1)
 
     def _smallest_hashes(self, first: int, count: int) -> np.ndarray:
-        length = self.window // 2
+        length = max(8, self.window * 2 // 5)
         choices = self.window - length + 1
         words = _scrambled(self._words()[first : first + count + self.window - 8])
         hashes = np.zeros(count + choices - 1, np.uint64)

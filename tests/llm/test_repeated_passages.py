@@ -55,7 +55,8 @@ def overlapping_texts() -> list[tuple]:
     texts += ["".join(generator.choices("ab", [9, 1], k=300)) for _ in range(20)]
     ids = generator.sample(range(-1000, -1), len(texts))
     twice = (500, prose(generator, 30))
-    return [*zip(ids, texts), *enumerate(ODD_TEXTS), twice, twice, (None, passage), (-2000, line * 9)]
+    odd = [*enumerate(ODD_TEXTS), twice, twice, (None, passage), (-2000, line * 9)]
+    return [*zip(ids, texts), *odd]
 
 
 @settings(max_examples=300, deadline=None)
@@ -74,11 +75,11 @@ def test_suffixes_come_in_order_with_their_common_prefixes(cells, data):
     assert common_prefixes(array, order, depth).tolist() == shared
 
 
-@pytest.mark.parametrize(("length", "hot_segments"), [(50, 1 << 20), (50, 3), (17, 20)])
-def test_passages_are_cut_whether_or_not_their_anchors_are_hot(spark, length, hot_segments):
+@pytest.mark.parametrize(("length", "hot_documents"), [(50, 1 << 20), (50, 3), (17, 20)])
+def test_passages_are_cut_whether_or_not_their_anchors_are_hot(spark, length, hot_documents):
     rows = overlapping_texts()
     docs = with_clashing_columns(documents(spark, rows))
-    found = remove_repeated_passages(docs, length, 20_000, hot_segments).collect()
+    found = remove_repeated_passages(docs, length, 20_000, hot_documents).collect()
     spans = [(row[0], row[1], list(map(tuple, row.removed)), bytes(row.kept)) for row in found]
     assert in_order(spans) == cut(rows, length)
 
