@@ -1,8 +1,7 @@
 """Exact duplicates by progressive refinement, in built-in functions only.
 
 Documents are grouped by the length of their normalised text, then by a hash of its first bytes.
-Only those that still have company are read again and hashed in full. The three groupings move ids
-and hashes, never text.
+Only those that still have company are read again and hashed in full.
 
 A null text counts as empty. Every row counts, even one that repeats another or has a null id.
 """
@@ -68,15 +67,14 @@ def drop_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``duplicate_groups``, with all of its columns.
 
-    If rows tie, as repeated rows do, a hash of all their columns decides.
+    If rows tie, as repeated rows do, a hash of all their columns decides. Each task passes on only
+    its best row of a group.
     """
     suspects = _suspects(_outlines(docs.select(ID, TEXT), ignored, prefix_bytes))
     rows = docs.select(ID, TEXT, F.struct("*").alias("row"))
-    doubtful = keep_matching(docs.select(ID, TEXT), suspects)
-    winners = stage(_group_in_full(doubtful, ignored).where("kept").select(ID), "winners")
     order = F.struct(_rank(), F.xxhash64(F.col("row").cast("string")))
     chosen = (
-        keep_matching(rows, winners)
+        keep_matching(rows, suspects)
         .groupBy(text_digest(ignored))
         .agg(F.min_by("row", order).alias("row"))
     )
