@@ -35,45 +35,54 @@ def unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def pivot_matrix(vectors: pa.Array) -> np.ndarray:
-    """Unit pivots, one in each row, shorter ones padded with zeros."""
+def spread_pivots(vectors: pa.Array, threshold: float) -> np.ndarray:
+    """As unit rows padded with zeros, the vectors that are linked with no earlier one of them."""
     pivots = np.zeros((len(vectors), pc.max(pc.list_value_length(vectors)).as_py() or 0))
     for rows, matrix in unit_vectors(vectors):
         pivots[rows, : matrix.shape[1]] = matrix
-    return pivots
+    kept = 0
+    for pivot in pivots:
+        if not (pivots[:kept] @ pivot >= threshold).any():
+            pivots[kept], kept = pivot, kept + 1
+    return pivots[:kept]
 
 
 class Cells:
-    """Every vector belongs to the cell of its nearest pivot."""
+    """Every vector belongs to its nearest pivot p: to its core, cell 2 p, or its shell, 2 p + 1.
 
-    def __init__(self, pivots: np.ndarray) -> None:
-        self._pivots = pivots
+    The core reaches half the link distance, so by the triangle inequality all of it is linked.
+    """
+
+    def __init__(self, pivots: np.ndarray, threshold: float) -> None:
+        self._pivots, self._reach = pivots, link_distance(threshold)
 
     def home(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's cell, and its distance from that cell's pivot."""
-        cells, distances = np.empty(len(vectors), np.int32), np.empty(len(vectors))
+        nearest, distances = np.empty(len(vectors), np.int32), np.empty(len(vectors))
         for rows, to_pivots in self._distances(vectors):
-            cells[rows], distances[rows] = to_pivots.argmin(axis=1), to_pivots.min(axis=1)
-        return cells, distances
+            nearest[rows], distances[rows] = to_pivots.argmin(axis=1), to_pivots.min(axis=1)
+        return 2 * nearest + (distances > self._reach / 2 - SLACK), distances
 
-    def visits(
-        self, vectors: pa.Array, homes: np.ndarray, radii: np.ndarray, reach: float
-    ) -> pa.ListArray:
-        """For each vector, the other cells that may hold one within ``reach``, and its distance.
+    def visits(self, vectors: pa.Array, homes: np.ndarray, radii: np.ndarray) -> pa.ListArray:
+        """For each vector, the other cells that may hold a partner, and how far their pivots are.
 
         By the triangle inequality, a cell is out of reach if its pivot is further off than the
-        cell's radius plus ``reach``. So it is if the plane halfway between the two pivots, behind
-        which the cell lies, is further off than ``reach``. Of two cells only one visits the other.
+        cell's radius plus the link distance. So it is if the plane halfway between the two pivots,
+        behind which the cell lies, is further off than that distance. Of two cells only one visits
+        the other: a shell visits a core, and cells of one kind take turns.
         """
-        numbers, found = np.arange(len(self._pivots), dtype=np.int32), []
+        numbers, found = np.arange(len(radii), dtype=np.int32), []
         for rows, to_pivots in self._distances(vectors):
             home = homes[rows, None]
-            to_home = np.take_along_axis(to_pivots, home, axis=1)
-            between = _distance(self._pivots[homes[rows]] @ self._pivots.T)
-            near_plane = to_pivots**2 - to_home**2 <= 2 * reach * between + SLACK
-            its_turn = (numbers != home) & ((numbers > home) == ((numbers + home) % 2 == 0))
-            places, cells = np.nonzero(its_turn & near_plane & (to_pivots <= radii + reach))
-            found.append((rows[places], numbers[cells], to_pivots[places, cells]))
+            to_home = np.take_along_axis(to_pivots, home // 2, axis=1)
+            between = _distance(self._pivots[homes[rows] // 2] @ self._pivots.T)
+            near_plane = to_pivots**2 - to_home**2 <= 2 * self._reach * between + SLACK
+            to_cells = to_pivots.repeat(2, axis=1)
+            reachable = near_plane.repeat(2, axis=1) & (to_cells <= radii + self._reach)
+            in_turn = (numbers > home) == ((numbers - home) % 4 == 0)
+            its_turn = np.where(numbers % 2 == home % 2, in_turn, home % 2 == 1)
+            places, cells = np.nonzero(its_turn & reachable)
+            found.append((rows[places], numbers[cells], to_cells[places, cells]))
         rows, cells, distances = map(np.concatenate, zip(*found))
         order = np.argsort(rows, kind="stable")
         visits = pa.StructArray.from_arrays([cells[order], distances[order]], ["cell", "distance"])

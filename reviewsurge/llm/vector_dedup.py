@@ -2,8 +2,9 @@
 
 Pivots divide the vectors into cells. A vector also visits each cell whose boundary is within the
 link distance, which the triangle inequality decides, so cells can be joined independently and no
-link is missed. Equal vectors are first merged into one. A crowded cell is divided into tiles of
-bounded size, and a tile reports counts and one link per vector instead of its pairs.
+link is missed. Equal vectors are first merged into one, and a tight crowd around a pivot is linked
+by counting alone. Any other large cell is divided into tiles of bounded size, and a tile reports
+counts and one link per vector instead of its pairs.
 
 Visits are few where vectors form clusters. Vectors spread evenly over many dimensions visit half
 of all cells, and the arithmetic then grows with the square of their number, as in any exact method.
@@ -17,18 +18,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reviewsurge.llm.components import with_components
-from reviewsurge.llm.documents import add_columns, named, slices
-from reviewsurge.llm.groups import with_group_totals
-from reviewsurge.llm.pivots import Cells, join_tile, link_distance, pivot_matrix
+from reviewsurge.llm.documents import add_columns, named
+from reviewsurge.llm.groups import in_tiles, with_group_totals
+from reviewsurge.llm.pivots import Cells, join_tile, spread_pivots
 from reviewsurge.sources.scratch import stage
 
 THRESHOLD = 0.95
 CELL_ROWS = 4096
 GUESTS_PER_HOST = 2
+VISITS_PER_BATCH = 1 << 21
 
 # Bounds what the pivots cost to collect and broadcast. Beyond it, cells get more tiles.
 MIN_PIVOTS, MAX_PIVOTS = 8, 16_384
@@ -52,18 +54,18 @@ def near_duplicate_vectors(
         raise ValueError("A cosine threshold lies between -1 and 1")
     rows = embeddings.select(named(id_column).cast("long"), named(vector_column))
     usable = rows.toDF("id", "vector").where(F.isnotnull("id") & _has_direction("vector"))
-    usable = usable.withColumn("print", F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
-    one_per_id = usable.groupBy("id").agg(F.min(F.struct("print", "vector")).alias("one"))
+    digest = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("digest")
+    one_per_id = usable.groupBy("id").agg(F.min(F.struct(digest, "vector")).alias("one"))
     vectors = stage(one_per_id.select("id", "one.*"), "vectors")
-    distinct = vectors.groupBy("print").agg(
+    distinct = vectors.groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
 
     found = stage(_range_join(stage(distinct, "distinct"), threshold, cell_rows), "tile-links")
     outside = found.groupBy("id").agg(F.sum("n_links").alias("outside"))
     counted = with_group_totals(
-        vectors.select("id", "print").join(outside, "id", "left"),
-        ["print"],
+        vectors.select("id", "digest").join(outside, "id", "left"),
+        ["digest"],
         salt_by="id",
         root=F.min("id"),
         n_links=F.count("*") - 1 + F.coalesce(F.max("outside"), F.lit(0)),
@@ -85,63 +87,64 @@ def _has_direction(vector: str) -> Column:
 
 
 def _range_join(distinct: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
-    """What ``join_tile`` reports for all tiles."""
-    spark = distinct.sparkSession
+    """Rows of ``id, n_links, root`` that count every link once for each end, and connect both."""
     wanted = min(max(math.ceil(distinct.count() / cell_rows), MIN_PIVOTS), MAX_PIVOTS)
     drawn = distinct.select("id").orderBy(F.xxhash64("id")).limit(wanted)
     chosen = distinct.join(F.broadcast(drawn), "id").toArrow().sort_by("id")
-    pivots = spark.sparkContext.broadcast(pivot_matrix(chosen["vector"]))
+    context = distinct.sparkSession.sparkContext
+    pivots = context.broadcast(spread_pivots(chosen["vector"], threshold))
 
     # Homes are stored, so that a task which is run again cannot round a tie in another way.
     homed = add_columns(
-        distinct.drop("print"),
+        distinct.drop("digest"),
         F.col("vector"),
         "cell int, distance double",
-        lambda: Cells(pivots.value).home,
+        lambda: Cells(pivots.value, threshold).home,
     )
     homed = stage(homed, "cells")
-    visiting = _with_visits(homed, pivots, threshold)
-    columns = ["id", "copies", "vector", "cell", "distance"]
-    guests = (
-        visiting.select("id", "copies", "vector", F.inline("visits"), F.lit(False))
-        .toDF(*columns, "at_home")
-        .union(homed.select(*columns, F.lit(True)))
-    )
-    parts = guests.groupBy("cell").agg(
-        F.ceil(F.count_if("at_home") / cell_rows).alias("host_parts"),
-        F.ceil(F.count("*") / (cell_rows * GUESTS_PER_HOST)).alias("guest_parts"),
+    in_core = F.col("cell") % 2 == 0
+    cores = with_group_totals(
+        homed.where(in_core).select("id", "copies", "cell", F.size("vector").alias("length")),
+        ["cell", "length"],
+        salt_by="id",
+        total=F.sum("copies"),
+        root=F.min("id"),
     )
-    parts = F.broadcast(spark.createDataFrame(parts.toArrow()))
-
-    def seated(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Deal rows into the parts of their own side, and repeat them for all of the other side."""
-        return rows.join(parts, "cell").select(
-            *columns,
-            "at_home",
-            F.lit(own == "host").alias("is_host"),
-            F.pmod(F.xxhash64("id"), f"{own}_parts").alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
-        )
-
-    return (
-        seated(homed.withColumn("at_home", F.lit(True)), "host", "guest")
-        .unionByName(seated(guests, "guest", "host"))
-        .groupBy("cell", "host_part", "guest_part")
-        .applyInArrow(lambda tile: join_tile(tile, threshold), "id long, n_links long, root long")
+    guests = _visitors(homed, pivots, threshold).withColumn("at_home", F.lit(False))
+    guests = guests.unionByName(homed.where(~in_core).withColumn("at_home", F.lit(True)))
+    compared = _tiles(homed, guests, cell_rows).applyInArrow(
+        lambda tile: join_tile(tile, threshold), "id long, n_links long, root long"
     )
+    return compared.union(cores.select("id", F.col("total") - F.col("copies"), "root"))
 
 
-def _with_visits(homed: DataFrame, pivots: Broadcast, threshold: float) -> DataFrame:
-    radii = np.full(len(pivots.value), -np.inf)
+def _visitors(homed: DataFrame, pivots: Broadcast, threshold: float) -> DataFrame:
+    """Each vector once for every other ``cell`` that it visits, with its ``distance`` there."""
+    radii = np.full(2 * len(pivots.value), -np.inf)
     for cell, radius in homed.groupBy("cell").max("distance").collect():
         radii[cell] = radius
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, reach = Cells(pivots.value), link_distance(threshold)
-        for batch in slices(batches):
-            visits = cells.visits(batch["vector"], batch["cell"].to_numpy(), radii, reach)
-            yield batch.append_column("visits", visits)
+        cells, step = Cells(pivots.value, threshold), VISITS_PER_BATCH // max(1, len(radii))
+        for batch in batches:
+            for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                visits = cells.visits(part["vector"], part["cell"].to_numpy(), radii)
+                yield part.append_column("visits", visits)
 
     rows = homed.select("id", "copies", "cell", "vector")
     visits = F.lit(None).cast("array<struct<cell: int, distance: double>>")
-    return rows.mapInArrow(route, rows.withColumn("visits", visits).schema)
+    routed = rows.mapInArrow(route, rows.withColumn("visits", visits).schema)
+    return routed.select("id", "copies", "vector", F.inline("visits"))
+
+
+def _tiles(hosts: DataFrame, guests: DataFrame, cell_rows: int) -> GroupedData:
+    """Each cell's hosts and guests, in as many tiles as keep both sides within bounds."""
+    hosts = hosts.withColumns({"at_home": F.lit(True), "is_host": F.lit(True)})
+    rows = hosts.unionByName(guests.withColumn("is_host", F.lit(False)))
+    parts = rows.groupBy("cell").agg(
+        F.ceil(F.count_if("is_host") / cell_rows).alias("host_parts"),
+        F.ceil(F.count_if(~F.col("is_host")) / (cell_rows * GUESTS_PER_HOST)).alias("guest_parts"),
+    )
+    # There are at most two rows for each pivot.
+    parts = F.broadcast(stage(parts.where("guest_parts > 0"), "cell-sizes"))
+    return in_tiles(rows.join(parts, "cell"), "id").groupBy("cell", "host_part", "guest_part")

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reviewsurge.llm.pivots import Cells, link_distance
-from reviewsurge.llm.vector_dedup import near_duplicate_vectors
+from reviewsurge.llm import vector_dedup
+from reviewsurge.llm.pivots import Cells
 from tests.comparison import values
 from tests.llm.made_up import in_order, smallest_reachable, with_clashing_columns
 
@@ -38,16 +38,28 @@ def test_no_link_is_lost_at_the_boundaries_of_cells_and_tiles(spark, width):
     roots = smallest_reachable((vec_id for vec_id, _ in rows), links)
     degrees = Counter(one for one, _ in links)
 
-    table = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    columns = "vec_id long, embedding array<float>"
+    table = with_clashing_columns(spark.createDataFrame(rows, columns))
     wanted = [(one, degrees[one], roots[one], one == roots[one]) for one, _ in rows]
-    assert values(near_duplicate_vectors(table, cell_rows=40)) == in_order(wanted)
+    assert values(vector_dedup.near_duplicate_vectors(table, cell_rows=40)) == in_order(wanted)
 
 
 def test_only_vectors_near_a_boundary_visit_another_cell():
     angles = np.radians([0, 30, 43, 47, 60, 90])
     vectors = pa.array(np.column_stack([np.cos(angles), np.sin(angles)]).tolist())
-    cells = Cells(np.eye(2))
+    cells = Cells(np.eye(2), math.cos(math.radians(5)))
     homes, _ = cells.home(vectors)
-    visits = cells.visits(vectors, homes, np.full(2, 2.0), link_distance(math.cos(math.radians(5))))
-    assert homes.tolist() == [0, 0, 0, 1, 1, 1]
+    visits = cells.visits(vectors, homes, np.array([0.0, 2.0, 0.0, 2.0]))
+    assert homes.tolist() == [0, 1, 1, 3, 3, 2]
     assert visits.value_lengths().to_pylist() == [0, 0, 0, 1, 0, 0]
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(tile, threshold):
+        raise AssertionError("a tile was joined")
+
+    monkeypatch.setattr(vector_dedup, "join_tile", refuse)
+    crowd = 1 + np.random.default_rng(0).normal(0, 0.02, (3000, 16))
+    table = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": list(crowd)}))
+    found = vector_dedup.near_duplicate_vectors(table, cell_rows=40)
+    assert set(values(found, "n_links", "component_id")) == {(2999, 0)}
