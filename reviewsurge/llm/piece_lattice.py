@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from bisect import insort_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 from reviewsurge.llm.arrays import flat_bytes, offsets_of, ranges
-from reviewsurge.llm.piece_model import PieceModel
+from reviewsurge.llm.piece_model import IRREGULAR_PENALTY, MergeRule, PieceModel
 
 SEPARATOR = 0xFF
 START = -1
@@ -25,7 +25,7 @@ class Lattice:
     it stays below that at its end, so it is zero on the best edge into each node.
     """
 
-    def __init__(self, model: PieceModel, words: pa.Array) -> None:
+    def __init__(self, model: PieceModel, rule: MergeRule | None, words: pa.Array) -> None:
         letters, offsets = flat_bytes(words)
         lengths = np.diff(offsets)
         data = np.insert(letters, offsets[:-1], SEPARATOR)
@@ -44,7 +44,7 @@ class Lattice:
         self._sources = node_after.take(ends.take(targets) - sizes)
         self._first_edges = offsets_of(np.bincount(targets))
         self._finals = node_after[last_bytes]
-        forward, self._losses = self._viterbi(model.scores.take(self._pieces), targets, widths)
+        forward, self._losses = self._viterbi(model, rule, targets, widths)
         self.best_scores = forward[self._finals]
 
         best_edges, detours = self._best_edges(targets)
@@ -90,14 +90,24 @@ class Lattice:
             del agenda[n:]
 
     def _viterbi(
-        self, scores: np.ndarray, targets: np.ndarray, widths: np.ndarray
+        self, model: PieceModel, rule: MergeRule | None, targets: np.ndarray, widths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Forward scores by node, and losses by edge."""
+        """Forward scores by node, and losses by edge.
+
+        Under a ``rule``, just one edge into each node can follow the regular edge into its source.
+        That one is regular too, and all others are penalised.
+        """
+        scores = model.scores.take(self._pieces)
+        regular = np.full(widths.sum() + 1, model.byte_pieces[0], np.int64)
         forward = np.append(np.full(widths.sum(), -np.inf), 0.0)
-        for first, last in pairwise(self._first_edges[offsets_of(widths)].tolist()):
-            through = scores[first:last]
-            through += forward.take(self._sources[first:last])
-            np.maximum.at(forward, targets[first:last], through)
+        for step in starmap(slice, pairwise(self._first_edges[offsets_of(widths)].tolist())):
+            sources, pieces, through = self._sources[step], self._pieces[step], scores[step]
+            through += forward.take(sources)
+            if rule:
+                allowed = rule.allows(regular.take(sources), pieces)
+                regular[targets[step][allowed]] = pieces[allowed]
+                through -= IRREGULAR_PENALTY * ~allowed
+            np.maximum.at(forward, targets[step], through)
         return forward, forward.take(targets) - scores
 
     def _best_edges(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

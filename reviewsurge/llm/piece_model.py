@@ -9,13 +9,20 @@ from typing import NamedTuple
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from reviewsurge.llm.arrays import offsets_of
+from reviewsurge.llm.arrays import byte_strings, offsets_of
 
 SPACE_MARK = "\u2581"
 
 # SentencePiece scores a character without a piece this far below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
+# With a BPE model, this is lost by each piece in which the merges would not end the text so far.
+IRREGULAR_PENALTY = 1000.0
+REMEMBERED_PAIRS = 4_194_301
+
+# Part of no piece, so nothing merges across it.
+BARRIER = "\U0010ffff"
+
 # A normaliser that changes anything at all changes one of these characters or spaces.
 PROBE = " A  \ufb01\te\u0301\n\uff21 "
 
@@ -24,8 +31,10 @@ class PieceModel(NamedTuple):
     """Arrays by piece id, and a trie that reads the pieces' bytes from last to first.
 
     The child of trie node n for the byte b is node ``base[n] + b``, if that one's parent is n.
+    ``bpe_file`` is the content of the model's file if it is a BPE model, and otherwise empty.
     """
 
+    bpe_file: bytes
     prefix: bytes
     spellings: np.ndarray
     spelling_offsets: np.ndarray
@@ -38,7 +47,11 @@ class PieceModel(NamedTuple):
 
     @classmethod
     def load(cls, path: str | Path) -> PieceModel:
-        """Read a lossless model: one with byte fallback that does not normalise its input."""
+        """Read a lossless model: one with byte fallback that does not normalise its input.
+
+        A unigram model's scores are log-probabilities. A BPE model's only rank its pieces, so they
+        are turned into log-probabilities by Zipf's law.
+        """
         model = SentencePieceProcessor(model_file=str(path))
         byte_pieces = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         prefix, probe, rest = model.normalize(PROBE).replace(SPACE_MARK, " ").partition(PROBE)
@@ -54,11 +67,15 @@ class PieceModel(NamedTuple):
         spellings = [pieces.get(piece, "").encode() for piece in range(len(model))]
         trie = _backward_trie(spellings)
         scores = np.array([model.get_score(piece) for piece in range(len(model))])
+        is_bpe = not _has_n_best(model)
+        if is_bpe:
+            scores[list(pieces)] = _zipf_scores(scores[list(pieces)])
         unknown = scores[list(pieces)].min() - UNKNOWN_PENALTY
         for byte, piece in enumerate(byte_pieces):
             spellings[piece] = bytes([byte])
             scores[piece] = 0 if byte & 0xC0 == 0x80 else unknown
         return cls(
+            model.serialized_model_proto() if is_bpe else b"",
             prefix.encode(),
             np.frombuffer(b"".join(spellings), np.uint8),
             offsets_of(list(map(len, spellings))),
@@ -88,6 +105,53 @@ class PieceModel(NamedTuple):
             yield length, alive.take(whole), pieces.take(whole)
 
 
+class MergeRule:
+    """Which pieces of a BPE model can follow each other.
+
+    A sequence of pieces is what the merges make of its text exactly if every two neighbours in it
+    are. So merges are only ever run on pairs, and a table of fixed size remembers the outcomes.
+    """
+
+    def __init__(self, model: PieceModel) -> None:
+        self._library = SentencePieceProcessor(model_proto=model.bpe_file)
+        self._is_byte = np.isin(np.arange(len(model.scores)), model.byte_pieces)
+        spellings = byte_strings(model.spellings, model.spelling_offsets).to_pylist()
+        self._texts = ["" if skip else one.decode() for one, skip in zip(spellings, self._is_byte)]
+        self._pairs = np.full(REMEMBERED_PAIRS, -1)
+        self._outcomes = np.zeros(REMEMBERED_PAIRS, bool)
+
+    def allows(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """Whether the merges end each pair's text in its later piece. Bytes merge with nothing."""
+        pairs = earlier * len(self._texts) + later
+        slots = pairs % REMEMBERED_PAIRS
+        allowed = self._outcomes.take(slots)
+        missing = np.flatnonzero(self._pairs.take(slots) != pairs)
+        if len(missing):
+            new, places = np.unique(pairs[missing], return_inverse=True)
+            allowed[missing] = self._try_out(*np.divmod(new, len(self._texts)))[places]
+            self._pairs[slots[missing]] = pairs[missing]
+            self._outcomes[slots[missing]] = allowed[missing]
+        return allowed
+
+    def _try_out(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        texts = [BARRIER + self._texts[one] + self._texts[two] for one, two in zip(earlier, later)]
+        last = [ids[-1] for ids in self._library.encode(texts, num_threads=1)]
+        return (last == later) | self._is_byte[later]
+
+
+def _has_n_best(model: SentencePieceProcessor) -> bool:
+    try:
+        return bool(model.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
+def _zipf_scores(priorities: np.ndarray) -> np.ndarray:
+    """Rounded to a binary fraction, so that sums are exact and equal ones tie."""
+    shares = 1 / (1 + np.argsort(np.argsort(-priorities, kind="stable")))
+    return np.round(np.log(shares / shares.sum()) * 2**20) / 2**20
+
+
 def _backward_trie(spellings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     children: dict[bytes, set[int]] = {}
     for spelling in spellings:

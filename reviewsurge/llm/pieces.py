@@ -1,13 +1,14 @@
 """SentencePiece encoding into the n best segmentations, and decoding.
 
-A segmentation's score is the sum of its pieces' scores in the model. No piece spans the start of a
-word, so a text's lattice is a chain of word lattices, and each distinct word of a batch is solved
-once. A text's n best paths can leave the best one only in the n - 1 words whose second best
-spelling loses least, so the A* search runs over those words alone and is still exact.
-
-For a unigram model these are the segmentations that SentencePiece itself gives. A BPE model has no
-n-best search there, and its scores are merge ranks; its best path here decodes to the same text,
-but need not be the path that applying the merges would take.
+A segmentation's score is the sum of its pieces' scores. A text is cut into words wherever no piece
+can span two characters, so its lattice is a chain of word lattices, and each distinct word of a
+batch is solved once. A text's n best paths can leave the best one only in the n - 1 words whose
+second best spelling loses least, so the A* search runs over those words alone and is still exact.
+
+For a unigram model these are the segmentations that SentencePiece itself gives. For a BPE model it
+gives only one. Here every piece that departs from the merges is penalised, so that the best path is
+that one, and the next are its likeliest variants. Unlike there, a U+2581 in a text is not taken
+for a space, so that every text comes back exactly.
 """
 
 from __future__ import annotations
@@ -26,13 +27,10 @@ from pyspark.sql import functions as F
 from reviewsurge.llm.arrays import byte_strings, distinct_parts, flat_bytes, offsets_of
 from reviewsurge.llm.documents import Worker, add_columns, named, text_or_empty
 from reviewsurge.llm.piece_lattice import Lattice
-from reviewsurge.llm.piece_model import PieceModel
+from reviewsurge.llm.piece_model import MergeRule, PieceModel
 
 N_BEST = 4
 
-# A text is cut before a space or a line feed, wherever no piece holds it with the byte before.
-WORD_OPENERS = list(b" \n")
-
 EDIT = "struct<start: int, length: int, ids: array<int>>"
 ALTERNATIVE = f"struct<score: double, edits: array<{EDIT}>>"
 ENCODING = f"ids array<int>, score double, alternatives array<{ALTERNATIVE}>"
@@ -110,9 +108,10 @@ def _shared_model(rows: DataFrame, path: str | Path) -> Broadcast:
 class _Encoder:
     def __init__(self, model: PieceModel, n_best: int) -> None:
         self._model, self._n_best = model, n_best
+        self._rule = MergeRule(model) if model.bpe_file else None
         inner = np.setdiff1d(np.arange(len(model.spellings)), model.spelling_offsets)
         self._separable = np.zeros((256, 256), bool)
-        self._separable[:, WORD_OPENERS] = True
+        self._separable[:, np.arange(256) & 0xC0 != 0x80] = True
         self._separable[model.spellings[inner - 1], model.spellings[inner]] = False
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, list, list]:
@@ -127,14 +126,15 @@ class _Encoder:
 
         cuts = self._separable.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
         words, sequence, bounds = distinct_parts(data, offsets, cuts)
-        lattice = Lattice(self._model, words)
+        lattice = Lattice(self._model, self._rule, words)
         spelt = pa.ListArray.from_arrays(lattice.best_offsets, lattice.best_pieces).take(sequence)
         first_ids = spelt.offsets.to_numpy()
 
         scores, alternatives = [], []
         for first, last in pairwise(bounds):
             score = lattice.best_scores.take(sequence[first:last]).sum()
-            others = self._alternatives(lattice, sequence[first:last], first_ids[first:last])
+            places = first_ids[first:last] - first_ids[first]
+            others = self._alternatives(lattice, sequence[first:last], places)
             scores.append(score)
             alternatives.append([(score - loss, edits) for loss, edits in others])
         return pa.ListArray.from_arrays(first_ids[bounds], spelt.values), scores, alternatives

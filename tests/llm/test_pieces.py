@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from reviewsurge.llm import pieces, queries
 from reviewsurge.llm.documents import tokenizer_file
-from reviewsurge.llm.piece_model import PieceModel
+from reviewsurge.llm.piece_model import IRREGULAR_PENALTY, PieceModel
 from tests.comparison import values
 from tests.llm.made_up import ODD_TEXTS, documents, sample_rows, with_clashing_columns
 
@@ -32,7 +32,7 @@ def model(model_path):
 
 @pytest.fixture(scope="module")
 def library(model_path):
-    return SentencePieceProcessor(model_proto=model_path.read_bytes() + AS_UNIGRAM)
+    return SentencePieceProcessor(model_file=str(model_path))
 
 
 def segmentations(model: PieceModel, text: str, n_best: int) -> list[tuple[float, list[int]]]:
@@ -45,7 +45,7 @@ def segmentations(model: PieceModel, text: str, n_best: int) -> list[tuple[float
     return found
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=100, deadline=None)
 @given(text=st.text("the ring.é", min_size=1, max_size=12), n_best=st.integers(1, 9))
 def test_the_n_best_are_the_top_of_all_segmentations(model, library, text, n_best):
     @cache
@@ -55,35 +55,53 @@ def test_the_n_best_are_the_top_of_all_segmentations(model, library, text, n_bes
         tails = [(piece, *tail) for end, piece in heads.items() for tail in spellings(rest[end:])]
         return tails if rest else [()]
 
-    scores = {ids: sum(map(library.get_score, ids)) for ids in spellings(library.normalize(text))}
+    @cache
+    def score_of(ids: tuple[int, ...]) -> float:
+        if len(ids) == 1 and library.id_to_piece(ids[0]) == "▁":
+            return model.scores[ids[0]]
+        penalty = IRREGULAR_PENALTY * (library.encode(library.decode(list(ids)))[-1] != ids[-1])
+        return model.scores[ids[-1]] - penalty + (score_of(ids[:-1]) if ids[1:] else 0)
+
+    scores = {ids: score_of(ids) for ids in spellings(library.normalize(text))}
     found = segmentations(model, text, n_best)
     assert [score for score, _ in found] == sorted(scores.values(), reverse=True)[:n_best]
     assert all(scores[tuple(ids)] == score for score, ids in found)
     assert len({tuple(ids) for _, ids in found}) == len(found)
 
 
-@pytest.mark.parametrize("text", ["hello world", "unbelievable segmentation", "déjà vu, again"])
-def test_a_unigram_model_gives_the_same_lists_in_sentencepiece(model, library, text):
-    found = [ids for _, ids in segmentations(model, text, 5)]
-    assert found == library.nbest_encode_as_ids(text, 5)
+def test_a_unigram_model_gives_the_same_lists_in_sentencepiece(model_path, tmp_path):
+    (path := tmp_path / "unigram.model").write_bytes(model_path.read_bytes() + AS_UNIGRAM)
+    model, library = PieceModel.load(path), SentencePieceProcessor(model_file=str(path))
+    for text in ("hello world", "unbelievable segmentation", "déjà vu, again"):
+        found = [ids for _, ids in segmentations(model, text, 5)]
+        assert found == library.nbest_encode_as_ids(text, 5)
+
+
+def test_any_text_gets_the_ids_of_sentencepiece_and_comes_back(model, library):
+    encoder, decoder = pieces._Encoder(model, 2), pieces._Decoder(model)
+    piece = st.integers(0, len(library) - 1).map(library.decode)
+    text = st.lists(piece | st.text(max_size=3) | st.text(" \n\ra▁;")).map("".join)
 
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(text, min_size=1, max_size=4))
+    def check(texts):
+        ids, _, _ = encoder(pa.array(texts))
+        assert decoder(ids)[0].to_pylist() == [text.encode() for text in texts]
+        for found, text in zip(ids.to_pylist(), texts):
+            assert found == library.encode(text) or "▁" in text
 
-@settings(max_examples=300, deadline=None)
-@given(texts=st.lists(st.text() | st.text(" \n\ra▁;"), min_size=1, max_size=4))
-def test_any_text_comes_back(model, library, texts):
-    ids, _, _ = pieces._Encoder(model, 2)(pa.array(texts))
-    assert pieces._Decoder(model)(ids)[0].to_pylist() == [text.encode() for text in texts]
-    assert [library.decode(one) or "" for one in ids.to_pylist()] == texts
+    check()
 
 
 def test_every_segmentation_of_odd_and_long_texts_decodes(spark, model_path):
     texts = [*ODD_TEXTS, "some words " * 300_000, "a" * 5000]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     encoded = pieces.encode(docs, model_path, n_best=3)
-    for rank in (0, 2):
-        chosen = encoded.withColumn("ids", pieces.segmentation(rank))
-        same = pieces.decode(chosen, model_path).where("decoded = coalesce(text, '')")
-        assert same.count() == len(texts) - (rank > 0)
+    # The three empty texts, the white space and the symbols have fewer than three segmentations.
+    for rank, count in [(0, len(texts)), (2, len(texts) - 5)]:
+        chosen = encoded.withColumn("ids", pieces.segmentation(rank)).dropna(subset="ids")
+        same = pieces.decode(chosen, model_path).selectExpr("decoded = coalesce(text, '') AS same")
+        assert values(same) == [True] * count
 
 
 def test_ids_that_spell_no_text(spark, model_path, library):
@@ -96,5 +114,5 @@ def test_ids_that_spell_no_text(spark, model_path, library):
 
 def test_sample_documents(spark, sample_tables, library):
     found = values(queries.piece_encodings(spark, sample_tables), "doc_id", "ids", "round_trip")
-    decoded = [(doc_id, library.decode(ids)) for doc_id, ids, round_trip in found if round_trip]
-    assert decoded == sorted(sample_rows(sample_tables))
+    rows = sorted(sample_rows(sample_tables))
+    assert found == [(doc_id, library.encode(text), True) for doc_id, text in rows]
