@@ -51,7 +51,8 @@ def fit_classifier(features: np.ndarray, labels: np.ndarray, counts: np.ndarray)
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - labels * margins) + RIDGE * weights @ weights / 2
+        misfit = counts @ (np.logaddexp(0, margins) - labels * margins)
+        return misfit + RIDGE * weights @ weights / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_STEPS):

@@ -85,7 +85,8 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe(), source: str = "source") -> D
     ``position`` gives the order of training: blocks stay whole, a source's epochs follow each
     other, and all sources advance at an even pace. No rows give no rows.
     """
-    kept = [F.col("row")[name].alias(name) for name in other_columns(docs.columns, SCHEDULE_COLUMNS)]
+    names = other_columns(docs.columns, SCHEDULE_COLUMNS)
+    kept = [F.col("row")[name].alias(name) for name in names]
     return _readings(docs, recipe, source).select(*kept, *SCHEDULE_COLUMNS)
 
 

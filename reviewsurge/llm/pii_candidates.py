@@ -92,7 +92,9 @@ SHAPES = (
     ),
     Shape("local_phone", r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", "[0-9]"),
     Shape("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "[0-9]", _is_social_security_number),
-    Shape("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", "[0-9]", _is_iban),
+    Shape(
+        "iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b", "[0-9]", _is_iban
+    ),
     Shape("ipv6", r"(?i)\b[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}\b", ":", _is_long_address),
     Shape(
         "spelt_email",

@@ -39,7 +39,9 @@ def early_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [[shingle_hashes(words_of(text), width).view("i8") for text in values.to_pylist()]]
 
     versions = texts.select(ID, F.xxhash64(TEXT).alias("version"), TEXT)
-    sets = add_columns(versions, F.col(TEXT), "set array<long>", lambda: hash_slice, [ID, "version"])
+    sets = add_columns(
+        versions, F.col(TEXT), "set array<long>", lambda: hash_slice, keep=[ID, "version"]
+    )
     shingles = stage(sets, "shingle-sets").select(
         ID, "version", F.size("set").alias("size"), F.explode("set").alias("shingle")
     )
@@ -61,8 +63,9 @@ def open_groups(members: DataFrame) -> DataFrame:
     always ``roomy``: its limit would admit a copy of its own size.
     """
     roomy = F.col("limit") >= F.col("size")
+    members = members.select(ID, "shingle", "size", "limit", "label", "weight", "reach")
     groups = with_group_totals(
-        stage(members.select(ID, "shingle", "size", "limit", "label", "weight", "reach"), "members"),
+        stage(members, "members"),
         ["shingle"],
         salt_by=ID,
         having=(F.min("label") != F.max("label")) & F.bool_or(roomy),
