@@ -82,7 +82,8 @@ def look_up_games(games: Sequence[str], workspace: Workspace) -> DataFrame:
     spark, columns = workspace.spark, "game string, created_at timestamp, voted_up int"
     reviews = read_shelved(spark, workspace.require(GAME_STORE), columns, games)
     days = detection.timelines(detection.daily_activity(reviews))
-    total, negative = (F.sum(name).over(Window.partitionBy("game")) for name in detection.DAY_COUNTS)
+    game = Window.partitionBy("game")
+    total, negative = (F.sum(name).over(game) for name in detection.DAY_COUNTS)
     return (
         key_table(spark, games)
         .join(days, "game", "left")

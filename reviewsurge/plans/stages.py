@@ -113,7 +113,7 @@ def store_targets(
     n_missing, example = missing.agg(F.count("*"), F.min("game")).first()
     if n_missing:
         where = workspace.path(MISSING_GAMES)
-        log.warning("%d watched games have no reviews, such as %r; see %s", n_missing, example, where)
+        log.warning("%d watched games lack reviews, such as %r; see %s", n_missing, example, where)
     return workspace.store(TARGET_GAMES, selection.target_names(counts, watchlist, top_n))
 
 

@@ -35,7 +35,7 @@ _HELD_OUT_BY = {"unseen": "game_fold", "baseline": "row_fold"}
 
 
 def with_folds(labeled: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``game_fold``, which deals out whole games evenly, and ``row_fold``, each label's rows."""
+    """Add ``game_fold``, which deals out whole games, and ``row_fold``, each label's rows."""
 
     def dealt(rows: DataFrame, order: Order, name: str) -> DataFrame:
         fold = (F.col("position") % folds).cast("int")

@@ -123,7 +123,8 @@ LOAD_DUMP_BY_HEADER_SQL = f"""
     types AS (
         SELECT column_name,
                CASE WHEN 100 * count(*) FILTER (is_integer) >= 99 * count(*) THEN 'bigint'
-                    WHEN 100 * count(*) FILTER (is_number) >= 99 * count(*) THEN 'double' END AS kind
+                    WHEN 100 * count(*) FILTER (is_number) >= 99 * count(*) THEN 'double'
+               END AS kind
         FROM cells WHERE value IS NOT NULL GROUP BY column_name
     ),
     misfits AS (

@@ -98,7 +98,7 @@ REFRESH_GAME_FOLDERS_SQL = f"""
 
 
 def retarget_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the history's extract, bring it in line with a download that adds the feed, and compare.
+    """Store the history's extract, update it for a download that adds the feed, and compare.
 
     Games enter and leave the 500 most reviewed, so appending the new rows would not be enough.
     """

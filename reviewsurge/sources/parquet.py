@@ -100,7 +100,8 @@ def read_shelved(spark: SparkSession, path: str, columns: str, games: Sequence[s
     """The declared ``columns`` of some games, from only their folders and row groups."""
     shelves = spark.range(1, numPartitions=1).select(_shelf_numbers(games)).first()[0]
     stored = spark.read.schema(f"{columns}, shelf int").parquet(path)
-    return stored.where(F.col("shelf").isin(shelves) & F.col("game").isin(list(games))).drop("shelf")
+    wanted = F.col("shelf").isin(shelves) & F.col("game").isin(list(games))
+    return stored.where(wanted).drop("shelf")
 
 
 def _shelf(game: Column | str) -> Column:

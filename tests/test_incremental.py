@@ -50,7 +50,7 @@ def test_a_merge_opens_only_the_id_ranges_that_it_touches(spark, tmp_path):
         file.write_text("made unreadable for the test")
 
     earlier = review(recommendationid=17, timestamp_created=0, review="earlier")
-    tied = [review(recommendationid=18, review="a tie won"), review(recommendationid=19, review="z")]
+    tied = [review(recommendationid=18, review="a tie"), review(recommendationid=19, review="z")]
     table.merge(frame(spark, [earlier, *tied, review(recommendationid=500, review="new")]))
     for file, content in untouched.items():
         file.write_bytes(content)
@@ -58,7 +58,7 @@ def test_a_merge_opens_only_the_id_ranges_that_it_touches(spark, tmp_path):
     assert len(untouched) == 4
     assert table.read().count() == 81
     changed = table.read().where("review != 'great fun'")
-    assert values(changed, "review") == ["a tie won", "earlier", "new"]
+    assert values(changed, "review") == ["a tie", "earlier", "new"]
 
 
 def test_a_changed_rule_leaves_no_old_label(spark, workspace):

@@ -165,7 +165,7 @@ def test_reviews_are_scored_by_models_that_saw_neither_them_nor_their_game(spark
 
 
 def test_examples_come_with_their_scores_and_leading_terms(spark, tmp_path):
-    texts = [None, " \n", "unknown words", "refund scam great", "fun", " ".join(made_up.ANGRY_WORDS)]
+    texts = [None, " \n", "unknown", "refund scam great", "fun", " ".join(made_up.ANGRY_WORDS)]
     stored = made_up.awkward_rows()["model_terms"]
     tables = {"labeled_reviews": made_up.labeled(texts, [0, 0, 0, 1, 1, 1]), "model_terms": stored}
     found = scoring.score_example_reviews(spark, made_up.write_tables(tmp_path, tables)).collect()
