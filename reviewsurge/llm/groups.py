@@ -47,7 +47,8 @@ def with_group_totals(
     repeated = groups.where("_wanted").select(
         *keys, *totals, F.explode(set_bits(F.col("_salts"))).alias("_salt")
     )
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    # Spark's size estimates ignore that rows were exploded, and would have it broadcast them.
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def sharing(rows: DataFrame, keys: Sequence[str], *, salt_by: str, **totals: Column) -> DataFrame:

@@ -81,10 +81,10 @@ def _links(
     candidates = _in_chunks(_with_leaders(originals), chunk_bytes)
     texts = keep_matching(docs.select(ID, TEXT), candidates.select(ID))
     texts = texts.select(ID, text_bytes().alias(TEXT)).distinct()
-    texts = stage(candidates.select(ID, "buckets").join(texts, ID), "candidate-texts")
+    texts = stage(candidates.select(ID, "buckets").join(texts.hint("merge"), ID), "candidate-texts")
 
     def verify(seats: DataFrame) -> DataFrame:
-        tiles = seats.distinct().join(texts, ID).groupBy("tile")
+        tiles = seats.distinct().join(texts.hint("merge"), ID).groupBy("tile")
         return stage(tiles.applyInArrow(lambda tile: link_tile(tile, similarity), LINK), "verified")
 
     near_leaders = verify(_seats_in_chunks(candidates))
