@@ -3,7 +3,8 @@
 Documents are grouped by the length of their normalised text, then by a hash of its first bytes.
 Only those that still have company are read again and hashed in full.
 
-A null text counts as empty. Every row counts, even one that repeats another or has a null id.
+A null text counts as empty, and a text of any length counts whole. Every row counts, even one that
+repeats another or has a null id. Other columns may have any names, and are never altered.
 """
 
 from __future__ import annotations

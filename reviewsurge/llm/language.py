@@ -75,7 +75,8 @@ def identify(
 
     The score is 1 minus the distance over the largest possible distance. Of equally near languages
     the first by name wins. A text that is null or has no letter gets ``und`` and 0, as does every
-    text if there are no profiles. The columns in ``keep``, by default all, stay unless replaced.
+    text if there are no profiles. Repeated rows are judged alike, and no rows give no rows. The
+    columns in ``keep``, by default all, stay unless a new one has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(profiles))
     return add_columns(

@@ -40,7 +40,8 @@ def near_duplicate_classes(
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A row
     with a null id, a null text or no words links with nothing and is kept. Rows that share an id
-    are one node, with one verdict. Texts of any length are compared whole.
+    are one node, with one verdict. Texts of any length are compared whole, and a pair exactly at
+    the threshold is linked. Other columns are ignored, whatever their names.
     """
     sketches = _sketches(docs, similarity)
     links = _links(docs, sketches, similarity, chunk_bytes)

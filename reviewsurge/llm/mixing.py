@@ -10,7 +10,7 @@ row per source, and every document can tell from it how often it is read, so no
 
 Tokens are the words between ASCII white space. A null source is a source of its own. A document
 with a null or blank text has no tokens and is left out. Repeated rows count one by one, but lie
-side by side and are read together.
+side by side and are read together. A document is never cut, however long, and may have a null id.
 """
 
 from __future__ import annotations

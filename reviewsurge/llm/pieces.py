@@ -44,7 +44,8 @@ def encode(
     These are the next ``n_best - 1`` segmentations in order, or as many as there are. Each has its
     score and the edits that make it from ``ids``; ``segmentation`` applies them. Of equal scores,
     the path with the longer last piece is the better. A null or empty text has no ids and the score
-    0. The columns in ``keep``, by default all, stay unless replaced.
+    0. Texts of any length are encoded whole, repeated rows alike, and no rows give no rows. The
+    columns in ``keep``, by default all, stay unless a new one has their name.
     """
     shared = _shared_model(docs, model_path)
     return add_columns(

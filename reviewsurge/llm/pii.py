@@ -63,8 +63,9 @@ def find_personal_data(
     """The columns in ``keep`` and the ``spans`` of every row, by a model fitted on these rows.
 
     A span has its ``kind``, ``start`` and exclusive ``end`` in code points, whether it is
-    ``certain``, and its ``probability``. Spans are listed by start. A null or empty text has none.
-    Every row is judged and counted, repeated ones too; no rows give no rows.
+    ``certain``, and its ``probability``. Spans are listed by start, certain ones first. A null or
+    empty text has none, and a text of any length is searched whole. Every row is judged and
+    counted, repeated ones too; no rows give no rows. A column named ``spans`` is replaced.
     """
     voted = stage(collect_votes(docs, keep), "votes")
     return classify(voted, fit_span_model(voted), threshold)

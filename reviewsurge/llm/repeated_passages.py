@@ -63,7 +63,8 @@ def remove_repeated_passages(
     Returns for every row its ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges and the
     ``kept`` bytes; no rows give no rows. A cut may fall within a character. Matches are judged on
     the input and never cross documents. A null text counts as empty, a null id as the largest, and
-    rows with the same id remove nothing from each other.
+    rows with the same id remove nothing from each other. Texts of any length are searched whole.
+    Other columns are ignored, whatever their names.
     """
     if min_length < 16:
         raise ValueError("Passages must be at least 16 bytes long")

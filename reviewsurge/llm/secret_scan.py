@@ -65,7 +65,8 @@ def find_secrets(
 
     ``index`` is a stored ``build_index`` of the same documents, if there is one. A null or empty
     text has no secrets. Rows with the same id are reported together, each span once. A row with a
-    null id is in no index, so all rules run on it.
+    null id is in no index, so all rules run on it. Texts of any length are searched whole, and
+    spans of different kinds may coincide. Other columns are ignored; no rows give no rows.
     """
     queries = {rule.kind: required_trigrams(rule.pattern) for rule in rules}
     if len(queries) != len(rules) or not rules:

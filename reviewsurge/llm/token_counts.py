@@ -48,8 +48,9 @@ def count_tokens(
     """Add ``n_bytes`` and ``n_tokens`` to every row, for the BPE tokenizer in a JSON file.
 
     No begin or end token is added, and nothing is truncated or padded. A special token's string in
-    a text counts as that token. A null text counts as empty. The columns in ``keep``, by default
-    all, stay unless replaced. Executors need no access to the file.
+    a text counts as that token. A null text counts as empty, repeated rows are counted alike, and
+    no rows give no rows. The columns in ``keep``, by default all, stay unless a new one has their
+    name. Executors need no access to the file.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))

@@ -15,7 +15,7 @@ import corpus_pipeline
 from reviewsurge.llm import queries, query_sql
 from reviewsurge.sources.scratch import stage
 from tests.comparison import assert_same_rows, values
-from tests.llm.made_up import documents, prose, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.plans import UNSCALABLE_OPERATORS, operators_in, recorded_plans
 from tests.test_executor_loss import lose_executor_state
 
@@ -60,6 +60,22 @@ def test_empty_tables_give_no_rows(spark, sample_tables, tmp_path):
         assert list(pool.map(rows, [*QUERIES, corpus_pipeline.run])) == [[]] * 11
 
 
+def test_each_stage_takes_odd_rows_as_its_own_input(spark):
+    twice = (50, "a repeated row", "en", "web")
+    rows = [(number, text, "en", None) for number, text in enumerate(ODD_TEXTS)]
+    rows += [twice, twice, (None, "no id", None, "web"), (51, "very long " * 100_000, "en", "web")]
+    docs = with_clashing_columns(documents(spark, [*rows, (None,) * 4], "lang", "source"))
+    identified, distinct, dissimilar, mixed, encoded = (
+        values(apply(spark, docs, ""), "doc_id") for _, apply in corpus_pipeline.STAGES
+    )
+
+    assert identified == [None, 4, 5, *range(7, 13), 50, 50, 51]
+    assert distinct == [None, *range(3, 13), 50, 51]
+    assert dissimilar == [None, None, *range(5), *range(6, 13), 50, 50, 51]
+    assert set(range(4, 13)) <= set(mixed) and set(mixed).isdisjoint([0, 1, 2, 3, 51])
+    assert encoded == values(docs, "doc_id")
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     generator = random.Random(4)
     clean = {number: prose(generator, 100) for number in range(120)}
