@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Any value may be null, texts of any
+length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,22 +25,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of texts that differ only in white space, or not at all."""
+    """Keep one row of each group of texts that differ only in white space, or not at all.
+
+    The longest text stays, then the smallest id. A null text counts as empty.
+    """
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of documents linked by a similarity of 0.8 or more."""
+    """Keep the smallest id of each class of documents linked by a similarity of 0.8 or more.
+
+    Rows without words or without an id stay. Rows with the same id stay or go together.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones; a null source is a source of its own."""
+    """Thin out large sources and repeat small ones; a null source is a source of its own.
+
+    Four fifths of the tokens are drawn. Rows without tokens go, and repeated rows count singly.
+    """
     return mixing.resample(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its best segmentations, and say whether its ids decode to it."""
+    """Replace each text by its best segmentations, and say whether its ids decode to it.
+
+    Every row stays, and a null text has no ids. New columns replace those of the same names.
+    """
     kept = other_columns(docs.columns, [TEXT])
     return pieces.encode_and_check(docs, tokenizer_file(PIECE_MODEL), keep=kept)
 
