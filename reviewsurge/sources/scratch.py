@@ -25,10 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not (configured or re.fullmatch(r"local(\[.*\])?", context.master)):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reviewsurge-"))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    path = tempfile.mkdtemp(prefix="reviewsurge-")
+    file_system, location = locate(spark, f"file:{path}")
+    file_system.deleteOnExit(location)
+    return path
+
+
 def new_scratch_folder(spark: SparkSession, name: str) -> str:
     """Make a folder that nothing else uses. It goes away when the application ends."""
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
