@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ MIN_SCORE = 0.1
 
 # An n-gram is held as one integer, with this many bits for each code point.
 POINT_BITS = 21
+STEP_CHARACTERS = 1 << 18
 
 Profiles = Mapping[str, Sequence[str]]
+_Counts = tuple[np.ndarray, np.ndarray]
 
 
 def fit_profiles(
@@ -102,21 +105,33 @@ def keep_identified(
 
 
 class _NgramCounter:
-    """Counts the n-grams of a text, each packed into an integer."""
+    """Counts the n-grams of a text a stretch at a time, each packed into an integer."""
 
     def __init__(self) -> None:
         self._letters = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
-    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4").astype(np.int64)
-        letter = self._letters[points]
-        points = np.where(letter, points, ord(" "))
-        pairs = points[:-1] << POINT_BITS | points[1:]
-        triples = pairs[:-1] << POINT_BITS | points[2:]
-        grams = [points[letter], pairs[letter[:-1] | letter[1:]], triples[letter[1:-1]]]
+    def __call__(self, text: str) -> _Counts:
+        padded = f" {text.lower()}  "
+        starts = range(0, len(padded) - 2, STEP_CHARACTERS)
+        return reduce(_added, (self._count(padded[i : i + STEP_CHARACTERS + 2]) for i in starts))
+
+    def _count(self, part: str) -> _Counts:
+        """The n-grams around each character but the first and the last."""
+        points = np.frombuffer(part.encode("utf-32-le"), "<u4").astype(np.int64)
+        is_letter = self._letters[points]
+        points, letter = np.where(is_letter, points, ord(" ")), is_letter[1:-1]
+        pairs = points[:-2] << POINT_BITS | points[1:-1]
+        triples = pairs << POINT_BITS | points[2:]
+        grams = [points[1:-1][letter], pairs[is_letter[:-2] | letter], triples[letter]]
         return np.unique(np.concatenate(grams), return_counts=True)
 
 
+def _added(some: _Counts, more: _Counts) -> _Counts:
+    grams, counts = map(np.concatenate, zip(some, more))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
 class _Classifier:
     """Measures texts against all profiles at once."""
 
