@@ -28,12 +28,16 @@ from reviewsurge.llm.pivots import Cells, join_tile, spread_pivots
 from reviewsurge.sources.scratch import stage
 
 THRESHOLD = 0.95
-CELL_ROWS = 4096
+
+# Larger cells mean fewer visits. They are limited by rows, and by numbers for long vectors.
+CELL_ROWS = 16_384
+CELL_NUMBERS = 1 << 22
 GUESTS_PER_HOST = 2
 VISITS_PER_BATCH = 1 << 21
 
-# Bounds what the pivots cost to collect and broadcast. Beyond it, cells get more tiles.
+# These bound what the pivots cost to collect and broadcast. Beyond them, cells get more tiles.
 MIN_PIVOTS, MAX_PIVOTS = 8, 16_384
+PIVOT_NUMBERS = 1 << 22
 
 
 def near_duplicate_vectors(
@@ -48,7 +52,8 @@ def near_duplicate_vectors(
     Vectors of the same length are linked if their cosine, in double precision, is at least
     ``threshold``. ``component_id`` is the smallest id that links lead to, and that vector is the
     one kept. A vector that is null, zero, has a null or non-finite component or a null id links
-    with nothing. Rows that share an id count as one vector, the one with the smallest hash.
+    with nothing. Rows that share an id count as one vector, the one with the smallest hash. Other
+    columns are ignored, whatever their names.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1")
@@ -88,8 +93,10 @@ def _has_direction(vector: str) -> Column:
 
 def _range_join(distinct: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
     """Rows of ``id, n_links, root`` that count every link once for each end, and connect both."""
-    wanted = min(max(math.ceil(distinct.count() / cell_rows), MIN_PIVOTS), MAX_PIVOTS)
-    drawn = distinct.select("id").orderBy(F.xxhash64("id")).limit(wanted)
+    count, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    cell_rows = max(1, min(cell_rows, CELL_NUMBERS // (length or 1)))
+    wanted = max(min(math.ceil(count / cell_rows), PIVOT_NUMBERS // (length or 1)), MIN_PIVOTS)
+    drawn = distinct.select("id").orderBy(F.xxhash64("id")).limit(min(wanted, MAX_PIVOTS))
     chosen = distinct.join(F.broadcast(drawn), "id").toArrow().sort_by("id")
     context = distinct.sparkSession.sparkContext
     pivots = context.broadcast(spread_pivots(chosen["vector"], threshold))
