@@ -24,22 +24,23 @@ def link_distance(threshold: float) -> float:
     return math.sqrt(2 - 2 * threshold) + SLACK
 
 
-def unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs: the rows that have it, and their vectors at unit length."""
+def matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs: the rows that have it, and their vectors in double precision.
+
+    Each is scaled by a power of two, which is exact and keeps its squares from overflowing.
+    """
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
         matrix = pc.list_flatten(vectors.take(rows)).to_numpy().astype(float).reshape(-1, length)
-        # Scaling by a power of two is exact, and keeps the squares from overflowing.
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        yield rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def spread_pivots(vectors: pa.Array, threshold: float) -> np.ndarray:
     """As unit rows padded with zeros, the vectors that are linked with no earlier one of them."""
     pivots = np.zeros((len(vectors), pc.max(pc.list_value_length(vectors)).as_py() or 0))
-    for rows, matrix in unit_vectors(vectors):
-        pivots[rows, : matrix.shape[1]] = matrix
+    for rows, matrix in matrices(vectors):
+        pivots[rows, : matrix.shape[1]] = _unit(matrix)
     kept = 0
     for pivot in pivots:
         if not (pivots[:kept] @ pivot >= threshold).any():
@@ -90,10 +91,10 @@ class Cells:
 
     def _distances(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         step = max(1, PRODUCTS_PER_STEP // len(self._pivots))
-        for rows, matrix in unit_vectors(vectors):
+        for rows, matrix in matrices(vectors):
             width = min(matrix.shape[1], self._pivots.shape[1])
             for start in range(0, len(rows), step):
-                cosines = matrix[start : start + step, :width] @ self._pivots[:, :width].T
+                cosines = _unit(matrix[start : start + step])[:, :width] @ self._pivots[:, :width].T
                 yield rows[start : start + step], _distance(cosines)
 
 
@@ -109,7 +110,7 @@ def join_tile(tile: pa.Table, threshold: float) -> pa.Table:
         tile[name].to_numpy() for name in ("id", "copies", "distance", "is_host", "at_home")
     )
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for rows, matrix in unit_vectors(tile["vector"]):
+    for rows, matrix in matrices(tile["vector"]):
         for guests, hosts in _close_pairs(matrix, distances[rows], is_host[rows], threshold):
             guests, hosts = rows[guests], rows[hosts]
             counted = np.where(at_home[guests], ids[guests] < ids[hosts], ids[guests] != ids[hosts])
@@ -121,6 +122,14 @@ def join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": ids[linked], "n_links": n_links[linked], "root": ids[roots[linked]]})
 
 
+def _unit(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
+
+
 def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
@@ -131,15 +140,19 @@ def _close_pairs(
     """Rows of linked guests and hosts. Only those about as far from the pivot are compared."""
     order, reach = np.argsort(distances), link_distance(threshold)
     hosts, guests = order[is_host[order]], order[~is_host[order]]
-    host_vectors, host_distances = matrix[hosts], distances[hosts]
+    host_vectors, host_distances = _unit(matrix[hosts]), distances[hosts]
     step = max(1, PRODUCTS_PER_STEP // max(1, len(hosts)))
     for start in range(0, len(guests), step):
         some = guests[start : start + step]
         low, high = np.searchsorted(host_distances, distances[some[[0, -1]]] + [-reach, reach])
-        if low < high:
-            hits = np.flatnonzero(matrix[some] @ host_vectors[low:high].T >= threshold)
-            if len(hits):
-                yield some[hits // (high - low)], hosts[low + hits % (high - low)]
+        cosines = _unit(matrix[some]) @ host_vectors[low:high].T
+        hits = np.flatnonzero(cosines >= threshold - SLACK)
+        if len(hits):
+            left, right = some[hits // (high - low)], hosts[low + hits % (high - low)]
+            # Scaling to unit length rounds, so a close call is made on the vectors themselves.
+            linked = cosines.take(hits) >= threshold + SLACK
+            linked[~linked] = _cosines(matrix[left[~linked]], matrix[right[~linked]]) >= threshold
+            yield left[linked], right[linked]
 
 
 def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from reviewsurge.llm import vector_dedup
-from reviewsurge.llm.pivots import Cells
+from reviewsurge.llm.pivots import Cells, join_tile
 from tests.comparison import values
 from tests.llm.made_up import in_order, smallest_reachable, with_clashing_columns
 
@@ -44,6 +44,17 @@ def test_no_link_is_lost_at_the_boundaries_of_cells_and_tiles(spark, width):
     assert values(vector_dedup.near_duplicate_vectors(table, cell_rows=40)) == in_order(wanted)
 
 
+def test_a_cosine_of_exactly_the_threshold_links():
+    generator = np.random.default_rng(0)
+    for _ in range(50):
+        signs = generator.choice([-3.0, 3.0], 40)
+        flipped = signs * np.where(np.arange(40) == generator.integers(40), -1, 1)
+        columns = {"id": [1, 2], "copies": [1, 1], "distance": [1.0, 1.0], "at_home": [False] * 2}
+        tile = pa.table({**columns, "vector": [signs, 7 * flipped], "is_host": [True, False]})
+        assert len(join_tile(tile, 0.95)) == 2
+        assert len(join_tile(tile, math.nextafter(0.95, 1))) == 0
+
+
 def test_only_vectors_near_a_boundary_visit_another_cell():
     angles = np.radians([0, 30, 43, 47, 60, 90])
     vectors = pa.array(np.column_stack([np.cos(angles), np.sin(angles)]).tolist())
