@@ -27,6 +27,9 @@ from reviewsurge.sources.scratch import stage
 
 CHUNK_BYTES = 4 << 20
 
+# A leader's followers are compared with each other too, so few of them share a chunk.
+CHUNK_FOLLOWERS = 100
+
 # Counted on top of each text, so that a chunk of short texts has a bounded number of rows too.
 ROW_BYTES = 2048
 
@@ -120,7 +123,7 @@ def _with_leaders(originals: DataFrame) -> DataFrame:
 
 def _in_chunks(candidates: DataFrame, chunk_bytes: int) -> DataFrame:
     """Deal each leader's followers into as many parts as they need, and name their ``chunk``."""
-    parts = F.ceil(F.sum("weight") / chunk_bytes)
+    parts = F.ceil(F.greatest(F.sum("weight") / chunk_bytes, F.count("*") / CHUNK_FOLLOWERS))
     sized = with_group_totals(candidates, ["home"], salt_by=ID, parts=parts)
     chunk = F.xxhash64("home", F.pmod(F.xxhash64(ID), "parts"))
     return stage(sized.withColumn("chunk", chunk), "chunks")
