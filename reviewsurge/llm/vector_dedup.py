@@ -66,7 +66,7 @@ def near_duplicate_vectors(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
 
-    found = stage(_range_join(stage(distinct, "distinct"), threshold, cell_rows), "tile-links")
+    found = _range_join(stage(distinct, "distinct"), threshold, cell_rows)
     outside = found.groupBy("id").agg(F.sum("n_links").alias("outside"))
     counted = with_group_totals(
         vectors.select("id", "digest").join(outside, "id", "left"),
@@ -122,7 +122,8 @@ def _range_join(distinct: DataFrame, threshold: float, cell_rows: int) -> DataFr
     compared = _tiles(homed, guests, cell_rows).applyInArrow(
         lambda tile: join_tile(tile, threshold), "id long, n_links long, root long"
     )
-    return compared.union(cores.select("id", F.col("total") - F.col("copies"), "root"))
+    counted = cores.select("id", (F.col("total") - F.col("copies")).alias("n_links"), "root")
+    return stage(compared, "tile-links").union(stage(counted, "core-links"))
 
 
 def _visitors(homed: DataFrame, pivots: Broadcast, threshold: float) -> DataFrame:
