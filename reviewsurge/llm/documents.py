@@ -10,11 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from reviewsurge.llm.arrays import offsets_of
+
 ID = "doc_id"
 TEXT = "text"
 
@@ -22,7 +24,8 @@ TEXT = "text"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Tasks work on about this much input at a time, however large the batches that Spark sends.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Worker = Callable[[pa.Array], Sequence]
 
@@ -57,11 +60,20 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         values = batch.columns[-1]
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        number = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        number = offsets_of(length(values).fill_null(0).to_numpy())[:-1] // SLICE_BYTES
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(number)) + 1), len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice at a time, unless its batch size was set already.
+
+    With Spark's default of 64 MB, buffers outside the heap take hundreds of megabytes in each task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
+
+
 def add_columns(
     rows: DataFrame,
     source: Column,
@@ -75,6 +87,7 @@ def add_columns(
     sequence per field. The columns in ``keep``, by default all, travel along, except those that a
     new column replaces.
     """
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(fields)
     kept = other_columns(rows.columns if keep is None else keep, added.names)
     inputs = rows.select(*map(named, kept), source).toDF(*map("_{}".format, range(len(kept) + 1)))

@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewsurge.llm.documents import TEXT, add_columns, named, slices, text_or_empty
+from reviewsurge.llm.documents import (
+    TEXT,
+    add_columns,
+    named,
+    prefer_small_batches,
+    slices,
+    text_or_empty,
+)
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
@@ -45,6 +52,7 @@ def fit_profiles(
     A language is learned from about ``training_documents`` of its texts at most, drawn by their
     hash. A repeated text counts once. Rows with a null label or without letters teach nothing.
     """
+    prefer_small_batches(docs.sparkSession)
     labeled = docs.select(named(label).cast("string").alias("lang"), TEXT).dropna(subset="lang")
     sizes = labeled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:

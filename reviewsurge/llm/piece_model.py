@@ -18,7 +18,7 @@ UNKNOWN_PENALTY = 10.0
 
 # With a BPE model, this is lost by each piece in which the merges would not end the text so far.
 IRREGULAR_PENALTY = 1000.0
-REMEMBERED_PAIRS = 4_194_301
+REMEMBERED_PAIRS = 1_048_573
 
 # Part of no piece, so nothing merges across it.
 BARRIER = "\U0010ffff"
