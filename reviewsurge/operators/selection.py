@@ -50,7 +50,8 @@ def count_by_game(reviews: DataFrame) -> DataFrame:
 def negative_count(reviews: DataFrame, game: str) -> DataFrame:
     """``n_negative`` of one game; no row if it has none. Both conditions reach the scan."""
     negative = reviews.where((F.col("game") == game) & (F.col("voted_up") == 0))
-    return negative.groupBy("game").agg(F.count("*").alias("n_negative"))
+    counted = negative.select(F.lit(game).alias("game"), F.count("*").alias("n_negative"))
+    return counted.where("n_negative > 0")
 
 
 def _most_reviewed_first() -> list[Column]:
