@@ -149,7 +149,7 @@ def _close_pairs(
         hits = np.flatnonzero(cosines >= threshold - SLACK)
         if len(hits):
             left, right = some[hits // (high - low)], hosts[low + hits % (high - low)]
-            # Scaling to unit length rounds, so a close call is made on the vectors themselves.
+            # Scaling to unit length is inexact, so a close call is made on the vectors themselves.
             linked = cosines.take(hits) >= threshold + SLACK
             linked[~linked] = _cosines(matrix[left[~linked]], matrix[right[~linked]]) >= threshold
             yield left[linked], right[linked]
