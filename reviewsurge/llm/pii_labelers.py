@@ -96,12 +96,12 @@ class Evidence(NamedTuple):
 
     @classmethod
     def around(cls, candidate: Candidate, text: str) -> Evidence:
-        """The evidence on a candidate of this text."""
+        """The evidence on a candidate of this text. A span of signs alone counts as one word."""
         kind, start, end, valid, _ = candidate
         span, before = text[start:end], text[max(0, start - CONTEXT_CHARACTERS) : start]
         words, context = (re.findall(r"\w+", part.lower()) for part in (span, before))
         neighbours = before[-1:] + text[end : end + 1]
-        return cls(kind, valid, span, words, context[-CONTEXT_WORDS:], neighbours)
+        return cls(kind, valid, span, words or [span], context[-CONTEXT_WORDS:], neighbours)
 
 
 def format_check(seen: Evidence) -> int:
