@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewsurge.llm import label_model
-from reviewsurge.llm.documents import ID, add_columns, text_or_empty
+from reviewsurge.llm.documents import ID, TEXT, add_columns, text_or_empty
+from reviewsurge.llm.masking import masked
 from reviewsurge.llm.pii_candidates import SHAPES, candidates
 from reviewsurge.llm.pii_labelers import LABELERS, N_TRAITS, Evidence, traits
 from reviewsurge.sources.scratch import stage
@@ -71,6 +72,20 @@ def find_personal_data(
     return classify(voted, fit_span_model(voted), threshold)
 
 
+def mask_personal_data(
+    docs: DataFrame, threshold: float = THRESHOLD, model: SpanModel | None = None
+) -> DataFrame:
+    """Every row with placeholders such as ``<EMAIL>`` for the spans of ``find_personal_data``.
+
+    Without a ``model``, one is fitted in a first pass over these rows. No text is shuffled or
+    stored. Null texts, texts without spans and all other columns stay as they are.
+    """
+    model = model or fit_span_model(collect_votes(docs, keep=[]))
+    voted = collect_votes(docs.select(TEXT, F.struct("*").alias("row")), keep=["row"])
+    row = F.col("row").withField(TEXT, masked(F.col("row")[TEXT], F.col("spans")))
+    return classify(voted, model, threshold).select(row.alias("row")).select("row.*")
+
+
 def collect_votes(docs: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     """The columns in ``keep``, and in ``spans`` each row's candidates with the votes on them."""
     return add_columns(docs, text_or_empty(), f"spans array<{CANDIDATE}>", lambda: _vote, keep)

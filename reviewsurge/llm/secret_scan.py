@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewsurge.llm.documents import ID, TEXT
+from reviewsurge.llm.masking import masked
 from reviewsurge.llm.trigram_index import build_index, search
 from reviewsurge.llm.trigram_queries import ALWAYS, required_trigrams
-from reviewsurge.operators.joins import broadcast_if_small
+from reviewsurge.operators.joins import broadcast_if_small, drop_matching, join_skewed, keep_matching
 from reviewsurge.sources.scratch import stage
 
 
@@ -43,9 +44,14 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A private key runs up to its closing line or, if it breaks off, over its lines of Base64.
+_KEY_TITLE = r"(?:[A-Z0-9]{2,12} )?PRIVATE KEY(?: BLOCK)?-----"
+_KEY_TO_END = r"[^-]*+(?:-[^-]++){0,64}-----END " + _KEY_TITLE
+_KEY_LINES = r"(?:[\r\n]+[A-Za-z0-9+/=]{16}[A-Za-z0-9+/=\r\n]*)?"
+
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z0-9]{2,12} )?PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_TITLE}(?:{_KEY_TO_END}|{_KEY_LINES})"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"(?i)authorization:\x20*(?:bearer|basic)\x20+[\w.~+/=-]{16,}"),
     Rule("url_login", r"(?<![a-z])[a-z]{2,12}://[^\s:/@]{1,64}:[^\s/@]{3,128}@[\w.-]+"),
@@ -68,6 +74,36 @@ def find_secrets(
     null id is in no index, so all rules run on it. Texts of any length are searched whole, and
     spans of different kinds may coincide. Other columns are ignored; no rows give no rows.
     """
+    return _located(docs, rules, index).drop("version").distinct()
+
+
+def mask_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """Every row with placeholders such as ``<HEX>`` for the matches that ``find_secrets`` reports.
+
+    Rows with the same id or without one are each masked by their own text. Only rows with a secret
+    are shuffled. Null texts, texts without secrets and all other columns stay as they are.
+    """
+    key = F.struct(ID, "version").alias("key")
+    spans = F.collect_list(F.struct("kind", "start", "end")).alias("spans")
+    found = stage(_located(docs, rules, index).groupBy(key).agg(spans), "secrets")
+    rows = docs.select(ID, F.xxhash64(TEXT).alias("version"), F.struct("*").alias("row"))
+    rows, keys = rows.select(key, "row"), found.select("key")
+
+    hit = keep_matching(rows, keys).withColumn("origin", F.spark_partition_id())
+    hit = stage(hit, "rows-with-secrets")
+    sizes = hit.groupBy("key").agg(F.count("*").alias("size"))
+    # Lists of spans have no bounded size, so even a few of them are not broadcast.
+    listed = join_skewed(
+        hit, found.hint("merge"), ["key"], key_sizes=sizes, salt_by="origin", max_broadcast_rows=0
+    )
+    row = F.col("row").withField(TEXT, masked(F.col("row")[TEXT], F.col("spans")))
+    return drop_matching(rows, keys).select("row").union(listed.select(row)).select("row.*")
+
+
+def _located(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+    """The spans of each id and ``version``, which is a hash of the text."""
     queries = {rule.kind: required_trigrams(rule.pattern) for rule in rules}
     if len(queries) != len(rules) or not rules:
         raise ValueError("A scan needs at least one rule, and a kind of its own for each")
@@ -115,6 +151,5 @@ def _spans(verified: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return (
         numbered.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .where(F.col("group_length") >= setting("min_length"))
-        .select(ID, "kind", (F.col("end") - F.col("length")).alias("start"), "end")
-        .distinct()
+        .select(ID, "version", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
     )

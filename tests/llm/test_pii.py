@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from reviewsurge.llm import label_model, pii, queries
 from reviewsurge.llm.pii_candidates import SHAPES, candidates
 from tests.comparison import values
-from tests.llm.made_up import ODD_TEXTS, documents, sample_rows, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 
 
 def digits(span: str) -> list[int]:
@@ -36,6 +37,7 @@ PLAIN_PATTERNS = {
 PARTS = [*"ab@.+- ()_0179é", "x@y.z", "255.", "256.", "1.2.3.4", "4111111111111111", "+1 555 0100"]
 EXPECTED = {
     "😀 mail ann@example.org or 10.0.0.255": ["ann@example.org", "10.0.0.255"],
+    "an address of signs alone: -@-.-": ["-@-.-"],
     "version 1.2.3.4 is certain all the same": ["1.2.3.4"],
     "call +1 (555) 555-0100 or (555) 555-0199": ["+1 (555) 555-0100", "(555) 555-0199"],
     "my ssn is 078-05-1120; I was born 1990-02-03": ["078-05-1120", "1990-02-03"],
@@ -73,6 +75,39 @@ def test_votes_add_spans_and_leave_harmless_numbers_alone(spark):
         assert [text[span.start : span.end] for span in spans] == EXPECTED.get(text, [])
 
 
+def planted_text(generator: random.Random) -> tuple[str, str]:
+    """A made-up text with one harmless look-alike, and the one personal span that it holds."""
+    pick, number = generator.choice, generator.randint
+    date = f"{number(1950, 2005)}-{number(1, 12):02}-{number(1, 28):02}"
+    word, other = (prose(generator, 1).title() for _ in range(2))
+    cue, span = pick(
+        [
+            (pick(["call", "or"]), f"({number(200, 999)}) 555-01{number(10, 99)}"),
+            ("born on", date),
+            ("ssn", f"{number(100, 665)}-{number(10, 99)}-{number(1000, 9999)}"),
+            (pick(["lives at", "near"]), f"{number(1, 999)} {word} {pick(['Road', 'Lane'])}"),
+            ("with", f"{pick(['Anna', 'Pierre'])} {word}"),
+            ("dear", f"{other} {word}"),
+        ]
+    )
+    decoy = pick([f"release {date}", f"order {number(10**9, 10**10)}", f"{word} Museum", date])
+    return f"{prose(generator, 9)} {decoy} {prose(generator, 9)} {cue} {span}.", span
+
+
+def test_added_spans_are_right_on_documents_that_the_model_has_not_seen(spark):
+    generator = random.Random(3)
+    rows = [(number, *planted_text(generator)) for number in range(1200)]
+    model = pii.fit_span_model(pii.collect_votes(documents(spark, rows[:800], "planted")))
+    unseen = pii.collect_votes(documents(spark, rows[800:], "planted"), ["text", "planted"])
+    verdicts = [
+        text[span.start : span.end] == planted
+        for text, planted, spans in pii.classify(unseen, model).collect()
+        for span in spans
+    ]
+    assert sum(verdicts) / len(verdicts) >= 0.95
+    assert sum(verdicts) / 400 >= 0.95
+
+
 def planted_votes(accuracies: list[float]) -> tuple[np.ndarray, np.ndarray]:
     generator = np.random.default_rng(5)
     truth = generator.choice([-1, 1], size=(40_000, 1))
