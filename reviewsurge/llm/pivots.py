@@ -68,21 +68,24 @@ class Cells:
         """For each vector, the other cells that may hold a partner, and how far their pivots are.
 
         By the triangle inequality, a cell is out of reach if its pivot is further off than the
-        cell's radius plus the link distance. So it is if the plane halfway between the two pivots,
-        behind which the cell lies, is further off than that distance. Of two cells only one visits
-        the other: a shell visits a core, and cells of one kind take turns.
+        cell's radius plus the link distance. A link into it also crosses the plane halfway between
+        the two pivots, so one of its ends is within half the link distance of that plane, and only
+        that end has to travel. Between a shell and a core it is always the shell's vector, over the
+        whole distance, so that a crowd stays where it is.
         """
         numbers, found = np.arange(len(radii), dtype=np.int32), []
         for rows, to_pivots in self._distances(vectors):
             home = homes[rows, None]
             to_home = np.take_along_axis(to_pivots, home // 2, axis=1)
             between = _distance(self._pivots[homes[rows] // 2] @ self._pivots.T)
-            near_plane = to_pivots**2 - to_home**2 <= 2 * self._reach * between + SLACK
-            to_cells = to_pivots.repeat(2, axis=1)
-            reachable = near_plane.repeat(2, axis=1) & (to_cells <= radii + self._reach)
-            in_turn = (numbers > home) == ((numbers - home) % 4 == 0)
-            its_turn = np.where(numbers % 2 == home % 2, in_turn, home % 2 == 1)
-            places, cells = np.nonzero(its_turn & reachable)
+            to_planes = (to_pivots**2 - to_home**2 - SLACK) / (2 * between + SLACK)
+            to_cells, to_planes = to_pivots.repeat(2, axis=1), to_planes.repeat(2, axis=1)
+            travels = np.where(
+                numbers % 2 == home % 2,
+                (numbers != home) & (to_planes <= self._reach / 2),
+                (home % 2 == 1) & (to_planes <= self._reach),
+            )
+            places, cells = np.nonzero(travels & (to_cells <= radii + self._reach))
             found.append((rows[places], numbers[cells], to_cells[places, cells]))
         rows, cells, distances = map(np.concatenate, zip(*found))
         order = np.argsort(rows, kind="stable")
@@ -98,22 +101,23 @@ class Cells:
                 yield rows[start : start + step], _distance(cosines)
 
 
-def join_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def join_tile(tile: pa.Table, pivots: np.ndarray, threshold: float) -> pa.Table:
     """Link the hosts of a tile with its guests.
 
-    A guest that is ``at_home`` in the cell links only with larger ids, so that each pair is found
-    once. Returns for each linked row its ``id``, how many vectors its partners stand for, and the
-    smallest id that it is connected with in the tile.
+    Two vectors can meet in the ``home`` cell of each. Their link counts in the cell that its
+    midpoint leans to, and in a tie where the guest has the smaller id. Returns for each linked row
+    its ``id``, how many vectors its partners stand for, and the smallest id connected with it here.
     """
     tile = tile.sort_by("id")
-    ids, copies, distances, is_host, at_home = (
-        tile[name].to_numpy() for name in ("id", "copies", "distance", "is_host", "at_home")
+    ids, copies, distances, is_host, homes = (
+        tile[name].to_numpy() for name in ("id", "copies", "distance", "is_host", "home")
     )
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for rows, matrix in matrices(tile["vector"]):
         for guests, hosts in _close_pairs(matrix, distances[rows], is_host[rows], threshold):
+            leanings = _leanings(matrix, homes[rows], pivots, guests, hosts)
             guests, hosts = rows[guests], rows[hosts]
-            counted = np.where(at_home[guests], ids[guests] < ids[hosts], ids[guests] != ids[hosts])
+            counted = np.where(leanings == 0, ids[guests] < ids[hosts], leanings > 0)
             guests, hosts = guests[counted], hosts[counted]
             np.add.at(n_links, guests, copies[hosts])
             np.add.at(n_links, hosts, copies[guests])
@@ -152,7 +156,28 @@ def _close_pairs(
             # Scaling to unit length is inexact, so a close call is made on the vectors themselves.
             linked = cosines.take(hits) >= threshold + SLACK
             linked[~linked] = _cosines(matrix[left[~linked]], matrix[right[~linked]]) >= threshold
-            yield left[linked], right[linked]
+            if linked.any():
+                yield left[linked], right[linked]
+
+
+def _leanings(
+    matrix: np.ndarray, homes: np.ndarray, pivots: np.ndarray, guests: np.ndarray, hosts: np.ndarray
+) -> np.ndarray:
+    """For each link, a number that is positive if its midpoint is nearer to the host's pivot.
+
+    The guest's cell adds up the same terms in the same order with the opposite sign, so rounding
+    cannot make the two disagree. A link between a shell and a core always leans to the core.
+    """
+    cell, origins = homes[hosts[0]], homes[guests]
+    width = min(matrix.shape[1], pivots.shape[1])
+    leanings, heights = np.where(origins == cell, 0.0, 1.0), np.empty(len(matrix))
+    for origin in np.unique(origins[(origins != cell) & (origins % 2 == cell % 2)]):
+        links = np.flatnonzero(origins == origin)
+        ends = np.flatnonzero(np.bincount(np.append(guests[links], hosts[links])))
+        normal = pivots[cell // 2, :width] - pivots[origin // 2, :width]
+        heights[ends] = (_unit(matrix[ends])[:, :width] * normal).sum(axis=1)
+        leanings[links] = heights[guests[links]] + heights[hosts[links]]
+    return leanings
 
 
 def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,13 +1,13 @@
 """Near-duplicate embeddings by an exact metric range join.
 
-Pivots divide the vectors into cells. A vector also visits each cell whose boundary is within the
-link distance, which the triangle inequality decides, so cells can be joined independently and no
-link is missed. Equal vectors are first merged into one, and a tight crowd around a pivot is linked
-by counting alone. Any other large cell is divided into tiles of bounded size, and a tile reports
-counts and one link per vector instead of its pairs.
-
-Visits are few where vectors form clusters. Vectors spread evenly over many dimensions visit half
-of all cells, and the arithmetic then grows with the square of their number, as in any exact method.
+Pivots divide the vectors into cells. A vector also visits each cell whose boundary is within half
+the link distance. By the triangle inequality one end of every link does, so cells can be joined
+independently and no link is missed. Equal vectors are first merged into one, and a tight crowd
+around a pivot is linked by counting alone. Any other large cell is divided into tiles of bounded
+size, and a tile reports counts and one link per vector instead of its pairs.
+
+Visits are few where vectors form clusters. Vectors spread evenly over many dimensions visit a share
+of all cells, which falls as a larger table gets more pivots.
 """
 
 from __future__ import annotations
@@ -117,10 +117,10 @@ def _range_join(distinct: DataFrame, threshold: float, cell_rows: int) -> DataFr
         total=F.sum("copies"),
         root=F.min("id"),
     )
-    guests = _visitors(homed, pivots, threshold).withColumn("at_home", F.lit(False))
-    guests = guests.unionByName(homed.where(~in_core).withColumn("at_home", F.lit(True)))
-    compared = _tiles(homed, guests, cell_rows).applyInArrow(
-        lambda tile: join_tile(tile, threshold), "id long, n_links long, root long"
+    hosts = homed.withColumn("home", F.col("cell"))
+    guests = _visitors(hosts, pivots, threshold).unionByName(hosts.where(~in_core))
+    compared = _tiles(hosts, guests, cell_rows).applyInArrow(
+        lambda tile: join_tile(tile, pivots.value, threshold), "id long, n_links long, root long"
     )
     counted = cores.select("id", (F.col("total") - F.col("copies")).alias("n_links"), "root")
     return stage(compared, "tile-links").union(stage(counted, "core-links"))
@@ -136,18 +136,18 @@ def _visitors(homed: DataFrame, pivots: Broadcast, threshold: float) -> DataFram
         cells, step = Cells(pivots.value, threshold), VISITS_PER_BATCH // max(1, len(radii))
         for batch in batches:
             for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
-                visits = cells.visits(part["vector"], part["cell"].to_numpy(), radii)
+                visits = cells.visits(part["vector"], part["home"].to_numpy(), radii)
                 yield part.append_column("visits", visits)
 
-    rows = homed.select("id", "copies", "cell", "vector")
+    rows = homed.select("id", "copies", "home", "vector")
     visits = F.lit(None).cast("array<struct<cell: int, distance: double>>")
     routed = rows.mapInArrow(route, rows.withColumn("visits", visits).schema)
-    return routed.select("id", "copies", "vector", F.inline("visits"))
+    return routed.select("id", "copies", "home", "vector", F.inline("visits"))
 
 
 def _tiles(hosts: DataFrame, guests: DataFrame, cell_rows: int) -> GroupedData:
     """Each cell's hosts and guests, in as many tiles as keep both sides within bounds."""
-    hosts = hosts.withColumns({"at_home": F.lit(True), "is_host": F.lit(True)})
+    hosts = hosts.withColumn("is_host", F.lit(True))
     rows = hosts.unionByName(guests.withColumn("is_host", F.lit(False)))
     parts = rows.groupBy("cell").agg(
         F.ceil(F.count_if("is_host") / cell_rows).alias("host_parts"),

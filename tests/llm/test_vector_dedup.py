@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +50,14 @@ def test_a_cosine_of_exactly_the_threshold_links():
     for _ in range(50):
         signs = generator.choice([-3.0, 3.0], 40)
         flipped = signs * np.where(np.arange(40) == generator.integers(40), -1, 1)
-        columns = {"id": [1, 2], "copies": [1, 1], "distance": [1.0, 1.0], "at_home": [False] * 2}
+        columns = {"id": [1, 2], "copies": [1, 1], "distance": [1.0, 1.0], "home": [0, 1]}
         tile = pa.table({**columns, "vector": [signs, 7 * flipped], "is_host": [True, False]})
-        assert len(join_tile(tile, 0.95)) == 2
-        assert len(join_tile(tile, math.nextafter(0.95, 1))) == 0
+        assert len(join_tile(tile, np.eye(1, 40), 0.95)) == 2
+        assert len(join_tile(tile, np.eye(1, 40), math.nextafter(0.95, 1))) == 0
 
 
 def test_only_vectors_near_a_boundary_visit_another_cell():
-    angles = np.radians([0, 30, 43, 47, 60, 90])
+    angles = np.radians([0, 30, 42, 47, 60, 90])
     vectors = pa.array(np.column_stack([np.cos(angles), np.sin(angles)]).tolist())
     cells = Cells(np.eye(2), math.cos(math.radians(5)))
     homes, _ = cells.home(vectors)
@@ -65,8 +66,26 @@ def test_only_vectors_near_a_boundary_visit_another_cell():
     assert visits.value_lengths().to_pylist() == [0, 0, 0, 1, 0, 0]
 
 
+def test_evenly_spread_vectors_visit_a_small_share_of_many_cells():
+    vectors = np.random.default_rng(0).normal(size=(4196, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cells, travellers = Cells(unit[100:], 0.95), pa.array(list(unit[:100]))
+    visits = cells.visits(travellers, cells.home(travellers)[0], np.tile([0.0, 2.0], 4096))
+    assert len(visits.values) < 0.06 * 100 * 4096
+
+
+@pytest.mark.parametrize("threshold", [-0.31, 0.71, 0.93])
+def test_links_that_a_boundary_cuts_exactly_in_half_count_once(spark, threshold):
+    grid = np.array([point for point in product(range(-2, 3), repeat=4) if any(point)], float)
+    unit = grid / np.linalg.norm(grid, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= threshold).sum(axis=1) - 1
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(grid)), "embedding": list(grid)}))
+    found = vector_dedup.near_duplicate_vectors(table, threshold, cell_rows=30)
+    assert values(found, "vec_id", "n_links") == in_order(list(enumerate(wanted.tolist())))
+
+
 def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    def refuse(tile, threshold):
+    def refuse(tile, pivots, threshold):
         raise AssertionError("a tile was joined")
 
     monkeypatch.setattr(vector_dedup, "join_tile", refuse)
