@@ -16,7 +16,7 @@ from reviewsurge.llm.documents import ID, TEXT
 from reviewsurge.llm.masking import masked
 from reviewsurge.llm.trigram_index import build_index, search
 from reviewsurge.llm.trigram_queries import ALWAYS, required_trigrams
-from reviewsurge.operators.joins import broadcast_if_small, drop_matching, join_skewed, keep_matching
+from reviewsurge.operators import joins
 from reviewsurge.sources.scratch import stage
 
 
@@ -91,15 +91,15 @@ def mask_secrets(
     rows = docs.select(ID, F.xxhash64(TEXT).alias("version"), F.struct("*").alias("row"))
     rows, keys = rows.select(key, "row"), found.select("key")
 
-    hit = keep_matching(rows, keys).withColumn("origin", F.spark_partition_id())
+    hit = joins.keep_matching(rows, keys).withColumn("origin", F.spark_partition_id())
     hit = stage(hit, "rows-with-secrets")
     sizes = hit.groupBy("key").agg(F.count("*").alias("size"))
     # Lists of spans have no bounded size, so even a few of them are not broadcast.
-    listed = join_skewed(
+    listed = joins.join_skewed(
         hit, found.hint("merge"), ["key"], key_sizes=sizes, salt_by="origin", max_broadcast_rows=0
     )
     row = F.col("row").withField(TEXT, masked(F.col("row")[TEXT], F.col("spans")))
-    return drop_matching(rows, keys).select("row").union(listed.select(row)).select("row.*")
+    return joins.drop_matching(rows, keys).select("row").union(listed.select(row)).select("row.*")
 
 
 def _located(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
@@ -112,7 +112,7 @@ def _located(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
     texts = docs.select(ID, TEXT)
     if indexed:
         candidates = search(build_index(docs) if index is None else index, indexed)
-        texts = texts.join(broadcast_if_small(stage(candidates, "candidates")), ID, "left")
+        texts = texts.join(joins.broadcast_if_small(stage(candidates, "candidates")), ID, "left")
 
     def kind_if_found(rule: Rule) -> Column:
         found = F.col(TEXT).rlike(rule.pattern)
