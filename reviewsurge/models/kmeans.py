@@ -32,6 +32,10 @@ SEEDING_PASSES = 2
 # A candidate is done when moving its centres to the means would lower its cost by less than this.
 SETTLED_GAIN = 1e-4
 
+# To save passes, centres that keep their direction go this share of their step beyond the means.
+# Below 1 they end up nearer to the means than they began, so the cost still falls at every step.
+OVERSHOOT = 0.95
+
 # Relative differences below this are rounding noise.
 _ROUNDING = 1e-12
 
@@ -107,7 +111,7 @@ def _refine(
 
     A centre that loses all its rows moves to whichever of the ``spares`` is furthest from the rest.
     """
-    moving, settled = dict(enumerate(candidates)), {}
+    moving, settled, last_steps = dict(enumerate(candidates)), {}, {}
     for _ in range(max_passes):
         sum_of_squares, all_sizes, all_sums = measure(list(moving.values()))
         ends = np.cumsum([len(centres) for centres in moving.values()])
@@ -118,11 +122,15 @@ def _refine(
             centres, sizes = moving.pop(index)[used], sizes[used]
             means = sums[used] / sizes[:, None]
             cost = max(sum_of_squares - sizes @ (means**2).sum(axis=1), 0.0)
-            gain = sizes @ ((means - centres) ** 2).sum(axis=1)
+            step, last_step = means - centres, last_steps.pop(index, 0.0)
+            gain = sizes @ (step**2).sum(axis=1)
             is_still = gain <= SETTLED_GAIN * cost or np.allclose(means, centres, _ROUNDING, 0)
             following = _topped_up(means, len(used), spares)
             if is_still and len(following) == len(means):
                 settled[index] = Clustering(centres, means, float(cost))
+            elif used.all():
+                keeps_direction = sizes @ (step * last_step).sum(axis=1) > 0
+                moving[index], last_steps[index] = means + OVERSHOOT * keeps_direction * step, step
             else:
                 moving[index] = following
         if not moving:

@@ -188,3 +188,23 @@ def test_a_sample_estimates_the_silhouette_and_limits_the_map(spark):
 def test_silhouette_corner_cases(spark, places, groups, expected):
     points = points_frame(spark, np.array(places)[:, None], cluster=groups)
     assert silhouette.sampled_silhouette(points, "id", "cluster").first().silhouette == expected
+
+
+def test_overshooting_the_means_saves_passes_and_fits_as_well(monkeypatch):
+    rows = np.random.default_rng(0).uniform(size=(5000, 1))
+
+    def passes_and_cost() -> tuple[int, float]:
+        calls = []
+
+        def measure(candidates):
+            calls.append(candidates)
+            return kmeans._cluster_sums(rows, candidates)
+
+        (fit,) = kmeans._refine([np.sort(rows, axis=0)[:6]], measure, rows, kmeans.MAX_PASSES)
+        return len(calls), fit.cost
+
+    passes, cost = passes_and_cost()
+    monkeypatch.setattr(kmeans, "OVERSHOOT", 0.0)
+    plain_passes, plain_cost = passes_and_cost()
+    assert passes < 0.7 * plain_passes
+    assert cost <= 1.001 * plain_cost
