look_up_game: shuffle whole reviews once instead of twice

Symptom: On 0.06 GB of input, look_up_game wrote 222 MB of shuffle and read 334 MB.
Evidence: Whole rows were shuffled by id to drop copies (112 MB) and again by range for the store (110 MB); sampling the ranges read the first shuffle a second time.
Fix: Rank copies within the store's range shuffle. A narrow pass over ids, times and games marks copies that lose to one stored elsewhere, and hot ids are thinned out first. Nothing is broadcast, and the store keeps every row and column.
Effect: at 1 GB of input CPU 414 -> 409 s, shuffle 2.18 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.40 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 1320 -> 1317 s, shuffle 13.16 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 8.34 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 407 -> 434 s, shuffle 2.17 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reviewsurge.functions.columns import rows_from
@@ -14,6 +14,7 @@ from reviewsurge.functions.times import instant
 from reviewsurge.operators.joins import keep_matching
 from reviewsurge.operators.ranking import top_per_group
 from reviewsurge.schema import FLAG_COLUMNS, RAW_REVIEWS, REVIEW_ID
+from reviewsurge.sources.parquet import SHELF, shelve
 from reviewsurge.sources.scratch import checkpoint, stage
 
 COPY_TIMES = ("timestamp_created", "timestamp_updated")
@@ -25,6 +26,11 @@ COPY_ORDER = (
     *(name for name in RAW_REVIEWS.names if name not in (REVIEW_ID, *COPY_TIMES)),
 )
 
+# Hot ids are looked for in this many hash buckets per shuffle partition. A bucket of few rows
+# burdens no task, however it compares with the others.
+BUCKETS_PER_PARTITION = 16
+SMALL_BUCKET_ROWS = 10_000
+
 # Nearly always null, and left out of the clean table.
 UNUSED_COLUMN = "steam_china_location"
 
@@ -56,18 +62,21 @@ def drop_blank_text(reviews: DataFrame) -> DataFrame:
 
 
 def first_copies(
-    reviews: DataFrame, columns: Sequence[str] | None = None, order: Sequence[str] = COPY_ORDER
+    reviews: DataFrame,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = COPY_ORDER,
+    by: Sequence[str] = (REVIEW_ID,),
 ) -> DataFrame:
     """The first copy of each review id by ``order``, nulls last. Null ids count as one id.
 
     Name the ``columns`` that are needed: sort keys after the last of them cannot change the
-    result, so they are neither read nor shuffled.
+    result, so they are neither read nor shuffled. Copies compete only if they agree on ``by``.
     """
     columns = list(columns or reviews.columns)
-    needed = set(columns) - {REVIEW_ID}
+    needed = set(columns) - set(by)
     if needed <= set(order):
         order = order[: max(map(order.index, needed), default=0) + 1]
-    first = top_per_group(reviews, 1, [REVIEW_ID], [F.asc_nulls_last(name) for name in order])
+    first = top_per_group(reviews, 1, by, [F.asc_nulls_last(name) for name in order])
     return first.select(*columns)
 
 
@@ -81,17 +90,64 @@ def with_instants(reviews: DataFrame) -> DataFrame:
     )
 
 
-def distinct_reviews(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_reviews(
+    raw: DataFrame,
+    columns: Sequence[str] | None = None,
+    order: Sequence[str] = COPY_ORDER,
+    by: Sequence[str] = (REVIEW_ID,),
+) -> DataFrame:
     """First copies that are not blank, with timestamps, optionally limited to some raw columns.
 
     Copies go first, so a review whose first copy is blank vanishes even if a later one has text.
     Every text is shuffled; ``distinct_measures`` serves callers that do not need them.
     """
     columns = list(columns or raw.columns)
-    first = first_copies(raw, list(dict.fromkeys([*columns, "review"])))
+    first = first_copies(raw, list(dict.fromkeys([*columns, "review"])), order, by)
     return with_instants(drop_blank_text(first).select(*columns))
 
 
+def shelved_reviews(raw: DataFrame) -> DataFrame:
+    """The ``distinct_reviews``, shelved by game and creation time, with one shuffle of the texts.
+
+    Copies that agree on the sort keys up to the game are shelved side by side and ranked there.
+    Copies that lose on those keys may lie elsewhere, so they are found first, from the keys alone.
+    Each gets a tombstone: a blank copy that ranks ahead of it, so that both are dropped.
+    """
+    cut = COPY_ORDER.index("game")
+    before_game, after_game = COPY_ORDER[:cut], COPY_ORDER[cut + 1 :]
+    copies = _thin_out_hot_ids(raw)
+    tombstones = stage(_tombstones(copies, [*before_game, "game"]), "tombstones")
+    marked = copies.unionByName(tombstones, allowMissingColumns=True)
+
+    place, order = [*before_game, REVIEW_ID], ["_tombstone", *after_game]
+    shelved = shelve(marked, place, ties=[F.asc_nulls_last(name) for name in order])
+    return distinct_reviews(shelved, [*raw.columns, SHELF], order, by=[SHELF, "game", *place])
+
+
+def _tombstones(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The id and ``keys`` of every copy that another one beats on those keys alone."""
+    rank = F.rank().over(Window.partitionBy(REVIEW_ID).orderBy(*map(F.asc_nulls_last, keys)))
+    return copies.select(REVIEW_ID, *keys, (rank > 1).alias("_tombstone")).where("_tombstone")
+
+
+def _thin_out_hot_ids(raw: DataFrame) -> DataFrame:
+    """Leave only the first copy of ids that have enough copies to burden a task.
+
+    Rows are counted per hash bucket, not per id, so the counts stay few. All ids of a bucket with
+    over twice the mean go through ``first_copies``, which thins them out before its shuffle.
+    """
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = BUCKETS_PER_PARTITION * partitions
+    bucket = F.pmod(F.xxhash64(REVIEW_ID), F.lit(n_buckets))
+    sizes = dict(raw.groupBy(bucket).count().collect())
+    limit = max(2 * sum(sizes.values()) / n_buckets, SMALL_BUCKET_ROWS)
+    hot = [number for number, size in sizes.items() if size > limit]
+    if not hot:
+        return raw
+    first = stage(first_copies(raw.where(bucket.isin(hot))), "hot-ids")
+    return raw.where(~bucket.isin(hot)).union(first)
+
+
 def distinct_measures(raw: DataFrame, measures: Sequence[Column | str]) -> DataFrame:
     """Some narrow values of each of the ``distinct_reviews``, without shuffling their texts.
 

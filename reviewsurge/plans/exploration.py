@@ -68,9 +68,14 @@ def build_dashboard(clean: DataFrame, workspace: Workspace) -> dict[str, DataFra
     )
 
 
-def store_for_game_lookups(clean: DataFrame, workspace: Workspace) -> None:
-    """Store the clean reviews of all games so that ``look_up_games`` reads little."""
-    write_shelved(clean, workspace.path(GAME_STORE), ["created_at"])
+def store_for_game_lookups(
+    clean: DataFrame, workspace: Workspace, *, shelved: bool = False
+) -> None:
+    """Store the clean reviews of all games so that ``look_up_games`` reads little.
+
+    Pass ``shelved`` for the result of ``cleaning.shelved_reviews``, which needs no more sorting.
+    """
+    write_shelved(clean, workspace.path(GAME_STORE), ["created_at"], shelved=shelved)
 
 
 def look_up_games(games: Sequence[str], workspace: Workspace) -> DataFrame:

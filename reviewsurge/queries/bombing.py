@@ -91,8 +91,8 @@ GAME_TIMELINES_SQL = f"""
 def look_up_game(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all games' clean reviews, then look up each watched game's timeline and totals."""
     workspace = Workspace.scratch(spark, "game-lookups")
-    clean = cleaning.distinct_reviews(read_table(spark, sf_dir, "raw_reviews"))
-    exploration.store_for_game_lookups(clean, workspace)
+    clean = cleaning.shelved_reviews(read_table(spark, sf_dir, "raw_reviews"))
+    exploration.store_for_game_lookups(clean, workspace, shelved=True)
     watched = short_list(read_table(spark, sf_dir, "watchlist"), "game")
     return exploration.look_up_games(watched, workspace)
 

@@ -18,6 +18,7 @@ COMPRESSION = "snappy"
 # Lookups skip whole row groups, so the layouts for them keep those smaller than usual.
 LOOKUP_ROW_GROUP_BYTES = 8 << 20
 YEAR = "created_year"
+SHELF = "shelf"
 SHELVES = 32
 
 _ROW_GROUP = "parquet.block.size"
@@ -45,11 +46,17 @@ def save_table(rows: DataFrame, name: str, path: str, **options: object) -> Data
     return rows.sparkSession.table(name)
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def cluster_by(
+    rows: DataFrame, keys: Sequence[Column | str], ties: Sequence[Column] = ()
+) -> DataFrame:
     """Sort rows across and within files, so that Parquet statistics on the keys skip the rest.
 
     The source partition is the last range key, which splits even a huge run of equal rows.
+    Given an order for ``ties``, runs stay whole instead, so that a window over the keys in that
+    order needs no shuffle or sort of its own. The caller must then keep the runs short.
     """
+    if ties:
+        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys, *ties)
     return (
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*keys, "_source")
@@ -85,23 +92,31 @@ def _year_folder(unix_seconds: Column) -> Column:
     return F.year(utc_day(F.timestamp_seconds(plausible)))
 
 
-def write_shelved(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+def shelve(rows: DataFrame, order: Sequence[str] = (), ties: Sequence[Column] = ()) -> DataFrame:
+    """Add each game's ``shelf``, and ``cluster_by`` shelf, game and ``order``."""
+    return cluster_by(rows.withColumn(SHELF, _shelf("game")), [SHELF, "game", *order], ties)
+
+
+def write_shelved(
+    rows: DataFrame, path: str, order: Sequence[str] = (), *, shelved: bool = False
+) -> None:
     """Store the rows of any number of games for ``read_shelved``, in place of earlier output.
 
     Games are hashed into a fixed number of folders, and sorted by name and ``order`` within them.
+    Rows that are already ``shelved`` are written as they lie.
     """
-    laid_out = cluster_by(rows.withColumn("shelf", _shelf("game")), ["shelf", "game", *order])
+    laid_out = rows if shelved else shelve(rows, order)
     laid_out.write.option(_ROW_GROUP, LOOKUP_ROW_GROUP_BYTES).parquet(
-        path, mode="overwrite", partitionBy="shelf", compression=COMPRESSION
+        path, mode="overwrite", partitionBy=SHELF, compression=COMPRESSION
     )
 
 
 def read_shelved(spark: SparkSession, path: str, columns: str, games: Sequence[str]) -> DataFrame:
     """The declared ``columns`` of some games, from only their folders and row groups."""
     shelves = spark.range(1, numPartitions=1).select(_shelf_numbers(games)).first()[0]
-    stored = spark.read.schema(f"{columns}, shelf int").parquet(path)
-    wanted = F.col("shelf").isin(shelves) & F.col("game").isin(list(games))
-    return stored.where(wanted).drop("shelf")
+    stored = spark.read.schema(f"{columns}, {SHELF} int").parquet(path)
+    wanted = F.col(SHELF).isin(shelves) & F.col("game").isin(list(games))
+    return stored.where(wanted).drop(SHELF)
 
 
 def _shelf(game: Column | str) -> Column:

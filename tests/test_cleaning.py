@@ -6,6 +6,7 @@ import re
 import sys
 import unicodedata
 from datetime import date
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from reviewsurge.functions.numeric import rounded_ratio
 from reviewsurge.functions.text import SPACE_SEPARATORS, has_visible_text, is_blank, terms
 from reviewsurge.functions.times import instant, utc_day, utc_month
 from reviewsurge.operators import cleaning
-from reviewsurge.plans import stages
+from reviewsurge.plans import exploration, stages
 from reviewsurge.queries import bombing
 from reviewsurge.sources.tables import read_table
 from tests.comparison import assert_same_rows, physical_plan, values
 from tests.made_up import DAY, frame, review
-from tests.plans import recorded_plans
+from tests.plans import operators_in, recorded_plans
 
 
 def test_the_earliest_copy_wins_and_ties_go_by_the_other_columns(spark):
@@ -90,6 +91,48 @@ def test_counting_days_shuffles_the_text_only_of_contested_ids(spark, sample_tab
     assert "LeftSemi" in of_contested_ids
 
 
+def test_storing_for_lookups_shuffles_texts_once_and_broadcasts_nothing(spark, sample_tables):
+    with recorded_plans() as plans:
+        bombing.look_up_game(spark, sample_tables)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+
+    assert sum("review#" in columns for columns in shuffled) == 1
+    assert operators_in(plans, ["BroadcastExchange"]) == []
+
+
+def test_one_sort_serves_both_shelving_and_ranking(spark, sample_tables):
+    shelved = cleaning.shelved_reviews(read_table(spark, sample_tables, "raw_reviews"))
+    assert physical_plan(shelved).count(") Sort\n") == 1
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_same_copy_wins_wherever_the_copies_are_shelved(spark):
+    # Made-up copies: every pair of these variants shares an id, and one of each has no id.
+    choices = {
+        "timestamp_created": [1, 2, None],
+        "timestamp_updated": [1, None],
+        "appid": [1, None],
+        "game": ["Alpha", "Beta", None],
+        "review": [" ", "bad", "good", None],
+    }
+    variants = [dict(zip(choices, chosen)) for chosen in product(*choices.values())]
+    groups = [*enumerate(combinations_with_replacement(variants, 2)), (None, variants)]
+    copies = [review(recommendationid=key, **copy) for key, group in groups for copy in group]
+    raw = frame(spark, copies)
+
+    assert_same_rows(cleaning.shelved_reviews(raw).drop("shelf"), cleaning.distinct_reviews(raw))
+
+
+@pytest.mark.parametrize("kept", ["true", "review IS NULL", "false"])
+def test_the_lookup_store_holds_every_clean_review_in_full(spark, awkward_tables, workspace, kept):
+    raw = read_table(spark, awkward_tables, "raw_reviews").where(kept)
+    clean = cleaning.distinct_reviews(raw)
+    exploration.store_for_game_lookups(cleaning.shelved_reviews(raw), workspace, shelved=True)
+
+    stored = spark.read.schema(clean.schema).parquet(workspace.require(exploration.GAME_STORE))
+    assert_same_rows(stored.drop("shelf"), clean)
+
+
 @pytest.mark.parametrize("adaptive", [True, False])
 @pytest.mark.parametrize("kept", ["true", "review IS NULL", "false"])
 def test_the_cleaning_job_counts_defects_as_it_writes(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reviewsurge.operators import joins, profiling, ranking, selection
+from reviewsurge.operators import cleaning, joins, profiling, ranking, selection
 from reviewsurge.sources.tables import key_table, short_list
 from tests.comparison import assert_same_rows, physical_plan, values
+from tests.made_up import frame, review
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -86,6 +89,20 @@ def test_a_hot_key_is_split_when_keys_are_too_many_to_broadcast(spark, hot):
     assert largest_partition(kept) < N_ROWS / 4
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_shelving_burdens_no_task_with_a_hot_id_game_or_time(spark, hot):
+    # One made-up review over and over. Half of the rows also share their id.
+    n_rows = 4 * cleaning.SMALL_BUCKET_ROWS
+    review_id = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id"))
+    rows = spark.range(0, n_rows, 1, 5).join(F.broadcast(frame(spark, [review()])))
+    raw = rows.withColumn("recommendationid", review_id).drop("id")
+    with patch.object(cleaning, "distinct_reviews", wraps=cleaning.distinct_reviews) as ranked:
+        clean = cleaning.shelved_reviews(raw)
+
+    assert_same_rows(clean.drop("shelf"), cleaning.distinct_reviews(raw))
+    assert largest_partition(ranked.call_args.args[0]) < n_rows / 8
+
+
 @pytest.mark.parametrize("max_inline", [1, 10])
 def test_long_and_short_game_lists_select_alike(spark, lopsided, max_inline):
     games = spark.createDataFrame([("hot",), ("hot",), ("3",), (None,)], "game string")
